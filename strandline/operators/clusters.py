@@ -25,17 +25,15 @@ def _values(feature_type: str, qualifier: str) -> Column:
     return F.when(F.col("feature_type") == feature_type, qualifier_values(qualifier))
 
 
-def domain_sets(features: DataFrame, *, with_empty: bool = False) -> DataFrame:
-    """Each ``cluster_id`` with its distinct domains, sorted, as ``tokens``.
+def domain_sets(features: DataFrame) -> DataFrame:
+    """Each ``cluster_id`` that has domains, with the distinct ones, sorted, as ``tokens``.
 
     A set is no larger than the catalogue of known domains, whatever the size of the cluster.
     """
-    rows, explode = (
-        (features, F.explode_outer) if with_empty else (of_type(features, "domain"), F.explode)
-    )
-    domain = explode(_values("domain", "domain_id")).alias("domain")
+    domain = F.explode(qualifier_values("domain_id")).alias("domain")
     return (
-        rows.select(region_path().alias("cluster_id"), domain)
+        of_type(features, "domain")
+        .select(region_path().alias("cluster_id"), domain)
         .groupBy("cluster_id")
         .agg(F.sort_array(F.collect_set("domain")).alias("tokens"))
     )
@@ -155,13 +153,20 @@ def similarity_network(features: DataFrame, min_similarity: float = 0.7) -> Data
 
 
 def network_families(features: DataFrame, min_similarity: float = 0.7) -> DataFrame:
-    """The connected groups of the similarity network, each named after its first cluster."""
-    sets = collapse(domain_sets(features, with_empty=True), "tokens")
+    """The connected groups of the similarity network, each named after its first cluster.
+
+    A cluster without domains or links is a family by itself.
+    """
+    sets = collapse(domain_sets(features), "tokens")
     labels = similarity_groups(sets.distinct, min_similarity)
     labelled = materialize(with_component(sets.members, "content_id", labels), "families")
     totals = F.min("cluster_id").alias("family_id"), F.count("*").alias("family_size")
-    families = with_totals(labelled, ["component"], *totals)
-    return families.select("cluster_id", "family_id", "family_size")
+    clusters = features.select(region_path().alias("cluster_id")).distinct()
+    return clusters.join(with_totals(labelled, ["component"], *totals), "cluster_id", "left").select(
+        "cluster_id",
+        F.coalesce("family_id", "cluster_id").alias("family_id"),
+        F.coalesce("family_size", F.lit(1)).alias("family_size"),
+    )
 
 
 def nearest_known(

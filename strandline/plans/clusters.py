@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.jobs.learn import learn_families, train_classifier
+from strandline.jobs.regions import region_files
 from strandline.operators import clusters
-from strandline.plans.features import new_region_files
+from strandline.operators.layout import spread
 from strandline.sources.dataset import read_table
 from strandline.sources.genbank import features_of_files
 from strandline.workspace import scratch_path
@@ -37,8 +38,8 @@ def cluster_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_known_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest stored clusters of each newly annotated one, to tell known from novel."""
-    new_features = features_of_files(new_region_files(spark, data_dir))
-    return clusters.nearest_known(new_features, _features(spark, data_dir))
+    files = region_files(spark, read_table(spark, data_dir, "region_files"))
+    return clusters.nearest_known(features_of_files(spread(files)), _features(spark, data_dir))
 
 
 def cluster_family_centroids(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:

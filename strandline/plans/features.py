@@ -19,8 +19,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "region_features")
 
 
-def new_region_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dataset's region files that have not been parsed yet, ready to be."""
+def _region_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(regions.region_files(spark, read_table(spark, data_dir, "region_files")))
 
 
@@ -65,17 +64,17 @@ def region_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_qualifier_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One searchable row per qualifier value in the region files."""
-    return features.qualifier_rows(genbank.features_of_files(new_region_files(spark, data_dir)))
+    return features.qualifier_rows(genbank.features_of_files(_region_files(spark, data_dir)))
 
 
 def feature_location_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single ranges and strands of every feature location in the region files."""
-    return genbank.location_parts(new_region_files(spark, data_dir))
+    return genbank.location_parts(_region_files(spark, data_dir))
 
 
 def cds_nucleotide_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The DNA of every coding gene in the region files, following strand and joins."""
-    return genbank.coding_dna(new_region_files(spark, data_dir))
+    return genbank.coding_dna(_region_files(spark, data_dir))
 
 
 def features_genbank_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A megabyte of sequence becomes a million k-mers, so even small partitions deserve a core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Recording a call site for every column operation makes building large expressions slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -20,6 +20,7 @@ _OPTIONS = {
     "sep": "\t",
     "header": True,
     "quote": "",
+    "comment": "\0",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
