@@ -90,7 +90,9 @@ def k_means(
     """
     vectors, n_vectors = materialize_measured(vectors, "vectors", F.sum(copies))
     if min(k, n_vectors) > 1:
-        groups = _hashed_groups(vectors, key, KMeans(k=k, seed=seed, tol=0.01, weightCol=copies))
+        # The block solver fails where there are fewer distinct vectors than groups.
+        estimator = KMeans(k=k, seed=seed, tol=0.01, weightCol=copies, solver="row")
+        groups = _hashed_groups(vectors, key, estimator)
     else:
         groups = vectors.select(key, F.lit("0"))
     own_distance = F.min(F.when(F.col("label") == F.col("current"), F.col("sq_distance")))
