@@ -1,9 +1,15 @@
-"""Flat numpy views of Arrow columns, for helpers that touch every letter or score of a batch."""
+"""Flat numpy views of Arrow batches, for helpers that touch every letter or score."""
+
+import itertools
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_BYTES_PER_BATCH = 1 << 22
+
 
 def _bounds(lengths: pa.Array) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(lengths.fill_null(0).to_numpy())))
@@ -24,7 +30,64 @@ def flat_scores(scores: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of ``values`` between each two neighbouring ``bounds``."""
-    sums = np.zeros(len(bounds) - 1, np.int64)
+    sums = np.zeros(len(bounds) - 1, np.promote_types(values.dtype, np.int64))
     filled = bounds[1:] > bounds[:-1]
-    sums[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=np.int64)
+    sums[filled] = np.add.reduceat(values, bounds[:-1][filled], dtype=sums.dtype)
     return sums
+
+
+def run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The bounds of the stretches in which none of some equally long arrays changes its value."""
+    is_bound = np.ones(len(columns[0]) + 1, bool)
+    is_bound[1:-1] = reduce(np.logical_or, (column[1:] != column[:-1] for column in columns))
+    return np.flatnonzero(is_bound)
+
+
+def neighbouring_groups(
+    batches: Iterable[pa.RecordBatch], *columns: str
+) -> Iterator[tuple[tuple, Iterator[pa.RecordBatch]]]:
+    """Like ``itertools.groupby`` on some non-null columns, with each group still in batches."""
+
+    def uniform_slices() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = (batch[name].dictionary_encode().indices.to_numpy() for name in columns)
+            for first, end in itertools.pairwise(run_bounds(*codes).tolist()):
+                yield batch[first:end]
+
+    def key_of(rows: pa.RecordBatch) -> tuple:
+        return tuple(rows[name][0].as_py() for name in columns)
+
+    return itertools.groupby(uniform_slices(), key_of)
+
+
+def gathered(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Arrays joined along their last axis into portions that just reach ``size``."""
+    held, n_held = [], 0
+    for piece in pieces:
+        held.append(piece)
+        n_held += piece.shape[-1]
+        if n_held >= size:
+            yield np.hstack(held)
+            held, n_held = [], 0
+    if n_held:
+        yield np.hstack(held)
+
+
+def rebatched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer batches, since each batch costs a round trip to Spark."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= _BYTES_PER_BATCH:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def places_of_frequent(values: np.ndarray, allowed: int) -> np.ndarray:
+    """The places of all values that occur more than ``allowed`` times."""
+    ordered = np.sort(values)
+    frequent = ordered[allowed:][ordered[allowed:] == ordered[:-allowed]]
+    return np.flatnonzero(pc.is_in(values, pa.array(frequent))) if len(frequent) else frequent

@@ -32,12 +32,15 @@ def count_letters(sequence: Column, letters: str) -> Column:
 
 def ascii_upper(text: Column) -> Column:
     """The text with its ASCII letters in upper case, and all other characters unchanged."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    letter_by_letter = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(is_ascii, F.upper(text)).otherwise(letter_by_letter)
 
 
 def reverse_complement(dna: Column) -> Column:
     """The other strand of upper-case DNA; letters other than A, C, G and T stay as they are."""
-    return F.reverse(F.translate(dna, "ACGT", "TGCA"))
+    # Four passes over the bytes are several times faster than one ``translate``.
+    return F.reverse(F.upper(replace_all(dna, {"A": "t", "C": "g", "G": "c", "T": "a"})))
 
 
 def residues(protein: Column) -> Column:
@@ -58,10 +61,3 @@ def pieces(sequence: Column, starts: Column, length: int) -> Column:
     return bind(
         sequence.cast("binary"), lambda data: F.transform(starts, lambda at: cut(data, at, length))
     )
-
-
-def distinct_words(sequence: Column, length: int) -> Column:
-    """The distinct runs of ``length`` consecutive letters of an ASCII sequence."""
-    last = F.octet_length(sequence) - length
-    words = F.array_distinct(pieces(sequence, F.sequence(F.lit(0), last), length))
-    return F.when(last >= 0, words).otherwise(F.array())

@@ -30,9 +30,9 @@ def decode_scores(text: pa.Array, offset: pa.Array) -> pa.Array:
 
 @F.arrow_udf(T.StringType())
 def encode_scores(scores: pa.Array) -> pa.Array:
-    """The Phred+33 line for scores of which ``is_encodable`` holds."""
+    """The Phred+33 line for scores. It stands for exactly them if ``is_encodable`` holds."""
     values, bounds = flat_scores(scores)
-    codes = values.to_numpy() + np.int8(STANDARD_OFFSET)
+    codes = values.fill_null(0).to_numpy().clip(0, MAX_SCORE) + np.int8(STANDARD_OFFSET)
     return pa.StringArray.from_buffers(
         len(scores), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(codes)
     )
@@ -48,6 +48,12 @@ def score_totals(scores: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(totals, _TOTALS)
 
 
+def score_sum(scores: Column | str) -> Column:
+    """The sum of a read's non-null scores, 0 without any. A lone sum is not worth an Arrow step."""
+    zero = F.lit(0).cast("bigint")
+    return F.zeroifnull(F.aggregate(scores, zero, lambda total, one: total + F.zeroifnull(one)))
+
+
 def is_encodable(scores: Column) -> Column:
     """Whether every score is known and has a printable Phred+33 character."""
     # array_contains is null, rather than false, exactly if an element is null.
@@ -58,4 +64,6 @@ def is_encodable(scores: Column) -> Column:
 
 def scores_text(scores: Column, null_as: str = "null") -> Column:
     """Scores as comma-joined text, for reports."""
-    return F.array_join(scores.cast("array<string>"), ",", null_as)
+    # The JSON writer fills one buffer, where a cast would build a string for every score.
+    joined = F.btrim(F.to_json(scores), F.lit("[]"))
+    return joined if null_as == "null" else F.replace(joined, F.lit("null"), F.lit(null_as))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strandline.jobs.validate import Verdicts, store_by_validity
 from strandline.operators.features import translations
@@ -12,24 +13,34 @@ from strandline.sources.archives import REGION_MARKER, write_archive
 from strandline.sources.fasta import fasta_record
 from strandline.sources.fastq import fastq_record, obstacles_to_writing
 from strandline.sources.genbank import genbank_records, region_path
-from strandline.tables import PROTEINS, READS, RECORD_KEY
+from strandline.sources.stored import store_table
+from strandline.tables import PROTEINS, READS, TableType, schema_of
 
+FASTQ_INDEX = TableType(
+    "fastq_index",
+    schema_of(file_path=T.StringType(), record_id=T.LongType(), record_text=T.StringType()),
+)
 
-def export_fastq(reads: DataFrame, output: str) -> DataFrame:
+
+def export_fastq(reads: DataFrame, output: str, index: str | None = None) -> DataFrame:
     """Write each valid read once into a new folder of FASTQ files.
 
-    Reads that FASTQ cannot hold are skipped and counted in the log. The result describes what was
-    written, as each read's key and ``record_text``; it costs nothing unless it is used.
+    Reads that FASTQ cannot hold are skipped and counted in the log. The result has each written
+    read's lineage, for which FASTQ has no place, and its ``record_text``. With ``index`` it is
+    stored at that path on the way; otherwise it costs nothing unless it is used.
     """
-    filesystem.require_absent(reads.sparkSession, output)
+    filesystem.require_absent(reads.sparkSession, output, index)
     obstacles = obstacles_to_writing()
-    valid = valid_records(reads, READS, "seq_id", "description", "sequence", "quality_scores")
-    judged = valid.withColumn("reason", first_reason(obstacles))
     report = DropReport("skipped reads", obstacles)
-    report.keep_rest(judged).select(fastq_record()).write.text(output)
+    judged = valid_records(
+        reads, READS, first_reason(obstacles).alias("reason"), fastq_record().alias("record_text")
+    )
+    records = FASTQ_INDEX.project(report.keep_rest(judged))
+    if index:
+        records = store_table(records, FASTQ_INDEX, index)
+    records.select(F.rtrim("record_text", F.lit("\n"))).write.text(output)
     report.log()
-    text = F.concat(fastq_record(), F.lit("\n"))
-    return judged.where(F.col("reason").isNull()).select(*RECORD_KEY, text.alias("record_text"))
+    return records
 
 
 def export_fasta(sequences: DataFrame, output: str) -> None:
@@ -39,7 +50,7 @@ def export_fasta(sequences: DataFrame, output: str) -> None:
 
 
 def export_translations(features: DataFrame, output: str) -> Verdicts:
-    """Store the genes' proteins under ``output/proteins``, the valid ones also in ``output/fasta``."""
+    """Store the genes' proteins in ``output/proteins``, the valid ones also in ``output/fasta``."""
     filesystem.require_absent(features.sparkSession, output)
     proteins = store_by_validity(translations(features), PROTEINS, f"{output}/proteins")
     # Locus tags recur across genomes, so each header also names its file.

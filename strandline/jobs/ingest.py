@@ -1,5 +1,6 @@
 """Loading of small files and of their archives into typed tables."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from strandline.sources.records import (
 )
 from strandline.sources.stored import store_table
 from strandline.tables import MALFORMED_RECORDS, READ_PAIRS, READS
-from strandline.workspace import materialize
+from strandline.workspace import concurrently, materialize
 
 
 class FastaTables(NamedTuple):
@@ -51,7 +52,9 @@ class PairedTables(NamedTuple):
     orphan_reasons: DataFrame
 
 
-def parse_reporting(records: DataFrame, record_format: RecordFormat) -> tuple[DataFrame, DropReport]:
+def parse_reporting(
+    records: DataFrame, record_format: RecordFormat
+) -> tuple[DataFrame, DropReport]:
     """Typed rows, and the report of malformed records to log once the rows have been written."""
     report = DropReport("malformed records", record_format.defects)
     return parse_records(report.keep_rest(records), record_format), report
@@ -98,10 +101,11 @@ def ingest_fasta(spark: SparkSession, source: FileSource, output: str) -> FastaT
     of_dna, of_proteins = (
         files.where(ending.isin(*endings)) for endings in (CONTIG_EXTENSIONS, PROTEIN_EXTENSIONS)
     )
-    return FastaTables(
-        _store_parsed(of_dna, FASTA_CONTIGS, f"{output}/contigs"),
-        _store_parsed(of_proteins, FASTA_PROTEINS, f"{output}/proteins"),
-    )
+    loads = [
+        partial(_store_parsed, of_dna, FASTA_CONTIGS, f"{output}/contigs"),
+        partial(_store_parsed, of_proteins, FASTA_PROTEINS, f"{output}/proteins"),
+    ]
+    return FastaTables(*concurrently(spark, loads))
 
 
 def ingest_pairs(
@@ -115,11 +119,11 @@ def ingest_pairs(
     matches = materialize(pairing.match_mates(reads), "mates")
     report.log()
     unmatched = pairing.unmatched_reads(matches)
-    return PairedTables(
-        store_table(pairing.paired_reads(matches), READ_PAIRS, f"{output}/pairs"),
-        store_table(READS.project(unmatched), READS, f"{output}/orphans"),
-        pairing.orphan_reasons(unmatched, files),
-    )
+    stores = [
+        partial(store_table, pairing.paired_reads(matches), READ_PAIRS, f"{output}/pairs"),
+        partial(store_table, READS.project(unmatched), READS, f"{output}/orphans"),
+    ]
+    return PairedTables(*concurrently(spark, stores), pairing.orphan_reasons(unmatched, files))
 
 
 def pack_files(

@@ -5,20 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.operators.centroids import CENTRES, k_means, mean_vectors, nearest_centres
+from strandline.operators.centroids import CENTRES, k_means, mean_vectors, with_nearest
 from strandline.operators.clusters import domain_sets, domain_vector
-from strandline.operators.copies import collapse
-from strandline.operators.skew import salted_join
 from strandline.reporting import log
 from strandline.sources import filesystem
 from strandline.sources.stored import load_table, store_table
-from strandline.workspace import materialize
+from strandline.workspace import materialize, materialize_measured
 
 
-def predict(examples: DataFrame, keys: Sequence[str], model: str) -> DataFrame:
-    """The ``keys`` of each example with the ``predicted`` label of a stored classifier."""
+def predict(examples: DataFrame, keys: Sequence[str], model: str, *carried: str) -> DataFrame:
+    """Each example's ``keys`` and ``carried`` columns, and what a stored model ``predicted``."""
     centres = load_table(examples.sparkSession, CENTRES, model)
-    return nearest_centres(examples, keys, centres).select(*keys, F.col("label").alias("predicted"))
+    predicted = F.col("nearest.label").alias("predicted")
+    return with_nearest(examples, keys, centres).select(*keys, *carried, predicted)
 
 
 def train_classifier(
@@ -31,23 +30,26 @@ def train_classifier(
     """
     filesystem.require_absent(examples.sparkSession, model)
     examples = materialize(examples.withColumn("held_out", held_out), "examples")
-    label = F.col("label")
-    store_table(mean_vectors(examples.where(label.isNotNull() & ~F.col("held_out"))), CENTRES, model)
-    labelled = examples.drop("vector").join(predict(examples, keys, model), list(keys), "left")
-    labelled = materialize(labelled, "predictions")
-    n_right, n_tested = (
-        labelled.where("held_out").agg(F.count_if(label == F.col("predicted")), F.count(label)).first()
+    label, is_held_out = F.col("label"), F.col("held_out")
+    store_table(mean_vectors(examples.where(label.isNotNull() & ~is_held_out)), CENTRES, model)
+    predictions, n_right, n_tested = materialize_measured(
+        predict(examples, keys, model, "label", "held_out"),
+        "predictions",
+        F.count_if(is_held_out & (label == F.col("predicted"))),
+        F.count_if(is_held_out & label.isNotNull()),
     )
     log.info("held-out accuracy of %s: %d of %d", model, n_right, n_tested)
-    return labelled
+    return predictions
 
 
-def _unit_vector() -> Column:
-    return domain_vector(1 / F.sqrt(F.array_size("tokens"))).alias("vector")
+def _unit_vectors(features: DataFrame) -> DataFrame:
+    vector = domain_vector(1 / F.sqrt(F.array_size("tokens")))
+    return domain_sets(features).select("cluster_id", vector.alias("vector"))
 
 
 def _as_families(assigned: DataFrame) -> DataFrame:
-    return assigned.select("cluster_id", F.col("label").cast("int").alias("family_no"), "sq_distance")
+    family_no = F.col("label").cast("int").alias("family_no")
+    return assigned.select("cluster_id", family_no, "sq_distance")
 
 
 def learn_families(features: DataFrame, k: int, model: str, seed: int = 0) -> DataFrame:
@@ -56,15 +58,13 @@ def learn_families(features: DataFrame, k: int, model: str, seed: int = 0) -> Da
     The result has each ``cluster_id`` with its ``family_no`` and ``sq_distance`` to the centre.
     """
     filesystem.require_absent(features.sparkSession, model)
-    sets = collapse(domain_sets(features), "tokens")
-    vectors = sets.distinct.select("content_id", "n_copies", _unit_vector())
-    assigned, centres = k_means(vectors, "content_id", "n_copies", k, seed)
+    assigned, centres = k_means(_unit_vectors(features), "cluster_id", k, seed)
     store_table(centres, CENTRES, model)
-    return _as_families(salted_join(sets.members, assigned, ["content_id"]))
+    return _as_families(assigned)
 
 
 def assign_families(features: DataFrame, model: str) -> DataFrame:
     """Assign gene clusters to the nearest of the families stored by ``learn_families``."""
-    vectors = domain_sets(features).select("cluster_id", _unit_vector())
     centres = load_table(features.sparkSession, CENTRES, model)
-    return _as_families(nearest_centres(vectors, ["cluster_id"], centres))
+    assigned = with_nearest(_unit_vectors(features), ["cluster_id"], centres)
+    return _as_families(assigned.select("cluster_id", "nearest.*"))

@@ -22,12 +22,14 @@ class Verdicts(NamedTuple):
 
 
 def store_by_validity(rows: DataFrame, table_type: TableType, output: str) -> Verdicts:
-    """Store ``output/verdict=valid`` and ``output/verdict=invalid`` in a single pass over ``rows``."""
+    """Store ``output/verdict=valid`` and ``output/verdict=invalid`` in one pass over ``rows``."""
     spark = rows.sparkSession
     filesystem.require_absent(spark, output)
     verdict = F.when(table_type.is_valid(), "valid").otherwise("invalid")
-    table_type.check(rows).withColumn("verdict", verdict).write.partitionBy("verdict").parquet(output)
-    tables = [StoredTable(spark, table_type, f"{output}/verdict={name}") for name in Verdicts._fields]
+    judged = table_type.check(rows).withColumn("verdict", verdict)
+    judged.write.partitionBy("verdict").parquet(output)
+    folders = (f"{output}/verdict={name}" for name in Verdicts._fields)
+    tables = [StoredTable(spark, table_type, folder) for folder in folders]
     for table in tables:
         table.declare()
     return Verdicts(*(table.load() for table in tables))

@@ -4,22 +4,21 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strandline.functions.letters import count_letters
 from strandline.functions.orfs import open_reading_frames
+from strandline.functions.windows import scan_windows
 from strandline.operators.copies import collapse, member_pairs
-from strandline.operators.kmers import kmer_occurrences, scan_windows
-from strandline.operators.layout import spread
+from strandline.operators.kmers import kmer_sketches, merged_band
 from strandline.operators.skew import every_block, own_block, with_totals
 from strandline.operators.validation import keep_valid, valid_records
 from strandline.tables import CONTIGS, PROTEINS, RECORD_KEY
 from strandline.workspace import materialize
 
-_N_BINS = 510
-_BINS_PER_BAND = 3
+_N_BANDS, _BAND_WIDTH = 170, 3
 _WORDS = ["".join(letters) for letters in itertools.product("ACGT", repeat=4)]
 
 
@@ -89,37 +88,31 @@ def similar_assemblies(contigs: DataFrame, k: int = 21, min_similarity: float =
     which gives a standard error of about 0.02. Only sketches that agree in a whole band of three
     bins are compared: nearly all pairs from 0.3 up do, and hardly any unrelated ones.
     """
-    sequences = spread(keep_valid(contigs, CONTIGS).select("file_path", "sequence"))
     sketches = collapse(
-        kmer_occurrences(sequences, k)
-        .groupBy("file_path", _bin_of(F.xxhash64("kmer")))
-        .agg(F.min(F.xxhash64("kmer")).alias("smallest"))
+        kmer_sketches(keep_valid(contigs, CONTIGS), "file_path", k, _N_BANDS, _BAND_WIDTH)
+        .groupBy("file_path", "band")
+        .agg(merged_band(_BAND_WIDTH))
         .groupBy("file_path")
-        .agg(F.sort_array(F.collect_list("smallest")).alias("sketch")),
-        "sketch",
+        .agg(F.sort_array(F.collect_list("hashes")).alias("bands")),
+        "bands",
     )
     distinct = sketches.distinct
     copies = distinct.where(F.col("n_copies") > 1).select("content_id", "content_id")
     pairs = _sharing_a_band(distinct).union(copies)
-    with_bins = distinct.select("content_id", "sketch", F.transform("sketch", _bin_of))
+    hashes = F.flatten("bands")
+    with_bins = distinct.select("content_id", hashes, hashes.cast("array<int>"))
     for side in "ab":
         pairs = pairs.join(with_bins.toDF(f"id_{side}", side, f"bins_{side}"), f"id_{side}")
     estimate = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("bins_a", "bins_b"))
     links = pairs.select("id_a", "id_b", estimate.alias("approx_similarity"))
     similar = links.where(F.col("approx_similarity") >= min_similarity)
-    return member_pairs(similar, sketches, "file_path").toDF("path_a", "path_b", "approx_similarity")
-
-
-def _bin_of(kmer_hash: Column) -> Column:
-    return F.pmod(kmer_hash, F.lit(_N_BINS))
+    paths = member_pairs(similar, sketches, "file_path")
+    return paths.withColumnsRenamed({"member_a": "path_a", "member_b": "path_b"})
 
 
 def _sharing_a_band(sketches: DataFrame) -> DataFrame:
-    bands = (
-        sketches.select(F.col("content_id").alias("id"), F.explode("sketch").alias("smallest"))
-        .groupBy("id", F.floor(_bin_of(F.col("smallest")) / _BINS_PER_BAND))
-        .agg(F.bit_xor("smallest").alias("band"))
-        .select("id", "band")
+    bands = sketches.select("content_id", F.explode("bands").alias("hashes")).select(
+        F.col("content_id").alias("id"), F.xxhash64("hashes").alias("band")
     )
     holders = F.col("holders")
     counted = with_totals(bands, ["band"], F.count("*").alias("holders"))
@@ -134,8 +127,8 @@ def _sharing_a_band(sketches: DataFrame) -> DataFrame:
 def composition(sequences: pa.Array) -> pa.Array:
     """The share of each four-letter word among all overlapping ones that a sequence holds."""
     counts = np.zeros((len(sequences), len(_WORDS)), np.int64)
-    for found in scan_windows(sequences, 4, canonical=False):
-        np.add.at(counts.ravel(), found.row * len(_WORDS) + found.kmer, 1)
+    for found in scan_windows(sequences, 4):
+        np.add.at(counts.ravel(), found.rows() * len(_WORDS) + found.kmers(canonical=False), 1)
     row, word = np.nonzero(counts)
     bounds = np.searchsorted(row, np.arange(len(sequences) + 1))
     shares = counts[row, word] / counts.sum(axis=1)[row]

@@ -1,0 +1,99 @@
+"""Aggregation of very many integer entries, shuffled in blocks instead of one row each.
+
+Sequence data has about as many k-mers and scores as bytes, and a Spark row for each of them costs
+far more than the work on it. Here an *entry* is a key and a value, and an array of entries has two
+rows. Each task combines its entries, packs those of one bucket into a binary block, and leaves the
+shuffle of the blocks to Spark. A bucket's blocks are then combined as they stream in.
+
+A hot key is combined before the shuffle like any other, and a task's memory is bounded by the
+distinct keys of one bucket.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Mapping
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from strandline.functions.buffers import gathered, neighbouring_groups, rebatched, run_bounds
+from strandline.operators.layout import fan_out
+
+ENTRIES_PER_BUCKET = 1 << 19
+ENTRIES_PER_PORTION = 1 << 20
+BLOCK_COLUMNS = "bucket bigint, keys binary, values binary"
+
+_BUCKETS_PER_CORE = 4
+
+Combiner = Callable[[np.ndarray], np.ndarray]
+Columns = Mapping[str, np.ndarray | pa.Array]
+
+
+def buckets_for_letters(sequences: DataFrame) -> int:
+    """How many buckets keep them small if every letter of a sequence table gives an entry."""
+    n_letters = sequences.agg(F.sum(F.octet_length("sequence"))).first()[0] or 0
+    n_cores = sequences.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(n_letters / ENTRIES_PER_BUCKET), _BUCKETS_PER_CORE * n_cores)
+
+
+def counted(keys: np.ndarray) -> np.ndarray:
+    """One entry for each distinct key, in order, with its number of occurrences."""
+    return np.stack(np.unique(keys, return_counts=True))
+
+
+def summed(entries: np.ndarray) -> np.ndarray:
+    """A combiner: one entry for each distinct key, in order, with the sum of its values."""
+    keys, values = by_key(entries)
+    firsts = run_bounds(keys)[:-1]
+    return np.stack((keys[firsts], np.add.reduceat(values, firsts)))
+
+
+def by_key(entries: np.ndarray) -> np.ndarray:
+    """The entries in the order of their keys."""
+    return entries.take(np.argsort(entries[0]), axis=1)
+
+
+def as_blocks(entries: np.ndarray, buckets: np.ndarray, **group: object) -> pa.RecordBatch:
+    """Entries that are ordered by their ``buckets`` as rows of ``group`` and ``BLOCK_COLUMNS``."""
+    bounds = run_bounds(buckets)
+    n_blocks, offsets = len(bounds) - 1, pa.py_buffer((bounds * entries.itemsize).astype(np.int32))
+    keys, values = (
+        pa.Array.from_buffers(pa.binary(), n_blocks, [None, offsets, pa.py_buffer(part)])
+        for part in np.ascontiguousarray(entries)
+    )
+    return _led_by(group, {"bucket": buckets[bounds[:-1]], "keys": keys, "values": values})
+
+
+def reduce_blocks(
+    blocks: DataFrame, combine: Combiner, finish: Callable[[np.ndarray], Columns], columns: str
+) -> DataFrame:
+    """Combine the entries of each bucket, and let ``finish`` turn them into rows of ``columns``.
+
+    Further columns of ``blocks`` keep buckets apart, and lead the result.
+    """
+    group = blocks.drop("bucket", "keys", "values").schema
+    names = group.names
+
+    def reduce_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, parts in neighbouring_groups(batches, *names, "bucket"):
+            entries = np.empty((2, 0), np.int64)
+            for portion in gathered(map(_entries_of, parts), ENTRIES_PER_PORTION):
+                entries = combine(np.hstack((entries, portion)))
+            yield _led_by(dict(zip(names, key)), finish(entries))
+
+    in_order = fan_out(blocks, *names, "bucket").sortWithinPartitions("bucket", *names)
+    schema = T.StructType([*group, *group.fromDDL(columns)])
+    return in_order.mapInArrow(lambda batches: rebatched(reduce_each(batches)), schema)
+
+
+def _led_by(constants: Mapping[str, object], columns: Columns) -> pa.RecordBatch:
+    n_rows = len(next(iter(columns.values())))
+    repeated = {name: pa.repeat(value, n_rows) for name, value in constants.items()}
+    return pa.record_batch(repeated | columns)
+
+
+def _entries_of(blocks: pa.RecordBatch) -> np.ndarray:
+    parts = blocks["keys"].to_pylist() + blocks["values"].to_pylist()
+    return np.frombuffer(b"".join(parts), np.int64).reshape(2, -1)

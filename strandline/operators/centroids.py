@@ -1,18 +1,22 @@
 """Centres of sparse vectors: nearest-centre classification and k-means.
 
 A ``vector`` is a map from feature to value. Centres are a table of ``label``, ``feature`` and
-``weight``, so neither the number of labels nor that of features is limited by one machine. Spark
-broadcasts a stored centre table when its size allows, and joins it by feature otherwise.
+``weight``, so neither the number of labels nor that of features is limited by one machine. A model
+that is checked to be small travels with the tasks as a matrix; any other is joined by feature.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strandline.functions.buffers import row_sums
 from strandline.tables import TableType, schema_of
 from strandline.workspace import materialize, materialize_measured
 
@@ -22,101 +26,139 @@ CENTRES = TableType(
     unit=("label",),
 )
 
+MAX_MATRIX_LABELS = 256
+MAX_MATRIX_CELLS = 1_000_000
 HASHED_DIMENSIONS = 1 << 13
+
 _SETTLED_SHARE = 0.02
 _MAX_REFINEMENTS = 20
+_NEAREST = T.StructType(
+    [
+        T.StructField("label", T.StringType()),
+        T.StructField("sq_distance", T.DoubleType()),
+        T.StructField("own_sq_distance", T.DoubleType()),
+    ]
+)
 
 
-def mean_vectors(examples: DataFrame, copies: Column | int = 1) -> DataFrame:
-    """The centre of each ``label``'s vectors, each of which counts ``copies`` times.
+def mean_vectors(examples: DataFrame) -> DataFrame:
+    """The centre of each ``label``'s vectors.
 
-    Every vector also counts under a null feature. That gives a label's size, and keeps a row for
-    a label whose vectors are all empty.
+    A label whose vectors are all empty keeps one row, with a null feature.
     """
-    entries = F.inline(F.array_append(F.map_entries("vector"), F.lit(None)))
     sums = (
-        examples.select("label", F.lit(copies).alias("n"), entries.alias("feature", "value"))
+        examples.select("label", F.explode("vector").alias("feature", "value"))
         .groupBy("label", "feature")
-        .agg(F.sum(F.col("value") * F.col("n")).alias("total"), F.sum("n").alias("n"))
+        .agg(F.sum("value").alias("total"))
     )
-    sizes = sums.groupBy("label").agg(F.max("n").alias("size"))
-    weight = F.zeroifnull("total") / F.col("size")
-    return sums.join(sizes, "label").select("label", "feature", weight.alias("weight"))
+    weight = F.zeroifnull("total") / F.col("count")
+    sized = examples.groupBy("label").count().join(sums, "label", "left")
+    return sized.select("label", "feature", weight.alias("weight"))
 
 
-def _distances(vectors: DataFrame, keys: Sequence[str], centres: DataFrame) -> DataFrame:
-    """Each vector's ``sq_distance`` to every centre that could be its nearest.
+def with_nearest(
+    vectors: DataFrame, keys: Sequence[str], centres: DataFrame, own_label: Column | None = None
+) -> DataFrame:
+    """Add ``nearest``: the ``label`` of each vector's nearest centre, and its ``sq_distance``.
 
-    Those are the centres that share a feature with it and, for all others, the shortest centre.
+    The first label wins a tie, and without any centre both are null. ``nearest.own_sq_distance``
+    is measured to the centre that ``own_label`` names. ``keys`` must identify the rows.
     """
-    lengths = centres.groupBy("label").agg(F.sum(F.col("weight") ** 2).alias("sq_length"))
-    shortest = lengths.orderBy("sq_length", "label").limit(1).select("label").scalar()
+    own_label = F.lit(None).cast("string") if own_label is None else own_label
+    weights = centres.limit(MAX_MATRIX_CELLS + 1).toArrow()
+    labels, features = (weights[name].unique().sort() for name in ("label", "feature"))
+    if not len(labels):
+        return vectors.withColumn("nearest", F.lit(None).cast(_NEAREST))
+    if len(labels) > MAX_MATRIX_LABELS or len(labels) * len(features) > MAX_MATRIX_CELLS:
+        with_own = vectors.select(*keys, "vector", own_label.alias("own_label"))
+        return vectors.join(_nearest_by_join(with_own, keys, centres), list(keys))
+
+    # The extra last column stands for all features that no centre has.
+    matrix = np.zeros((len(labels), len(features) + 1))
+    cells = pc.index_in(weights["label"], labels), pc.index_in(weights["feature"], features)
+    matrix[cells] = weights["weight"]
+
+    @F.arrow_udf(_NEAREST)
+    def nearest_in_matrix(vector: pa.Array, own: pa.Array) -> pa.Array:
+        bounds, values = vector.offsets.to_numpy(), vector.items.to_numpy()
+        columns = pc.index_in(vector.keys, features).fill_null(len(features)).to_numpy()
+        offsets = [row @ row - 2 * row_sums(row[columns] * values, bounds) for row in matrix]
+        distances = np.maximum(np.stack(offsets) + row_sums(values**2, bounds), 0)
+        own_row = pc.index_in(own, labels)
+        to_own = distances[own_row.fill_null(0).to_numpy(), np.arange(len(vector))]
+        found = labels.take(distances.argmin(axis=0)), distances.min(axis=0)
+        return pa.StructArray.from_arrays(
+            [*found, pc.if_else(own_row.is_valid(), to_own, None)], _NEAREST.names
+        )
+
+    return vectors.withColumn("nearest", nearest_in_matrix("vector", own_label))
+
+
+def _nearest_by_join(vectors: DataFrame, keys: Sequence[str], centres: DataFrame) -> DataFrame:
+    """Measure each vector against the centres that share a feature with it, and the shortest one.
+
+    No other centre can be nearer than that.
+    """
+    sq_length = F.sum(F.col("weight") ** 2).alias("sq_length")
+    lengths = materialize(centres.groupBy("label").agg(sq_length), "centre-lengths")
+    shortest = lengths.orderBy("sq_length", "label").first().label
     own = F.aggregate(F.map_values("vector"), F.lit(0.0), lambda total, x: total + x * x)
-    measured = vectors.select(*keys, "vector", F.explode(F.array(own)).alias("own_sq_length"))
-    described = [*keys, "own_sq_length", "label"]
+    # As a generator's output, the length is computed once and not again for every feature.
+    measured = vectors.withColumn("own_sq_length", F.explode(F.array(own)))
+    described = [*keys, "own_label", "own_sq_length"]
     products = (
         measured.select("*", F.explode("vector").alias("feature", "value"))
         .join(centres, "feature")
-        .select(*described, (F.col("value") * F.col("weight")).alias("product"))
-        .union(measured.withColumn("label", shortest).select(*described, F.lit(0.0)))
+        .select(*described, "label", (F.col("value") * F.col("weight")).alias("product"))
+        .union(measured.select(*described, F.lit(shortest), F.lit(0.0)))
+    )
+    label = F.col("label")
+    distance = F.greatest(F.col("own_sq_length") - 2 * F.col("dot") + F.col("sq_length"), F.lit(0.0))
+    nearest = F.struct(
+        F.min(F.struct(distance, label)).label,
+        F.min(distance),
+        F.min(F.when(label == F.col("own_label"), distance)),
     )
-    distance = F.col("own_sq_length") - 2 * F.col("dot") + F.col("sq_length")
     return (
-        products.groupBy(*described)
+        products.groupBy(*described, "label")
         .agg(F.sum("product").alias("dot"))
-        .join(materialize(lengths, "centre-lengths"), "label")
-        .select(*keys, "label", F.greatest(distance, F.lit(0.0)).alias("sq_distance"))
+        .join(lengths, "label")
+        .groupBy(*keys)
+        .agg(nearest.cast(_NEAREST).alias("nearest"))
     )
 
 
-def _nearest() -> Column:
-    return F.min(F.struct("sq_distance", "label"))
-
-
-def nearest_centres(vectors: DataFrame, keys: Sequence[str], centres: DataFrame) -> DataFrame:
-    """The ``keys`` of each vector with the ``label`` and ``sq_distance`` of its nearest centre."""
-    nearest = _distances(vectors, keys, centres).groupBy(*keys).agg(_nearest().alias("nearest"))
-    return nearest.select(*keys, "nearest.label", "nearest.sq_distance")
-
-
-def k_means(
-    vectors: DataFrame, key: str, copies: str, k: int, seed: int = 0
-) -> tuple[DataFrame, DataFrame]:
+def k_means(vectors: DataFrame, key: str, k: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
     """Split sets, given as unit vectors with equal entries, into at most ``k`` groups.
 
-    The column ``copies`` says how often a vector counts. Returns each ``key`` with its ``label``
-    and ``sq_distance`` to its group's mean, and the means. MLlib finds the groups in a hashed space
-    of fixed size. Exact steps over all features follow until hardly any vector would move.
+    Returns each ``key`` with its ``label`` and ``sq_distance`` to its group's mean, and the means.
+    MLlib finds the groups in a hashed space of fixed size. Exact steps over all features follow
+    until hardly any vector would move.
     """
-    vectors, n_vectors = materialize_measured(vectors, "vectors", F.sum(copies))
+    vectors, n_vectors = materialize_measured(vectors, "vectors", F.count("*"))
     if min(k, n_vectors) > 1:
-        # The block solver fails where there are fewer distinct vectors than groups.
-        estimator = KMeans(k=k, seed=seed, tol=0.01, weightCol=copies, solver="row")
-        groups = _hashed_groups(vectors, key, estimator)
+        grouped = materialize(_hashed_groups(vectors, k, seed), "groups")
     else:
-        groups = vectors.select(key, F.lit("0"))
-    own_distance = F.min(F.when(F.col("label") == F.col("current"), F.col("sq_distance")))
-    would_move = F.col("nearest.sq_distance") < F.col("sq_distance")
+        grouped = vectors.withColumn("label", F.lit("0"))
+    own_distance = F.col("nearest.own_sq_distance")
     for _ in range(_MAX_REFINEMENTS):
-        grouped = vectors.join(groups.toDF(key, "label"), key)
-        centres = materialize(mean_vectors(grouped, F.col(copies)), "centres")
-        kept = [key, copies, "current"]
+        centres = materialize(mean_vectors(grouped), "centres")
         measured, n_moving = materialize_measured(
-            _distances(grouped.withColumnRenamed("label", "current"), kept, centres)
-            .groupBy(*kept)
-            .agg(own_distance.alias("sq_distance"), _nearest().alias("nearest")),
+            with_nearest(grouped, [key], centres, F.col("label")),
             "distances",
-            F.sum(F.when(would_move, F.col(copies))),
+            F.count_if(F.col("nearest.sq_distance") < own_distance),
         )
         if n_moving <= _SETTLED_SHARE * n_vectors:
             break
-        groups = measured.select(key, "nearest.label")
-    return measured.select(key, F.col("current").alias("label"), "sq_distance"), centres
+        grouped = measured.select(key, "vector", "nearest.label")
+    return measured.select(key, "label", own_distance.alias("sq_distance")), centres
 
 
-def _hashed_groups(vectors: DataFrame, key: str, estimator: KMeans) -> DataFrame:
+def _hashed_groups(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_DIMENSIONS)
     hashed = hashing.transform(vectors.withColumn("tokens", F.map_keys("vector")))
     points = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    grouped = estimator.fit(points).transform(points)
-    return materialize(grouped.select(key, F.col("prediction").cast("string")), "groups")
+    # The block solver fails where there are fewer distinct vectors than groups.
+    model = KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(points)
+    label = F.col("prediction").cast("string").alias("label")
+    return model.transform(points).select(*vectors.columns, label)

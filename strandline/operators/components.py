@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strandline.functions.buffers import gathered
 from strandline.operators.skew import salted_join
 from strandline.workspace import materialize, materialize_measured
 
 EDGES_PER_TASK = 2_000_000
+EDGE_COLUMNS = "a bigint, b bigint"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,23 +67,17 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 def _stars(edges: DataFrame) -> DataFrame:
     """Edges from ``a`` to a centre ``b`` that connect the same nodes, in bounded memory."""
-    budget = EDGES_PER_TASK
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in batches:
-            held.append(np.stack([column.to_numpy() for column in batch.columns]))
-            n_held += len(batch)
-            if n_held > budget:
-                yield _star_batch(np.hstack(held))
-                held, n_held = [], 0
-        if held:
-            yield _star_batch(np.hstack(held))
+        pieces = (np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches)
+        for portion in gathered(pieces, EDGES_PER_TASK + 1):
+            yield pa.record_batch(spanning_stars(portion))
 
-    return edges.mapInArrow(to_stars, "a bigint, b bigint")
+    return edges.mapInArrow(to_stars, EDGE_COLUMNS)
 
 
-def _star_batch(edges: np.ndarray) -> pa.RecordBatch:
+def spanning_stars(edges: np.ndarray) -> dict[str, np.ndarray]:
+    """Within a task: the fewest edges that connect the same nodes as two rows of edge ends."""
     encoded = pa.array(edges.ravel()).dictionary_encode()
     nodes, ends = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(2, -1)
     own = np.arange(len(nodes), dtype=ends.dtype)
@@ -93,4 +89,4 @@ def _star_batch(edges: np.ndarray) -> pa.RecordBatch:
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     leaves = root != own
-    return pa.record_batch({"a": nodes[leaves], "b": nodes[root[leaves]]})
+    return {"a": nodes[leaves], "b": nodes[root[leaves]]}

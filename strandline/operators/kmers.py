@@ -1,36 +1,24 @@
-"""k-mers of DNA as rows.
+"""The k-mers of a table with a ``sequence`` column: as runs, anchors, counts and sketches.
 
-A k-mer is k consecutive letters among A, C, G and T, of either case, packed two bits per letter
-into a 64-bit integer. Integers keep the order of the text and shuffle far more cheaply. The
-*canonical* form is the smaller of a k-mer and its reverse complement.
+k-mers are packed into integers as described in ``functions.windows``. Long sequences are cut into
+overlapping tiles first, so a task's memory does not depend on the length of a contig.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from strandline.functions.buffers import flat_letters
+from strandline.functions.buffers import gathered, neighbouring_groups, rebatched, run_bounds
 from strandline.functions.letters import pieces
+from strandline.functions.windows import MAX_K, Windows, scan_windows, scrambled
+from strandline.operators import bulk
 
-MAX_K = 31
 TILE_LENGTH = 1 << 18
 
-_NOT_A_BASE = 4
-_DIGITS = np.full(256, _NOT_A_BASE, np.uint8)
-_DIGITS[list(b"ACGTacgt")] = [0, 1, 2, 3] * 2
-
-
-class Windows(NamedTuple):
-    """k-mers of an Arrow batch: the ``row`` and ``position`` (from 0) of each ``kmer``."""
-
-    row: np.ndarray
-    position: np.ndarray
-    kmer: np.ndarray
-
 
 def kmer_text(kmer: Column, k: int) -> Column:
     """The letters of a packed k-mer."""
@@ -52,87 +40,148 @@ def tiles(sequences: DataFrame, step: int, overlap: int) -> DataFrame:
     return tiled.withColumn("tile_start", F.col("tile_start").cast("bigint") * step)
 
 
+def check_k(k: int) -> None:
+    """Refuse a k-mer length that does not fit one integer."""
+    if not 1 <= k <= MAX_K:
+        raise ValueError(f"k must lie between 1 and {MAX_K}, not {k}")
+
+
 def kmer_tiles(sequences: DataFrame, k: int) -> DataFrame:
     """Sequences of bounded length that together hold each k-mer of the given ones once."""
+    check_k(k)
     return tiles(sequences, TILE_LENGTH, k - 1).drop("tile_start")
 
 
-def kmer_occurrences(sequences: DataFrame, k: int) -> DataFrame:
-    """Replace ``sequence`` by one row per canonical ``kmer`` at each of its positions."""
-    return _kmer_rows(kmer_tiles(sequences, k), k)
+def kmers_of(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[np.ndarray]:
+    """Within a task: the canonical k-mers at all positions, a few rows at a time."""
+    return (found.kmers() for batch in batches for found in scan_windows(batch["sequence"], k))
 
 
-def distinct_kmers(sequences: DataFrame, k: int) -> DataFrame:
-    """Replace ``sequence`` by one row per distinct canonical ``kmer``.
+def kmer_runs(sequences: DataFrame, k: int) -> DataFrame:
+    """Replace ``sequence`` by its distinct canonical ``kmers``, in arrays with one ``minimizer``.
 
-    The other columns must identify the sequence. Only sequences of several tiles need a shuffle.
+    Two sequences share a k-mer only within runs of equal minimizer, so runs can be joined in the
+    place of single k-mers, with about a sixth of the rows. The other columns must identify the
+    sequence. Only sequences of several tiles need a shuffle.
     """
+
+    def runs(found: Windows) -> tuple[np.ndarray, bulk.Columns]:
+        found = found.once_per_row()
+        rows, minimizers = found.rows(), found.minimizers()
+        bounds = run_bounds(rows, minimizers)
+        kmers = pa.ListArray.from_arrays(bounds, found.kmers())
+        return rows[bounds[:-1]], {"minimizer": minimizers[bounds[:-1]], "kmers": kmers}
+
     is_long = F.octet_length("sequence") > TILE_LENGTH
-    of_long = kmer_occurrences(sequences.where(is_long), k).distinct()
-    return _kmer_rows(sequences.where(~is_long), k, distinct=True).unionByName(of_long)
+    of_short, of_tiles = (
+        _map_windows(part, k, runs, "minimizer bigint, kmers array<bigint>")
+        for part in (sequences.where(~is_long), kmer_tiles(sequences.where(is_long), k))
+    )
+    merged = F.array_distinct(F.flatten(F.collect_set("kmers"))).alias("kmers")
+    return of_short.unionByName(of_tiles.groupBy(*of_tiles.drop("kmers").columns).agg(merged))
+
+
+def kmer_anchors(sequences: DataFrame, k: int) -> DataFrame:
+    """Replace ``sequence`` by each ``anchor`` of its k-mers and the ``position`` of that.
+
+    About one position in six is an anchor; see ``Windows.anchors``.
+    """
 
+    def located(found: Windows) -> tuple[np.ndarray, bulk.Columns]:
+        words = found.anchors()
+        return words.rows(), {"position": words.positions(), "anchor": words.kmers(canonical=False)}
 
-def located_kmers(sequences: DataFrame, k: int) -> DataFrame:
-    """Replace ``sequence`` by each ``position`` and the ``kmer`` there, on the given strand."""
-    return _kmer_rows(sequences, k, canonical=False, columns=("position", "kmer"))
+    return _map_windows(sequences, k, located, "position bigint, anchor bigint")
 
 
-def _kmer_rows(
+def _map_windows(
     sequences: DataFrame,
     k: int,
-    *,
-    canonical: bool = True,
-    distinct: bool = False,
-    columns: tuple[str, ...] = ("kmer",),
+    derive: Callable[[Windows], tuple[np.ndarray, bulk.Columns]],
+    columns: str,
 ) -> DataFrame:
-    if not 1 <= k <= MAX_K:
-        raise ValueError(f"k must lie between 1 and {MAX_K}, not {k}")
-    others = sequences.drop("sequence")
-    carried = others.columns
+    """Replace ``sequence`` by the ``columns`` that ``derive`` gives, each with its input row."""
+    check_k(k)
+    carried = sequences.drop("sequence").schema
 
     def to_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in scan_windows(batch["sequence"], k, canonical):
-                found = _once_per_row(found) if distinct else found
-                kept = {name: batch[name].take(found.row) for name in carried}
-                yield pa.record_batch(kept | {name: getattr(found, name) for name in columns})
-
-    result = others.withColumns(dict.fromkeys(columns, F.lit(0).cast("bigint")))
-    return sequences.mapInArrow(to_rows, result.schema)
-
-
-def scan_windows(sequences: pa.Array, k: int, canonical: bool = True) -> Iterator[Windows]:
-    """The k-mers of a batch, in portions of whole rows with about a tile's worth of letters."""
-    letters, bounds = flat_letters(sequences)
-    cuts = np.searchsorted(bounds, np.arange(0, bounds[-1], TILE_LENGTH))
-    cuts = np.unique(np.append(cuts, len(sequences)))
-    for first, end in zip(cuts, cuts[1:]):
-        digits = _DIGITS[letters[bounds[first] : bounds[end]]]
-        n_windows = len(digits) - k + 1
-        if n_windows < 1:
-            continue
-        row = np.repeat(np.arange(first, end), np.diff(bounds[first : end + 1]))
-        n_unknown = np.concatenate(([0], np.cumsum(digits == _NOT_A_BASE)))
-        at = np.flatnonzero((row[:n_windows] == row[k - 1 :]) & (n_unknown[:-k] == n_unknown[k:]))
-        bits = (digits & 3).astype(np.int64)
-        kmers = _pack(bits, k)
-        if canonical:
-            kmers = np.minimum(kmers, _pack(3 - bits[::-1], k)[::-1])
-        row = row[at]
-        yield Windows(row, at + bounds[first] - bounds[row], kmers[at])
-
-
-def _pack(bits: np.ndarray, k: int) -> np.ndarray:
-    """The packed k letters from every position, built from halves in about log k steps."""
-    if k == 1:
-        return bits
-    half = k // 2
-    halves = _pack(bits, half)
-    even = halves[:-half] << 2 * half | halves[half:]
-    return even[:-1] << 2 | bits[k - 1 :] if k % 2 else even
-
-
-def _once_per_row(found: Windows) -> Windows:
-    order = np.argsort(found.kmer, kind="stable")
-    repeats = (np.diff(found.kmer[order]) == 0) & (np.diff(found.row[order]) == 0)
-    return Windows(*(np.delete(column, order[1:][repeats]) for column in found))
+            for rows, derived in map(derive, scan_windows(batch["sequence"], k)):
+                kept = {name: batch[name].take(rows) for name in carried.names}
+                yield pa.record_batch(kept | derived)
+
+    return sequences.mapInArrow(to_rows, T.StructType([*carried, *carried.fromDDL(columns)]))
+
+
+def spectrum(sequences: DataFrame, k: int, n_buckets: int) -> DataFrame:
+    """For each ``multiplicity``, the ``n_kmers`` distinct canonical k-mers that occur so often."""
+    bucket_width = (1 << 64) // max(n_buckets, 4)
+
+    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Hashes stand in for k-mers, so that one sort both counts them and orders them by bucket.
+        hashes = (scrambled(kmers).view(np.int64) for kmers in kmers_of(batches, k))
+        for entries in map(bulk.counted, gathered(hashes, bulk.ENTRIES_PER_PORTION)):
+            yield bulk.as_blocks(entries, entries[0] // bucket_width)
+
+    def histogram(entries: np.ndarray) -> bulk.Columns:
+        multiplicity, n_kmers = bulk.counted(entries[1])
+        return {"multiplicity": multiplicity, "n_kmers": n_kmers}
+
+    tiled = kmer_tiles(sequences.select("sequence"), k)
+    blocks = tiled.mapInArrow(count_locally, bulk.BLOCK_COLUMNS)
+    return (
+        bulk.reduce_blocks(blocks, bulk.summed, histogram, "multiplicity bigint, n_kmers bigint")
+        .groupBy("multiplicity")
+        .agg(F.sum("n_kmers").alias("n_kmers"))
+    )
+
+
+def kmer_sketches(
+    sequences: DataFrame, group: str, k: int, n_bands: int, band_width: int
+) -> DataFrame:
+    """Partial one-permutation MinHash sketches for each value of the non-null column ``group``.
+
+    k-mers are hashed evenly onto the numbers from 0 to ``n_bands * band_width``; a *bin* is a whole
+    part. A row has the smallest hash, or null, of each bin of one ``band``; ``merged_band`` joins
+    such rows. Repeated sequences change nothing, and no sequence is shuffled.
+    """
+    n_bins, bins = n_bands * band_width, _bin_columns(band_width)
+
+    def sketch_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (name,), rows in neighbouring_groups(batches, group):
+            smallest = np.full((n_bands, band_width), np.inf)
+            for kmers in kmers_of(rows, k):
+                hashes = (scrambled(kmers) >> 12).view(np.int64) * (n_bins / 2**52)
+                np.minimum.at(smallest.ravel(), hashes.astype(np.int64), hashes)
+            bands = np.flatnonzero(smallest.min(axis=1) < np.inf)
+            cells = smallest[bands].ravel()
+            bounds = np.arange(len(bands) + 1) * band_width
+            hashes = pa.ListArray.from_arrays(bounds, pa.array(cells, mask=cells == np.inf))
+            names = pa.repeat(name, len(bands))
+            yield pa.record_batch({group: names, "band": bands, "bins": hashes})
+
+    schema = f"{group} string, band bigint, bins array<double>"
+    return (
+        kmer_tiles(sequences.select(group, "sequence").sortWithinPartitions(group), k)
+        .mapInArrow(lambda batches: rebatched(sketch_locally(batches)), schema)
+        .select(group, "band", *(F.get("bins", at).alias(name) for at, name in enumerate(bins)))
+    )
+
+
+def _bin_columns(band_width: int) -> list[str]:
+    return [f"bin_{at}" for at in range(band_width)]
+
+
+def merged_band(band_width: int) -> Column:
+    """An aggregate over the partial sketches of a band: the smallest ``hashes`` of filled bins."""
+    return F.array_compact(F.array(*map(F.min, _bin_columns(band_width)))).alias("hashes")
+
+
+def sketched_size(n_bins: int) -> Column:
+    """An aggregate over the merged bands of a sketch: the likeliest number of distinct k-mers.
+
+    Its standard error is at most ``1 / sqrt(n_bins)`` of that number.
+    """
+    n_filled = F.sum(F.array_size("hashes"))
+    below_smallest = F.aggregate("hashes", F.lit(0.0), lambda total, smallest: total + smallest % 1)
+    return F.round(n_filled * n_bins / (F.sum(below_smallest) + (n_bins - n_filled))).cast("bigint")

@@ -2,12 +2,20 @@
 
 from pyspark.sql import Column, DataFrame
 
+# With less input than this for each core, a scan has too few splits or row groups for all cores.
+_BYTES_PER_CORE = 8 << 20
 _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from, without a job; huge where it is unknown."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+
+
 def fan_out(rows: DataFrame, *by: str | Column) -> DataFrame:
     """Shuffle into the session's full number of partitions, which Spark will not merge again."""
     spark = rows.sparkSession
@@ -16,8 +24,8 @@ def fan_out(rows: DataFrame, *by: str | Column) -> DataFrame:
 
 
 def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Repartition a scan as asked; by default only if it would leave cores without work."""
+    """Repartition a scan as asked; by default only if it is too small to keep all cores busy."""
     if partitions:
         return scan.repartition(partitions)
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if input_bytes(scan) < cores * _BYTES_PER_CORE else scan

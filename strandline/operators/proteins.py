@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.letters import distinct_words, residues
+from strandline.functions.letters import residues
+from strandline.functions.windows import protein_words
 from strandline.operators.components import with_component
 from strandline.operators.copies import collapse
 from strandline.operators.layout import spread
@@ -15,7 +16,8 @@ from strandline.workspace import materialize
 
 
 def _with_residues(proteins: DataFrame, *columns: str) -> DataFrame:
-    return valid_records(proteins, PROTEINS, residues(F.col("sequence")).alias("residues"), *columns)
+    letters = residues(F.col("sequence")).alias("residues")
+    return valid_records(proteins, PROTEINS, letters, *columns)
 
 
 def catalogue(proteins: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def families(proteins: DataFrame, word_length: int = 8, min_similarity: float =
     Similarity is the Jaccard index of their words. A family is named after its first protein.
     """
     collapsed = collapse(_with_residues(proteins), "residues")
-    words = distinct_words(F.col("residues"), word_length).alias("tokens")
+    words = protein_words(F.col("residues"), word_length).alias("tokens")
     sets = materialize(spread(collapsed.distinct).select("content_id", words), "protein-words")
     labels = similarity_groups(sets, min_similarity)
     labelled = materialize(with_component(collapsed.members, "content_id", labels), "families")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from strandline.functions.columns import bind
 from strandline.functions.letters import reverse_complement
 from strandline.functions.overlaps import merge_overlap
-from strandline.functions.quality import score_totals
+from strandline.functions.quality import score_sum
 from strandline.operators.skew import top_rows, with_totals
 from strandline.operators.validation import valid_records
 from strandline.tables import READ_PAIRS, READS, RECORD_KEY
@@ -59,7 +59,7 @@ def mark_duplicates(reads: DataFrame) -> DataFrame:
         reads,
         READS,
         F.unhex(F.sha2(F.upper("sequence"), 256)).alias("digest"),
-        score_totals("quality_scores").score_sum.alias("score_sum"),
+        score_sum("quality_scores").alias("score_sum"),
     )
     marked = with_totals(
         materialize(digests, "read-digests"),
@@ -67,8 +67,8 @@ def mark_duplicates(reads: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("score_sum"), "record_id")).record_id.alias("best_record_id"),
         F.count("*").alias("n_copies"),
     )
-    is_duplicate = F.col("record_id") != F.col("best_record_id")
-    return marked.select(*RECORD_KEY, "best_record_id", "n_copies", is_duplicate.alias("is_duplicate"))
+    is_duplicate = (F.col("record_id") != F.col("best_record_id")).alias("is_duplicate")
+    return marked.select(*RECORD_KEY, "best_record_id", "n_copies", is_duplicate)
 
 
 def merge_mates(pairs: DataFrame, min_overlap: int = 20, bases_per_mismatch: int = 10) -> DataFrame:

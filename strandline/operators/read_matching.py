@@ -3,17 +3,23 @@
 All of these take the valid rows of their tables, each record once, and ignore case.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandline.functions.buffers import gathered, places_of_frequent, run_bounds
 from strandline.functions.columns import bind
 from strandline.functions.letters import cut, reverse_complement
-from strandline.operators.components import connected_components, with_component
+from strandline.functions.windows import MAX_K, scan_windows
+from strandline.operators import bulk, components
 from strandline.operators.copies import collapse
 from strandline.operators.intervals import covered_bases
-from strandline.operators.kmers import distinct_kmers, located_kmers, tiles
+from strandline.operators.kmers import check_k, kmer_anchors, kmer_runs, tiles
 from strandline.operators.layout import fan_out
-from strandline.operators.skew import salted_join, top_rows, with_totals
+from strandline.operators.skew import salted_join, with_totals
 from strandline.operators.validation import valid_records
 from strandline.tables import CONTIGS, READS, RECORD_KEY
 from strandline.workspace import materialize, materialize_measured, numbered
@@ -27,14 +33,24 @@ def _letters() -> Column:
 
 
 def _numbered_reads(reads: DataFrame) -> DataFrame:
-    return numbered(fan_out(valid_records(reads, READS, "sequence"), *RECORD_KEY), "read")
+    return numbered(valid_records(reads, READS, "sequence"), "read")
+
+
+def _shuffled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join rows that sequences were expanded into.
+
+    Spark estimates their size from the sequences and might broadcast them; the hint forbids that.
+    As both sides come straight from a shuffle, adaptive execution splits a hot key.
+    """
+    return left.join(right.hint("merge"), key)
 
 
 def assign_to_contigs(reads: DataFrame, contigs: DataFrame, k: int = 31) -> DataFrame:
     """For each read, the contig that shares most distinct k-mers with it; the first on a tie.
 
     ``n_shared`` is that score and ``n_best`` counts the contigs that reach it. Equal contigs are
-    scored once, and k-mers of more than ``CROWD`` contigs never pair reads with contigs one by one.
+    scored once, and k-mers that more than ``CROWD`` contigs may hold never pair reads with contigs
+    one by one.
     """
     reads = _numbered_reads(reads)
     first_copies = (
@@ -44,10 +60,10 @@ def assign_to_contigs(reads: DataFrame, contigs: DataFrame, k: int = 31) -> Data
     )
     # Ids rise with the key, so the smallest id wins a tie.
     contigs = numbered(first_copies.orderBy("first"), "contig")
-    in_reads = distinct_kmers(reads.select("read", "sequence"), k)
-    in_contigs = distinct_kmers(fan_out(contigs.drop("first"), "contig"), k)
+    in_reads = kmer_runs(reads.select("read", "sequence"), k)
+    in_contigs = materialize(kmer_runs(fan_out(contigs.drop("first"), "contig"), k), "contig-kmers")
 
-    best = _best_of(_scores(in_reads, materialize(in_contigs, "contig-kmers")), "read")
+    best = _best_of(_scores(in_reads, in_contigs), "read")
     named = best.join(contigs.select("contig", "first"), "contig")
     return reads.join(named, "read", "left").select(
         *RECORD_KEY,
@@ -68,25 +84,33 @@ def _best_of(scores: DataFrame, key: str) -> DataFrame:
 
 
 def _scores(in_reads: DataFrame, in_contigs: DataFrame) -> DataFrame:
-    """Scores of reads for contigs, complete wherever a score is its read's highest."""
-
-    def one_by_one(postings: DataFrame) -> DataFrame:
-        shared = salted_join(in_reads, postings, ["kmer"])
-        return shared.groupBy("read", "contig", "n_best").agg(F.count("*").alias("n_shared"))
+    """Scores from runs of k-mers, complete wherever a score is its read's highest."""
+
+    def one_by_one(contig_runs: DataFrame) -> DataFrame:
+        n_shared = F.sum(F.array_size(F.array_intersect("kmers", "held")))
+        return (
+            _shuffled_join(in_reads, contig_runs.withColumnRenamed("kmers", "held"), "minimizer")
+            .groupBy("read", "contig", "n_best")
+            .agg(n_shared.alias("n_shared"))
+            .where(F.col("n_shared") > 0)
+        )
 
-    # 128 bits that identify the set of contigs with a k-mer, without collecting that set.
-    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "contig")) for half in (0, 1)))
-    by_kmer = in_contigs.groupBy("kmer").agg(F.count("*").alias("n"), holders.alias("holders"))
     crowded, n_crowded = materialize_measured(
-        by_kmer.where(F.col("n") > CROWD).drop("n"), "crowded-kmers", F.count("*")
+        in_contigs.groupBy("minimizer").count().where(F.col("count") > CROWD).drop("count"),
+        "crowded-minimizers",
+        F.count("*"),
     )
     if not n_crowded:
         return one_by_one(in_contigs)
 
-    profile_of_read, by_profile = _crowded_scores(in_reads, in_contigs, crowded)
+    def crowded_kmers(runs: DataFrame) -> DataFrame:
+        kept = materialize(runs.join(crowded, "minimizer", "left_semi"), "crowded-runs")
+        return kept.withColumn("kmer", F.explode("kmers")).drop("minimizer", "kmers")
+
+    profile_of_read, by_profile = _crowded_scores(*map(crowded_kmers, (in_reads, in_contigs)))
     bonus = by_profile.select("content_id", "contig", F.col("n_shared").alias("bonus"))
     with_rare_kmers = (
-        one_by_one(salted_join(in_contigs, crowded, ["kmer"], "left_anti"))
+        one_by_one(materialize(in_contigs.join(crowded, "minimizer", "left_anti"), "rare-runs"))
         .join(profile_of_read, "read", "left")
         .join(bonus, ["content_id", "contig"], "left")
         .withColumn("n_shared", F.col("n_shared") + F.zeroifnull("bonus"))
@@ -97,14 +121,15 @@ def _scores(in_reads: DataFrame, in_contigs: DataFrame) -> DataFrame:
     return with_rare_kmers.drop("bonus").unionByName(without)
 
 
-def _crowded_scores(
-    in_reads: DataFrame, in_contigs: DataFrame, crowded: DataFrame
-) -> tuple[DataFrame, DataFrame]:
+def _crowded_scores(in_reads: DataFrame, in_contigs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each read's profile of crowded k-mers, and each profile's score for each contig.
 
     k-mers with the same holders are interchangeable, so a profile only counts them. Reads with
     the same profile, such as all those with an adapter, are scored together.
     """
+    # 128 bits that identify the set of contigs with a k-mer, without collecting that set.
+    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "contig")) for half in (0, 1)))
+    crowded = materialize(in_contigs.groupBy("kmer").agg(holders.alias("holders")), "holders")
     profiles = collapse(
         salted_join(in_reads, crowded, ["kmer"])
         .groupBy("read", "holders")
@@ -146,7 +171,7 @@ def contig_depth(reads: DataFrame, contigs: DataFrame, min_length: int = 31) ->
     contigs = valid_records(contigs, CONTIGS, "length", _letters())
     tiled = tiles(contigs, max(longest, MIN_TILE_LENGTH), longest)
     tiled = numbered(fan_out(tiled, *RECORD_KEY, "tile_start"), "tile")
-    candidates = _pieces_at_seeds(tiled, patterns, min(min_length, 31), longest)
+    candidates = _pieces_at_seeds(tiled, patterns, min(min_length, MAX_K), longest)
     placed = materialize(candidates.join(patterns, "sequence").drop("sequence"), "placements")
 
     totals = placed.groupBy(*RECORD_KEY).agg(
@@ -168,11 +193,14 @@ def _pieces_at_seeds(tiled: DataFrame, patterns: DataFrame, k: int, overlap: int
     beginnings = patterns.select(
         F.length("sequence").alias("size"), F.left("sequence", F.lit(k)).alias("sequence")
     )
-    seeds = materialize(located_kmers(beginnings, k).select("kmer", "size").distinct(), "seeds")
+    seeds = kmer_anchors(beginnings, k).withColumnRenamed("position", "offset").distinct()
+    anchors = kmer_anchors(tiled.select("tile", "sequence"), k)
     hits = (
-        salted_join(located_kmers(tiled.select("tile", "sequence"), k), seeds, ["kmer"])
+        _shuffled_join(anchors, seeds, "anchor")
+        .withColumn("position", F.col("position") - F.col("offset"))
+        .where(F.col("position") >= 0)
         .groupBy("tile")
-        .agg(F.collect_list(F.struct("position", "size")).alias("hits"))
+        .agg(F.collect_set(F.struct("position", "size")).alias("hits"))
     )
     tile_start = F.col("tile_start")
 
@@ -202,17 +230,8 @@ def cluster_reads(reads: DataFrame, k: int = 31, max_holders: int = 50) -> DataF
     named after its first read. Each k-mer ties its reads to one of them, not to each other.
     """
     reads = _numbered_reads(reads)
-    # One holder more than allowed proves a k-mer too common; its other rows need not travel.
-    holders = top_rows(
-        distinct_kmers(reads.select("read", "sequence"), k), ["kmer"], ["read"], max_holders + 1
-    )
-    links = (
-        holders.groupBy("kmer")
-        .agg(F.collect_list("read").alias("reads"))
-        .where(F.array_size("reads").between(2, max_holders))
-        .select(F.array_min("reads"), F.explode("reads"))
-    )
-    labelled = with_component(reads.drop("sequence"), "read", connected_components(links))
+    labels = components.connected_components(_links(reads, k, max_holders))
+    labelled = components.with_component(reads.drop("sequence"), "read", labels)
     first, size = F.min(F.struct(*RECORD_KEY)).alias("first"), F.count("*").alias("group_size")
     return with_totals(labelled, ["component"], first, size).select(
         *RECORD_KEY,
@@ -220,3 +239,43 @@ def cluster_reads(reads: DataFrame, k: int = 31, max_holders: int = 50) -> DataF
         F.col("first.record_id").alias("group_record_id"),
         "group_size",
     )
+
+
+def _links(reads: DataFrame, k: int, max_holders: int) -> DataFrame:
+    """Edges that connect the reads of every k-mer with at most ``max_holders`` of them.
+
+    Buckets go by minimizer, so the many k-mers that two reads share give only a few edges.
+    """
+    check_k(k)
+    n_buckets = bulk.buckets_for_letters(reads)
+
+    def thinned(entries: np.ndarray) -> np.ndarray:
+        """One holder more than allowed proves a k-mer too common; the others need not travel."""
+        enough = max_holders + 1
+        places = places_of_frequent(entries[0], enough)
+        places = places[np.argsort(entries[0, places])]
+        surplus = places[enough:][entries[0, places[enough:]] == entries[0, places[:-enough]]]
+        return np.delete(entries, surplus, axis=1)
+
+    def holders_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        ids = batch["read"].to_numpy()
+        for windows in scan_windows(batch["sequence"], k):
+            found = windows.once_per_row()
+            yield np.stack((found.kmers(), ids[found.rows()], found.minimizers() % n_buckets))
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in holders_of(batch))
+        for held in map(thinned, gathered(pieces, bulk.ENTRIES_PER_PORTION)):
+            held = held.take(np.argsort(held[2]), axis=1)
+            yield bulk.as_blocks(held[:2], held[2])
+
+    def stars(entries: np.ndarray) -> bulk.Columns:
+        kmers, holders = bulk.by_key(entries)
+        bounds = run_bounds(kmers)
+        sizes = np.diff(bounds)
+        centres = np.repeat(holders[bounds[:-1]], sizes)
+        linking = np.repeat(sizes <= max_holders, sizes) & (holders != centres)
+        return components.spanning_stars(np.stack((holders[linking], centres[linking])))
+
+    blocks = reads.select("read", "sequence").mapInArrow(to_blocks, bulk.BLOCK_COLUMNS)
+    return bulk.reduce_blocks(blocks, thinned, stars, components.EDGE_COLUMNS)

@@ -4,20 +4,38 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandline.functions.buffers import (
+    flat_letters,
+    flat_scores,
+    gathered,
+    neighbouring_groups,
+    rebatched,
+)
 from strandline.functions.letters import count_letters
 from strandline.functions.paths import parent_folder
 from strandline.functions.quality import score_totals
-from strandline.operators.kmers import kmer_occurrences, kmer_text, kmer_tiles, scan_windows
-from strandline.operators.layout import fan_out
-from strandline.operators.validation import valid_records
-from strandline.tables import READS, RECORD_KEY
+from strandline.operators import bulk, kmers
+from strandline.operators.validation import keep_valid, valid_records
+from strandline.tables import READS
 from strandline.workspace import materialize_measured
 
-_SKETCH_BITS = 14
-_KMERS_PER_TALLY = 4_000_000
+_SKETCH_BANDS, _BAND_WIDTH = 512, 16
+
+# The histogram of one read position has a cell for every tinyint score, then one for every base.
+_SCORES = np.arange(-128, 128, dtype=np.int32)
+_BASES = "ACGTN"
+_N_CELLS = len(_SCORES) + len(_BASES)
+_CELL_OF_LETTER = len(_SCORES) + np.array([_BASES.find(chr(code).upper()) for code in range(128)])
+_POSITIONS_PER_BUCKET = 128
+_QUARTILES = (25, 50, 75)
+_PROFILE_COLUMNS = (
+    "base_position bigint, n_reads bigint, "
+    "n_a bigint, n_c bigint, n_g bigint, n_t bigint, n_n bigint, "
+    "mean_score double, score_p25 int, score_p50 int, score_p75 int"
+)
 
 
 def _run_dir() -> Column:
@@ -30,10 +48,6 @@ def _grains(**group_names: Column) -> Column:
     return F.stack(F.lit(len(group_names)), *cells).alias("grain", "group_name")
 
 
-def _spread_reads(reads: DataFrame, *columns: str | Column) -> DataFrame:
-    return fan_out(valid_records(reads, READS, *columns), *RECORD_KEY)
-
-
 def yield_report(reads: DataFrame) -> DataFrame:
     """Reads, bases, GC content and base quality of each file, each run and the whole table."""
     letters = F.upper("sequence")
@@ -64,41 +78,59 @@ def yield_report(reads: DataFrame) -> DataFrame:
 def position_profile(reads: DataFrame) -> DataFrame:
     """Base content, mean score and exact score quartiles at each position of each run's reads.
 
-    Bases are counted into a histogram of scores before the shuffle, so a position has at most
-    one row per score value, however many reads the run has.
+    Each task counts its bases into one histogram per run and position, and only those are merged.
     """
-    place = ["run_dir", "base_position"]
-    letters = F.upper("sequence").cast("binary").alias("letters")
-    bases = (
-        _spread_reads(reads, letters, "quality_scores", _run_dir())
-        .select("run_dir", "letters", F.posexplode("quality_scores").alias("index", "score"))
-        .withColumn("base_position", F.col("index").cast("bigint") + 1)
-    )
-    letter = F.substring("letters", F.col("index") + 1, 1)
-    counts = {"n_reads": F.count("*")}
-    counts |= {f"n_{base.lower()}": F.count_if(letter == base.encode()) for base in "ACGTN"}
-    histogram = bases.groupBy(*place, "score").agg(*(n.alias(name) for name, n in counts.items()))
-
-    score = F.col("score")
-    n_scored = F.when(score.isNotNull(), F.col("n_reads"))
-    position = Window.partitionBy(*place)
-    ranked = histogram.withColumns(
-        {
-            "n_up_to": F.sum(n_scored).over(position.orderBy("score")),
-            "n_all": F.sum(n_scored).over(position),
-        }
-    )
-    quartiles = [
-        F.min(F.when(F.col("n_up_to") * 100 >= F.col("n_all") * pct, score))
-        .cast("int")
-        .alias(f"score_p{pct}")
-        for pct in (25, 50, 75)
-    ]
-    return ranked.groupBy(*place).agg(
-        *(F.sum(name).alias(name) for name in counts),
-        (F.sum(score * n_scored) / F.sum(n_scored)).alias("mean_score"),
-        *quartiles,
+
+    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (run_dir,), rows in neighbouring_groups(batches, "run_dir"):
+            counts = (bulk.counted(_histogram_cells(batch)) for batch in rows)
+            for entries in map(bulk.summed, gathered(counts, bulk.ENTRIES_PER_PORTION)):
+                buckets = entries[0] // (_N_CELLS * _POSITIONS_PER_BUCKET)
+                yield bulk.as_blocks(entries, buckets, run_dir=run_dir)
+
+    schema = f"run_dir string, {bulk.BLOCK_COLUMNS}"
+    blocks = (
+        valid_records(reads, READS, "sequence", "quality_scores")
+        .select(_run_dir(), "sequence", "quality_scores")
+        .sortWithinPartitions("run_dir")
+        .mapInArrow(lambda batches: rebatched(count_locally(batches)), schema)
     )
+    return bulk.reduce_blocks(blocks, bulk.summed, _describe_positions, _PROFILE_COLUMNS)
+
+
+def _histogram_cells(reads: pa.RecordBatch) -> np.ndarray:
+    """The cell of every base and of every non-null score, numbered through all positions."""
+    letters, bounds = flat_letters(reads["sequence"])
+    scores, _ = flat_scores(reads["quality_scores"])
+    first_cell = (np.arange(len(letters)) - np.repeat(bounds[:-1], np.diff(bounds))) * _N_CELLS
+    of_scores = first_cell - _SCORES[0] + scores.fill_null(0).to_numpy()
+    known = scores.is_valid().to_numpy(zero_copy_only=False)
+    return np.concatenate((first_cell + _CELL_OF_LETTER[letters], of_scores[known]))
+
+
+def _describe_positions(cell_counts: np.ndarray) -> bulk.Columns:
+    cells, counts = cell_counts
+    positions, row = np.unique(cells // _N_CELLS, return_inverse=True)
+    histograms = np.zeros((len(positions), _N_CELLS), np.int64)
+    histograms[row, cells % _N_CELLS] = counts
+    of_scores, of_bases = np.hsplit(histograms, [len(_SCORES)])
+    up_to = of_scores.cumsum(axis=1)
+    n_scores = up_to[:, -1]
+
+    def percentile(percent: int) -> np.ndarray:
+        rank = (n_scores * percent + 99) // 100
+        return _SCORES[(up_to >= rank[:, None]).argmax(axis=1)]
+
+    score_figures = {
+        "mean_score": of_scores @ _SCORES / np.maximum(n_scores, 1),
+        **{f"score_p{percent}": percentile(percent) for percent in _QUARTILES},
+    }
+    return {
+        "base_position": positions + 1,
+        "n_reads": of_bases.sum(axis=1),
+        **{f"n_{base}": n for base, n in zip(_BASES.lower(), of_bases.T)},
+        **{name: pa.array(figure, mask=n_scores == 0) for name, figure in score_figures.items()},
+    }
 
 
 def read_quantiles(
@@ -122,30 +154,36 @@ def read_quantiles(
 
 def kmer_spectrum(reads: DataFrame, k: int = 21) -> DataFrame:
     """How many distinct canonical k-mers occur once, twice and so on."""
-    occurrences = kmer_occurrences(_spread_reads(reads, "sequence").select("sequence"), k)
-    counts = occurrences.groupBy("kmer").agg(F.count("*").alias("multiplicity"))
-    return counts.groupBy("multiplicity").agg(F.count("*").alias("n_kmers"))
+    sequences = valid_records(reads, READS, "sequence")
+    return kmers.spectrum(sequences, k, bulk.buckets_for_letters(reads))
 
 
 def distinct_kmer_estimates(reads: DataFrame, k: int = 21) -> DataFrame:
-    """Distinct canonical k-mers per run and overall, with a standard error below 1%.
+    """Exact occurrences and distinct canonical k-mers, to about 1%, per run and overall.
 
-    Only HyperLogLog sketches are shuffled, and the total is the union of the runs' sketches.
+    Only sketches and one count per read are shuffled; the total is the union of the runs' sketches.
     """
-    sequences = _spread_reads(reads, "sequence").select(_run_dir(), "sequence")
-    by_run = (
-        kmer_occurrences(sequences, k)
-        .groupBy("run_dir")
-        .agg(F.count("*").alias("n"), F.hll_sketch_agg("kmer", _SKETCH_BITS).alias("sketch"))
+    group, grains = ["grain", "group_name"], _grains(run=F.col("run_dir"), total=F.lit(""))
+    # A k-mer ends at every letter but the first k - 1 of each stretch without N.
+    n_kmers = F.length(F.regexp_replace("sequence", rf"(?:[Nn]++|\A)[^Nn]{{0,{k - 1}}}+", ""))
+    occurrences = (
+        valid_records(reads, READS, n_kmers.alias("n"))
+        .groupBy(_run_dir())
+        .agg(F.sum("n").alias("n"))
+        .select(grains, "n")
+        .groupBy(*group)
+        .agg(F.sum("n").alias("n_occurrences"))
     )
-    return (
-        by_run.select(_grains(run=F.col("run_dir"), total=F.lit("")), "n", "sketch")
-        .groupBy("grain", "group_name")
-        .agg(
-            F.sum("n").alias("n_occurrences"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
-        )
+    sequences = keep_valid(reads, READS).select(_run_dir(), "sequence")
+    estimates = (
+        kmers.kmer_sketches(sequences, "run_dir", k, _SKETCH_BANDS, _BAND_WIDTH)
+        .select(grains, "*")
+        .groupBy(*group, "band")
+        .agg(kmers.merged_band(_BAND_WIDTH))
+        .groupBy(*group)
+        .agg(kmers.sketched_size(_SKETCH_BANDS * _BAND_WIDTH).alias("approx_distinct"))
     )
+    return occurrences.join(estimates, group)
 
 
 def overrepresented_kmers(reads: DataFrame, k: int = 21, one_in: int = 5000) -> DataFrame:
@@ -157,25 +195,15 @@ def overrepresented_kmers(reads: DataFrame, k: int = 21, one_in: int = 5000) ->
     """
     resolution = 8 * one_in
 
-    def tally(portions: list[np.ndarray]) -> pa.RecordBatch:
-        kmers, counts = np.unique(np.concatenate(portions), return_counts=True)
-        common = counts * resolution > counts.sum()
-        return pa.record_batch(
-            {"n_total": [counts.sum()], "kmers": [kmers[common]], "counts": [counts[common]]}
-        )
-
     def locally_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portions = []
-        for batch in batches:
-            for found in scan_windows(batch["sequence"], k):
-                portions.append(found.kmer)
-                if sum(map(len, portions)) >= _KMERS_PER_TALLY:
-                    yield tally(portions)
-                    portions = []
-        if portions:
-            yield tally(portions)
-
-    sequences = kmer_tiles(valid_records(reads, READS, "sequence").select("sequence"), k)
+        for portion in gathered(kmers.kmers_of(batches, k), bulk.ENTRIES_PER_PORTION):
+            found, counts = bulk.counted(portion)
+            common = counts * resolution > len(portion)
+            yield pa.record_batch(
+                {"n_total": [len(portion)], "kmers": [found[common]], "counts": [counts[common]]}
+            )
+
+    sequences = kmers.kmer_tiles(valid_records(reads, READS, "sequence").select("sequence"), k)
     schema = "n_total bigint, kmers array<bigint>, counts array<bigint>"
     tallies, n_total = materialize_measured(
         sequences.mapInArrow(locally_common, schema), "kmer-tallies", F.sum("n_total")
@@ -185,5 +213,9 @@ def overrepresented_kmers(reads: DataFrame, k: int = 21, one_in: int = 5000) ->
         .groupBy("kmer")
         .agg(F.sum("n").alias("approx_count"))
         .where(F.col("approx_count") >= n_total / one_in - n_total / resolution)
-        .withColumns({"kmer": kmer_text(F.col("kmer"), k), "n_total": F.lit(n_total).cast("bigint")})
+        .select(
+            kmers.kmer_text(F.col("kmer"), k).alias("kmer"),
+            "approx_count",
+            F.lit(n_total).cast("bigint").alias("n_total"),
+        )
     )

@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strandline.operators.layout import input_bytes
 from strandline.workspace import materialize
 
+SMALL_INPUT_BYTES = 8 << 20
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 10_000
 MAX_SALTS = 4096
@@ -26,9 +28,13 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` with the rows of each hot key spread over many tasks.
 
-    Hot keys are found in one extra pass, so ``rows`` should be cheap to read. The probe decides
-    only where rows go, never whether they match. ``how`` is inner, left, left_semi or left_anti.
+    Hot keys are found in one extra pass, so ``rows`` should be cheap to read; input that one task
+    could handle alone is spared that pass. The probe decides only where rows go, never whether
+    they match. ``how`` is inner, left, left_semi or left_anti.
     """
+    if input_bytes(rows) < SMALL_INPUT_BYTES:
+        return rows.join(lookup, list(keys), how)
+
     key_hash = F.xxhash64(*keys)
     hot_keys = (
         rows.select(key_hash.alias("_key"))
@@ -87,7 +93,8 @@ def running_total(
     one subtotal per section meets the rest of its group.
     """
     rows = rows.withColumn("_section", section)
-    before = Window.partitionBy(*keys).orderBy("_section").rowsBetween(Window.unboundedPreceding, -1)
+    sections = Window.partitionBy(*keys).orderBy("_section")
+    before = sections.rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, "_section")
         .agg(F.sum(value).alias("_subtotal"))

@@ -55,4 +55,4 @@ def cluster_product_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = clusters.product_examples(_features(spark, data_dir))
     held_out = F.col("genome_name").rlike(r"[05]\z")
     model = scratch_path(spark, "product-model")
-    return train_classifier(examples, ["cluster_id"], held_out, model).drop("genome_name")
+    return train_classifier(examples, ["cluster_id"], held_out, model)

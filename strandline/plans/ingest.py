@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.paths import extension
-from strandline.functions.quality import score_totals, scores_text
+from strandline.functions.quality import score_sum, scores_text
 from strandline.jobs import ingest
 from strandline.jobs.exports import export_fastq
 from strandline.operators.pairing import sample_of
@@ -26,7 +26,7 @@ def fastq_small_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fastq_literal_split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads and ids that cutting at every LF + '@' gives, to reproduce tables built that way."""
+    """The reads and ids that cutting at every LF + '@' gives, to reproduce tables built so."""
     files, literal = read_table(spark, data_dir, "fastq_files"), fastq_format(literal_split=True)
     return flat_reads(ingest.ingest_files(spark, files, scratch_path(spark, "reads"), literal))
 
@@ -35,8 +35,9 @@ def fastq_quality_offset_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     """Each read's scores under the quality offset, 33 or 64, that was detected for its file."""
     files = read_table(spark, data_dir, "fastq_files")
     reads = ingest.ingest_files(spark, files, scratch_path(spark, "reads"), fastq_format("detect"))
-    with_offsets = flat_reads(reads.join(quality_offsets(whole_files(spark, files)), "file_path"), F.col("quality_offset"))
-    return with_offsets.select(*RECORD_KEY, "seq_id", "quality_offset", "scores")
+    offsets = quality_offsets(whole_files(spark, files))
+    scores = scores_text(F.col("quality_scores")).alias("scores")
+    return reads.join(offsets, "file_path").select(*RECORD_KEY, "seq_id", "quality_offset", scores)
 
 
 def fastq_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,8 @@ def fastq_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_member_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each archived FASTQ path, its numbers of copies, versions and archives."""
-    return member_index(read_members(spark, read_archives(spark, data_dir, "fastq"), SEQUENCE_MARKER))
+    archives = read_archives(spark, data_dir, "fastq")
+    return member_index(read_members(spark, archives, SEQUENCE_MARKER))
 
 
 def fastq_pack_load_validate_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def fastq_pack_load_validate_store(spark: SparkSession, data_dir: str) -> DataFr
     valid = reads.valid.groupBy("file_path").agg(
         F.count("*").alias("n_valid"),
         F.sum("length").alias("valid_bases"),
-        F.sum(score_totals("quality_scores").score_sum).alias("valid_score_sum"),
+        F.sum(score_sum("quality_scores")).alias("valid_score_sum"),
     )
     invalid = reads.invalid.groupBy("file_path").agg(F.count("*").alias("n_invalid"))
     figures = for_every_file(packed, valid.join(invalid, "file_path", "full"))
@@ -124,4 +126,5 @@ def genbank_contigs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reads_fastq_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The FASTQ text that is written for each valid read."""
-    return export_fastq(read_table(spark, data_dir, "seq_reads"), scratch_path(spark, "fastq"))
+    reads = read_table(spark, data_dir, "seq_reads")
+    return export_fastq(reads, scratch_path(spark, "fastq"), scratch_path(spark, "fastq-index"))

@@ -1,18 +1,18 @@
 """Queries on large-file loads, stored tables and what they hold."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.quality import score_totals
+from strandline.functions.quality import score_sum
 from strandline.jobs.staging import append_new_files, check_large_files, ingest_large_files
 from strandline.operators import staging
 from strandline.plans.reports import flat_reads
 from strandline.sources.dataset import read_table
 from strandline.sources.stored import describe_table, load_table, store_table
 from strandline.tables import READS, SEQUENCE_TYPES, TableType, TableTypeError
-from strandline.workspace import scratch_path
+from strandline.workspace import concurrently, scratch_path
 
 
 def fastq_big_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def fastq_big_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fastq_big_files_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each large file's staged reads after a load that stops halfway, is resumed, and is run again."""
+    """Each large file's staged reads after a load that stops halfway, resumes, and runs again."""
     blocks, folder = read_table(spark, data_dir, "fastq_blocks"), scratch_path(spark, "staged")
     files = staging.staged_files(blocks)
     ingest_large_files(spark, blocks, folder, max_files=files.count() // 2)
@@ -60,26 +60,32 @@ def reads_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "fastq_files")
     store_table(before, READS, target)
     append_new_files(spark, files, target)
-    totals = append_new_files(spark, files, target).groupBy("file_path").agg(
+    after = append_new_files(spark, files, target)
+    totals = after.groupBy("file_path").agg(
         F.count("*").alias("n_rows"), F.zeroifnull(F.sum(F.length("sequence"))).alias("n_letters")
     )
     origins = staging.staged_files(before).withColumn("origin", F.lit("staged"))
     return origins.join(totals, "file_path", "right").fillna({"origin": "added"})
 
 
-def _stored_copy(spark: SparkSession, data_dir: str, table_type: TableType) -> str:
-    path = scratch_path(spark, table_type.name)
-    store_table(read_table(spark, data_dir, table_type.name), table_type, path)
-    return path
+def _stored_copies(spark: SparkSession, data_dir: str) -> list[str]:
+    """The paths of new typed copies of the four sequence tables."""
+
+    def store(table_type: TableType) -> str:
+        path = scratch_path(spark, table_type.name)
+        store_table(read_table(spark, data_dir, table_type.name), table_type, path)
+        return path
+
+    return concurrently(spark, [partial(store, table_type) for table_type in SEQUENCE_TYPES])
 
 
 def typed_tables_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file totals of the four sequence tables after storing and loading each under its type."""
 
-    def totals(table_type: TableType) -> DataFrame:
-        rows = load_table(spark, table_type, _stored_copy(spark, data_dir, table_type))
+    def totals(table_type: TableType, path: str) -> DataFrame:
+        rows = load_table(spark, table_type, path)
         letters = [F.length(name) for name in rows.columns if name.startswith("sequence")]
-        scores = [score_totals(name).score_sum for name in rows.columns if "scores" in name]
+        scores = [score_sum(name) for name in rows.columns if "scores" in name]
         return rows.groupBy(F.lit(table_type.name).alias("table_name"), "file_path").agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("sequence").isNull()).alias("n_null_sequences"),
@@ -87,14 +93,14 @@ def typed_tables_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(sum(scores, F.lit(0))).alias("score_sum"),
         )
 
-    return reduce(DataFrame.unionByName, map(totals, SEQUENCE_TYPES))
+    paths = _stored_copies(spark, data_dir)
+    return reduce(DataFrame.unionByName, map(totals, SEQUENCE_TYPES, paths))
 
 
 def typed_tables_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored sequence table loads under each of the four types."""
     attempts = []
-    for stored in SEQUENCE_TYPES:
-        path = _stored_copy(spark, data_dir, stored)
+    for stored, path in zip(SEQUENCE_TYPES, _stored_copies(spark, data_dir)):
         columns = [field["name"] for field in describe_table(spark, path)["schema"]["fields"]]
         for requested in SEQUENCE_TYPES:
             try:

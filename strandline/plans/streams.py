@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from strandline.functions.quality import score_totals
+from strandline.functions.quality import score_sum
 from strandline.operators.pairing import pairing_progress
 from strandline.plans.reports import flat_features, flat_reads
 from strandline.sources.dataset import read_archives, read_table
@@ -39,7 +39,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.groupBy("file_path").agg(
         F.count("*").alias("n_reads"),
         F.sum("length").alias("n_bases"),
-        F.sum(score_totals("quality_scores").score_sum).alias("score_sum"),
+        F.sum(score_sum("quality_scores")).alias("score_sum"),
     )
 
 

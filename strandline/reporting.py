@@ -15,6 +15,11 @@ def first_reason(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*named, F.lit(None).cast("string"))
 
 
+def observed(observation: Observation) -> dict:
+    """The values of a finished observation; none if Spark pruned its stage for lack of rows."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 class DropReport:
     """Removes rows that have a ``reason`` and counts them while the others are being written."""
 
@@ -31,7 +36,7 @@ class DropReport:
 
     def log(self) -> None:
         """Log the counts. Call this after an action has run on the result of ``keep_rest``."""
-        counts = self._observation.get if self._reasons else {}
+        counts = observed(self._observation) if self._reasons else {}
         found = ", ".join(f"{name}={count}" for name, count in counts.items() if count)
         if found:
             log.warning("%s: %s", self._what, found)

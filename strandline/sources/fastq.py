@@ -118,7 +118,7 @@ def obstacles_to_writing() -> dict[str, Column]:
 
 
 def fastq_record() -> Column:
-    """A read's four lines, without the last line end."""
-    header = F.concat_ws(" ", "seq_id", F.nullif("description", F.lit("")))
-    quality = encode_scores("quality_scores")
-    return F.concat_ws("\n", F.concat(F.lit("@"), header), "sequence", F.lit("+"), quality)
+    """A read's four lines, each with its line end. Meaningless where there is an obstacle."""
+    header = F.concat(F.lit("@"), F.concat_ws(" ", "seq_id", F.nullif("description", F.lit(""))))
+    lines = header, "sequence", F.lit("+"), encode_scores("quality_scores")
+    return F.concat_ws("\n", *lines, F.lit(""))

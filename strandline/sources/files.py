@@ -6,12 +6,12 @@ patterns or such a table, so files that are already kept in Parquet need no unpa
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.functions.buffers import neighbouring_groups
 from strandline.functions.paths import path_of_uri
 
 Patterns = str | Sequence[str]
@@ -76,12 +76,9 @@ def scan_segments(spark: SparkSession, patterns: Patterns, separator: str) -> Da
     """
 
     def to_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_split, ordinal = None, 0
-        for batch in batches:
-            for split, rows in _runs_by_split(batch):
-                ordinal = ordinal + 1 if split == current_split else 0
-                current_split = uri, split_start = split
-                position = split_start + ordinal
+        splits = neighbouring_groups(batches, "file_path", "file_block_start")
+        for (uri, split_start), parts in splits:
+            for position, rows in enumerate(parts, split_start):
                 pieces = rows["value"]
                 if position > 0:
                     pieces = pa.concat_arrays([pa.array([""], pieces.type), pieces])
@@ -94,11 +91,3 @@ def scan_segments(spark: SparkSession, patterns: Patterns, separator: str) -> Da
     )
     segments = pieces.mapInArrow(to_segments, "uri string, position bigint, body string")
     return segments.select(path_of_uri(F.col("uri")).alias("file_path"), "position", "body")
-
-
-def _runs_by_split(batch: pa.RecordBatch) -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
-    paths, starts = batch["file_path"], batch["file_block_start"]
-    changes = pc.or_(pc.not_equal(paths[1:], paths[:-1]), pc.not_equal(starts[1:], starts[:-1]))
-    cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
-    for first, end in zip(cuts, cuts[1:]):
-        yield (paths[first].as_py(), starts[first].as_py()), batch[first:end]

@@ -7,6 +7,7 @@ through the same loaders.
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,6 +76,23 @@ class RecordFormat:
     defects: Mapping[str, Expression] = field(default_factory=dict)
     file_columns: Mapping[str, Expression] = field(default_factory=dict)
 
+    # Large expressions take a while to build, and a stream needs them again for every batch.
+    @cached_property
+    def records(self) -> Column:
+        """From a file's ``body``: the array of its records, each an array of lines."""
+        texts = self.delimiter.split(F.col("body"))
+        return F.transform(texts, lambda text: F.split(F.rtrim(text, F.lit("\n")), "\n"))
+
+    @cached_property
+    def reason(self) -> Column:
+        """From a record's ``lines``: the name of its first defect, or null if it is sound."""
+        return self.first_defect(F.col("lines"))
+
+    @cached_property
+    def columns(self) -> dict[str, Column]:
+        """From a sound record's ``lines``: what ``parse`` makes of them."""
+        return dict(self.parse(F.col("lines")))
+
     def first_defect(self, lines: Column) -> Column:
         """The name of a record's first defect, or null for a sound record."""
         return first_reason({name: test(lines) for name, test in self.defects.items()})
@@ -88,12 +106,8 @@ def header_columns(line: Column, marker: str) -> dict[str, Column]:
 
 def records_by_file(files: DataFrame, record_format: RecordFormat) -> DataFrame:
     """One row per file, with the array of its ``records`` and the format's file columns."""
-    records = F.transform(
-        record_format.delimiter.split(F.col("body")),
-        lambda record: F.split(F.rtrim(record, F.lit("\n")), "\n"),
-    )
     sound = F.filter("records", lambda lines: record_format.first_defect(lines).isNull())
-    return files.select("file_path", records.alias("records")).select(
+    return files.select("file_path", record_format.records.alias("records")).select(
         "*", *(derive(sound).alias(name) for name, derive in record_format.file_columns.items())
     )
 
@@ -109,19 +123,14 @@ def split_records(files: DataFrame, record_format: RecordFormat) -> DataFrame:
         *record_format.file_columns,
         F.posexplode_outer("records").alias("record_id", "lines"),
     )
-    lines = F.col("lines")
-    return records.where(F.element_at(lines, -1) != "").withColumns(
-        {
-            "record_id": F.col("record_id").cast("bigint"),
-            "reason": record_format.first_defect(lines),
-        }
+    return records.where(F.element_at("lines", -1) != "").withColumns(
+        {"record_id": F.col("record_id").cast("bigint"), "reason": record_format.reason}
     )
 
 
 def parse_records(records: DataFrame, record_format: RecordFormat) -> DataFrame:
     """The sound records as rows of the format's table type."""
-    columns = record_format.parse(F.col("lines"))
-    rows = records.where(F.col("reason").isNull()).withColumns(dict(columns))
+    rows = records.where(F.col("reason").isNull()).withColumns(record_format.columns)
     return record_format.table_type.project(rows)
 
 

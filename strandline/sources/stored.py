@@ -9,13 +9,16 @@ A stored table is a Parquet folder with a small JSON file that names its type an
 
 A batch is written under a hidden name and then renamed, so readers see all of it, ledgers
 included, or nothing. No stored file is ever changed or removed: an upsert is a batch whose
-``replaced`` ledger hides the earlier rows of the units that it lists.
+``replaced`` ledger hides the earlier rows of the units that it lists. Where a unit is a single row,
+the latest row simply wins.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from pyspark.sql import types as T
 
 from strandline.sources import filesystem
 from strandline.tables import TableType, TableTypeError
+from strandline.workspace import concurrently
 
 DESCRIPTION_FILE = "_table_type.json"
 REPLACED = "replaced"
@@ -58,6 +62,23 @@ def load_table(
     return rows.repartition(partitions) if partitions else rows
 
 
+@dataclass(frozen=True)
+class _Draft:
+    path: str
+    batch: int
+
+    def write_rows(self, rows: DataFrame) -> None:
+        # A ledger that is written at the same time may have made the folder already.
+        rows.write.mode("append").parquet(self.path)
+
+    def read_rows(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        return spark.read.schema(schema).parquet(filesystem.literal_pattern(self.path))
+
+    def write_ledger(self, name: str, entries: DataFrame) -> None:
+        stamped = entries.withColumn("batch", F.lit(self.batch).cast("bigint"))
+        stamped.write.parquet(f"{self.path}/_ledgers/{name}")
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A typed table that grows over time. It expects one writer at a time."""
@@ -106,9 +127,11 @@ class StoredTable:
 
     def load(self) -> DataFrame:
         """The rows that no later batch has replaced."""
-        rows = self.history()
-        if filesystem.has_match(self.spark, self._ledger_pattern(REPLACED)):
-            unit = self.table_type.unit
+        rows, unit = self.history(), self.table_type.unit
+        if self.table_type.unit_is_key:
+            latest = F.max_by(F.struct(*rows.columns), "batch").alias("latest")
+            rows = rows.groupBy(*unit).agg(latest).select("latest.*")
+        if self.has_ledger(REPLACED):
             later = self.ledger(REPLACED, rows.select(*unit).schema)
             same_unit = [rows[column] == later[column] for column in unit]
             rows = rows.join(later, [*same_unit, rows.batch < later.batch], "left_anti")
@@ -134,11 +157,15 @@ class StoredTable:
     def ledger(self, name: str, columns: T.StructType) -> DataFrame:
         """Some ``columns`` of one ledger of all batches, with each row's ``batch``."""
         schema = T.StructType([*columns, T.StructField("batch", T.LongType())])
-        if filesystem.has_match(self.spark, self._ledger_pattern(name)):
+        if self.has_ledger(name):
             return self.spark.read.schema(schema).parquet(self._ledger_pattern(name))
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
         return self.spark.range(1).select(*nulls).limit(0)
 
+    def has_ledger(self, name: str) -> bool:
+        """Whether any batch has a ledger of that name."""
+        return filesystem.has_match(self.spark, self._ledger_pattern(name))
+
     def has_batch(self, batch: int) -> bool:
         """Whether a batch of that number has been published."""
         return filesystem.exists(self.spark, f"{self.path}/batch={batch}")
@@ -158,32 +185,35 @@ class StoredTable:
         ledgers: Mapping[str, DataFrame] | None = None,
     ) -> None:
         """Publish rows together with named ledgers, as the given batch or as the next one."""
-        self._publish(self._write_draft(rows), batch, ledgers or {})
+        self.table_type.check(rows)
+        with self._drafting(batch) as draft:
+            others = [partial(draft.write_ledger, *ledger) for ledger in (ledgers or {}).items()]
+            concurrently(self.spark, [partial(draft.write_rows, rows), *others])
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, units: DataFrame | None = None
     ) -> None:
         """Replace all earlier rows of ``units``, by default the units that ``rows`` belong to."""
-        draft = self._write_draft(rows)
-        if units is None:
-            written = self.spark.read.schema(rows.schema).parquet(filesystem.literal_pattern(draft))
-            units = written.select(*self.table_type.unit).distinct()
-        self._publish(draft, batch, {REPLACED: units})
-
-    def _write_draft(self, rows: DataFrame) -> str:
+        if units is not None:
+            self.add_batch(rows, batch, {REPLACED: units})
+        elif self.table_type.unit_is_key:
+            self.add_batch(rows, batch)
+        else:
+            with self._drafting(batch) as draft:
+                draft.write_rows(self.table_type.check(rows))
+                written = draft.read_rows(rows.sparkSession, rows.schema)
+                draft.write_ledger(REPLACED, written.select(*self.table_type.unit).distinct())
+
+    @contextmanager
+    def _drafting(self, batch: int | None) -> Iterator[_Draft]:
+        """A hidden folder that becomes the given batch, or the next one, if the block succeeds."""
         self.check()
-        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        self.table_type.check(rows).write.parquet(draft)
-        return draft
-
-    def _publish(self, draft: str, batch: int | None, ledgers: Mapping[str, DataFrame]) -> None:
         if batch is None:
             folders = filesystem.matching_names(self.spark, self._pattern("batch=*"))
             batch = max((int(name.removeprefix("batch=")) + 1 for name in folders), default=0)
-        for name, entries in ledgers.items():
-            stamped = entries.withColumn("batch", F.lit(batch).cast("bigint"))
-            stamped.write.parquet(f"{draft}/_ledgers/{name}")
-        filesystem.publish(self.spark, draft, f"{self.path}/batch={batch}")
+        draft = _Draft(f"{self.path}/_drafts/{uuid.uuid4().hex}", batch)
+        yield draft
+        filesystem.publish(self.spark, draft.path, f"{self.path}/batch={batch}")
 
     def _pattern(self, below: str) -> str:
         return f"{filesystem.literal_pattern(self.path)}/{below}"

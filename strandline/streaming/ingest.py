@@ -1,10 +1,13 @@
 """Read and feature tables that follow a stream of files (``file_path``, ``body``)."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from strandline.operators import pairing
+from strandline.operators.layout import spread
 from strandline.sources.archives import SEQUENCE_MARKER, most_complete, read_members
 from strandline.sources.fastq import FASTQ
 from strandline.sources.genbank import features_of_files, is_region_file
@@ -18,6 +21,7 @@ from strandline.sources.records import (
 from strandline.sources.stored import REPLACED, StoredTable
 from strandline.streaming.sinks import cached, once_per_batch
 from strandline.tables import INDEXED_FEATURES, MALFORMED_RECORDS, READ_PAIRS, READS
+from strandline.workspace import concurrently
 
 ARRIVED = "arrived"
 
@@ -43,13 +47,17 @@ def follow_files(
     table = StoredTable.open(files.sparkSession, record_format.table_type, output)
     rejects = StoredTable.open(files.sparkSession, MALFORMED_RECORDS, quarantine)
 
-    def append(records: DataFrame, batch: int) -> None:
-        if not rejects.has_batch(batch):
-            rejects.add_batch(malformed_records(records, record_format), batch)
-        table.add_batch(parse_records(records, record_format), batch)
+    def append(arrived: DataFrame, batch: int) -> None:
+        with cached(arrived) as records:
+            writes = [
+                partial(target.add_batch, select(records, record_format), batch)
+                for target, select in ((table, parse_records), (rejects, malformed_records))
+                if not target.has_batch(batch)
+            ]
+            concurrently(records.sparkSession, writes)
 
     records = split_records(_first_arrivals(files), record_format)
-    return once_per_batch(records, checkpoint, table, cached(append))
+    return once_per_batch(records, checkpoint, [table, rejects], append)
 
 
 def follow_archives(
@@ -61,17 +69,16 @@ def follow_archives(
     later comparison; a text is read back only to break a tie between different copies.
     """
     table = StoredTable.open(archives.sparkSession, record_format.table_type, output)
+    measures = {"n_chars": F.length("body"), "digest": F.sha2("body", 256)}
 
-    def upsert(copies: DataFrame, batch: int) -> None:
-        winners = _beating_earlier_copies(copies, table.ledger(REPLACED, copies.schema))
-        table.upsert(parse_files(winners, record_format), batch, units=winners)
-
-    def upsert_best(members: DataFrame, batch: int) -> None:
-        measures = {"n_chars": F.length("body"), "digest": F.sha2("body", 256)}
-        cached(upsert)(most_complete(members).withColumns(measures), batch)
+    def upsert(members: DataFrame, batch: int) -> None:
+        with cached(most_complete(members).withColumns(measures)) as winners:
+            if table.has_ledger(REPLACED):
+                winners = _beating_earlier_copies(winners, table.ledger(REPLACED, winners.schema))
+            table.upsert(parse_files(winners, record_format), batch, units=winners)
 
     members = read_members(archives.sparkSession, archives, SEQUENCE_MARKER)
-    return once_per_batch(members, checkpoint, table, upsert_best)
+    return once_per_batch(members, checkpoint, [table], upsert)
 
 
 def _beating_earlier_copies(copies: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -81,7 +88,10 @@ def _beating_earlier_copies(copies: DataFrame, ledger: DataFrame) -> DataFrame:
     same_text = F.col("digest") == F.col("held_digest")
     shorter = F.col("n_chars") < F.col("held_n_chars")
     contenders = copies.join(held, same_path & (shorter | same_text), "left_anti")
-    tied = held.where(F.col("batch").isin(_batches_of(contenders.join(held, same_path & same_size))))
+    with_ties = _batches_of(copies.join(held, same_path & same_size & ~same_text))
+    if not with_ties:
+        return contenders
+    tied = held.where(F.col("batch").isin(with_ties))
     later_in_order = F.col("body") > F.col("held_body")
     return contenders.join(tied, same_path & same_size & later_in_order, "left_anti")
 
@@ -97,12 +107,15 @@ def follow_mate_files(
     """
     pairs = StoredTable.open(files.sparkSession, READ_PAIRS, output)
     reads = StoredTable.open(files.sparkSession, READS, arrived_reads)
-
-    def pair_touched_samples(new_files: DataFrame, batch: int) -> None:
-        new_paths = pairing.with_sample(new_files.select("file_path"))
-        if not reads.has_batch(batch):
-            reads.add_batch(parse_files(new_files, FASTQ), batch, {ARRIVED: new_paths})
-        touched = reads.ledger(ARRIVED, new_paths.schema).join(new_paths, "sample_path", "left_semi")
+    sample = pairing.sample_of(F.col("file_path")).alias("sample_path")
+
+    def pair_touched_samples(arrived: DataFrame, batch: int) -> None:
+        with cached(arrived) as new_files:
+            new_paths = new_files.select("file_path", sample)
+            if not reads.has_batch(batch):
+                reads.add_batch(parse_files(new_files, FASTQ), batch, {ARRIVED: new_paths})
+        listed = reads.ledger(ARRIVED, new_paths.schema)
+        touched = listed.join(listed.where(F.col("batch") == batch), "sample_path", "left_semi")
         in_play = (
             reads.history()
             .where(F.col("batch").isin(_batches_of(touched)))
@@ -112,14 +125,19 @@ def follow_mate_files(
         pairs.upsert(matched, batch, units=touched.select("file_path"))
 
     mate_files = _first_arrivals(files.where(pairing.is_mate_file(F.col("file_path"))))
-    return once_per_batch(mate_files, checkpoint, pairs, cached(pair_touched_samples))
+    return once_per_batch(mate_files, checkpoint, [pairs], pair_touched_samples)
 
 
 def follow_region_files(files: DataFrame, checkpoint: str, output: str) -> DataStreamWriter:
     """Append the features of each arriving region file to a feature table.
 
-    Paths are relative to the result folder; files that are not region files are ignored.
+    Paths are relative to the result folder; files that are not region files are ignored. A watched
+    folder delivers each path once, so the job keeps no state of its own.
     """
     table = StoredTable.open(files.sparkSession, INDEXED_FEATURES, output)
-    regions = _first_arrivals(files.where(is_region_file(F.col("file_path"))))
-    return once_per_batch(features_of_files(regions), checkpoint, table, table.add_batch)
+
+    def append(regions: DataFrame, batch: int) -> None:
+        table.add_batch(features_of_files(spread(regions)), batch)
+
+    regions = files.where(is_region_file(F.col("file_path"))).select("file_path", "body")
+    return once_per_batch(regions, checkpoint, [table], append)

@@ -11,32 +11,32 @@ from strandline.streaming.sinks import once_per_batch
 from strandline.tables import READS, TableType, schema_of
 
 
+def _summary_type(name: str, **columns: T.DataType) -> TableType:
+    """A type with one row for each value of its first column."""
+    return TableType(name, schema_of(**columns), unit=(next(iter(columns)),), unit_is_key=True)
+
+
 def _counts(*names: str) -> dict[str, T.DataType]:
     return {f"n_{name}": T.LongType() for name in names}
 
 
-READ_QUALITY = TableType(
+READ_QUALITY = _summary_type(
     "read_quality_by_file",
-    schema_of(
-        file_path=T.StringType(),
-        **_counts("rows", "valid", "invalid", "null", "bad_letters", "bad_length", "bad_scores"),
-    ),
+    file_path=T.StringType(),
+    **_counts("rows", "valid", "invalid", "null", "bad_letters", "bad_length", "bad_scores"),
 )
-HOURLY_OUTCOMES = TableType(
+HOURLY_OUTCOMES = _summary_type(
     "hourly_annotation_outcomes",
-    schema_of(hour_start=T.TimestampNTZType(), **_counts("attempts", "succeeded", "failed", "lost")),
-    unit=("hour_start",),
+    hour_start=T.TimestampNTZType(),
+    **_counts("attempts", "succeeded", "failed", "lost"),
 )
-GENOME_STATUS = TableType(
+GENOME_STATUS = _summary_type(
     "annotation_status",
-    schema_of(
-        input_path=T.StringType(),
-        run_id=T.LongType(),
-        batch_id=T.LongType(),
-        started_at=T.TimestampNTZType(),
-        status=T.StringType(),
-    ),
-    unit=("input_path",),
+    input_path=T.StringType(),
+    run_id=T.LongType(),
+    batch_id=T.LongType(),
+    started_at=T.TimestampNTZType(),
+    status=T.StringType(),
 )
 
 
@@ -44,7 +44,7 @@ def _keep_current(
     summary: DataFrame, checkpoint: str, table_type: TableType, output: str
 ) -> DataStreamWriter:
     table = StoredTable.open(summary.sparkSession, table_type, output)
-    return once_per_batch(summary, checkpoint, table, table.upsert).outputMode("update")
+    return once_per_batch(summary, checkpoint, [table], table.upsert).outputMode("update")
 
 
 def monitor_reads(reads: DataFrame, checkpoint: str, output: str) -> DataStreamWriter:

@@ -1,41 +1,52 @@
 """Exactly-once delivery of micro-batches into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from strandline.sources import filesystem
 from strandline.sources.stored import StoredTable
 
 BatchStep = Callable[[DataFrame, int], None]
 
 
 def once_per_batch(
-    stream: DataFrame, checkpoint: str, table: StoredTable, step: BatchStep
+    stream: DataFrame, checkpoint: str, tables: Sequence[StoredTable], step: BatchStep
 ) -> DataStreamWriter:
-    """Run ``step`` for each micro-batch. Its last act must be to publish that batch of ``table``.
+    """Run ``step`` for each micro-batch; it must publish that batch of all ``tables`` that lack it.
 
     After a restart Spark may offer the last batch again. If it was published, it is only read
     through, so that the state of the operators before the sink moves on.
     """
 
     def deliver(rows: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
-            rows.write.format("noop").mode("append").save()
+        if all(table.has_batch(batch) for table in tables):
+            _read_through(rows)
         else:
             step(rows, batch)
 
+    _refuse_foreign_batches(checkpoint, tables)
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
 
 
-def cached(step: BatchStep) -> BatchStep:
+def _refuse_foreign_batches(checkpoint: str, tables: Sequence[StoredTable]) -> None:
+    """A new stream counts from batch 0, and would take another writer's batches for its own."""
+    for table in tables:
+        if table.has_batch(0) and not filesystem.exists(table.spark, f"{checkpoint}/offsets"):
+            raise FileExistsError(f"{table.path} has batches that did not come from {checkpoint}")
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Let a step read its batch several times while it is computed, and its state updated, once."""
+    try:
+        _read_through(rows.persist())
+        yield rows
+    finally:
+        rows.unpersist()
 
-    def run(rows: DataFrame, batch: int) -> None:
-        try:
-            rows.persist().count()
-            step(rows, batch)
-        finally:
-            rows.unpersist()
 
-    return run
+def _read_through(rows: DataFrame) -> None:
+    rows.select().write.format("noop").mode("append").save()

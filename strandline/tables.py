@@ -33,12 +33,14 @@ class TableType:
 
     ``rules`` maps a name to a condition that a valid row meets; a null result is a failure.
     ``unit`` names the columns by which an upsert replaces rows, usually their source file.
+    ``unit_is_key`` says that a unit is a single row.
     """
 
     name: str
     schema: T.StructType
     rules: Mapping[str, Rule] = field(default_factory=dict)
     unit: tuple[str, ...] = ("file_path",)
+    unit_is_key: bool = False
 
     def check_schema(self, schema: T.StructType) -> None:
         """Refuse missing, extra, reordered or retyped columns; Parquet forgets nullability."""

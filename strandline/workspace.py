@@ -8,12 +8,20 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.reporting import observed
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Result = TypeVar("Result")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -42,13 +50,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and evaluate one aggregate over them in the same pass (0 if null)."""
+def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tuple:
+    """The materialized ``rows``, then some aggregates over them from the same pass (0 if null)."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")), label)
-    return stored, observation.get["value"] or 0
+    named = {f"measure_{n}": measure for n, measure in enumerate(measures)}
+    watched = rows.observe(observation, *(measure.alias(name) for name, measure in named.items()))
+    stored, values = materialize(watched, label), observed(observation)
+    return stored, *(values.get(name) or 0 for name in named)
 
 
 def numbered(rows: DataFrame, id_column: str) -> DataFrame:
     """Give each row a unique 64-bit id, and store the rows so that retries cannot change it."""
     return materialize(rows.withColumn(id_column, F.monotonically_increasing_id()), id_column)
+
+
+def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run a few independent steps at once, so that one's tasks fill the cores another leaves idle.
+
+    All of them have ended by the time this returns or raises.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(in_callers_job_group(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,20 +1,25 @@
 """The shared session and datasets."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from strandline.plans.catalog import all_queries
 from strandline.session import build_session
 from tests import awkward_data
+from tests.support import rows_of
+
+QUERIES_AT_ONCE = 5
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -54,9 +59,38 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("dataset", folders, indirect=True)
 
 
+def _folder_of(request, dataset: str) -> str:
+    is_usual = dataset in ("awkward", "sample")
+    return request.getfixturevalue(f"{dataset}_dataset") if is_usual else dataset
+
+
 @pytest.fixture
 def dataset(request) -> str:
     """The folder of each dataset that the queries are checked on."""
-    if request.param in ("awkward", "sample"):
-        return request.getfixturevalue(f"{request.param}_dataset")
-    return request.param
+    return _folder_of(request, request.param)
+
+
+@pytest.fixture(scope="module")
+def running_queries(request, spark):
+    """The queries that a module's selected tests will ask for, started a few at a time.
+
+    On small data a query mostly waits for planning, so running several at once saves minutes.
+    """
+
+    def run(name: str, folder: str) -> list[tuple]:
+        return rows_of(all_queries()[name](spark, folder))
+
+    wanted = [
+        (item.callspec.params["name"], _folder_of(request, item.callspec.params["dataset"]))
+        for item in request.session.items
+        if item.module is request.module and "query_rows" in item.fixturenames
+    ]
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {query: pool.submit(run, *query) for query in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_rows(running_queries, name, dataset) -> list[tuple]:
+    """The rows that the query ``name`` returns on ``dataset``."""
+    return running_queries[name, dataset].result()

@@ -8,7 +8,7 @@ import pytest
 from strandline.plans.catalog import all_queries
 from strandline.plans.sql import statements
 from tests.brute_force import files, regions, sequences
-from tests.support import Dataset, assert_same_rows, rows_of
+from tests.support import Dataset, assert_same_rows
 
 QUERIES = all_queries()
 BRUTE_FORCE = {
@@ -28,11 +28,10 @@ def run_sql(statement: str, folder: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_returns_the_expected_rows(spark, dataset, name):
-    found = rows_of(QUERIES[name](spark, dataset))
-    assert_same_rows(found, BRUTE_FORCE[name](Dataset(dataset)))
+def test_query_returns_the_expected_rows(query_rows, dataset, name):
+    assert_same_rows(query_rows, BRUTE_FORCE[name](Dataset(dataset)))
     if name in STATEMENTS:
-        assert_same_rows(found, run_sql(STATEMENTS[name], dataset))
+        assert_same_rows(query_rows, run_sql(STATEMENTS[name], dataset))
 
 
 def test_every_statement_is_compared_with_a_query():

@@ -2,11 +2,13 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from strandline.operators import components, kmers, read_matching, similarity, skew
+from strandline.functions import windows
+from strandline.operators import bulk, components, kmers, read_matching, similarity, skew
 from strandline.plans.catalog import all_queries
 from tests.awkward_data import dna
 from tests.brute_force import regions, sequences
@@ -20,7 +22,11 @@ NO_BROADCAST = {
 
 @pytest.fixture
 def low_thresholds(monkeypatch):
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
+    monkeypatch.setattr(bulk, "ENTRIES_PER_BUCKET", 300)
+    monkeypatch.setattr(bulk, "ENTRIES_PER_PORTION", 100)
+    monkeypatch.setattr(windows, "_LETTERS_PER_STEP", 500)
     monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 2)
     monkeypatch.setattr(similarity, "CROWD", 4)
     monkeypatch.setattr(read_matching, "CROWD", 2)
@@ -33,6 +39,7 @@ def low_thresholds(monkeypatch):
     "brute_force",
     [
         sequences.read_kmer_spectrum,
+        sequences.read_quality_by_position,
         sequences.read_contig_assignment,
         sequences.contig_read_depth,
         sequences.read_clusters,
@@ -102,5 +109,9 @@ def test_kmers_cross_tiles_but_not_rows_or_unknown_letters(spark, low_thresholds
     table = spark.createDataFrame(list(enumerate([*texts, None])), "id int, sequence string")
     expected = [(n, kmer) for n, text in enumerate(texts) for kmer in sequences.kmers(text, k)]
     as_text = kmers.kmer_text(F.col("kmer"), k)
-    assert_same_rows(kmers.kmer_occurrences(table, k).select("id", as_text), expected)
-    assert_same_rows(kmers.distinct_kmers(table, k).select("id", as_text), set(expected))
+    in_runs = kmers.kmer_runs(table, k).select("id", "minimizer", F.explode("kmers").alias("kmer"))
+    found = rows_of(in_runs.select("id", as_text, "minimizer"))
+    assert_same_rows([row[:2] for row in found], set(expected))
+    assert len({row[1:] for row in found}) == len({row[1] for row in found})
+    multiplicities = Counter(kmer for _, kmer in expected).values()
+    assert_same_rows(kmers.spectrum(table, k, n_buckets=7), Counter(multiplicities).items())
