@@ -16,6 +16,14 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def once(record: Column) -> Column:
+    """A generator that spreads a costly struct into columns, computing it once per row.
+
+    The optimizer would copy a plain expression into every filter and column that mentions it.
+    """
+    return F.inline(F.array(record))
+
+
 def without_first(items: Column) -> Column:
     """An array less its first element."""
     return F.filter(items, lambda _, index: index > 0)

@@ -102,7 +102,7 @@ def _strand_after(text: Column) -> Column:
 
 
 def location_parts(place: Column) -> Column:
-    """The comma-separated pieces of a location: ``accession``, ``bounds``, ``strand``, ``is_open``."""
+    """A location's comma-separated pieces: ``accession``, ``bounds``, ``strand``, ``is_open``."""
 
     def describe(piece: Column, index: Column) -> Column:
         local = _without_accessions(piece)

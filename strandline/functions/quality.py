@@ -48,10 +48,29 @@ def score_totals(scores: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(totals, _TOTALS)
 
 
-def score_sum(scores: Column | str) -> Column:
-    """The sum of a read's non-null scores, 0 without any. A lone sum is not worth an Arrow step."""
-    zero = F.lit(0).cast("bigint")
-    return F.zeroifnull(F.aggregate(scores, zero, lambda total, one: total + F.zeroifnull(one)))
+@F.arrow_udf(T.LongType())
+def score_sum(scores: pa.Array) -> pa.Array:
+    """The sum of a read's non-null scores, 0 without any."""
+    values, bounds = flat_scores(scores)
+    return pa.array(row_sums(values.fill_null(0).to_numpy(), bounds))
+
+
+def good_span(scores: Column, min_score: int) -> Column:
+    """``start`` (from 0) and ``size`` of the stretch from the first to the last good score.
+
+    A null score counts as 0. Without a good score, the size is 0.
+    """
+
+    @F.arrow_udf("start bigint, size bigint")
+    def find_spans(of_reads: pa.Array) -> pa.Array:
+        values, bounds = flat_scores(of_reads)
+        good = np.append(np.flatnonzero(values.fill_null(0).to_numpy() >= min_score), len(values))
+        n_before = np.searchsorted(good, bounds)
+        first, last = good[n_before[:-1]], good[n_before[1:] - 1]
+        spans = np.where(np.diff(n_before) > 0, (first - bounds[:-1], last - first + 1), 0)
+        return pa.StructArray.from_arrays(list(spans), ["start", "size"])
+
+    return find_spans(scores)
 
 
 def is_encodable(scores: Column) -> Column:

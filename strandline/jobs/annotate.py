@@ -62,9 +62,8 @@ class Program:
         started = time.time()
         with messages.open("wb") as sink:
             try:
-                exit_code = subprocess.call(
-                    arguments, stdin=subprocess.DEVNULL, stdout=sink, stderr=sink, timeout=self.timeout
-                )
+                streams = {"stdin": subprocess.DEVNULL, "stdout": sink, "stderr": sink}
+                exit_code = subprocess.call(arguments, timeout=self.timeout, **streams)
             except subprocess.TimeoutExpired:
                 exit_code = None
         messages.replace(folder / LOG_FILE)
@@ -96,13 +95,20 @@ def plan_batch(spark: SparkSession, source: str | DataFrame, output: str) -> Dat
 
 
 def annotate_genomes(
-    spark: SparkSession, source: str | DataFrame, output: str, program: Program, batch_id: int = 0
+    spark: SparkSession,
+    source: str | DataFrame,
+    output: str,
+    program: Program,
+    batch_id: int = 0,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``program`` on every genome of a folder or file table, and return one outcome for each.
 
     Each genome gets its own folder below the new folder ``output``; genomes whose names differ only
     in the extension get a suffix. Outcomes are stored in ``output/_outcomes`` with the columns of
     the attempt log. A task that is retried skips the genomes that already have an outcome.
+
+    ``only`` limits the batch to some values of ``file_path``, such as those of a retry list.
     """
     filesystem.require_absent(spark, output)
     input_root = None if isinstance(source, DataFrame) else _mounted(spark, source)
@@ -111,7 +117,8 @@ def annotate_genomes(
 
     def run_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [_attempt(row, input_root, output_root, program) for row in batch.to_pylist()]
+            rows = batch.to_pylist()
+            outcomes = [_attempt(row, input_root, output_root, program) for row in rows]
             yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
     path = F.col("file_path")
@@ -120,6 +127,8 @@ def annotate_genomes(
     tasks = genomes.withColumn(
         "output_path", F.concat_ws(".", "output_path", F.when(annotation.collides(), suffix))
     )
+    if only is not None:
+        tasks = fan_out(tasks.join(only, "file_path", "left_semi"), "file_path")
     in_utc = {
         name: F.convert_timezone(None, F.lit("UTC"), F.timestamp_seconds(name))
         for name in ("started", "finished")

@@ -19,8 +19,8 @@ from strandline.sources.genbank import (
     parse_features,
     split_features,
 )
-from strandline.sources.stored import StoredTable, store_table
-from strandline.tables import FEATURES, INDEXED_FEATURES
+from strandline.sources.stored import DESCRIPTION_FILE, StoredTable, store_table, stored_type
+from strandline.tables import FEATURE_TYPES, FEATURES, INDEXED_FEATURES
 
 FEATURE_FOLDER = "temp/parsed_rows"
 
@@ -77,10 +77,13 @@ def upsert_features(spark: SparkSession, source: str | DataFrame, target: str) -
     """Merge region files into a stored feature table, and return the table.
 
     A file's features replace all its earlier rows at once; a file without features changes
-    nothing. Only the new rows are written, however large the table is.
+    nothing. Only the new rows are written, however large the table is. The table may be one that
+    ``extract_features`` made.
     """
-    table = StoredTable.open(spark, FEATURES, target)
+    is_new = not filesystem.exists(spark, f"{target}/{DESCRIPTION_FILE}")
+    table_type = FEATURES if is_new else stored_type(spark, target, FEATURE_TYPES)
+    table = StoredTable.open(spark, table_type, target)
     features, report = _parse_reporting(spread(region_files(spark, source)))
-    table.upsert(FEATURES.project(features))
+    table.upsert(table_type.project(features))
     report.log()
     return table.load()

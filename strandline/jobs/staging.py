@@ -1,4 +1,4 @@
-"""Loads that add to a staged table: very large files with restart, and newly delivered small ones."""
+"""Loads that add to a staged table: very large files with restart, and new small ones."""
 
 import sys
 
@@ -76,7 +76,7 @@ def check_large_files(
     sound = F.col("reason").isNull()
     is_valid = F.col("is_valid")
     with files.records(record_format) as records:
-        parsed = records.withColumns(dict(record_format.parse(F.when(sound, F.col("lines")))))
+        parsed = records.withColumns(dict(record_format.parse(F.when(sound, record_format.record))))
         counts = (
             parsed.withColumn("is_valid", sound & record_format.table_type.is_valid())
             .groupBy("file_path")
@@ -98,7 +98,8 @@ def append_new_files(
     Known paths are skipped before parsing, even if their content has changed.
     """
     table = StoredTable.open(spark, record_format.table_type, target)
-    new_files = whole_files(spark, source).join(staged_files(table.load()), "file_path", "left_anti")
+    known = staged_files(table.load())
+    new_files = whole_files(spark, source).join(known, "file_path", "left_anti")
     rows, report = parse_reporting(split_records(new_files, record_format), record_format)
     table.append(rows)
     report.log()

@@ -13,6 +13,7 @@ from strandline.reporting import first_reason
 
 # The extensions of GenBank and FASTA files that annotation programs accept.
 GENOME_EXTENSIONS = ("gbff", "gb", "gbk", "fasta", "faa", "fa")
+STATUSES = ("succeeded", "failed", "lost")
 
 
 def genome_files(listing: DataFrame, output: str) -> DataFrame:
@@ -116,7 +117,7 @@ def hourly_outcomes(log: DataFrame) -> DataFrame:
     parts = [part("started_at") for part in (F.year, F.month, F.day, F.hour)]
     hour_start = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
     status = _status(F.col("exit_code"))
-    counts = [F.count_if(status == name).alias(f"n_{name}") for name in ("succeeded", "failed", "lost")]
+    counts = [F.count_if(status == name).alias(f"n_{name}") for name in STATUSES]
     return (
         log.select("run_id", "started_at", "exit_code")
         .dropDuplicates(["run_id"])

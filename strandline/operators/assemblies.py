@@ -1,4 +1,4 @@
-"""Measures of assemblies and their contigs. An assembly is a file; each valid contig counts once."""
+"""Measures of assemblies and their contigs. An assembly is a file; a valid contig counts once."""
 
 import itertools
 
@@ -69,7 +69,7 @@ def reading_frames(contigs: DataFrame, min_codons: int = 60) -> DataFrame:
 
 
 def frames_as_proteins(frames: DataFrame) -> DataFrame:
-    """Reading frames as a protein table, with ids like ``orf_<contig record>_<start>_<end>_<+|->``."""
+    """Reading frames as a protein table, with ids like ``orf_<contig>_<start>_<end>_<+|->``."""
     sign = F.when(F.col("strand") > 0, "+").otherwise("-")
     columns = {
         "seq_id": F.concat_ws("_", F.lit("orf"), "record_id", "orf_start", "orf_end", sign),
@@ -136,7 +136,7 @@ def composition(sequences: pa.Array) -> pa.Array:
 
 
 def taxon_examples(contigs: DataFrame) -> DataFrame:
-    """Each contig's composition as ``vector``, and as ``label`` the ``taxon=`` of its description."""
+    """Each contig's composition as ``vector``, and its description's ``taxon=`` as ``label``."""
     label = F.nullif(F.regexp_extract("description", r"(?:\A| )taxon=([^ ]*)", 1), F.lit(""))
     labelled = valid_records(contigs, CONTIGS, label.alias("label"), "sequence")
     return labelled.select(*RECORD_KEY, "label", composition("sequence").alias("vector"))

@@ -113,7 +113,7 @@ def _nearest_by_join(vectors: DataFrame, keys: Sequence[str], centres: DataFrame
         .union(measured.select(*described, F.lit(shortest), F.lit(0.0)))
     )
     label = F.col("label")
-    distance = F.greatest(F.col("own_sq_length") - 2 * F.col("dot") + F.col("sq_length"), F.lit(0.0))
+    distance = F.greatest(F.expr("own_sq_length - 2 * dot + sq_length"), F.lit(0.0))
     nearest = F.struct(
         F.min(F.struct(distance, label)).label,
         F.min(distance),

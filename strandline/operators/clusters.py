@@ -45,7 +45,7 @@ def domain_vector(weight: Column) -> Column:
 
 
 def product_examples(features: DataFrame) -> DataFrame:
-    """The clusters with domains: ``genome_name``, a 0/1 ``vector``, and a sole product as ``label``."""
+    """Clusters with domains: ``genome_name``, a 0/1 ``vector``, and a sole product as ``label``."""
     values = F.coalesce(_values("domain", "domain_id"), _values("region", "product"))
     domain, product = (
         F.when(F.col("feature_type") == kind, F.col("value")) for kind in ("domain", "region")
@@ -96,10 +96,9 @@ def cooccurrence(features: DataFrame, min_clusters: int = 3) -> DataFrame:
     sets, n_clusters = materialize_measured(domain_sets(features), "domain-sets", F.count("*"))
     by_size = sets.orderBy(F.desc(F.array_size("tokens")), "cluster_id").select("cluster_id")
     spared = [row.cluster_id for row in by_size.take(min(min_clusters - 1, _MAX_SPARED_CLUSTERS))]
-    bit_of_spared = sum(
-        (F.when(F.col("cluster_id") == name, 1 << at).otherwise(0) for at, name in enumerate(spared)),
-        F.lit(0),
-    )
+    bit_of_spared = F.lit(0)
+    for at, name in enumerate(spared):
+        bit_of_spared = F.when(F.col("cluster_id") == name, 1 << at).otherwise(bit_of_spared)
     held = sets.select("cluster_id", bit_of_spared.alias("bit"), F.explode("tokens").alias("id"))
     distinct_sets = (
         with_totals(held, ["id"], F.count("*").alias("n"), F.bit_or("bit").alias("in_spared"))
@@ -130,11 +129,12 @@ def cooccurrence(features: DataFrame, min_clusters: int = 3) -> DataFrame:
 def _ordered_pairs(sets: DataFrame) -> DataFrame:
     """Each domain ``a`` of a set with each later one ``b``; a large set is shared among tasks."""
     size, first = F.array_size("domains"), F.col("first")
-    shares = sets.withColumn("first", F.explode(F.sequence(F.lit(1), size, F.lit(_DOMAINS_PER_ROW))))
+    firsts = F.sequence(F.lit(1), size, F.lit(_DOMAINS_PER_ROW))
+    later = F.slice("domains", first + F.col("at") + 1, size)
     return (
-        fan_out(shares, "domains", "first")
+        fan_out(sets.withColumn("first", F.explode(firsts)), "domains", "first")
         .select("*", F.posexplode(F.slice("domains", first, _DOMAINS_PER_ROW)).alias("at", "a"))
-        .select("n_copies", "a", F.explode(F.slice("domains", first + F.col("at") + 1, size)).alias("b"))
+        .select("n_copies", "a", F.explode(later).alias("b"))
     )
 
 
@@ -162,7 +162,8 @@ def network_families(features: DataFrame, min_similarity: float = 0.7) -> DataFr
     labelled = materialize(with_component(sets.members, "content_id", labels), "families")
     totals = F.min("cluster_id").alias("family_id"), F.count("*").alias("family_size")
     clusters = features.select(region_path().alias("cluster_id")).distinct()
-    return clusters.join(with_totals(labelled, ["component"], *totals), "cluster_id", "left").select(
+    in_families = with_totals(labelled, ["component"], *totals)
+    return clusters.join(in_families, "cluster_id", "left").select(
         "cluster_id",
         F.coalesce("family_id", "cluster_id").alias("family_id"),
         F.coalesce("family_size", F.lit(1)).alias("family_size"),

@@ -77,13 +77,12 @@ def gene_table(features: DataFrame) -> DataFrame:
 
 def translations(features: DataFrame) -> DataFrame:
     """The distinct translations of CDS features as a protein table, named by locus tag or place."""
+    by_place = F.concat_ws("_", F.lit("cds"), *_BOUNDS)
     proteins = (
         of_type(features, "CDS")
         .select(
             region_path().alias("file_path"),
-            F.coalesce(first_qualifier("locus_tag"), F.concat_ws("_", F.lit("cds"), *_BOUNDS)).alias(
-                "seq_id"
-            ),
+            F.coalesce(first_qualifier("locus_tag"), by_place).alias("seq_id"),
             first_qualifier("translation").alias("sequence"),
         )
         .where(F.col("sequence") != "")

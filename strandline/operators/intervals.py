@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.operators.skew import running_total
+from strandline.operators.skew import many_to_many_join, running_total
 
-_BIN_BITS = 12
+_BIN_BITS = 10
 _N_SLOTS = 4096
 _SECTION_BITS = 16
 
@@ -20,12 +20,17 @@ def section_of(position: str) -> Column:
 
 
 def join_nearby(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_bounds: Bounds, right_bounds: Bounds
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_bounds: Bounds,
+    right_bounds: Bounds,
 ) -> DataFrame:
     """Pair the rows with equal ``keys`` whose intervals overlap or touch, each pair once.
 
     Rows meet in bins along the sequence, not all at once. Bins wrap around a fixed number of
-    slots, which bounds the copies of an interval however long it is.
+    slots, which bounds the copies of an interval however long it is. A crowded bin is shared
+    among many tasks.
     """
 
     def in_slots(rows: DataFrame, bounds: Bounds) -> DataFrame:
@@ -37,9 +42,9 @@ def join_nearby(
     shared_from = F.greatest(F.least(*left_bounds), F.least(*right_bounds))
     shared_to = F.least(F.greatest(*left_bounds), F.greatest(*right_bounds))
     first_shared_slot = F.pmod(F.shiftright(shared_from, _BIN_BITS), F.lit(_N_SLOTS))
+    sides = in_slots(left, left_bounds), in_slots(right, right_bounds)
     return (
-        in_slots(left, left_bounds)
-        .join(in_slots(right, right_bounds), [*keys, "_slot"])
+        many_to_many_join(*sides, [*keys, "_slot"])
         .where((shared_from <= shared_to) & (F.col("_slot") == first_shared_slot))
         .drop("_slot")
     )

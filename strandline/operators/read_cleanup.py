@@ -3,13 +3,13 @@
 All of these take the valid rows of their table, each record once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.columns import bind
+from strandline.functions.columns import once
 from strandline.functions.letters import reverse_complement
 from strandline.functions.overlaps import merge_overlap
-from strandline.functions.quality import score_sum
+from strandline.functions.quality import good_span, score_sum
 from strandline.operators.skew import top_rows, with_totals
 from strandline.operators.validation import valid_records
 from strandline.tables import READ_PAIRS, READS, RECORD_KEY
@@ -26,24 +26,16 @@ def trim_reads(
     adapter_at = F.instr(F.upper("sequence"), adapter.upper())
     scores = F.col("quality_scores")
     insert = F.when(adapter_at > 0, F.slice(scores, 1, adapter_at - 1)).otherwise(scores)
-
-    def span_if_long(is_good: Column) -> Column:
-        first = F.array_position(is_good, True)
-        last = F.array_size(is_good) + 1 - F.array_position(F.reverse(is_good), True)
-        span = F.struct(first.alias("first"), (last - first + 1).alias("length"))
-        return F.when((first > 0) & (span.length >= min_length), F.array(span))
-
-    spans = bind(F.transform(insert, lambda score: F.zeroifnull(score) >= min_score), span_if_long)
-    first, length = F.col("first").cast("int"), F.col("length").cast("int")
+    first, size = (F.col("trim_start") + 1).cast("int"), F.col("length").cast("int")
     return (
         valid_records(reads, READS, "seq_id", "description", "sequence", "quality_scores")
-        .select("*", F.inline(spans))
+        .select("*", once(good_span(insert, min_score)).alias("trim_start", "length"))
+        .where(size >= min_length)
         .withColumns(
             {
                 "had_adapter": adapter_at > 0,
-                "trim_start": F.col("first") - 1,
-                "sequence": F.substring("sequence", first, length),
-                "quality_scores": F.slice(scores, first, length),
+                "sequence": F.substring("sequence", first, size),
+                "quality_scores": F.slice(scores, first, size),
             }
         )
         .select(*READS.schema.names, "had_adapter", "trim_start")

@@ -1,9 +1,15 @@
 """Exact Jaccard similarity joins on sets of tokens.
 
-Sets come as ``content_id`` and ``tokens`` (distinct), with equal sets already collapsed. With
-tokens ordered from rare to common, two sets that reach the threshold must share one of their first
-few. Only those prefixes are joined, so a token that most sets hold makes almost no candidates
-(Xiao et al., "Efficient similarity joins for near duplicate detection", WWW 2008).
+Sets come as ``content_id`` and ``tokens`` (distinct), with equal sets already collapsed. They meet
+only where they share a *signature*, and three filters keep those meetings few and cheap:
+
+- With tokens ordered from rare to common, two sets that reach the threshold share one of their
+  first few. Only these are signatures, so a token that most sets hold causes almost no meetings
+  (Xiao et al., "Efficient similarity joins for near duplicate detection", WWW 2008).
+- If the sets far outnumber the tokens, as gene clusters do protein domains, no token is rare. Two
+  tokens together are then the signature (Wang et al., "Can we beat the prefix filtering?", 2012).
+- A 64-bit fingerprint of each set rules out most false meetings before anything is shuffled
+  (Sandes et al., "Bitmap filter", Information Systems 2020).
 """
 
 from fractions import Fraction
@@ -16,6 +22,9 @@ from strandline.operators.skew import every_block, own_block, salted_join, with_
 from strandline.workspace import materialize, materialize_measured
 
 CROWD = 100
+# A signature costs about as much as this many meetings that the fingerprints rule out.
+MEETINGS_PER_SIGNATURE = 100
+_MAX_PAIRS_PER_TOKEN = 16
 
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -23,8 +32,8 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
 
     The result has ``id_a``, ``id_b``, ``n_shared`` and ``n_union``.
     """
-    prefixes = materialize(_prefixes(sets, threshold), "prefixes")
-    return _verified(_candidates_among(prefixes, threshold), sets, sets, threshold)
+    signatures, _ = _signatures(sets, threshold)
+    return _verified(_candidates_among(signatures, threshold), sets, sets, threshold)
 
 
 def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
@@ -33,10 +42,9 @@ def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> Data
         sets.select(F.struct("content_id", F.lit(is_left).alias("is_left")), "tokens")
         for sets, is_left in ((left, True), (right, False))
     ]
-    both = sides[0].union(sides[1]).toDF("content_id", "tokens")
-    prefixes = materialize(_prefixes(both, threshold), "prefixes")
+    signatures, _ = _signatures(sides[0].union(sides[1]).toDF("content_id", "tokens"), threshold)
     of_left, of_right = (
-        prefixes.where(F.col("id.is_left") == is_left).withColumn("id", F.col("id.content_id"))
+        signatures.where(F.col("id.is_left") == is_left).withColumn("id", F.col("id.content_id"))
         for is_left in (True, False)
     )
     return _verified(_candidates(of_left, of_right, threshold), left, right, threshold)
@@ -45,28 +53,30 @@ def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> Data
 def similarity_groups(sets: DataFrame, threshold: float) -> DataFrame:
     """The connected components of the sets' similarity graph; see ``connected_components``.
 
-    Components need far fewer edges than all similar pairs. Sets that share a crowded token are
+    Components need far fewer edges than all similar pairs. Sets that share a crowded signature are
     first compared with one of their number only. Those that this leaves in different components
     are then compared in full, so a large family of near copies costs about one check per member.
     """
+    signatures, most_holders = _signatures(sets, threshold)
     is_crowded = F.col("holders") > CROWD
-    prefixes, n_crowded = materialize_measured(
-        _prefixes(sets, threshold), "prefixes", F.count_if(is_crowded)
-    )
 
     def links(candidates: DataFrame) -> DataFrame:
         return _verified(candidates, sets, sets, threshold).select("id_a", "id_b")
 
-    candidates = _candidates_among(prefixes.where(~is_crowded), threshold)
-    if not n_crowded:
+    candidates = _candidates_among(signatures.where(~is_crowded), threshold)
+    if most_holders <= CROWD:
         return connected_components(links(candidates))
 
-    crowded = prefixes.where(is_crowded)
+    crowded = signatures.where(is_crowded)
     most_typical = F.max(F.struct(F.col("rest") / F.col("size"), "id")).id
-    with_leader = with_totals(crowded, ["token"], most_typical.alias("leader"))
+    with_leader = with_totals(crowded, ["signature"], most_typical.alias("leader"))
     labels = connected_components(links(candidates.union(with_leader.select("id", "leader"))))
-    missed = links(_candidates_across(with_component(crowded, "id", labels), threshold))
-    return connected_components(labels.union(missed))
+    missed, n_missed = materialize_measured(
+        links(_candidates_across(with_component(crowded, "id", labels), threshold)),
+        "missed-links",
+        F.count("*"),
+    )
+    return connected_components(labels.union(missed)) if n_missed else labels
 
 
 def _ratio(threshold: float) -> tuple[int, int]:
@@ -75,23 +85,63 @@ def _ratio(threshold: float) -> tuple[int, int]:
     return Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
 
 
+def _signatures(sets: DataFrame, threshold: float) -> tuple[DataFrame, int]:
+    """Rows such that similar sets share a ``signature``, and the most ``holders`` of any.
+
+    A row has its set's ``id``, ``size`` and ``fingerprint``. If the signature is the first that two
+    sets share, they share at most ``rest`` tokens.
+    """
+    spare, most_holders = F.col("spare"), F.max("holders")
+    prefixes, n_tokens, n_pairs, n_meetings, most = materialize_measured(
+        _prefixes(sets, threshold),
+        "prefixes",
+        F.count("*"),
+        F.sum(spare + 1),
+        F.sum(F.col("holders").cast("double")),
+        F.max(F.when(spare >= 0, F.col("holders"))),
+    )
+    singles = prefixes.where(spare >= 0)
+    if n_meetings <= MEETINGS_PER_SIGNATURE * n_pairs or n_pairs > _MAX_PAIRS_PER_TOKEN * n_tokens:
+        return singles, most
+
+    later = prefixes.select("id", "signature", "rest").toDF("id", "second", "second_rest")
+    as_pair = {"signature": F.xxhash64("signature", "second"), "rest": F.col("second_rest") + 1}
+    pairs = singles.join(later, "id").where("second_rest < rest").withColumns(as_pair)
+    one_token_can_do = singles.where(F.col("rest") - spare == 1)
+    signatures = pairs.select(*singles.columns).union(one_token_can_do).drop("holders")
+    holders = F.count("*").alias("holders")
+    counted = with_totals(materialize(signatures, "token-pairs"), ["signature"], holders)
+    return materialize_measured(counted.where("holders > 1"), "signatures", most_holders)
+
+
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """The tokens that can be the rarest one that a set shares with a similar set.
+    """The tokens that can be the rarest or second rarest that a set shares with a similar set.
 
-    ``holders`` counts the sets with the token, and ``rest`` the set's tokens from this one on.
+    ``rest`` counts the set's tokens from this one on, and ``spare`` by how many that exceeds the
+    least number of tokens that the set must share.
     """
     numerator, denominator = _ratio(threshold)
-    entries = sets.select(
+    fewest_shared = F.ceil(F.col("size") * numerator / denominator)
+
+    def flip_bit(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(token)))
+
+    described = sets.select(
         F.col("content_id").alias("id"),
         F.array_size("tokens").cast("bigint").alias("size"),
-        F.explode("tokens").alias("token"),
-    ).withColumn("token", F.xxhash64("token"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
-    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "token")
+        F.aggregate("tokens", F.lit(0).cast("bigint"), flip_bit).alias("fingerprint"),
+        "tokens",
+    )
+    entries = described.withColumn("token", F.explode("tokens")).select(
+        "id", "size", "fingerprint", F.xxhash64("token").alias("signature")
+    )
+    shared = entries.groupBy("signature").agg(F.count("*").alias("holders")).where("holders > 1")
+    commonest_first = Window.partitionBy("id").orderBy(F.desc("holders"), "signature")
     return (
-        salted_join(entries, shared, ["token"])
+        salted_join(entries, shared, ["signature"])
         .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
-        .where(F.col("rest") * denominator >= F.col("size") * numerator)
+        .withColumn("spare", F.col("rest") - fewest_shared)
+        .where(F.col("spare") >= -1)
     )
 
 
@@ -101,41 +151,41 @@ def _can_reach(overlap: Column, both_sizes: Column, threshold: float) -> Column:
 
 
 def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of prefix rows with one token whose remaining tokens could reach the threshold."""
+    """Pairs of rows with one signature whose sets could still reach the threshold."""
 
-    def side(prefixes: DataFrame, block: Column, suffix: str) -> DataFrame:
-        own = {name: name + suffix for name in prefixes.columns if name != "token"}
-        return prefixes.withColumn("block", block).withColumnsRenamed(own)
+    def side(signatures: DataFrame, block: Column, suffix: str) -> DataFrame:
+        own = {name: name + suffix for name in signatures.columns if name != "signature"}
+        return signatures.withColumn("block", block).withColumnsRenamed(own)
 
-    holders = F.col("holders")
-    most_shared = F.least("rest_a", "rest_b")
+    holders, both_sizes = F.col("holders"), F.col("size_a") + F.col("size_b")
+    # Every bit in which two fingerprints differ stands for a token that only one of the sets has.
+    n_unshared = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b")))
+    most_shared = F.least("rest_a", "rest_b", F.shiftright(both_sizes - n_unshared, 1))
     return (
         side(left, own_block("id", holders), "_a")
-        .join(side(right, every_block(holders), "_b"), ["token", "block"])
-        .where(_can_reach(most_shared, F.col("size_a") + F.col("size_b"), threshold))
+        .join(side(right, every_block(holders), "_b"), ["signature", "block"])
+        .where(_can_reach(most_shared, both_sizes, threshold))
     )
 
 
-def _candidates_among(prefixes: DataFrame, threshold: float) -> DataFrame:
-    as_smaller_set = prefixes.where(_can_reach(F.col("rest"), F.col("size") * 2, threshold))
-    return (
-        _candidates(as_smaller_set, prefixes, threshold)
-        .where(F.array("size_a", "id_a") < F.array("size_b", "id_b"))
-        .select("id_a", "id_b")
-    )
+def _candidates_among(signatures: DataFrame, threshold: float) -> DataFrame:
+    as_smaller_set = signatures.where(_can_reach(F.col("rest"), F.col("size") * 2, threshold))
+    size_a, size_b = F.col("size_a"), F.col("size_b")
+    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("id_a") < F.col("id_b")))
+    return _candidates(as_smaller_set, signatures, threshold).where(in_order).select("id_a", "id_b")
 
 
-def _candidates_across(prefixes: DataFrame, threshold: float) -> DataFrame:
-    """Candidates from different components; pairs within a token's largest are never formed."""
-    prefixes = materialize(prefixes, "crowded-prefixes")
+def _candidates_across(signatures: DataFrame, threshold: float) -> DataFrame:
+    """Candidates from different components; pairs within a signature's largest are never formed."""
+    signatures = materialize(signatures, "crowded-signatures")
     largest = (
-        prefixes.groupBy("token", "component")
+        signatures.groupBy("signature", "component")
         .count()
-        .groupBy("token")
+        .groupBy("signature")
         .agg(F.max(F.struct("count", "component")).component.alias("largest"))
     )
-    outsiders = salted_join(prefixes, largest, ["token"]).where("component != largest")
-    return _candidates(prefixes, outsiders, threshold).where("component_a != component_b")
+    outsiders = salted_join(signatures, largest, ["signature"]).where("component != largest")
+    return _candidates(signatures, outsiders, threshold).where("component_a != component_b")
 
 
 def _verified(

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.operators.layout import input_bytes
+from strandline.operators.layout import fan_out, input_bytes
 from strandline.workspace import materialize
 
 SMALL_INPUT_BYTES = 8 << 20
@@ -32,33 +32,59 @@ def salted_join(
     could handle alone is spared that pass. The probe decides only where rows go, never whether
     they match. ``how`` is inner, left, left_semi or left_anti.
     """
-    if input_bytes(rows) < SMALL_INPUT_BYTES:
+    is_small = input_bytes(rows) < SMALL_INPUT_BYTES
+    hot = None if is_small else _hot_keys(rows, keys, ROWS_PER_SALT)
+    if hot is None:
         return rows.join(lookup, list(keys), how)
+    one_salt, all_salts = _salted(rows, lookup, keys, hot)
+    return one_salt.join(all_salts, [*keys, "_salt"], how).drop("_salt")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides.
 
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        rows.select(key_hash.alias("_key"))
-        .sample(min(1.0, _PROBES_PER_SALT / ROWS_PER_SALT), seed=1)
+    The work on a key is the product of its rows, which no size in bytes reveals. The ``left`` rows
+    of such a key are therefore dealt out in small blocks over all tasks.
+    """
+    crowded = _hot_keys(left, keys, ROWS_PER_BLOCK)
+    if crowded is None:
+        return left.join(right, list(keys))
+    blocks, copies = (fan_out(side, *keys, "_salt") for side in _salted(left, right, keys, crowded))
+    return blocks.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
+    """The hashes of the hottest keys with their numbers of salts: at most ``MAX_HOT_KEYS`` rows."""
+    probes_per_salt = min(_PROBES_PER_SALT, rows_per_salt)
+    n_salts = F.least(F.ceil(F.count("*") / probes_per_salt), F.lit(MAX_SALTS))
+    hottest = (
+        rows.select(F.xxhash64(*keys).alias("_key"))
+        .sample(probes_per_salt / rows_per_salt, seed=1)
         .groupBy("_key")
-        .agg(F.ceil(F.count("*") / _PROBES_PER_SALT).alias("_salts"))
+        .agg(n_salts.alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"))
         .limit(MAX_HOT_KEYS)
         .toArrow()
     )
-    if not hot_keys.num_rows:
-        return rows.join(lookup, list(keys), how)
+    return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
 
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
-    n_salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Give each of ``rows`` one ``_salt`` of its key, and repeat ``lookup`` for all of them."""
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys))
+        marked = marked.join(F.broadcast(hot_keys), "_key", "left")
         return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    one_salt = salted(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
-    all_salts = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return one_salt.join(all_salts, [*keys, "_salt"], how).drop("_salt")
+    return (
+        with_salt(rows, F.pmod(F.xxhash64(*rows.columns), n_salts)),
+        with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1))),
+    )
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:

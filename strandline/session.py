@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a call site for every column operation makes building large expressions slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Only ASCII letters change case here, and ICU's tables take each executor seconds to load.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

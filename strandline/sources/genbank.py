@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions import genbank
-from strandline.functions.columns import replace_all, unix_lines
+from strandline.functions.columns import once, replace_all, unix_lines
 from strandline.functions.letters import ascii_upper
 from strandline.sources.records import RecordFormat, lines_starting_with
 from strandline.tables import CONTIGS, FEATURES, INDEXED_FEATURES, REGION_KEY
@@ -44,13 +44,12 @@ def _explode_features(files: DataFrame, per_table: Column) -> DataFrame:
 
 
 def split_features(files: DataFrame) -> DataFrame:
-    """One row per feature of a file table: its text, location, bounds, and a ``reason`` if dropped."""
+    """One row per feature of a file table: text, location, bounds, and a ``reason`` if dropped."""
     per_table = F.transform(genbank.feature_tables(F.col("text")), genbank.features_of)
     located = _explode_features(files, per_table).withColumn(
         "location", genbank.location(F.col("feature"))
     )
-    # As a generator's output, the bounds are computed once for both the filter and the row.
-    bounds = F.inline(F.array(genbank.outer_bounds(F.col("location"))))
+    bounds = once(genbank.outer_bounds(F.col("location")))
     return located.select("*", bounds.alias("feature_start", "feature_end")).withColumn(
         "reason", F.when(F.col("feature_end").isNull(), NO_NUMBER)
     )

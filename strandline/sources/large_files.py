@@ -5,8 +5,10 @@ The text between a segment's first and last record boundary is parsed where it w
 short edges outside these boundaries are shuffled, to be joined with their neighbours.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +20,7 @@ from strandline.reporting import log
 from strandline.sources import filesystem
 from strandline.sources.files import FileSource, as_list, path_table, scan_segments
 from strandline.sources.records import RecordFormat, split_records
+from strandline.workspace import concurrently
 
 BLOCKS_PER_SEGMENT = 128
 _SEGMENTS_PER_SECTION = 4096
@@ -31,8 +34,7 @@ class FileList:
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self._spark = spark
         self._paths = sorted({filesystem.qualified(spark, path) for path in as_list(paths)})
-        for path in self._paths:
-            filesystem.require_file(spark, path)
+        concurrently(spark, [partial(filesystem.require_file, spark, path) for path in self._paths])
 
     def paths(self) -> DataFrame:
         """Each ``file_path`` once."""
@@ -62,7 +64,9 @@ class FileList:
             log.warning("%s cannot be read in splits; one task has to decompress it", path)
         if unsplittable:
             segments = fan_out(segments, "file_path", "position")
-        cut_off = [path for path in paths if filesystem.ends_with(spark, path, separator)]
+        # A scan swallows a separator at the very end of a file, which is a cut-off record.
+        looks = [partial(filesystem.ends_with, spark, path, separator) for path in paths]
+        cut_off = list(itertools.compress(paths, concurrently(spark, looks)))
         if cut_off:
             endings = {"position": F.lit(_END_OF_FILE), "body": F.lit(separator)}
             segments = segments.unionByName(path_table(spark, cut_off).withColumns(endings))

@@ -67,7 +67,8 @@ class RecordFormat:
     ``parse`` returns the columns of ``table_type`` other than ``record_id`` and ``file_path``.
     ``defects`` names the conditions under which a record is malformed and never parsed.
     ``file_columns`` are computed from the array of all sound records of a file, and ``parse`` may
-    refer to them by name.
+    refer to them by name. If there is a ``decode``, it is applied to the lines once, and ``parse``
+    and ``defects`` get its result instead.
     """
 
     table_type: TableType
@@ -75,6 +76,12 @@ class RecordFormat:
     parse: Callable[[Column], Mapping[str, Column]]
     defects: Mapping[str, Expression] = field(default_factory=dict)
     file_columns: Mapping[str, Expression] = field(default_factory=dict)
+    decode: Expression | None = None
+
+    @property
+    def record(self) -> Column:
+        """The column of ``split_records`` that ``parse`` and ``defects`` look at."""
+        return F.col("decoded" if self.decode else "lines")
 
     # Large expressions take a while to build, and a stream needs them again for every batch.
     @cached_property
@@ -85,13 +92,13 @@ class RecordFormat:
 
     @cached_property
     def reason(self) -> Column:
-        """From a record's ``lines``: the name of its first defect, or null if it is sound."""
-        return self.first_defect(F.col("lines"))
+        """The name of the first defect of ``record``, or null if it is sound."""
+        return self.first_defect(self.record)
 
     @cached_property
     def columns(self) -> dict[str, Column]:
-        """From a sound record's ``lines``: what ``parse`` makes of them."""
-        return dict(self.parse(F.col("lines")))
+        """What ``parse`` makes of a sound ``record``."""
+        return dict(self.parse(self.record))
 
     def first_defect(self, lines: Column) -> Column:
         """The name of a record's first defect, or null for a sound record."""
@@ -106,10 +113,11 @@ def header_columns(line: Column, marker: str) -> dict[str, Column]:
 
 def records_by_file(files: DataFrame, record_format: RecordFormat) -> DataFrame:
     """One row per file, with the array of its ``records`` and the format's file columns."""
-    sound = F.filter("records", lambda lines: record_format.first_defect(lines).isNull())
-    return files.select("file_path", record_format.records.alias("records")).select(
-        "*", *(derive(sound).alias(name) for name, derive in record_format.file_columns.items())
-    )
+    by_file = files.select("file_path", record_format.records.alias("records"))
+    for name, derive in record_format.file_columns.items():
+        sound = F.filter("records", lambda lines: record_format.first_defect(lines).isNull())
+        by_file = by_file.withColumn(name, derive(sound))
+    return by_file
 
 
 def split_records(files: DataFrame, record_format: RecordFormat) -> DataFrame:
@@ -123,7 +131,10 @@ def split_records(files: DataFrame, record_format: RecordFormat) -> DataFrame:
         *record_format.file_columns,
         F.posexplode_outer("records").alias("record_id", "lines"),
     )
-    return records.where(F.element_at("lines", -1) != "").withColumns(
+    records = records.where(F.element_at("lines", -1) != "")
+    if record_format.decode:
+        records = records.withColumn("decoded", record_format.decode(F.col("lines")))
+    return records.withColumns(
         {"record_id": F.col("record_id").cast("bigint"), "reason": record_format.reason}
     )
 

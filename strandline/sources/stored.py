@@ -15,7 +15,7 @@ the latest row simply wins.
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -42,6 +42,15 @@ def describe_table(spark: SparkSession, path: str) -> dict:
     return json.loads(filesystem.read_small_file(spark, f"{path}/{DESCRIPTION_FILE}"))
 
 
+def stored_type(spark: SparkSession, path: str, choices: Sequence[TableType]) -> TableType:
+    """The one of some types that a stored table has."""
+    name = describe_table(spark, path)["type"]
+    by_name = {table_type.name: table_type for table_type in choices}
+    if name not in by_name:
+        raise TableTypeError(f"{path} holds a '{name}' table, not one of {', '.join(by_name)}")
+    return by_name[name]
+
+
 def store_table(
     rows: DataFrame, table_type: TableType, path: str, partitions: int | None = None
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """Streams of arriving files, and the replay of a stored table as such a stream."""
 
 import itertools
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,16 @@ StreamJob = Callable[[DataFrame, str], DataStreamWriter]
 # By default Spark ignores a file that is a week older than the newest one it has seen.
 _ANY_AGE = "36500d"
 
+# On a mounted folder a plain rename is atomic and Hadoop keeps checksums of its own. Spark's
+# defaults would start several helper processes for every checkpoint file there.
+_MOUNTED_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _ANY_AGE)
@@ -39,7 +50,10 @@ def watch_folder(
 
 
 def watch_table(
-    spark: SparkSession, pattern: str, schema: T.StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    pattern: str,
+    schema: T.StructType | str,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """A stream of the rows of each Parquet file that is moved into place."""
     return _reader(spark, files_per_batch).schema(schema).parquet(pattern)
@@ -56,10 +70,12 @@ def replay(table: DataFrame, job: StreamJob, batches_per_run: Sequence[int] = (2
     delivery = F.floor(F.rand(seed=0) * sum(batches_per_run))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/held")
     filesystem.make_folder(spark, f"{folder}/inbox")
+    is_mounted = filesystem.qualified(spark, folder).startswith("file:")
     deliveries = iter(range(sum(batches_per_run)))
     for n_batches in batches_per_run:
         arrivals = watch_table(spark, f"{folder}/inbox/*", table.schema)
-        query = job(arrivals, f"{folder}/checkpoint").start()
+        with _session_defaults(spark, _MOUNTED_CHECKPOINTS if is_mounted else {}):
+            query = job(arrivals, f"{folder}/checkpoint").start()
         try:
             for number in itertools.islice(deliveries, n_batches):
                 held = f"{folder}/held/delivery={number}"
@@ -70,6 +86,19 @@ def replay(table: DataFrame, job: StreamJob, batches_per_run: Sequence[int] = (2
             query.stop()
 
 
+@contextmanager
+def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those settings that the user has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def _await_new_batch(query: StreamingQuery) -> None:
     # The first wait may be ended by a listing that began before the delivery; the second cannot.
     query.processAllAvailable()

@@ -53,7 +53,7 @@ def monitor_reads(reads: DataFrame, checkpoint: str, output: str) -> DataStreamW
 
 
 def monitor_outcomes(log: DataFrame, checkpoint: str, output: str) -> DataStreamWriter:
-    """Keep an ``HOURLY_OUTCOMES`` table. A late row corrects its hour; a repeated one is ignored."""
+    """Keep an ``HOURLY_OUTCOMES`` table. A late row corrects its hour; a repeat is ignored."""
     return _keep_current(hourly_outcomes(log), checkpoint, HOURLY_OUTCOMES, output)
 
 

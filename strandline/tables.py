@@ -57,6 +57,17 @@ class TableType:
         """Pick this type's columns out of a wider table."""
         return self.check(rows.select(*self.schema.names))
 
+    def conform(self, rows: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
+        """Bring a table from elsewhere into this type: rename, pick and cast its columns.
+
+        ``renamed`` maps the table's own column names to this type's.
+        """
+        rows = rows.withColumnsRenamed(dict(renamed or {}))
+        if missing := [name for name in self.schema.names if name not in rows.columns]:
+            raise TableTypeError(f"a '{self.name}' table also needs {', '.join(missing)}")
+        columns = self.schema.toNullable()
+        return rows.select(*(rows[c.name].cast(c.dataType).alias(c.name) for c in columns))
+
     def is_valid(self, rule_names: Iterable[str] | None = None) -> Column:
         """Whether a row passes all rules, or the named ones. Never null."""
         names = self.rules if rule_names is None else rule_names
@@ -137,6 +148,7 @@ INDEXED_FEATURES = TableType(
     schema_of(nullable=False, **_FEATURE, feature_index=_LONG),
     unit=REGION_KEY,
 )
+FEATURE_TYPES = (FEATURES, INDEXED_FEATURES)
 
 MALFORMED_RECORDS = TableType(
     "malformed_records",

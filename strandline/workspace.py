@@ -65,7 +65,7 @@ def numbered(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Run a few independent steps at once, so that one's tasks fill the cores another leaves idle.
+    """Run independent steps a few at a time, so that none has to wait while another idles.
 
     All of them have ended by the time this returns or raises.
     """

@@ -48,6 +48,8 @@ def low_thresholds(monkeypatch):
         regions.cluster_similar_pairs,
         regions.approx_nearest_known_clusters,
         regions.domain_cooccurrence,
+        regions.protocluster_genes,
+        regions.cds_domain_architecture,
     ],
 )
 def test_results_do_not_depend_on_thresholds(spark, awkward_dataset, low_thresholds, brute_force):
@@ -55,6 +57,27 @@ def test_results_do_not_depend_on_thresholds(spark, awkward_dataset, low_thresho
     assert_same_rows(found, brute_force(Dataset(awkward_dataset)))
 
 
+@pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
+def test_token_pairs_as_signatures_find_every_similar_pair(spark, monkeypatch, threshold):
+    monkeypatch.setattr(similarity, "MEETINGS_PER_SIGNATURE", 0)
+    monkeypatch.setattr(similarity, "CROWD", 8)
+    rng = random.Random(2)
+    sets = list({frozenset(rng.sample(range(14), rng.randint(1, 10))) for _ in range(200)})
+    table = spark.createDataFrame(
+        list(enumerate(map(list, sets))), "content_id bigint, tokens array<bigint>"
+    )
+    expected = [
+        (a, b)
+        for a, b in itertools.combinations(range(len(sets)), 2)
+        if 10 * len(sets[a] & sets[b]) >= round(10 * threshold) * len(sets[a] | sets[b])
+    ]
+    found = rows_of(similarity.similar_pairs(table, threshold), "id_a", "id_b")
+    assert_same_rows(map(sorted, found), expected)
+    labels, ids = dict(rows_of(similarity.similarity_groups(table, threshold))), range(len(sets))
+    groups = sequences.grouped(ids, lambda node: labels.get(node, node)).values()
+    assert sorted(groups) == sorted(sequences.components(ids, expected))
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which half have the key 0; the other keys are rare, and some are null."""
