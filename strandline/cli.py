@@ -1,21 +1,32 @@
 """The command line: one subcommand per job, and ``query`` for the ready-made queries."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from strandline.jobs import annotate, ingest, regions, staging
+from strandline.jobs import annotate, exports, ingest, regions, staging
 from strandline.jobs.validate import store_by_validity
 from strandline.plans.catalog import all_queries
 from strandline.session import build_session
 from strandline.sources.fasta import FASTA_CONTIGS, FASTA_PROTEINS
 from strandline.sources.fastq import FASTQ, fastq_format
 from strandline.sources.genbank import GENBANK_CONTIGS
-from strandline.sources.stored import describe_table, load_table
-from strandline.tables import SEQUENCE_TYPES, TableTypeError
+from strandline.sources.records import RecordFormat
+from strandline.sources.stored import load_table, store_table, stored_type
+from strandline.streaming.arrivals import watch_files
+from strandline.streaming.ingest import follow_files
+from strandline.tables import (
+    CONTIGS,
+    FEATURE_TYPES,
+    PROTEINS,
+    READS,
+    SEQUENCE_TYPES,
+    TableTypeError,
+)
 
 FORMATS = {
     "fastq": FASTQ,
@@ -27,16 +38,42 @@ FORMATS = {
     "genbank-contigs": GENBANK_CONTIGS,
 }
 
+# For each kind of export: the job, and the types of table that it accepts.
+EXPORTS = {
+    "fastq": (exports.export_fastq, [READS]),
+    "fasta": (exports.export_fasta, [CONTIGS, PROTEINS, READS]),
+    "genbank": (exports.export_genbank, FEATURE_TYPES),
+    "translations": (exports.export_translations, FEATURE_TYPES),
+    "regions-tsv": (exports.export_regions, FEATURE_TYPES),
+    "genes-tsv": (exports.export_genes, FEATURE_TYPES),
+}
+
 _REFUSALS = (OSError, TableTypeError, staging.StagingConflict)
 
 
 def _validate(spark: SparkSession, source: str, output: str) -> None:
     """Split a stored sequence table into a valid and an invalid one."""
-    name = describe_table(spark, source)["type"]
-    types = {table_type.name: table_type for table_type in SEQUENCE_TYPES}
-    if name not in types:
-        raise TableTypeError(f"{source} holds a '{name}' table, not sequences")
-    store_by_validity(load_table(spark, types[name], source), types[name], output)
+    table_type = stored_type(spark, source, SEQUENCE_TYPES)
+    store_by_validity(load_table(spark, table_type, source), table_type, output)
+
+
+def _compact(spark: SparkSession, source: str, output: str, partitions: int | None) -> None:
+    """Copy the current rows of a stored table into a new one without batches."""
+    table_type = stored_type(spark, source, SEQUENCE_TYPES + FEATURE_TYPES)
+    store_table(load_table(spark, table_type, source), table_type, output, partitions)
+
+
+def _export(spark: SparkSession, source: str, output: str, kind: str) -> None:
+    """Write a stored table as text files for other tools."""
+    job, accepted = EXPORTS[kind]
+    job(load_table(spark, stored_type(spark, source, accepted), source), output)
+
+
+def _catch_up(spark: SparkSession, source: str, output: str, record_format: RecordFormat) -> None:
+    """Add the files that arrived since the last call to output/rows and output/quarantine."""
+    folders = (f"{output}/{name}" for name in ("checkpoint", "rows", "quarantine"))
+    job = follow_files(watch_files(spark, source), *folders, record_format)
+    job.trigger(availableNow=True).start().awaitTermination()
 
 
 def _annotate(
@@ -51,40 +88,52 @@ def _query(spark: SparkSession, source: str, output: str, name: str) -> None:
     all_queries()[name](spark, source).write.parquet(output)
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="strandline", description="Sequence tables on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, job: Callable, *, many: bool = False, parses: bool = False):
-        summary = job.__doc__.splitlines()[0].replace("``", "")
-        command = commands.add_parser(name, help=summary, description=summary)
+    def add(name: str, job: Callable, *options: str, many: bool = False) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=_summary(job), description=_summary(job))
         command.set_defaults(job=job)
         command.add_argument("source", nargs="+" if many else None)
         command.add_argument("output")
-        if parses:
+        if "format" in options:
             command.add_argument("--format", choices=FORMATS, default="fastq")
+        if "partitions" in options:
+            command.add_argument("--partitions", type=int, help="number of tasks that write")
+        if "parts" in options:
+            command.add_argument("--parts", dest="n_parts", type=int, help="most files to write")
         return command
 
-    add("ingest", ingest.ingest_files, many=True, parses=True).add_argument(
-        "--partitions", type=int
-    )
-    add("ingest-pairs", ingest.ingest_pairs, many=True, parses=True)
-    add("ingest-archives", ingest.ingest_archives, many=True, parses=True)
-    add("ingest-large", staging.ingest_large_files, many=True, parses=True)
-    add("append", staging.append_new_files, many=True, parses=True)
-    add("pack", ingest.pack_files, many=True).add_argument("--parts", dest="n_parts", type=int)
+    add("ingest", ingest.ingest_files, "format", "partitions", many=True)
+    add("ingest-pairs", ingest.ingest_pairs, "format", many=True)
+    add("ingest-archives", ingest.ingest_archives, "format", many=True)
+    add("ingest-large", staging.ingest_large_files, "format", many=True)
+    add("quarantine", ingest.quarantine_malformed, "format", many=True)
+    add("append", staging.append_new_files, "format", many=True)
+    add("catch-up", _catch_up, "format")
+    add("pack", ingest.pack_files, "parts", many=True)
     add("validate", _validate)
+    add("compact", _compact, "partitions")
+    add("export", _export).add_argument("kind", choices=EXPORTS)
 
-    features = add("features", regions.extract_features)
-    features.add_argument("--partitions", type=int)
+    features = add("features", regions.extract_features, "partitions")
     features.add_argument("--packed", action="store_true", help="read part files of pack-regions")
-    add("pack-regions", regions.pack_regions).add_argument("--parts", dest="n_parts", type=int)
+    add("pack-regions", regions.pack_regions, "parts")
     add("upsert-features", regions.upsert_features)
 
     annotation = add("annotate", _annotate)
     annotation.add_argument("command", nargs="+", help="the program and its arguments, after --")
     annotation.add_argument("--timeout", type=float, help="seconds allowed for one genome")
-    add("query", _query).add_argument("name", choices=all_queries(), metavar="name")
+
+    query = add("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {_summary(run)}" for name, run in all_queries().items())
     return parser
 
 

@@ -1,11 +1,11 @@
-"""Tables written out as FASTQ, FASTA and GenBank text for other tools."""
+"""Tables written out as FASTQ, FASTA, GenBank and TSV text for other tools."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strandline.jobs.validate import Verdicts, store_by_validity
-from strandline.operators.features import translations
+from strandline.operators.features import gene_table, region_table, translations
 from strandline.operators.validation import valid_records
 from strandline.reporting import DropReport, first_reason
 from strandline.sources import filesystem
@@ -14,6 +14,7 @@ from strandline.sources.fasta import fasta_record
 from strandline.sources.fastq import fastq_record, obstacles_to_writing
 from strandline.sources.genbank import genbank_records, region_path
 from strandline.sources.stored import store_table
+from strandline.sources.tsv import ROWS_PER_FILE, write_tsv
 from strandline.tables import PROTEINS, READS, TableType, schema_of
 
 FASTQ_INDEX = TableType(
@@ -66,3 +67,15 @@ def export_genbank(features: DataFrame, output: str, n_parts: int | None = None)
     records = genbank_records(features)
     write_archive(records.withColumn("file_path", region_path()), output, REGION_MARKER, n_parts)
     return records
+
+
+def export_regions(
+    features: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Write one row per gene-cluster region into new TSV files, and return them as read back."""
+    return write_tsv(region_table(features), output, rows_per_file)
+
+
+def export_genes(features: DataFrame, output: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write one row per coding gene into new TSV files, and return them as read back."""
+    return write_tsv(gene_table(features), output, rows_per_file)

@@ -97,6 +97,12 @@ def _status(exit_code: Column) -> Column:
     return F.when(exit_code == 0, "succeeded").when(exit_code.isNull(), "lost").otherwise("failed")
 
 
+def _attempt_counts() -> list[Column]:
+    status = _status(F.col("exit_code"))
+    by_status = [F.count_if(status == name).alias(f"n_{name}") for name in STATUSES]
+    return [F.count("*").alias("n_attempts"), *by_status]
+
+
 def latest_status(log: DataFrame) -> DataFrame:
     """Each genome's last attempt and its ``status``, from a log table or stream."""
     return (
@@ -116,11 +122,31 @@ def hourly_outcomes(log: DataFrame) -> DataFrame:
     """Attempts by status and by the hour in which they started, from a log table or stream."""
     parts = [part("started_at") for part in (F.year, F.month, F.day, F.hour)]
     hour_start = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
-    status = _status(F.col("exit_code"))
-    counts = [F.count_if(status == name).alias(f"n_{name}") for name in STATUSES]
     return (
         log.select("run_id", "started_at", "exit_code")
         .dropDuplicates(["run_id"])
         .groupBy(hour_start.alias("hour_start"))
-        .agg(F.count("*").alias("n_attempts"), *counts)
+        .agg(*_attempt_counts())
+    )
+
+
+def cost_by_params(log: DataFrame) -> DataFrame:
+    """For each ``extra_params`` ('' for none): attempts by status, and the time that they took.
+
+    ``mean_seconds`` and ``longest_seconds`` describe successes; ``wasted_seconds`` sums failures.
+    """
+    took = F.timestamp_diff("MICROSECOND", "started_at", "finished_at") / 1e6
+    of_success = F.when(F.col("exit_code") == 0, F.col("seconds"))
+    of_failure = F.when(F.col("exit_code") != 0, F.col("seconds"))
+    return (
+        log.select("run_id", "extra_params", "exit_code", took.alias("seconds"))
+        .fillna({"extra_params": ""})
+        .distinct()
+        .groupBy("extra_params")
+        .agg(
+            *_attempt_counts(),
+            F.avg(of_success).alias("mean_seconds"),
+            F.max(of_success).alias("longest_seconds"),
+            F.zeroifnull(F.sum(of_failure)).alias("wasted_seconds"),
+        )
     )

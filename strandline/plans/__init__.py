@@ -1,6 +1,6 @@
 """Ready-made queries over a dataset folder (see ``sources.dataset``).
 
-Each takes ``(spark, data_dir)``, runs a job or operator on the dataset's whole tables with its usual
-parameters, and returns a flat report. Whatever a query stores goes to a fresh folder below
+Each takes ``(spark, data_dir)``, runs a job or operator on the dataset's whole tables with its
+usual parameters, and returns a flat report. Whatever a query stores goes to a fresh folder below
 ``spark.checkpoint.dir``. Where SQL can state a result, ``sql/<query>.sql`` does so for DuckDB.
 """

@@ -3,9 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.functions.paths import extension
 from strandline.jobs.annotate import PREFLIGHT, Program, annotate_genomes, plan_batch
 from strandline.operators import annotation
+from strandline.operators.versions import equal_files
 from strandline.sources.dataset import read_table
+from strandline.sources.fasta import CONTIG_EXTENSIONS, FASTA_CONTIGS
+from strandline.sources.genbank import GENBANK_CONTIGS, GENBANK_EXTENSIONS
+from strandline.sources.records import parse_files
 from strandline.workspace import scratch_path
 
 OUTPUT_FOLDER = "out"
@@ -16,14 +21,22 @@ def _new_output(spark: SparkSession) -> str:
 
 
 def genome_batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genome files to annotate, with output paths, folder totals and name collisions."""
+    """Plan a batch annotation from the listing of the genome folders, without opening any file.
+
+    One row per GenBank or FASTA file with its output path, the genomes in its folder, and whether
+    another genome would write to the same path.
+    """
     return plan_batch(spark, read_table(spark, data_dir, "genome_files"), _new_output(spark))
 
 
 def genome_batch_annotate(
     spark: SparkSession, data_dir: str, program: Program = PREFLIGHT
 ) -> DataFrame:
-    """Each genome's output folder and outcome under an external program, by default a dry run."""
+    """Run an external program on every genome across the cluster.
+
+    One row per genome with its own output folder and exit code. The default program is a dry run
+    that only checks that the file holds a record; pass a ``Program`` for real work.
+    """
     genomes = read_table(spark, data_dir, "genome_files")
     outcomes = annotate_genomes(spark, genomes, _new_output(spark), program)
     succeeded = F.col("exit_code").eqNullSafe(0).alias("succeeded")
@@ -31,12 +44,38 @@ def genome_batch_annotate(
 
 
 def annotation_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many genomes each logged batch processed successfully."""
+    """Report how many genomes each logged batch processed successfully.
+
+    One row per batch. A genome that was tried several times counts by its last attempt.
+    """
     return annotation.batch_summary(read_table(spark, data_dir, "annotation_runs"))
 
 
 def annotation_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genomes that a restarted batch still has to process, and why."""
+    """Find the genomes that a restarted batch still has to process.
+
+    One row per genome that was never run, failed last time, or has changed since its last success.
+    """
     listing = read_table(spark, data_dir, "genome_files")
     log = read_table(spark, data_dir, "annotation_runs")
     return annotation.retry_list(listing, log, OUTPUT_FOLDER)
+
+
+def annotation_cost_by_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the program's parameter sets by outcome and run time, to size batches and timeouts.
+
+    One row per set of extra parameters; see ``cost_by_params``.
+    """
+    return annotation.cost_by_params(read_table(spark, data_dir, "annotation_runs"))
+
+
+def genome_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the genomes that were delivered more than once, so that each is annotated only once.
+
+    One row per DNA file with any sequence. Files are equal if they hold the same sequences, in
+    FASTA or GenBank and under any names; see ``equal_files``.
+    """
+    files, ending = read_table(spark, data_dir, "genome_files"), extension(F.col("file_path"))
+    fasta = parse_files(files.where(ending.isin(*CONTIG_EXTENSIONS)), FASTA_CONTIGS)
+    genbank = parse_files(files.where(ending.isin(*GENBANK_EXTENSIONS)), GENBANK_CONTIGS)
+    return equal_files(fasta.unionByName(genbank))

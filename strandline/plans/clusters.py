@@ -17,40 +17,63 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product classes of each dataset's clusters."""
+    """Compare datasets by the product classes of their gene clusters.
+
+    One row per dataset and product with its clusters, the hybrids among them and its share of the
+    genomes.
+    """
     return clusters.product_summary(_features(spark, data_dir))
 
 
 def domain_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Domains that occur together in clusters, and how far above chance."""
+    """Find protein domains that tend to work together.
+
+    One row per pair that at least three clusters hold, with its ``lift`` over what chance would
+    give.
+    """
     return clusters.cooccurrence(_features(spark, data_dir))
 
 
 def cluster_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The similarity network: clusters that share at least 70% of their domains."""
+    """Build the similarity network of gene clusters, whose neighbours make related products.
+
+    One row per pair of clusters that share at least 70% of their domains. No pair is missed.
+    """
     return clusters.similarity_network(_features(spark, data_dir))
 
 
 def cluster_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster with its connected group in the similarity network."""
+    """Group gene clusters into families: the connected parts of their similarity network.
+
+    One row per cluster with its family's first cluster and size.
+    """
     return clusters.network_families(_features(spark, data_dir))
 
 
 def approx_nearest_known_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closest stored clusters of each newly annotated one, to tell known from novel."""
+    """Search the stored clusters for the closest matches of each new one, to tell known from novel.
+
+    Up to five ranked rows per new cluster, each sharing at least half of the domains. The search is
+    exact.
+    """
     files = region_files(spark, read_table(spark, data_dir, "region_files"))
     return clusters.nearest_known(features_of_files(spread(files)), _features(spark, data_dir))
 
 
 def cluster_family_centroids(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
-    """Each cluster's broad family, learned as one of ``k`` centres in domain space."""
+    """Learn ``k`` broad families of gene clusters as centres in domain space.
+
+    One row per cluster with its family and its squared distance to the centre. The centres are
+    stored for ``assign_families``.
+    """
     return learn_families(_features(spark, data_dir), k, scratch_path(spark, "family-centres"))
 
 
 def cluster_product_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's product as predicted from its domains.
+    """Learn product classes from the domains of labelled clusters, and predict one for each.
 
-    Genomes whose name ends in 0 or 5 are held out for testing, with all their clusters.
+    One row per cluster with domains. Genomes whose name ends in 0 or 5 are held out with all their
+    clusters, to log the stored model's accuracy.
     """
     examples = clusters.product_examples(_features(spark, data_dir))
     held_out = F.col("genome_name").rlike(r"[05]\z")

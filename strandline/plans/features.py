@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from strandline.jobs import exports, regions
 from strandline.operators import features
 from strandline.operators.layout import spread
+from strandline.operators.versions import changes_by_file
 from strandline.plans.reports import checksums, flat_features
 from strandline.sources import genbank
 from strandline.sources.dataset import read_archives, read_table
 from strandline.sources.stored import REPLACED, StoredTable, store_table
-from strandline.sources.tsv import ROWS_PER_FILE, write_tsv
+from strandline.sources.tsv import ROWS_PER_FILE
 from strandline.tables import FEATURES, PROTEINS, RECORD_KEY, REGION_KEY
 from strandline.workspace import scratch_path
 
@@ -24,30 +25,46 @@ def _region_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of all region files, as stored in a feature table."""
+    """Parse the region files of an annotation program into one stored feature table.
+
+    One row per feature with its file, type, outer bounds and qualifiers. Features whose location
+    has no number are dropped and counted in the log.
+    """
     files = read_table(spark, data_dir, "region_files")
     return flat_features(regions.extract_features(spark, files, scratch_path(spark, "features")))
 
 
 def region_parts_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The features of all region files that were packed into part files, as stored."""
+    """Parse region files that were packed into large part files into one stored feature table.
+
+    Packing spares the file system millions of small reads. Rows are as in
+    ``region_files_to_features``; a file that was packed twice counts twice.
+    """
     parts, output = read_archives(spark, data_dir, "regions"), scratch_path(spark, "features")
     return flat_features(regions.extract_features(spark, parts, output, packed=True))
 
 
 def region_files_pack(spark: SparkSession, data_dir: str, n_parts: int = 8) -> DataFrame:
-    """Size and checksum of each region file, as read back from newly packed part files."""
+    """Pack the region files into the large part files that the feature parser also accepts.
+
+    One row per member as read back, with its size and MD5 as proof that no byte has changed.
+    """
     files = read_table(spark, data_dir, "region_files")
     return checksums(regions.pack_regions(spark, files, scratch_path(spark, "parts"), n_parts))
 
 
 def region_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of a stored feature table after the region files were merged into it twice."""
+    """Merge the region files into a stored copy of the feature table, twice over.
+
+    A file's new features replace all its old ones, so the second run changes nothing. One row per
+    file of the final table, with its ``outcome`` ('kept', 'replaced' or 'inserted') and totals.
+    """
     before, target = _features(spark, data_dir), scratch_path(spark, "features")
     files = read_table(spark, data_dir, "region_files")
     store_table(before, FEATURES, target)
     regions.upsert_features(spark, files, target)
-    totals = regions.upsert_features(spark, files, target).groupBy(*REGION_KEY).agg(
+    after = regions.upsert_features(spark, files, target)
+    totals = after.groupBy(*REGION_KEY).agg(
         F.count("*").alias("n_features"),
         F.count_if(F.col("feature_type") == "CDS").alias("n_cds"),
         F.sum(F.col("feature_end") - F.col("feature_start")).alias("span_sum"),
@@ -56,50 +73,83 @@ def region_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     new = StoredTable(spark, FEATURES, target).ledger(REPLACED, old.schema).drop("batch")
     for flag, keys in {"is_old": old, "is_new": new}.items():
         totals = totals.join(keys.distinct().withColumn(flag, F.lit(True)), [*REGION_KEY], "left")
-    outcome = F.when(F.col("is_new").isNull(), "kept").when(F.col("is_old"), "replaced")
-    return totals.select(
-        *REGION_KEY, outcome.otherwise("inserted").alias("outcome"), "n_features", "n_cds", "span_sum"
-    )
+    was_parsed = F.when(F.col("is_old"), "replaced").otherwise("inserted")
+    outcome = F.when(F.col("is_new"), was_parsed).otherwise("kept")
+    return totals.select(*REGION_KEY, outcome.alias("outcome"), "n_features", "n_cds", "span_sum")
+
+
+def region_features_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what merging the region files would change in the feature table.
+
+    A newer program version can be judged by this before it replaces anything. One row per region
+    file with features; see ``changes_by_file``.
+    """
+    parsed = genbank.features_of_files(_region_files(spark, data_dir))
+    return changes_by_file(_features(spark, data_dir), parsed, FEATURES)
 
 
 def feature_qualifier_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One searchable row per qualifier value in the region files."""
+    """Make the qualifiers of the region files searchable with plain filters.
+
+    One row per value, unwrapped and unquoted, numbered within its feature and name.
+    """
     return features.qualifier_rows(genbank.features_of_files(_region_files(spark, data_dir)))
 
 
 def feature_location_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single ranges and strands of every feature location in the region files."""
+    """Keep the single ranges and strands of feature locations, which outer bounds lose.
+
+    One row per range with its bounds, strand, foreign accession and whether an end is open.
+    """
     return genbank.location_parts(_region_files(spark, data_dir))
 
 
 def cds_nucleotide_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The DNA of every coding gene in the region files, following strand and joins."""
+    """Cut the DNA of every coding gene out of its region file, for alignment or synthesis.
+
+    One row per gene, following strand and joins. ``nucleotides`` is null where the location cannot
+    be followed within the record.
+    """
     return genbank.coding_dna(_region_files(spark, data_dir))
 
 
 def features_genbank_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The GenBank record that is written for each file of the feature table."""
+    """Write the feature table back to GenBank text, packed so that it can be parsed again.
+
+    One row per source file with its number of features and its record.
+    """
     return exports.export_genbank(_features(spark, data_dir), scratch_path(spark, "genbank"))
 
 
 def cluster_table_tsv_export(
     spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """One row per gene-cluster region, as read back from chunked TSV files."""
-    rows = features.region_table(_features(spark, data_dir))
-    return write_tsv(rows, scratch_path(spark, "regions"), rows_per_file)
+    """Export the gene-cluster regions as chunked TSV files for tools outside Spark.
+
+    One row per region as read back: its products, whether it touches a contig's edge, and the genes
+    within it.
+    """
+    output = scratch_path(spark, "regions")
+    return exports.export_regions(_features(spark, data_dir), output, rows_per_file)
 
 
 def cds_table_tsv_export(
     spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:
-    """One row per coding gene, as read back from chunked TSV files."""
-    rows = features.gene_table(_features(spark, data_dir))
-    return write_tsv(rows, scratch_path(spark, "genes"), rows_per_file)
+    """Export the coding genes as chunked TSV files for tools outside Spark.
+
+    One row per gene as read back, with its locus tag, product, translation and notes.
+    """
+    output = scratch_path(spark, "genes")
+    return exports.export_genes(_features(spark, data_dir), output, rows_per_file)
 
 
 def cds_proteins_fasta_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The genes' translations as stored; the valid ones are also written as FASTA."""
+    """Collect the genes' translations as a protein table and as FASTA files for domain searches.
+
+    One row per distinct translation of a file. Invalid ones are stored apart and not written as
+    FASTA.
+    """
     output = scratch_path(spark, "translations")
     proteins = exports.export_translations(_features(spark, data_dir), output).all_rows()
     is_valid = PROTEINS.is_valid().alias("is_valid")
@@ -107,15 +157,26 @@ def cds_proteins_fasta_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genome_feature_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genome's features by type, with the bases that they cover."""
+    """Compare genomes by how much of them each type of feature takes up.
+
+    One row per genome and type with its distinct features, their files, the longest, and the bases
+    that they cover once overlaps are merged.
+    """
     return features.census(_features(spark, data_dir))
 
 
 def protocluster_genes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coding genes that overlap each protocluster."""
+    """Tell which genes make up each protocluster.
+
+    One row per protocluster and overlapping gene, with the overlap and the gene's rank along the
+    sequence.
+    """
     return features.genes_in_protoclusters(_features(spark, data_dir))
 
 
 def cds_domain_architecture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered protein domains of each coding gene."""
+    """Describe each coding gene by the protein domains within it, which hint at its function.
+
+    One row per gene with its domains in sequence order, joined with '>'.
+    """
     return features.domain_architectures(_features(spark, data_dir))

@@ -12,36 +12,58 @@ from strandline.workspace import materialize, scratch_path
 
 
 def assembly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, contiguity, GC content and gaps of each assembly."""
+    """Summarise each assembly, to judge how complete and contiguous it is.
+
+    One row per file with its contigs, bases, longest contig, N50, L50, GC content and gaps.
+    """
     return assemblies.assembly_summary(read_table(spark, data_dir, "contigs"))
 
 
 def approx_assembly_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of assemblies that are strains of one another, with their estimated similarity."""
+    """Find the assemblies that are strains of one another.
+
+    One row per pair whose 21-mers have an estimated Jaccard similarity of at least 0.3.
+    """
     return assemblies.similar_assemblies(read_table(spark, data_dir, "contigs"))
 
 
 def contig_open_reading_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The open reading frames of all contigs; their translations are stored as a protein table."""
-    frames = materialize(assemblies.reading_frames(read_table(spark, data_dir, "contigs")), "frames")
+    """Find candidate genes in the contigs, and store their translations as a protein table.
+
+    One row per stretch of at least 60 codons from an ATG to a stop, on either strand.
+    """
+    contigs = read_table(spark, data_dir, "contigs")
+    frames = materialize(assemblies.reading_frames(contigs), "frames")
     store_table(assemblies.frames_as_proteins(frames), PROTEINS, scratch_path(spark, "proteins"))
     return frames
 
 
 def contig_taxon_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contig's taxon as predicted from its composition; a fifth are held out for testing."""
+    """Learn taxa from the four-letter words of labelled contigs, and predict one for every contig.
+
+    One row per contig. A fifth of them are held out from learning, to log the stored model's
+    accuracy.
+    """
     examples = assemblies.taxon_examples(read_table(spark, data_dir, "contigs"))
     held_out = F.col("record_id") % 5 == 0
     return train_classifier(examples, RECORD_KEY, held_out, scratch_path(spark, "taxon-model"))
 
 
 def protein_nonredundant_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct protein once; the representatives are stored as a protein table."""
+    """Collapse identical proteins, so that costly searches run once for all copies.
+
+    One row per distinct sequence with its copies, files and first copy. These representatives are
+    stored as a protein table.
+    """
     entries = materialize(proteins.catalogue(read_table(spark, data_dir, "proteins")), "catalogue")
     store_table(proteins.representatives(entries), PROTEINS, scratch_path(spark, "proteins"))
     return entries
 
 
 def protein_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each protein with its family of closely related sequences."""
+    """Group the proteins of all proteomes into families of close relatives.
+
+    One row per protein with its family's first member, size and files. Proteins are linked if they
+    share at least half of their 8-letter words.
+    """
     return proteins.families(read_table(spark, data_dir, "proteins"))

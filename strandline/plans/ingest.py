@@ -20,19 +20,30 @@ from strandline.workspace import scratch_path
 
 
 def fastq_small_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads of all small FASTQ files, as stored in a typed table with their lineage."""
+    """Load all small FASTQ files into a stored read table, each read with its lineage.
+
+    One row per read. ``record_id`` is its place in its file, so a bad read can be traced back; a
+    path that is listed twice is loaded once, and malformed records are counted in the log.
+    """
     files = read_table(spark, data_dir, "fastq_files")
     return flat_reads(ingest.ingest_files(spark, files, scratch_path(spark, "reads")))
 
 
 def fastq_literal_split_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads and ids that cutting at every LF + '@' gives, to reproduce tables built so."""
+    """Load the small FASTQ files by cutting at every LF + '@', to reproduce tables built that way.
+
+    One row per read, with the ids that this rule gives. It loses reads whose quality line begins
+    with '@' or ends in CR, so use it only for comparisons.
+    """
     files, literal = read_table(spark, data_dir, "fastq_files"), fastq_format(literal_split=True)
     return flat_reads(ingest.ingest_files(spark, files, scratch_path(spark, "reads"), literal))
 
 
 def fastq_quality_offset_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each read's scores under the quality offset, 33 or 64, that was detected for its file."""
+    """Load FASTQ files of mixed age, detecting quality offset 33 or 64 for each file.
+
+    One row per read with its file's offset and its scores, which are comparable across files.
+    """
     files = read_table(spark, data_dir, "fastq_files")
     reads = ingest.ingest_files(spark, files, scratch_path(spark, "reads"), fastq_format("detect"))
     offsets = quality_offsets(whole_files(spark, files))
@@ -41,7 +52,10 @@ def fastq_quality_offset_ingest(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def fastq_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantined records of the small FASTQ files: place, reason and excerpt."""
+    """Quarantine the FASTQ records that cannot be parsed, so that their sender can be told.
+
+    One row per record with its place, the reason, its number of lines and a short excerpt.
+    """
     files = read_table(spark, data_dir, "fastq_files")
     return ingest.quarantine_malformed(spark, files, scratch_path(spark, "quarantine"))
 
@@ -52,7 +66,11 @@ def _paired_tables(spark: SparkSession, data_dir: str) -> ingest.PairedTables:
 
 
 def fastq_paired_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The read pairs of all samples, as stored in a typed table."""
+    """Load each sample's ``_R1`` and ``_R2`` files into a stored table of read pairs.
+
+    One row per pair, with the first mate's lineage. Mates are matched by id, so the two files need
+    not be in the same order; reads without a mate are stored apart.
+    """
     return _paired_tables(spark, data_dir).pairs.select(
         *RECORD_KEY,
         sample_of(F.col("file_path")).alias("sample_path"),
@@ -68,30 +86,48 @@ def fastq_paired_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fastq_orphan_mates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads of mate files that are in no pair, and why."""
+    """List the reads of mate files that are in no pair, to find incomplete deliveries.
+
+    One row per read. The ``reason`` tells a missing mate file from a missing mate and from an id
+    that one file has more often than the other.
+    """
     return _paired_tables(spark, data_dir).orphan_reasons
 
 
 def small_files_archive_write(spark: SparkSession, data_dir: str, n_parts: int = 8) -> DataFrame:
-    """Size and checksum of each small FASTQ file, as read back from a newly packed archive."""
+    """Pack the small FASTQ files into a few large archives that later jobs can read in splits.
+
+    One row per member as read back, with its size and MD5 as proof that no byte has changed.
+    """
     files = read_table(spark, data_dir, "fastq_files")
     return checksums(ingest.pack_files(spark, files, scratch_path(spark, "archive"), n_parts))
 
 
 def fastq_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads of all archived FASTQ files, each member path from its most complete copy."""
+    """Load all FASTQ archives into a staged read table.
+
+    One row per read, with the member's own path as lineage. A path that was packed several times is
+    loaded once, from its most complete copy.
+    """
     archives = read_archives(spark, data_dir, "fastq")
     return flat_reads(ingest.ingest_archives(spark, archives, scratch_path(spark, "reads")))
 
 
 def archive_member_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each archived FASTQ path, its numbers of copies, versions and archives."""
+    """Index the members of the FASTQ archives, to find paths that were packed more than once.
+
+    One row per path: its copies, different contents and archives, and the size of the copy that a
+    load keeps.
+    """
     archives = read_archives(spark, data_dir, "fastq")
     return member_index(read_members(spark, archives, SEQUENCE_MARKER))
 
 
 def fastq_pack_load_validate_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each small file, what reached the clean and the invalid table by way of an archive."""
+    """Take the small FASTQ files to a clean read table: pack, load, validate and store.
+
+    One row per packed file, counted from the stored tables of valid and of invalid reads.
+    """
     files = read_table(spark, data_dir, "fastq_files")
     packed, reads = ingest.pack_and_ingest(spark, files, scratch_path(spark, "delivery"))
     valid = reads.valid.groupBy("file_path").agg(
@@ -105,7 +141,11 @@ def fastq_pack_load_validate_store(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def fasta_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all FASTA genome files, as stored in a contig and a protein table."""
+    """Load the FASTA genome files into a stored contig table and a stored protein table.
+
+    One row per record, with its wrapped lines joined. The file's extension decides the
+    ``table_type``.
+    """
     files = read_table(spark, data_dir, "genome_files")
     contigs, proteins = (
         table.select(*RECORD_KEY, F.lit(name).alias("table_type"), *SEQUENCE_COLUMNS)
@@ -117,7 +157,11 @@ def fasta_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genbank_contigs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The DNA of all GenBank genomes, loaded by handing a further format to the standard loader."""
+    """Load the DNA of the GenBank genomes into a stored contig table.
+
+    One row per record that has a name and a complete sequence. This hands one more ``RecordFormat``
+    to the standard loader, as a user would for a format of their own.
+    """
     files = read_table(spark, data_dir, "genome_files")
     genomes = files.where(extension(F.col("file_path")).isin(*GENBANK_EXTENSIONS))
     contigs = ingest.ingest_files(spark, genomes, scratch_path(spark, "contigs"), GENBANK_CONTIGS)
@@ -125,6 +169,10 @@ def genbank_contigs_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reads_fastq_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The FASTQ text that is written for each valid read."""
+    """Write the valid reads back to FASTQ files for other tools.
+
+    One row per written read with its lineage and its four lines. Reads that would not come back
+    unchanged are skipped and counted in the log.
+    """
     reads = read_table(spark, data_dir, "seq_reads")
     return export_fastq(reads, scratch_path(spark, "fastq"), scratch_path(spark, "fastq-index"))

@@ -19,37 +19,63 @@ def _reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_yield_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yield, GC content and base quality of each file, each run and the whole table."""
+    """Report what each file, each sequencing run and the whole table have yielded.
+
+    One row per group at each of these grains: valid reads, bases, GC content, the share of scores
+    from Q30 up and the mean score.
+    """
     return read_profiles.yield_report(_reads(spark, data_dir))
 
 
 def read_quality_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Base quality and base content along the reads of each run."""
+    """Profile base content and quality along the reads, to spot bad cycles and choose trimming.
+
+    One row per run and position with the count of each base, the mean score and the exact score
+    quartiles.
+    """
     return read_profiles.position_profile(_reads(spark, data_dir))
 
 
 def approx_read_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of read length and mean quality for each run."""
+    """Estimate how read length and mean read quality are distributed in each run.
+
+    One row per run and percentile (5, 25, 50, 75 and 95), off by at most 0.1% in rank.
+    """
     return read_profiles.read_quantiles(_reads(spark, data_dir))
 
 
 def read_kmer_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequency spectrum of the reads' 21-mers, which shows depth and error rate."""
+    """Count all 21-mers of the reads; the spectrum shows sequencing depth and error rate.
+
+    One row per multiplicity with the number of distinct 21-mers that occur so often, on either
+    strand.
+    """
     return read_profiles.kmer_spectrum(_reads(spark, data_dir))
 
 
 def approx_distinct_kmers_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct 21-mers per run and overall, to size assembly jobs."""
+    """Estimate the distinct 21-mers of the reads, which tell how much memory an assembly needs.
+
+    One row per run and one for all, with the exact occurrences and an estimate good to about 1%.
+    """
     return read_profiles.distinct_kmer_estimates(_reads(spark, data_dir))
 
 
 def approx_overrepresented_kmers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 21-mers that are far too common, such as adapters and other contaminants."""
+    """Find the 21-mers that are far too common, such as adapters and other contaminants.
+
+    One row for each that makes up at least 1 in 5,000 occurrences, and for some just below that.
+    """
     return read_profiles.overrepresented_kmers(_reads(spark, data_dir))
 
 
-def read_adapter_quality_trim(spark: SparkSession, data_dir: str, adapter: str = ADAPTER) -> DataFrame:
-    """What is left of each read after trimming; the trimmed reads are stored as a read table."""
+def read_adapter_quality_trim(
+    spark: SparkSession, data_dir: str, adapter: str = ADAPTER
+) -> DataFrame:
+    """Cut adapters and poor ends off the reads, and store what is left as a read table.
+
+    One row per read that keeps at least 30 bases once both its ends have a score of 20 or more.
+    """
     trimmed = read_cleanup.trim_reads(_reads(spark, data_dir), adapter)
     store_table(READS.project(trimmed), READS, scratch_path(spark, "trimmed"))
     scores = scores_text(F.col("quality_scores"), null_as="0").alias("scores")
@@ -57,33 +83,56 @@ def read_adapter_quality_trim(spark: SparkSession, data_dir: str, adapter: str =
 
 
 def read_duplicates_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each read with the best of its file's reads that have the same sequence."""
+    """Mark amplification copies, which would otherwise inflate depth.
+
+    One row per read. Of a file's reads with the same sequence, the one with the best scores is kept
+    and the others are duplicates.
+    """
     return read_cleanup.mark_duplicates(_reads(spark, data_dir))
 
 
 def read_pair_overlap_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair's mates merged into one longer read, where they overlap."""
+    """Merge mates that overlap into one longer and more accurate read.
+
+    One row per pair, with nulls unless the mates overlap by at least 20 bases with at most one
+    mismatch in ten.
+    """
     return read_cleanup.merge_mates(read_table(spark, data_dir, "read_pairs"))
 
 
 def read_pairs_subsample(spark: SparkSession, data_dir: str, per_file: int = 25) -> DataFrame:
-    """The same number of pairs drawn from each file, to even out depth."""
+    """Draw the same number of pairs from each file, to compare libraries at even depth.
+
+    One row per drawn pair. The draw is uniform, and the same for any row order or partitioning.
+    """
     drawn = read_cleanup.subsample_pairs(read_table(spark, data_dir, "read_pairs"), per_file)
     return drawn.select(*RECORD_KEY, "n_available", "sequence", "sequence_2")
 
 
 def read_contig_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each read with the contig that shares most 31-mers with it."""
+    """Assign each read to a contig, to profile a sample or to screen out contaminants.
+
+    One row per read with the contig that shares most 31-mers with it, that number, and how many
+    contigs tie.
+    """
     contigs = read_table(spark, data_dir, "contigs")
     return read_matching.assign_to_contigs(_reads(spark, data_dir), contigs)
 
 
 def contig_read_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How deeply and how widely exactly matching reads cover each contig."""
+    """Measure how well the reads support each contig.
+
+    One row per contig with the exact placements of whole reads on either strand, the bases that
+    they cover and their mean depth.
+    """
     contigs = read_table(spark, data_dir, "contigs")
     return read_matching.contig_depth(_reads(spark, data_dir), contigs)
 
 
 def read_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of reads connected by shared 31-mers, each of which can be assembled by itself."""
+    """Partition the reads into groups that can each be assembled by themselves.
+
+    One row per read with its group's first read and size. Reads are linked by 31-mers that at most
+    50 reads hold.
+    """
     return read_matching.cluster_reads(_reads(spark, data_dir))

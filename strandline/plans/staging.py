@@ -8,21 +8,32 @@ from pyspark.sql import functions as F
 from strandline.functions.quality import score_sum
 from strandline.jobs.staging import append_new_files, check_large_files, ingest_large_files
 from strandline.operators import staging
+from strandline.operators.versions import changes_by_file
 from strandline.plans.reports import flat_reads
 from strandline.sources.dataset import read_table
+from strandline.sources.fastq import FASTQ
+from strandline.sources.files import whole_files
+from strandline.sources.records import parse_files
 from strandline.sources.stored import describe_table, load_table, store_table
 from strandline.tables import READS, SEQUENCE_TYPES, TableType, TableTypeError
 from strandline.workspace import concurrently, scratch_path
 
 
 def fastq_big_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reads of all large FASTQ files, as staged from their blocks."""
+    """Load the large FASTQ files into a staged read table, without holding any file in one task.
+
+    One row per read. ``record_id`` is unique within a file, but does not tell the read's place.
+    """
     blocks = read_table(spark, data_dir, "fastq_blocks")
     return flat_reads(ingest_large_files(spark, blocks, scratch_path(spark, "staged")))
 
 
 def fastq_big_files_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each large file's staged reads after a load that stops halfway, resumes, and runs again."""
+    """Show that a large-file load survives a stop: load half the files, resume, then run once more.
+
+    One row per file with the reads and bases that are staged in the end, which are those of an
+    uninterrupted load.
+    """
     blocks, folder = read_table(spark, data_dir, "fastq_blocks"), scratch_path(spark, "staged")
     files = staging.staged_files(blocks)
     ingest_large_files(spark, blocks, folder, max_files=files.count() // 2)
@@ -33,29 +44,46 @@ def fastq_big_files_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fastq_big_files_validity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The malformed, invalid and valid records of each large FASTQ file."""
+    """Check a delivery of large FASTQ files before it is staged.
+
+    One row per file with its malformed, invalid and valid records, and the bases of the valid ones.
+    """
     return check_large_files(spark, read_table(spark, data_dir, "fastq_blocks"))
 
 
 def staged_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of the read table, with any rows that were appended twice."""
+    """List the files that the read table holds, and reveal rows that were appended twice.
+
+    One row per file with its rows, distinct records and distinct read ids.
+    """
     return staging.file_inventory(read_table(spark, data_dir, "seq_reads"))
 
 
 def staged_table_reuse_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each load request, whether to load, to reuse what is staged, or to report a conflict."""
+    """Decide for each load request whether what is staged for its run can be used again.
+
+    One row per request. The ``decision`` is 'load' if nothing is staged, 'reuse' if exactly the
+    requested files are, and otherwise 'conflict', with the numbers of missing and extra files.
+    """
     requests = read_table(spark, data_dir, "ingest_requests")
     return staging.reuse_decisions(requests, read_table(spark, data_dir, "seq_reads"))
 
 
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested files that the read table does not hold yet."""
+    """List the requested files that the read table does not hold yet: the backlog of the loader.
+
+    One row per path with its requests, the time of the first, and whether it can be read in splits.
+    """
     requests = read_table(spark, data_dir, "ingest_requests")
     return staging.unstaged_files(requests, read_table(spark, data_dir, "seq_reads"))
 
 
 def reads_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files of a stored read table after the small FASTQ files were offered to it twice."""
+    """Append the newly delivered FASTQ files to a stored copy of the read table, twice over.
+
+    Files that the table holds are left alone, so the second run adds nothing. One row per file of
+    the final table, with its ``origin`` ('staged' or 'added'), rows and letters.
+    """
     before, target = read_table(spark, data_dir, "seq_reads"), scratch_path(spark, "reads")
     files = read_table(spark, data_dir, "fastq_files")
     store_table(before, READS, target)
@@ -68,6 +96,16 @@ def reads_append_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return origins.join(totals, "file_path", "right").fillna({"origin": "added"})
 
 
+def staged_reads_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the delivered FASTQ files with what the read table holds under the same paths.
+
+    An append skips known paths, so a corrected file would otherwise go unnoticed. One row per
+    delivered file with reads; see ``changes_by_file``.
+    """
+    delivered = parse_files(whole_files(spark, read_table(spark, data_dir, "fastq_files")), FASTQ)
+    return changes_by_file(read_table(spark, data_dir, "seq_reads"), delivered, READS)
+
+
 def _stored_copies(spark: SparkSession, data_dir: str) -> list[str]:
     """The paths of new typed copies of the four sequence tables."""
 
@@ -80,7 +118,10 @@ def _stored_copies(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def typed_tables_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file totals of the four sequence tables after storing and loading each under its type."""
+    """Store the four sequence tables as typed Parquet and load them back.
+
+    One row per table and file, with totals of the loaded rows to compare with the originals.
+    """
 
     def totals(table_type: TableType, path: str) -> DataFrame:
         rows = load_table(spark, table_type, path)
@@ -98,7 +139,11 @@ def typed_tables_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_tables_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each stored sequence table loads under each of the four types."""
+    """Try to load each stored sequence table under each type; only its own type may succeed.
+
+    That keeps proteins from being used as contigs, although their columns agree. One row per
+    attempt, with the number of loaded rows and the columns that the table records.
+    """
     attempts = []
     for stored, path in zip(SEQUENCE_TYPES, _stored_copies(spark, data_dir)):
         columns = [field["name"] for field in describe_table(spark, path)["schema"]["fields"]]

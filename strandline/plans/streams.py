@@ -28,13 +28,19 @@ def _final_table(
 
 
 def stream_fastq_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The read table after all small FASTQ files have arrived."""
+    """Keep a read table up to date while the small FASTQ files arrive, each path exactly once.
+
+    Returns the final table, which equals that of ``fastq_small_files_ingest``.
+    """
     files, rejects = read_table(spark, data_dir, "fastq_files"), scratch_path(spark, "quarantine")
     return flat_reads(_final_table(files, ingest.follow_files, READS, quarantine=rejects))
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-file totals of the read table after all FASTQ archives have arrived."""
+    """Keep a read table up to date while archives arrive; a more complete copy replaces a member.
+
+    One row per file of the final table with its reads, bases and score sum.
+    """
     reads = _final_table(read_archives(spark, data_dir, "fastq"), ingest.follow_archives, READS)
     return reads.groupBy("file_path").agg(
         F.count("*").alias("n_reads"),
@@ -44,31 +50,47 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_mate_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sample's pairs and waiting reads after all mate files have arrived."""
+    """Pair reads while mate files arrive, however far apart the two files of a sample come.
+
+    One row per sample with its final pairs and the reads of each mate that still wait.
+    """
     files, reads = read_table(spark, data_dir, "fastq_files"), scratch_path(spark, "arrived")
     pairs = _final_table(files, ingest.follow_mate_files, READ_PAIRS, arrived_reads=reads)
     return pairing_progress(load_table(spark, READS, reads), pairs)
 
 
 def stream_region_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table after all region files have arrived."""
+    """Extend a feature table while an annotation program delivers region files.
+
+    Returns the final table, which equals that of ``region_files_to_features``.
+    """
     files = read_table(spark, data_dir, "region_files")
     return flat_features(_final_table(files, ingest.follow_region_files, INDEXED_FEATURES))
 
 
 def stream_reads_qc_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The running counts of valid reads and failed rules after all reads have arrived."""
+    """Keep running counts of valid reads and failed rules, to notice a bad file while it arrives.
+
+    Returns the final counts, which equal those of ``reads_qc_by_file``.
+    """
     reads = read_table(spark, data_dir, "seq_reads")
     return _final_table(reads, monitors.monitor_reads, monitors.READ_QUALITY)
 
 
 def stream_annotation_outcomes_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annotation attempts per hour and status after the whole log has arrived."""
+    """Watch annotation successes and failures per hour while the log arrives.
+
+    One row per hour in which attempts started. Late rows correct their hour, and repeated ones
+    count once.
+    """
     log = read_table(spark, data_dir, "annotation_runs")
     return _final_table(log, monitors.monitor_outcomes, monitors.HOURLY_OUTCOMES)
 
 
 def stream_annotation_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each genome's latest annotation status after the whole log has arrived."""
+    """Keep a table of each genome's latest annotation status while the log arrives.
+
+    One row per genome with its last attempt. An older attempt that arrives late replaces nothing.
+    """
     log = read_table(spark, data_dir, "annotation_runs")
     return _final_table(log, monitors.monitor_status, monitors.GENOME_STATUS)

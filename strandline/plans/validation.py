@@ -28,23 +28,36 @@ IUPAC_LETTERS = "ACGTRYKMSWBDHVN"
 
 
 def reads_keep_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid rows of the read table."""
+    """Keep the reads that later steps can rely on.
+
+    One row per valid row of the read table: only A, C, G, T and N, the declared length, and one
+    score per base.
+    """
     return flat_reads(validation.keep_valid(read_table(spark, data_dir, "seq_reads"), READS))
 
 
 def reads_keep_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invalid rows of the read table, each with the first rule that it fails."""
+    """Set aside the rows that ``reads_keep_valid`` leaves out, for inspection.
+
+    One row for each, with the first rule that it fails as ``reason``.
+    """
     invalid = validation.keep_invalid(read_table(spark, data_dir, "seq_reads"), READS)
     return flat_reads(invalid, READS.first_failure().alias("reason"))
 
 
 def reads_qc_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each file, how many reads are valid and which rules the others fail."""
+    """Show which files the invalid reads come from, and what is wrong with them.
+
+    One row per file with its valid and invalid rows and the failures of each rule.
+    """
     return validation.failures_by_file(read_table(spark, data_dir, "seq_reads"), READS)
 
 
 def sequence_tables_count_valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbers of valid and invalid rows in each of the four sequence tables."""
+    """Count the valid and invalid rows of the read, pair, contig and protein tables.
+
+    One row per table, as a quick health check of a dataset.
+    """
 
     def counts(table_type: TableType) -> DataFrame:
         totals = validation.count_valid(read_table(spark, data_dir, table_type.name), table_type)
@@ -54,7 +67,11 @@ def sequence_tables_count_valid(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def reads_custom_type_validate(spark: SparkSession, data_dir: str, min_mean: int = 25) -> DataFrame:
-    """Each file's counts under a caller's own type: IUPAC letters and a least mean score."""
+    """Validate the reads under a type of the caller's own: IUPAC letters and a least mean score.
+
+    The standard rules for nulls, length and scores still apply. One row per file with its valid and
+    invalid rows.
+    """
 
     def scores_are_good() -> Column:
         totals, length = score_totals("quality_scores"), F.col("length")
@@ -71,17 +88,28 @@ def _split_and_stored(spark: SparkSession, data_dir: str, table_type: TableType)
 
 
 def read_pairs_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which mates of each pair are valid, after storing valid and invalid pairs apart."""
+    """Store the valid and the invalid read pairs as two tables.
+
+    One row per pair, telling which of its mates are valid, so that a good mate can be rescued.
+    """
     return validation.mate_verdicts(_split_and_stored(spark, data_dir, READ_PAIRS))
 
 
 def proteins_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each protein's verdict and first bad letter, after storing valid and invalid ones apart."""
+    """Store the valid and the invalid proteins as two tables.
+
+    One row per protein with its verdict, the place of its first foreign letter and whether its
+    declared length is right.
+    """
     proteins = _split_and_stored(spark, data_dir, PROTEINS)
     return validation.letter_verdicts(proteins, PROTEINS, PROTEIN_LETTERS)
 
 
 def contigs_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each contig's verdict and first bad letter, after storing valid and invalid ones apart."""
+    """Store the valid and the invalid contigs as two tables.
+
+    One row per contig with its verdict, the place of its first foreign letter and whether its
+    declared length is right.
+    """
     contigs = _split_and_stored(spark, data_dir, CONTIGS)
     return validation.letter_verdicts(contigs, CONTIGS, DNA_LETTERS)

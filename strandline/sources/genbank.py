@@ -1,5 +1,7 @@
 """GenBank files: features and DNA out of them, and feature tables back into them."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,28 +45,34 @@ def _explode_features(files: DataFrame, per_table: Column) -> DataFrame:
     return exploded.withColumn("feature_index", F.col("feature_index").cast("bigint"))
 
 
+@cache
+def _feature_expressions() -> dict[str, Column]:
+    """Built once, as that takes a while and a stream needs them again for every batch."""
+    feature = F.col("feature")
+    return {
+        "per_table": F.transform(genbank.feature_tables(F.col("text")), genbank.features_of),
+        "location": genbank.location(feature),
+        "bounds": once(genbank.outer_bounds(F.col("location"))),
+        "feature_type": genbank.feature_type(feature),
+        "feature_qualifiers": genbank.qualifier_map(feature),
+    }
+
+
 def split_features(files: DataFrame) -> DataFrame:
     """One row per feature of a file table: text, location, bounds, and a ``reason`` if dropped."""
-    per_table = F.transform(genbank.feature_tables(F.col("text")), genbank.features_of)
-    located = _explode_features(files, per_table).withColumn(
-        "location", genbank.location(F.col("feature"))
-    )
-    bounds = once(genbank.outer_bounds(F.col("location")))
-    return located.select("*", bounds.alias("feature_start", "feature_end")).withColumn(
-        "reason", F.when(F.col("feature_end").isNull(), NO_NUMBER)
+    parts = _feature_expressions()
+    return (
+        _explode_features(files, parts["per_table"])
+        .withColumn("location", parts["location"])
+        .select("*", parts["bounds"].alias("feature_start", "feature_end"))
+        .withColumn("reason", F.when(F.col("feature_end").isNull(), NO_NUMBER))
     )
 
 
 def parse_features(features: DataFrame) -> DataFrame:
     """The kept rows of ``split_features`` as a feature table with ``feature_index``."""
-    text = F.col("feature")
-    rows = features.where(F.col("reason").isNull()).withColumns(
-        {
-            "feature_type": genbank.feature_type(text),
-            "feature_qualifiers": genbank.qualifier_map(text),
-        }
-    )
-    return INDEXED_FEATURES.project(rows)
+    parsed = {name: _feature_expressions()[name] for name in ("feature_type", "feature_qualifiers")}
+    return INDEXED_FEATURES.project(features.where(F.col("reason").isNull()).withColumns(parsed))
 
 
 def features_of_files(files: DataFrame) -> DataFrame:

@@ -53,10 +53,12 @@ START = datetime(2025, 3, 9)
 ADAPTER = "CTGACCGTAGGTCAATCGTGCAAC"
 # The last two sort one way in UTF-8 and the other way in UTF-16.
 READ_FILES = ["run/a.fq", "run/A.fq", "run/deep/b.fq", "top.fq", "é/～.fq", "é/\U0001f9ec.fq"]
-ODD_TEXTS = ["", " x ", 'a"b', "a\tb", "a\\tb\\", "\\N", "l1\nl2", "l1\r\nl2", "é🧬", "#", "\0", '""']
+ODD_TEXTS = ["", " x ", 'a"b', "a\tb", "a\\tb\\", "\\N", "l1\nl2", "l1\r\nl2"]
+ODD_TEXTS += ["é🧬", "#", "\0", '""']
 LOCATIONS = """
     3..20 7 7^8 <1..>30 complement(3..20) join(1..5,9..12) order(9..12,1..5) 20..3 0..4 5..900
-    complement(join(1..5,complement(9..12),20..22)) join(complement(order(1..3,7)),complement(8..9),4)
+    complement(join(1..5,complement(9..12),20..22))
+    join(complement(order(1..3,7)),complement(8..9),4)
     join(1..5,ZZ9.1:6..30) complement(X_1:2..3) complement(7^8) join() unknown ?..? join(1..5,,7)
     complement(1..5,7..9) 1..5,7..9 join(1..5 join(1..5)) join(1),join(2) bond(3,9) (4..9) 1..2..3
     1.5 007..010 complement(complement(2..9)) AB1: join(a,complement(b),5..6) 3..<8>
@@ -216,7 +218,8 @@ def genbank_text(rng: random.Random) -> str:
         for place in rng.sample(LOCATIONS, 12):
             kind, cut = rng.choice(["CDS", "CDS", "gene", "5'UTR"]), rng.choice([0, 7, 99, 99])
             lines += [f"     {kind:16}{place[:cut]}", *textwrap.wrap(" " * 21 + place[cut:], 99)]
-            lines += [" " * 21 + line for q in rng.sample(qualifiers, rng.randrange(4)) for line in q]
+            chosen = rng.sample(qualifiers, rng.randrange(4))
+            lines += [" " * 21 + line for qualifier in chosen for line in qualifier]
         for domain in _domains(rng):
             lines += ["     domain 1..9", f'  /domain_id="{domain}"']
         lines += rng.choice([[], [], [], ["BASE COUNT 4"], ["\tgene 1..2"]])
@@ -242,13 +245,21 @@ def _genome_files(rng):
     files = {name: fasta_text() for name in [*names, "in/c d.faa", "in/e.fa ", "../up.fa"]}
     files |= {f"gb/{n}.{end}": genbank_text(rng) for n in range(4) for end in ("gb", "gbk", "gbff")}
     files |= {"in/null.fa": None, "in/empty.fa": ""}
-    return [(path, len(body or ""), START + timedelta(hours=2), body) for path, body in files.items()]
+    files |= {
+        "same/a.fa": ">1\nACGT\n>2\nGG\n",
+        "same/b.fasta": ">x\ngg\n>empty\n>y\nAC\nGT\n>again\nGG",
+        "same/c.gb": "LOCUS 1\nORIGIN\n 1 acgt\n//\nLOCUS 2\nORIGIN\n 1 gg\n//\n",
+        "same/fewer.fa": ">1\nACGT\n",
+    }
+    modified_at = START + timedelta(hours=2)
+    return [(path, len(body or ""), modified_at, body) for path, body in files.items()]
 
 
 def _from(rng, genomes):
     genome = rng.choice(genomes)
     at = rng.randrange(0, len(genome), 10)
-    piece = mutated(rng, genome[at : at + rng.choice([20, 21, 31, 50, 90])], rng.choice([0, 0, 0.03]))
+    size = rng.choice([20, 21, 31, 50, 90])
+    piece = mutated(rng, genome[at : at + size], rng.choice([0, 0, 0.03]))
     others = [piece + ADAPTER, ADAPTER + "G" * 30, ADAPTER + "G" * 30, "", piece.lower()]
     return rng.choice([piece, piece, reverse_complement(piece), reverse_complement(piece), *others])
 
@@ -342,15 +353,17 @@ def _annotation_runs(rng):
     for run_id in rng.sample(range(-5, 99), 30):
         started = START + timedelta(hours=rng.randrange(4), microseconds=rng.choice([0, 0, -1]))
         code = rng.choice([0, 0, 0, 1, -9, None])
-        rows.append((run_id, run_id % 3, rng.choice(paths), None, started, None, code, START))
+        params = [None, "", "--fast", "--Fast"][run_id % 4]
+        finished = started + timedelta(seconds=run_id * 1.5) if run_id % 5 else None
+        rows.append((run_id, run_id % 3, rng.choice(paths), params, started, finished, code, START))
     return _repeating(rng, rows * 2)
 
 
 def _ingest_requests(rng):
     paths = [*READ_FILES, None, "run/a.fq ", "new/c.gz", "new/c.GZ", "new/c.bz2", ""]
     rows = [
-        (request % 12, rng.choice(["run", "", "new"]), rng.choice(paths), START + timedelta(request))
-        for request in range(60)
+        (day % 12, rng.choice(["run", "", "new"]), rng.choice(paths), START + timedelta(day))
+        for day in range(60)
     ]
-    exact = [(20, "run", "run/a.fq"), (20, "run", "run/A.fq"), (20, "run", None), (21, "", "top.fq")]
+    exact = [(20, "run", path) for path in ("run/a.fq", "run/A.fq", None)] + [(21, "", "top.fq")]
     return _repeating(rng, rows + [(*row, START) for row in exact])

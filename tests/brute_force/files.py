@@ -5,7 +5,7 @@ import re
 from collections import Counter
 from itertools import takewhile, zip_longest
 
-from tests.brute_force.sequences import flat, folder_of, is_valid, key_of
+from tests.brute_force.sequences import flat, folder_of, is_valid, key_of, share
 from tests.brute_force.text import (
     SEQUENCE_MARKER,
     fastq_defect,
@@ -160,15 +160,14 @@ def stream_archive_ingest(data):
 def archive_member_index(data):
     for path, copies in _member_copies(data).items():
         contents, archives = map(set, zip(*copies))
-        yield path, len(copies), len(contents), len(archives), max(map(len, contents)), min(archives)
+        longest = max(map(len, contents))
+        yield path, len(copies), len(contents), len(archives), longest, min(archives)
 
 
 def large_texts(data):
-    by_file = grouped(data.fastq_blocks, lambda block: block.file_path)
-    return {
-        path: "".join(body for _, body in sorted({(block.block_no, block.body) for block in blocks}))
-        for path, blocks in by_file.items()
-    }
+    in_order = sorted({(row.file_path, row.block_no, row.body) for row in data.fastq_blocks})
+    by_file = grouped(in_order, lambda block: block[0])
+    return {path: "".join(body for *_, body in blocks) for path, blocks in by_file.items()}
 
 
 def fastq_big_files_resume(data):
@@ -193,6 +192,18 @@ def reads_append_new_files(data):
         yield path, "staged" if path in staged else "added", len(reads), n_letters
 
 
+def changes(old, new):
+    """The status of a file and the sizes of the three parts of two sets of its rows."""
+    status = "new" if not old else "unchanged" if old == new else "changed"
+    return status, len(old & new), len(new - old), len(old - new)
+
+
+def staged_reads_changes(data):
+    staged = grouped(data.seq_reads, lambda read: read.file_path)
+    for path, reads in grouped(_reads_of(_small_files(data)), lambda read: read.file_path).items():
+        yield path, *changes(set(map(flat, staged[path])), set(map(flat, reads)))
+
+
 def fasta_ingest(data):
     for file in data.genome_files:
         if file.file_path.endswith((".fa", ".fasta", ".faa")):
@@ -223,6 +234,16 @@ def genbank_contigs_ingest(data):
             yield file.file_path, number, words[1], description, letters, len(letters)
 
 
+def genome_duplicate_files(data):
+    contigs = [row for row in fasta_ingest(data) if row[2] == "contig"]
+    contents = {}
+    for path, *_, letters, _ in (*contigs, *genbank_contigs_ingest(data)):
+        if letters:
+            contents.setdefault(path, set()).add(letters.encode().upper())
+    for content, paths in grouped(contents, lambda path: frozenset(contents[path])).items():
+        yield from ((path, len(content), min(paths), len(paths)) for path in paths)
+
+
 def staged_table_reuse_check(data):
     held = grouped({read.file_path for read in data.seq_reads}, folder_of)
     for key, rows in grouped(data.ingest_requests, lambda r: (r.request_id, r.run_dir)).items():
@@ -282,6 +303,18 @@ def annotation_retry_list(data):
             yield file.file_path, output, reason, len(tried), tried[-1].run_id, tried[-1].exit_code
 
 
+def annotation_cost_by_params(data):
+    for params, attempts in _attempts(data, lambda row: row.extra_params or "").items():
+        by_status = grouped(attempts, _status)
+        good, bad = (
+            [(a.finished_at - a.started_at).total_seconds() for a in same if a.finished_at]
+            for same in (by_status["succeeded"], by_status["failed"])
+        )
+        counts = [len(by_status[status]) for status in ("succeeded", "failed", "lost")]
+        seconds = share(sum(good), len(good)), max(good, default=None), float(sum(bad))
+        yield params, len(attempts), *counts, *seconds
+
+
 def stream_annotation_outcomes_hourly(data):
     by_hour = _attempts(data, lambda row: row.started_at.replace(minute=0, second=0, microsecond=0))
     for hour, attempts in by_hour.items():

@@ -4,8 +4,9 @@ import itertools
 import re
 from collections import Counter
 from fnmatch import fnmatchcase
+from operator import attrgetter
 
-from tests.brute_force.files import checksum, part_files
+from tests.brute_force.files import changes, checksum, part_files
 from tests.brute_force.sequences import PROTEIN, components, sharing_pairs
 from tests.brute_force.text import (
     ACCESSION,
@@ -99,6 +100,16 @@ def region_features_upsert(data):
         yield *name, outcome, len(rows), len(_of_type(rows, "CDS")), span
 
 
+def region_features_changes(data):
+    def content(row):
+        return repr((row.feature_type, _bounds(row), sorted(row.feature_qualifiers.items())))
+
+    old = stored_files(data)
+    for name, rows in _parsed(data).items():
+        if rows:
+            yield *name, *changes(set(map(content, old[name])), set(map(content, rows)))
+
+
 def feature_qualifier_values(data):
     for key, feature in _parsed_features(data):
         for name, values in feature.feature_qualifiers.items():
@@ -188,8 +199,8 @@ def _covered(intervals):
 
 
 def genome_feature_census(data):
-    groups = grouped(data.region_features, lambda f: (f.dataset_name, f.genome_name, f.feature_type))
-    for key, rows in groups.items():
+    group_of = attrgetter("dataset_name", "genome_name", "feature_type")
+    for key, rows in grouped(data.region_features, group_of).items():
         files = [set(map(_bounds, same)) for same in grouped(rows, lambda f: f.file_name).values()]
         longest = max(0, *(end - start for start, end in map(_bounds, rows)))
         yield *key, sum(map(len, files)), len(files), longest, sum(map(_covered, files))

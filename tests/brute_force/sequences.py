@@ -89,10 +89,11 @@ def components(nodes, links):
 
 def sharing_pairs(sets):
     """The number of common elements of each two sets that have any."""
-    holders = grouped(((item, name) for name in sorted(sets) for item in sets[name]), lambda e: e[0])
-    return Counter(
-        (a, b) for entries in holders.values() for (_, a), (_, b) in itertools.combinations(entries, 2)
-    )
+    holders = defaultdict(list)
+    for name in sorted(sets):
+        for item in sets[name]:
+            holders[item].append(name)
+    return Counter(pair for names in holders.values() for pair in itertools.combinations(names, 2))
 
 
 def reads_keep_valid(data):
@@ -195,12 +196,14 @@ def _gc_fraction(rows):
 
 
 def read_yield_by_run(data):
-    grains = {"file": lambda path: path, "run": folder_of, "total": lambda path: ""}
-    for grain, name_of in grains.items():
-        for name, reads in grouped(valid_once(data.seq_reads), lambda r: name_of(r.file_path)).items():
-            scores = [score for read in reads for score in known_scores(read)]
-            quality = share(sum(s >= 30 for s in scores), len(scores)), share(sum(scores), len(scores))
-            yield grain, name, len(reads), sum(r.length for r in reads), _gc_fraction(reads), *quality
+    groups = defaultdict(list)
+    for read in valid_once(data.seq_reads):
+        for group in (("file", read.file_path), ("run", folder_of(read.file_path)), ("total", "")):
+            groups[group].append(read)
+    for group, reads in groups.items():
+        scores = [score for read in reads for score in known_scores(read)]
+        quality = share(sum(s >= 30 for s in scores), len(scores)), share(sum(scores), len(scores))
+        yield *group, len(reads), sum(read.length for read in reads), _gc_fraction(reads), *quality
 
 
 def read_quality_by_position(data):
@@ -211,7 +214,8 @@ def read_quality_by_position(data):
     for place, bases in places.items():
         letters = Counter(letter for letter, _ in bases)
         scores = sorted(score for _, score in bases if score is not None)
-        quartiles = [scores[math.ceil(len(scores) * n / 4) - 1] if scores else None for n in (1, 2, 3)]
+        ranks = [math.ceil(len(scores) * n / 4) for n in (1, 2, 3)]
+        quartiles = [scores[rank - 1] if scores else None for rank in ranks]
         counts = [letters[letter] for letter in "ACGTN"]
         yield *place, len(bases), *counts, share(sum(scores), len(scores)), *quartiles
 
@@ -308,7 +312,8 @@ def assembly_stats(data):
         total = sum(lengths)
         l50 = next(n for n in itertools.count(1) if 2 * sum(lengths[:n]) >= total)
         gaps = sum(len(re.findall("[Nn]+", contig.sequence)) for contig in contigs)
-        yield path, len(lengths), total, lengths[0], lengths[l50 - 1], l50, _gc_fraction(contigs), gaps
+        longest, n50 = lengths[0], lengths[l50 - 1]
+        yield path, len(lengths), total, longest, n50, l50, _gc_fraction(contigs), gaps
 
 
 def _frames(letters):
@@ -347,7 +352,8 @@ def protein_nonredundant_catalog(data):
 def protein_families(data):
     copies = _by_residues(data)
     words = {text: {text[at : at + 8] for at in range(len(text) - 7)} for text in copies}
-    links = [(a, b) for (a, b), n in sharing_pairs(words).items() if 2 * n >= len(words[a] | words[b])]
+    shared = sharing_pairs(words)
+    links = [(a, b) for (a, b), n in shared.items() if 2 * n >= len(words[a] | words[b])]
     for family in components(words, links):
         keys = sorted(key_of(copy) for residues in family for copy in copies[residues])
         n_files = len({path for path, _ in keys})

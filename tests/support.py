@@ -47,7 +47,8 @@ def assert_same_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable
     have, want = Counter(map(exact_part, found)), Counter(map(exact_part, expected))
     if have != want:
         extra, missing = list(have - want), list(want - have)
-        raise AssertionError(f"{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}")
+        report = f"{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
+        raise AssertionError(report)
     for left, right in zip(found, expected):
         floats = [(a, b) for a, b in zip(left, right) if isinstance(a, float)]
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in floats), (left, right)

@@ -49,6 +49,8 @@ def test_outcomes_are_recorded_and_feed_summary_and_retry_list(spark, tmp_path,
     assert rows_of(batch_summary(log)) == [(4, 5, 3, 2, 5)]
     again = retry_list(list_folder(spark, folder), log, "out")
     assert_same_rows(again.select("file_path"), [("empty.fa",), ("slow.fa",)])
+    retried = annotate_genomes(spark, folder, f"{tmp_path}/again", Program(["true"]), 5, again)
+    assert_same_rows(retried.select("input_path", "exit_code"), [("empty.fa", 0), ("slow.fa", 0)])
 
 
 def test_a_retried_task_does_not_run_a_finished_genome_again(tmp_path):

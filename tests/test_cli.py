@@ -3,6 +3,7 @@
 import pytest
 
 from strandline.cli import main
+from strandline.plans.catalog import all_queries
 from strandline.sources.stored import load_table
 from strandline.tables import INDEXED_FEATURES, READS
 from tests.support import assert_same_rows, rows_of, write_files
@@ -40,6 +41,25 @@ def test_features_are_read_from_packed_parts(spark, folder):
     assert_same_rows(features.select("genome_name", "feature_start"), [("g1", 2)])
 
 
+def test_arrivals_are_caught_up_with_then_compacted_and_exported(folder):
+    catch_up = ["catch-up", f"{folder}/reads/*.fq", f"{folder}/live"]
+    assert main(catch_up) == 0
+    write_files(folder, {"reads/b.fq": "@late\nA\n+\n@\n"})
+    assert main(catch_up) == 0
+    assert main(["compact", f"{folder}/live/rows", f"{folder}/table", "--partitions", "1"]) == 0
+    assert main(["export", f"{folder}/table", f"{folder}/text", "fastq"]) == 0
+    written = "".join(part.read_text() for part in (folder / "text").glob("part-*"))
+    good, late = "@good\nACGT\n+\nIIII\n", "@late\nA\n+\n@\n"
+    assert written in (good + late, late + good)
+    assert main(["export", f"{folder}/table", f"{folder}/genes", "genes-tsv"]) == 1
+
+
+def test_the_help_text_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert set(all_queries()) <= set(capsys.readouterr().out.splitlines())
+
+
 def test_the_annotation_program_follows_two_dashes(folder):
     command = ["--", "cp", "-p", "{input}", "{output}/copy.fa"]
     assert main(["annotate", f"{folder}/genomes", f"{folder}/out", *command]) == 0

@@ -16,7 +16,6 @@ from tests.brute_force.sequences import (
     folder_of,
     key_of,
     kmer_counts,
-    kmers,
     known_scores,
     sharing_pairs,
     valid_once,
@@ -74,7 +73,8 @@ def test_distinct_kmer_estimates_are_within_five_percent(spark, dataset):
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, dataset):
     runs = {run: list(filter(known_scores, rows)) for run, rows in reads_by_run(dataset).items()}
     found = sorted(rows_of(reads.approx_read_quantiles(spark, dataset)))
-    expected = [(run, p, len(rows)) for run, rows in runs.items() for p in (5, 25, 50, 75, 95) if rows]
+    percents = 5, 25, 50, 75, 95
+    expected = [(run, p, len(rows)) for run, rows in runs.items() for p in percents if rows]
     assert_same_rows([row[:3] for row in found], expected)
     for run, percent, n, *estimates in found:
         lengths = [read.length for read in runs[run]]
@@ -97,7 +97,7 @@ def test_all_common_kmers_and_no_rare_ones_are_reported(spark, dataset):
 
 def test_strains_are_found_with_a_close_estimate(spark, dataset):
     assemblies = grouped(valid_once(Dataset(dataset).contigs), lambda contig: contig.file_path)
-    sets = {path: {k for c in rows for k in kmers(c.sequence, 21)} for path, rows in assemblies.items()}
+    sets = {path: set(kmer_counts(contigs)) for path, contigs in assemblies.items()}
     true = {(a, b): n / len(sets[a] | sets[b]) for (a, b), n in sharing_pairs(sets).items()}
     rows = rows_of(genomes.approx_assembly_similarity(spark, dataset))
     found = {(a, b): estimate for a, b, estimate in rows}
@@ -129,7 +129,8 @@ def converged_cost(points, k, rng):
 
 
 def test_family_centres_are_about_as_good_as_converged_k_means(spark, dataset):
-    sets = {name: held for name, held in domain_sets(stored_files(Dataset(dataset))).items() if held}
+    files = stored_files(Dataset(dataset))
+    sets = {name: held for name, held in domain_sets(files).items() if held}
     found = rows_of(clusters.cluster_family_centroids(spark, dataset))
     assert sorted(row[0] for row in found) == sorted(sets)
     if not found:
@@ -153,7 +154,8 @@ def test_family_centres_are_about_as_good_as_converged_k_means(spark, dataset):
 def assert_predicts_like_nearest_mean(found, examples):
     """``examples`` maps each key to its label, whether it is held out, and its vector."""
     assert_same_rows([row[:-1] for row in found], [(*key, *e[:2]) for key, e in examples.items()])
-    training = grouped((e for e in examples.values() if e[0] is not None and not e[1]), lambda e: e[0])
+    seen = [e for e in examples.values() if e[0] is not None and not e[1]]
+    training = grouped(seen, lambda e: e[0])
     means = {label: np.mean([e[2] for e in rows], axis=0) for label, rows in training.items()}
     for *key, _, _, predicted in found:
         vector = examples[tuple(key)][2]

@@ -21,7 +21,12 @@ BLOCKS = "file_path string, block_no bigint, body string"
 
 @pytest.fixture
 def paths(tmp_path):
-    files = {"a.fq": "@a\nAC\n+\n@I\n" * 3, "b.fq": "", "c.fq": "@c\nAX\n+\nII\n@", "d.fq": "@d\nA\n+\nI"}
+    files = {
+        "a.fq": "@a\nAC\n+\n@I\n" * 3,
+        "b.fq": "",
+        "c.fq": "@c\nAX\n+\nII\n@",
+        "d.fq": "@d\nA\n+\nI",
+    }
     return [str(write_files(tmp_path / "in", files) / name) for name in files]
 
 
@@ -39,13 +44,19 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, split_b
     source = large_files.FileList(spark, [str(tmp_path / name) for name in files])
     with settings(spark, layout), source.records(FASTQ) as records:
         found = rows_of(records, "file_path", "lines")
-    expected = [(f"file:{tmp_path}/{n}", r) for n, t in files.items() for r in fastq_records(t) if r]
+    expected = [
+        (f"file:{tmp_path}/{name}", lines)
+        for name, text in files.items()
+        for lines in filter(None, fastq_records(text))
+    ]
     assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("blocks_per_segment", [1, 7, 40])
 @pytest.mark.parametrize(
-    "record_format", [FASTQ, fastq_format(literal_split=True), FASTA_CONTIGS], ids=["fastq", "literal", "fasta"]
+    "record_format",
+    [FASTQ, fastq_format(literal_split=True), FASTA_CONTIGS],
+    ids=["fastq", "literal", "fasta"],
 )
 def test_records_do_not_depend_on_blocks(spark, monkeypatch, record_format, blocks_per_segment):
     monkeypatch.setattr(large_files, "_SEGMENTS_PER_SECTION", 3)
@@ -83,7 +94,9 @@ def test_the_same_paths_reuse_the_table_and_other_paths_are_refused(spark, tmp_p
     assert len(first) == 5 and set(staging.rglob("*")) == written
 
 
-def test_a_restart_parses_only_unfinished_files_and_doubles_none(spark, tmp_path, paths, monkeypatch):
+def test_a_restart_parses_only_unfinished_files_and_doubles_none(
+    spark, tmp_path, paths, monkeypatch
+):
     staging, publish = f"{tmp_path}/staged", filesystem.publish
 
     def fail_at_second_batch(session, draft, path):

@@ -1,12 +1,14 @@
 """Stored models, and where intermediate tables go."""
 
 import logging
+import random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from strandline.jobs import learn
+from strandline.operators import centroids
 from strandline.sources.dataset import read_table
 from strandline.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, rows_of
@@ -29,6 +31,23 @@ def test_a_stored_classifier_labels_new_rows_and_ignores_held_out_labels(spark,
     assert "1 of 2" in caplog.text
 
 
+@pytest.mark.parametrize("limit", ["MAX_MATRIX_LABELS", "MAX_MATRIX_CELLS"])
+def test_a_model_too_large_for_a_matrix_gives_the_same_answers(spark, monkeypatch, limit):
+    rng = random.Random(4)
+    vectors = [{f: rng.random() for f in rng.sample("uvwxyz", n % 4)} for n in range(40)]
+    rows = [(n, "abc"[n % 3] if vector else "empty", vector) for n, vector in enumerate(vectors)]
+    examples = spark.createDataFrame(rows, EXAMPLES)
+    centres = materialize(centroids.mean_vectors(examples), "centres")
+
+    def answers():
+        measured = centroids.with_nearest(examples, ["id"], centres, F.col("label"))
+        return rows_of(measured, "id", "nearest.*")
+
+    by_matrix = answers()
+    monkeypatch.setattr(centroids, limit, 2)
+    assert_same_rows(answers(), by_matrix)
+
+
 def test_nothing_is_predicted_without_training_labels(spark, tmp_path):
     examples = spark.createDataFrame([(1, None, {"x": 1.0})], EXAMPLES)
     result = learn.train_classifier(examples, ["id"], F.lit(False), f"{tmp_path}/model")

@@ -39,7 +39,8 @@ def test_a_record_becomes_typed_feature_rows(spark, tmp_path, caplog):
     folder = write_files(tmp_path / "in", dict.fromkeys(names, RECORD))
     regions.extract_features(spark, str(folder), f"{tmp_path}/out", partitions=2)
     qualifiers = {"note": ['a "b" /c', "d"], "translation": ["MKV"], "pseudo": [""]}
-    assert sorted(rows_of(load_table(spark, INDEXED_FEATURES, f"{tmp_path}/out/temp/parsed_rows"))) == [
+    stored = load_table(spark, INDEXED_FEATURES, f"{tmp_path}/out/temp/parsed_rows")
+    assert sorted(rows_of(stored)) == [
         ("d", "g", "c.region001.gbk", "CDS", qualifiers, 0, 9, 0),
         ("d", "g", "c.region001.gbk", "misc_feature", {}, 4, 4, 2),
     ]
@@ -48,6 +49,15 @@ def test_a_record_becomes_typed_feature_rows(spark, tmp_path, caplog):
         regions.extract_features(spark, str(folder), f"{tmp_path}/out")
 
 
+def test_a_parsed_table_takes_newer_versions_of_its_files(spark, tmp_path):
+    first = dict.fromkeys(["d/g/a.region1.gbk", "d/g/b.region1.gbk"], RECORD)
+    regions.extract_features(spark, file_table(spark, first), f"{tmp_path}/out")
+    newer = file_table(spark, {"d/g/a.region1.gbk": "FEATURES\n     gene 1..2\n"})
+    table = regions.upsert_features(spark, newer, f"{tmp_path}/out/{regions.FEATURE_FOLDER}")
+    counts = table.groupBy("file_name").count()
+    assert_same_rows(counts, [("a.region1.gbk", 1), ("b.region1.gbk", 2)])
+
+
 def test_genes_follow_strand_and_joins(spark):
     assert rows_of(coding_dna(file_table(spark, {"d/g/f": RECORD})), "nucleotides") == [("TTTCAT",)]
 
@@ -56,7 +66,8 @@ def test_very_long_values_and_sequences_are_parsed_whole(spark):
     value, origin = '\n                     ""x'.join(["x"] * 30_000), "        1 acgt\n" * 50_000
     text = f'FEATURES\n     CDS 1..200000\n  /note="{value}"\nORIGIN\n{origin}//\n'
     files = file_table(spark, {"d/g/f": text})
-    assert features_of_files(files).first().feature_qualifiers == {"note": [' "x'.join(["x"] * 30_000)]}
+    note = ' "x'.join(["x"] * 30_000)
+    assert features_of_files(files).first().feature_qualifiers == {"note": [note]}
     assert coding_dna(files).first().nucleotides == "ACGT" * 50_000
 
 

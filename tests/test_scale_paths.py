@@ -1,4 +1,4 @@
-"""The code that only large or skewed data reaches, run on small data with its thresholds lowered."""
+"""The code that only large or skewed data reaches, run on small data with lowered thresholds."""
 
 import itertools
 import random
@@ -88,7 +88,16 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, low_thresholds, how):
     lookup = spark.range(400).select((F.col("id") % 300).alias("key"), F.col("id").alias("value"))
-    assert_same_rows(skew.salted_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
+    salted = skew.salted_join(skewed, lookup, ["key"], how)
+    assert_same_rows(salted, skewed.join(lookup, "key", how))
+
+
+def test_a_crowded_key_of_a_many_to_many_join_runs_in_several_tasks(spark, skewed):
+    others = spark.range(30).select((F.col("id") % 3).alias("key"), F.col("id").alias("value"))
+    joined = skew.many_to_many_join(skewed, others, ["key"])
+    assert_same_rows(joined, skewed.join(others, "key"))
+    tasks = {task for key, task in rows_of(joined.select("key", F.spark_partition_id())) if not key}
+    assert len(tasks) > 1
 
 
 def test_a_hot_group_gets_its_totals_in_many_tasks(spark, skewed, low_thresholds):

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, rows_of
 
 
 def contigs(spark, *rows):
-    return spark.createDataFrame([("c", "", s, len(s), 0, path) for path, s in rows], CONTIGS.schema)
+    records = [("c", "", letters, len(letters), 0, path) for path, letters in rows]
+    return spark.createDataFrame(records, CONTIGS.schema)
 
 
 def test_a_table_comes_back_unchanged_at_any_partition_count(spark, awkward_dataset, tmp_path):
@@ -73,7 +74,8 @@ def test_upserts_replace_whole_files_and_leave_stored_files_alone(spark, tmp_pat
     table.upsert(contigs(spark, ("e", "TT")))
     table.append(contigs(spark, ("b", "CC")))
     expected = [("a", "T"), ("b", "CC"), ("c", "G"), ("d", "N"), ("e", "TT")]
-    assert_same_rows(load_table(spark, CONTIGS, str(path)).select("file_path", "sequence"), expected)
+    loaded = load_table(spark, CONTIGS, str(path))
+    assert_same_rows(loaded.select("file_path", "sequence"), expected)
     assert original == {file: file.read_bytes() for file in original}
 
 

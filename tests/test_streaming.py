@@ -57,11 +57,19 @@ def test_a_crash_around_publishing_loses_and_doubles_nothing(
     assert rows_of(load_table(spark, MALFORMED_RECORDS, f"{tmp_path}/bad"), "excerpt") == [("cut",)]
 
 
+def test_a_new_stream_does_not_take_earlier_batches_for_its_own(spark, tmp_path, deliver):
+    deliver(ingest.follow_region_files, {"d/g/c.region1.gbk": "FEATURES\n"}, REGION_PATTERN)
+    arrivals = watch_folder(spark, f"{tmp_path}/inbox", REGION_PATTERN)
+    with pytest.raises(FileExistsError, match="did not come from"):
+        ingest.follow_region_files(arrivals, f"{tmp_path}/other", f"{tmp_path}/table")
+
+
 def test_a_member_is_replaced_only_by_a_copy_that_wins(spark, tmp_path, deliver):
     def archive(**members):
         return "".join(f"{SEQUENCE_MARKER}{path}\n{text}\n" for path, text in members.items())
 
-    first = dict.fromkeys(["longer", "shorter", "earlier", "later", "same", "spoilt"], read("m", "AA"))
+    paths = ["longer", "shorter", "earlier", "later", "same", "spoilt"]
+    first = dict.fromkeys(paths, read("m", "AA"))
     deliver(ingest.follow_archives, {"part-0": archive(**first)})
     second = archive(
         longer=read("z", "AAA"),
@@ -96,14 +104,17 @@ def test_reads_wait_across_restarts_and_a_late_file_can_change_pairs(spark, tmp_
 
 def test_region_files_extend_the_feature_table(spark, tmp_path, deliver):
     for genome in ("g1", "g2"):
-        files = dict.fromkeys([f"d/{genome}/c.region1.gbk", "d/g/c.log"], "FEATURES\n     gene 1..9\n")
+        paths = [f"d/{genome}/c.region1.gbk", "d/g/c.log"]
+        files = dict.fromkeys(paths, "FEATURES\n     gene 1..9\n")
         deliver(ingest.follow_region_files, files, REGION_PATTERN)
     features = load_table(spark, INDEXED_FEATURES, f"{tmp_path}/table")
     assert_same_rows(features.select("genome_name", "feature_end"), [("g1", 9), ("g2", 9)])
 
 
 def test_late_log_rows_correct_their_hour_but_not_a_newer_status(spark, tmp_path):
-    schema = "run_id long, batch_id long, input_path string, started_at timestamp_ntz, exit_code int"
+    schema = (
+        "run_id long, batch_id long, input_path string, started_at timestamp_ntz, exit_code int"
+    )
     hour = datetime(2025, 3, 1, 10)
     newer = (2, 1, "a.fa", hour.replace(minute=50), 0)
     much_later, older = (3, 2, "b.fa", datetime(2026, 1, 1), 1), (1, 1, "a.fa", hour, None)
