@@ -59,3 +59,10 @@ def replace_all(text: Column, replacements: dict[str, str]) -> Column:
 def unix_lines(text: Column) -> Column:
     """Turn CRLF line ends into LF; a lone CR is an ordinary character."""
     return replace_all(text, {"\r\n": "\n"})
+
+
+def lines_of(text: Column) -> Column:
+    """The lines of a text with LF line ends, less trailing empty ones."""
+    # Trimming walks the whole text, so it is left out where there is nothing to trim.
+    trimmed = F.when(text.endswith("\n"), F.rtrim(text, F.lit("\n"))).otherwise(text)
+    return F.split(trimmed, "\n")

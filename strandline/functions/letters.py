@@ -48,12 +48,12 @@ def residues(protein: Column) -> Column:
     return F.rtrim(F.upper(protein), F.lit("*"))
 
 
-def cut(ascii_bytes: Column, start: Column, length: Column | int) -> Column:
-    """Letters from ``start`` (counted from 0) of a sequence that was cast to binary.
+def cut(text_bytes: Column, start: Column, length: Column | int) -> Column:
+    """The text of ``length`` bytes from ``start`` (counted from 0) of a text cast to binary.
 
     Cutting a string walks from its beginning every time; cutting bytes does not.
     """
-    return F.substring(ascii_bytes, start + 1, length).cast("string")
+    return F.substring(text_bytes, start + 1, length).cast("string")
 
 
 def pieces(sequence: Column, starts: Column, length: int) -> Column:

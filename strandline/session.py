@@ -1,24 +1,54 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that cannot be changed once a session runs.
+AT_START = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every column operation makes building large expressions slow.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A megabyte of sequence becomes a million k-mers, so even small partitions deserve a core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Recording a call site for every column operation makes building large expressions slow.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark would list every file that a pattern matches in a task of its own,
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
+    # and read no more than 32 small files in one task, which leaves very small output files.
+    "spark.sql.files.openCostInBytes": "1m",
     # Only ASCII letters change case here, and ICU's tables take each executor seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session; master and resources are left to ``spark-submit`` or the caller."""
     builder = SparkSession.builder.appName("strandline")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**AT_START, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the user has not chosen, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like ``apply_defaults``, for the length of a ``with`` block."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)

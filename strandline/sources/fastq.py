@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.columns import bind, unix_lines
+from strandline.functions.columns import bind, lines_of, unix_lines
 from strandline.functions.quality import (
     LEGACY_OFFSET,
     STANDARD_OFFSET,
@@ -29,25 +29,31 @@ def _split_at_headers(body: Column) -> Column:
     """Cut at lines that begin with '@', unless the three lines above make it a quality line."""
 
     def records_of(lines: Column) -> Column:
-        def starts_record(at: Column) -> Column:
-            is_quality = (
-                F.get(lines, at - 1).startswith("+")
-                & F.get(lines, at - 3).startswith("@")
-                & (F.length(F.get(lines, at - 2)) == F.length(lines[at]))
-            )
-            return (at == 0) | (lines[at].startswith("@") & ~F.coalesce(is_quality, F.lit(False)))
+        places = F.sequence(F.lit(0), F.array_size(lines) - 1)
+        starts = F.filter(places, lambda at: _starts_record(lines, at))
+        return bind(starts, lambda known_starts: _cut_before(lines, known_starts))
 
-        def texts_from(starts: Column) -> Column:
-            def text(start: Column, index: Column) -> Column:
-                end = F.coalesce(F.get(starts, index + 1), F.array_size(lines))
-                return F.array_join(F.slice(lines, start + 1, end - start), "\n")
+    return bind(F.split(unix_lines(body), "\n"), records_of)
 
-            return F.transform(starts, text)
 
-        places = F.sequence(F.lit(0), F.array_size(lines) - 1)
-        return bind(F.filter(places, starts_record), texts_from)
+def _starts_record(lines: Column, at: Column) -> Column:
+    line = lines[at]
+    is_quality = (
+        F.get(lines, at - 1).startswith("+")
+        & F.get(lines, at - 3).startswith("@")
+        & (F.length(F.get(lines, at - 2)) == F.length(line))
+    )
+    return (at == 0) | (line.startswith("@") & ~F.coalesce(is_quality, F.lit(False)))
 
-    return bind(F.split(unix_lines(body), "\n"), records_of)
+
+def _cut_before(lines: Column, starts: Column) -> Column:
+    def record(start: Column, index: Column) -> Column:
+        end = F.coalesce(F.get(starts, index + 1), F.array_size(lines))
+        own_lines = F.slice(lines, start + 1, end - start)
+        trimmed = lines_of(F.array_join(own_lines, "\n"))
+        return F.when(F.element_at(lines, end) == "", trimmed).otherwise(own_lines)
+
+    return F.transform(starts, record)
 
 
 # A line that begins with '@' is surely a header if the third line above it is not one. If the

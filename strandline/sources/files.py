@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions.buffers import neighbouring_groups
 from strandline.functions.paths import path_of_uri
+from strandline.sources.filesystem import indexed_files
 
 Patterns = str | Sequence[str]
 FileSource = Patterns | DataFrame
@@ -42,7 +43,7 @@ def list_files(spark: SparkSession, patterns: Patterns) -> DataFrame:
     scan = spark.read.format("binaryFile").load(as_list(patterns))
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime"))
     filled = scan.select(F.col("path").alias("file_path"), "length", in_utc.alias("modified_at"))
-    indexed = path_table(spark, scan.inputFiles())
+    indexed = path_table(spark, indexed_files(scan))
     return (
         indexed.select(path_of_uri(F.col("file_path")).alias("file_path"))
         .join(filled.distinct(), "file_path", "left")

@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -56,6 +56,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def indexed_files(scan: DataFrame) -> list[str]:
+    """Like ``scan.inputFiles()``, which takes a round trip to the JVM for every single URI."""
+    uris = getattr(scan.sparkSession._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
+    return uris.mkString("\n").split("\n") if uris.size() else []
+
+
 def ends_with(spark: SparkSession, path: str, ending: str) -> bool:
     """Whether the last bytes of a file are ``ending``."""
     system, location = _resolve(spark, path)

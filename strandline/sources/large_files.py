@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strandline.functions.letters import cut
 from strandline.functions.paths import UNSPLITTABLE_SUFFIXES
 from strandline.operators.layout import fan_out
 from strandline.reporting import log
@@ -26,6 +27,7 @@ BLOCKS_PER_SEGMENT = 128
 _SEGMENTS_PER_SECTION = 4096
 _BYTES_PER_SECTION = 1 << 32
 _END_OF_FILE = 1 << 60
+_USUAL_TAIL_BYTES = 4096
 
 
 class FileList:
@@ -116,10 +118,9 @@ def _whole_records(segments: DataFrame, boundary: str, section_span: int) -> Dat
     body, position = F.col("body"), F.col("position")
     has_boundary = body.rlike(boundary)
     head = F.regexp_extract(body, rf"(?s)\A.*?{boundary}", 0)
-    middle, tail = (
-        F.regexp_extract(body, rf"(?s)\A.*?{boundary}(.*{boundary})?(.*)", group)
-        for group in (1, 2)
-    )
+    tail = _from_last(body, boundary)
+    in_head, in_tail = F.octet_length(head), F.octet_length(tail)
+    middle = cut(body.cast("binary"), in_head, F.octet_length(body) - in_head - in_tail)
 
     def edge(side: int, text: Column, opens: Column, closes: Column) -> Column:
         fields = {"position": position * 2 + side, "body": text, "opens": opens, "closes": closes}
@@ -135,10 +136,17 @@ def _whole_records(segments: DataFrame, boundary: str, section_span: int) -> Dat
     # and only those meet file by file, so the size of a file does not matter.
     by_section = _join_edges(edges, F.floor(position / (2 * section_span)))
     seams = _join_edges(by_section, F.when(F.col("opens") & F.col("closes"), position))
-    middles = segments.select("file_path", middle.alias("body"))
+    middles = segments.where(has_boundary).select("file_path", middle.alias("body"))
     return middles.unionByName(seams.select("file_path", "body"))
 
 
+def _from_last(text: Column, boundary: str) -> Column:
+    """The text from its last boundary on. All of it is searched only if its end has none."""
+    ending = F.substring(text.cast("binary"), -_USUAL_TAIL_BYTES, _USUAL_TAIL_BYTES).cast("string")
+    searched = F.when(ending.rlike(boundary), ending).otherwise(text)
+    return F.regexp_extract(searched, rf"(?s)\A.*{boundary}(.*)", 1)
+
+
 def _join_edges(edges: DataFrame, scope: Column) -> DataFrame:
     """Within each scope, join every edge that opens at a boundary with those that follow it."""
     so_far = Window.partitionBy("file_path", "scope").orderBy("position")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from strandline.functions.columns import (
     after_first,
     before_first,
+    lines_of,
     split_at,
     unix_lines,
     without_first,
@@ -33,8 +34,8 @@ class Delimiter:
     """Where records begin.
 
     ``text`` is what stands between two records, and ``split`` cuts a text into an array of
-    records. ``boundary`` is a pattern that ends where a large file may be cut so that both sides
-    split as they would have together.
+    records, each as ``lines_of`` its text. ``boundary`` is a pattern that ends where a large file
+    may be cut so that both sides split as they would have together.
     """
 
     text: str
@@ -50,14 +51,16 @@ def lines_starting_with(marker: str) -> Delimiter:
     boundary = rf"\n(?={re.escape(marker)})"
 
     def split(body: Column) -> Column:
-        return without_first(F.split(F.concat(F.lit("\n"), unix_lines(body)), boundary))
+        texts = without_first(F.split(F.concat(F.lit("\n"), unix_lines(body)), boundary))
+        return F.transform(texts, lines_of)
 
     return Delimiter("\n" + marker, split, boundary)
 
 
 def separated_by(text: str) -> Delimiter:
     """Records are the pieces between occurrences of ``text``; CR is an ordinary character."""
-    return Delimiter(text, lambda body: split_at(body, text), f"(?={re.escape(text)})")
+    boundary = f"(?={re.escape(text)})"
+    return Delimiter(text, lambda body: F.transform(split_at(body, text), lines_of), boundary)
 
 
 @dataclass(frozen=True)
@@ -87,8 +90,7 @@ class RecordFormat:
     @cached_property
     def records(self) -> Column:
         """From a file's ``body``: the array of its records, each an array of lines."""
-        texts = self.delimiter.split(F.col("body"))
-        return F.transform(texts, lambda text: F.split(F.rtrim(text, F.lit("\n")), "\n"))
+        return self.delimiter.split(F.col("body"))
 
     @cached_property
     def reason(self) -> Column:

@@ -1,8 +1,7 @@
 """Streams of arriving files, and the replay of a stored table as such a stream."""
 
 import itertools
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from strandline.functions.columns import without_prefix
+from strandline.session import temporary_defaults
 from strandline.sources import filesystem
 from strandline.sources.files import as_file_table
 from strandline.workspace import scratch_path
@@ -74,7 +74,7 @@ def replay(table: DataFrame, job: StreamJob, batches_per_run: Sequence[int] = (2
     deliveries = iter(range(sum(batches_per_run)))
     for n_batches in batches_per_run:
         arrivals = watch_table(spark, f"{folder}/inbox/*", table.schema)
-        with _session_defaults(spark, _MOUNTED_CHECKPOINTS if is_mounted else {}):
+        with temporary_defaults(spark, _MOUNTED_CHECKPOINTS if is_mounted else {}):
             query = job(arrivals, f"{folder}/checkpoint").start()
         try:
             for number in itertools.islice(deliveries, n_batches):
@@ -86,19 +86,6 @@ def replay(table: DataFrame, job: StreamJob, batches_per_run: Sequence[int] = (2
             query.stop()
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those settings that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def _await_new_batch(query: StreamingQuery) -> None:
     # The first wait may be ended by a listing that began before the delivery; the second cannot.
     query.processAllAvailable()

@@ -60,6 +60,7 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, split_b
 )
 def test_records_do_not_depend_on_blocks(spark, monkeypatch, record_format, blocks_per_segment):
     monkeypatch.setattr(large_files, "_SEGMENTS_PER_SECTION", 3)
+    monkeypatch.setattr(large_files, "_USUAL_TAIL_BYTES", 45)
     rng = random.Random(blocks_per_segment)
     noise = "".join(rng.choices(["@", "+", "A", ">", "\n", "\n", "\r\n"], k=9000))
     files = {"records": fastq_text(rng, 150), "noise": noise, "line": ">" + dna(rng, 900)}
