@@ -57,6 +57,11 @@ def _validate(spark: SparkSession, source: str, output: str) -> None:
     store_by_validity(load_table(spark, table_type, source), table_type, output)
 
 
+def _pair(spark: SparkSession, source: str, output: str) -> None:
+    """Pair the mate files of a stored read table into output/pairs and output/orphans."""
+    ingest.pair_reads(load_table(spark, READS, source), output)
+
+
 def _compact(spark: SparkSession, source: str, output: str, partitions: int | None) -> None:
     """Copy the current rows of a stored table into a new one without batches."""
     table_type = stored_type(spark, source, SEQUENCE_TYPES + FEATURE_TYPES)
@@ -118,6 +123,7 @@ def _parser() -> argparse.ArgumentParser:
     add("catch-up", _catch_up, "format")
     add("pack", ingest.pack_files, "parts", many=True)
     add("validate", _validate)
+    add("pair", _pair)
     add("compact", _compact, "partitions")
     add("export", _export).add_argument("kind", choices=EXPORTS)
 

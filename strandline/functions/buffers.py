@@ -11,21 +11,19 @@ import pyarrow.compute as pc
 _BYTES_PER_BATCH = 1 << 22
 
 
-def _bounds(lengths: pa.Array) -> np.ndarray:
-    return np.concatenate(([0], np.cumsum(lengths.fill_null(0).to_numpy())))
-
-
 def flat_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the bounds of each text in them."""
-    data = texts.cast(pa.large_binary()).fill_null(b"")
-    whole = pa.LargeListArray.from_arrays([0, len(data)], data)
-    joined = pc.binary_join(whole, pa.scalar(b"", data.type))[0]
-    return np.frombuffer(joined.as_buffer(), np.uint8), _bounds(pc.binary_length(data))
+    data = texts.cast(pa.large_binary())
+    data = data.fill_null(b"") if data.null_count else data
+    _, offsets, letters = data.buffers()
+    bounds = np.frombuffer(offsets, np.int64, data.offset + len(data) + 1)[data.offset :]
+    return np.frombuffer(letters or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def flat_scores(scores: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The elements of all lists end to end, and the bounds of each list in them."""
-    return scores.flatten(), _bounds(pc.list_value_length(scores))
+    lengths = pc.list_value_length(scores).fill_null(0).to_numpy()
+    return scores.flatten(), np.concatenate(([0], np.cumsum(lengths)))
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:

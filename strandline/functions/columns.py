@@ -24,6 +24,11 @@ def once(record: Column) -> Column:
     return F.inline(F.array(record))
 
 
+def set_hash(member: Column | str) -> Column:
+    """An aggregate over distinct values: 128 bits that identify the set without collecting it."""
+    return F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), member)) for half in (0, 1)))
+
+
 def without_first(items: Column) -> Column:
     """An array less its first element."""
     return F.filter(items, lambda _, index: index > 0)

@@ -116,14 +116,28 @@ def ingest_pairs(
     files = whole_files(spark, source, with_empty=True)
     files = files.where(pairing.is_mate_file(F.col("file_path")))
     reads, report = parse_reporting(split_records(files, record_format), record_format)
-    matches = materialize(pairing.match_mates(reads), "mates")
+    tables = pair_reads(reads, output, files)
     report.log()
+    return tables
+
+
+def pair_reads(reads: DataFrame, output: str, files: DataFrame | None = None) -> PairedTables:
+    """Pair a read table's ``_R1`` and ``_R2`` files into ``output/pairs`` and ``output/orphans``.
+
+    This serves mate files of any size, once they are staged. ``files`` lists each delivered
+    ``file_path``, so that a file without reads can be told from a missing one.
+    """
+    spark = reads.sparkSession
+    filesystem.require_absent(spark, output)
+    reads = reads.where(pairing.is_mate_file(F.col("file_path")))
+    matches = materialize(pairing.match_mates(reads), "mates")
     unmatched = pairing.unmatched_reads(matches)
     stores = [
         partial(store_table, pairing.paired_reads(matches), READ_PAIRS, f"{output}/pairs"),
         partial(store_table, READS.project(unmatched), READS, f"{output}/orphans"),
     ]
-    return PairedTables(*concurrently(spark, stores), pairing.orphan_reasons(unmatched, files))
+    reasons = pairing.orphan_reasons(unmatched, reads if files is None else files)
+    return PairedTables(*concurrently(spark, stores), reasons)
 
 
 def pack_files(

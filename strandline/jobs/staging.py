@@ -5,6 +5,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.functions.columns import set_hash
 from strandline.jobs.ingest import parse_reporting
 from strandline.operators.staging import for_every_file, staged_files
 from strandline.reporting import log
@@ -64,8 +65,8 @@ def ingest_large_files(
 
 def _fingerprint(paths: DataFrame) -> str:
     """The size and a 128-bit hash of a set of paths, independent of their order."""
-    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(half), "file_path"))) for half in (0, 1)]
-    return paths.agg(F.concat_ws("-", F.count("*"), *halves)).first()[0]
+    n_paths, halves = paths.agg(F.count("*"), set_hash("file_path")).first()
+    return ":".join(map(str, (n_paths, *halves)))
 
 
 def check_large_files(

@@ -135,7 +135,7 @@ def cost_by_params(log: DataFrame) -> DataFrame:
 
     ``mean_seconds`` and ``longest_seconds`` describe successes; ``wasted_seconds`` sums failures.
     """
-    took = F.timestamp_diff("MICROSECOND", "started_at", "finished_at") / 1e6
+    took = (F.col("finished_at") - F.col("started_at")).cast("decimal(20,6)").cast("double")
     of_success = F.when(F.col("exit_code") == 0, F.col("seconds"))
     of_failure = F.when(F.col("exit_code") != 0, F.col("seconds"))
     return (

@@ -13,7 +13,7 @@ from strandline.functions.orfs import open_reading_frames
 from strandline.functions.windows import scan_windows
 from strandline.operators.copies import collapse, member_pairs
 from strandline.operators.kmers import kmer_sketches, merged_band
-from strandline.operators.skew import every_block, own_block, with_totals
+from strandline.operators.skew import every_block, join_in_all_tasks, own_block, with_totals
 from strandline.operators.validation import keep_valid, valid_records
 from strandline.tables import CONTIGS, PROTEINS, RECORD_KEY
 from strandline.workspace import materialize
@@ -119,7 +119,7 @@ def _sharing_a_band(sketches: DataFrame) -> DataFrame:
     shared = materialize(counted.where(holders > 1), "shared-bands")
     left = shared.select("band", own_block("id", holders).alias("block"), F.col("id").alias("id_a"))
     right = shared.select("band", every_block(holders).alias("block"), F.col("id").alias("id_b"))
-    pairs = left.join(right, ["band", "block"]).where("id_a < id_b")
+    pairs = join_in_all_tasks(left, right, ["band", "block"]).where("id_a < id_b")
     return pairs.select("id_a", "id_b").distinct()
 
 

@@ -18,13 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strandline.functions.buffers import gathered, neighbouring_groups, rebatched, run_bounds
+from strandline.functions.buffers import (
+    flat_letters,
+    gathered,
+    neighbouring_groups,
+    rebatched,
+    run_bounds,
+)
 from strandline.operators.layout import fan_out
 
-ENTRIES_PER_BUCKET = 1 << 19
-ENTRIES_PER_PORTION = 1 << 20
 BLOCK_COLUMNS = "bucket bigint, keys binary, values binary"
 
+# How many entries a task holds at a time. With many billions of them, both sizes grow so that
+# blocks stay worth a row, until memory sets a bound and blocks shrink instead.
+ENTRIES_PER_BUCKET = 1 << 19
+ENTRIES_PER_PORTION = 1 << 20
+_MOST_ENTRIES = 1 << 23
+_ENTRIES_PER_BLOCK = 32
 _BUCKETS_PER_CORE = 4
 
 Combiner = Callable[[np.ndarray], np.ndarray]
@@ -35,7 +45,13 @@ def buckets_for_letters(sequences: DataFrame) -> int:
     """How many buckets keep them small if every letter of a sequence table gives an entry."""
     n_letters = sequences.agg(F.sum(F.octet_length("sequence"))).first()[0] or 0
     n_cores = sequences.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(n_letters / ENTRIES_PER_BUCKET), _BUCKETS_PER_CORE * n_cores)
+    size = max(ENTRIES_PER_BUCKET, min(math.isqrt(n_letters * _ENTRIES_PER_BLOCK), _MOST_ENTRIES))
+    return max(math.ceil(n_letters / size), _BUCKETS_PER_CORE * n_cores)
+
+
+def portion_size(n_buckets: int) -> int:
+    """How many entries a task should gather before it cuts them into that many blocks."""
+    return max(ENTRIES_PER_PORTION, min(n_buckets * _ENTRIES_PER_BLOCK, _MOST_ENTRIES))
 
 
 def counted(keys: np.ndarray) -> np.ndarray:
@@ -95,5 +111,4 @@ def _led_by(constants: Mapping[str, object], columns: Columns) -> pa.RecordBatch
 
 
 def _entries_of(blocks: pa.RecordBatch) -> np.ndarray:
-    parts = blocks["keys"].to_pylist() + blocks["values"].to_pylist()
-    return np.frombuffer(b"".join(parts), np.int64).reshape(2, -1)
+    return np.stack([flat_letters(blocks[part])[0].view(np.int64) for part in ("keys", "values")])

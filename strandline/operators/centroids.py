@@ -6,6 +6,7 @@ that is checked to be small travels with the tasks as a matrix; any other is joi
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from strandline.functions.buffers import row_sums
 from strandline.tables import TableType, schema_of
-from strandline.workspace import materialize, materialize_measured
+from strandline.workspace import concurrently, materialize, materialize_measured
 
 CENTRES = TableType(
     "centres",
@@ -30,6 +31,8 @@ MAX_MATRIX_LABELS = 256
 MAX_MATRIX_CELLS = 1_000_000
 HASHED_DIMENSIONS = 1 << 13
 
+_N_STARTS = 3
+_HASHED_STEPS = 10
 _SETTLED_SHARE = 0.02
 _MAX_REFINEMENTS = 20
 _NEAREST = T.StructType(
@@ -132,8 +135,8 @@ def k_means(vectors: DataFrame, key: str, k: int, seed: int = 0) -> tuple[DataFr
     """Split sets, given as unit vectors with equal entries, into at most ``k`` groups.
 
     Returns each ``key`` with its ``label`` and ``sq_distance`` to its group's mean, and the means.
-    MLlib finds the groups in a hashed space of fixed size. Exact steps over all features follow
-    until hardly any vector would move.
+    MLlib finds the groups in a hashed space of fixed size, as the best of a few random starts.
+    Exact steps over all features follow until hardly any vector would move.
     """
     vectors, n_vectors = materialize_measured(vectors, "vectors", F.count("*"))
     if min(k, n_vectors) > 1:
@@ -158,7 +161,13 @@ def _hashed_groups(vectors: DataFrame, k: int, seed: int) -> DataFrame:
     hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_DIMENSIONS)
     hashed = hashing.transform(vectors.withColumn("tokens", F.map_keys("vector")))
     points = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
-    # The block solver fails where there are fewer distinct vectors than groups.
-    model = KMeans(k=k, seed=seed, tol=0.01, solver="row").fit(points)
+    # On sparse sets the default start tends to give one short centre that attracts nearly all of
+    # them. The block solver fails where there are fewer distinct vectors than groups.
+    starts = [
+        KMeans(k=k, seed=seed + n, initMode="random", solver="row", maxIter=_HASHED_STEPS, tol=0.01)
+        for n in range(_N_STARTS)
+    ]
+    models = concurrently(vectors.sparkSession, [partial(start.fit, points) for start in starts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     label = F.col("prediction").cast("string").alias("label")
-    return model.transform(points).select(*vectors.columns, label)
+    return best.transform(points).select(*vectors.columns, label)

@@ -11,7 +11,7 @@ from strandline.operators.components import with_component
 from strandline.operators.copies import collapse, member_pairs
 from strandline.operators.features import of_type
 from strandline.operators.layout import fan_out
-from strandline.operators.similarity import similar_between, similar_pairs, similarity_groups
+from strandline.operators.similarity import closest_pairs, similar_pairs, similarity_groups
 from strandline.operators.skew import salted_join, top_rows, with_totals
 from strandline.sources.genbank import region_path
 from strandline.tables import REGION_KEY
@@ -181,7 +181,7 @@ def nearest_known(
     targets = collapse(domain_sets(known_features).toDF("target_id", "tokens"), "tokens")
     contenders = top_rows(targets.members, ["content_id"], ["target_id"], n)
     matches = (
-        similar_between(queries.distinct, targets.distinct, min_similarity)
+        closest_pairs(queries.distinct, targets.distinct, min_similarity, n)
         .join(contenders.select(F.col("content_id").alias("id_b"), "target_id"), "id_b")
         .select(F.col("id_a").alias("content_id"), "target_id", _similarity().alias("similarity"))
     )

@@ -120,7 +120,7 @@ def spectrum(sequences: DataFrame, k: int, n_buckets: int) -> DataFrame:
     def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Hashes stand in for k-mers, so that one sort both counts them and orders them by bucket.
         hashes = (scrambled(kmers).view(np.int64) for kmers in kmers_of(batches, k))
-        for entries in map(bulk.counted, gathered(hashes, bulk.ENTRIES_PER_PORTION)):
+        for entries in map(bulk.counted, gathered(hashes, bulk.portion_size(n_buckets))):
             yield bulk.as_blocks(entries, entries[0] // bucket_width)
 
     def histogram(entries: np.ndarray) -> bulk.Columns:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.buffers import gathered, places_of_frequent, run_bounds
-from strandline.functions.columns import bind
+from strandline.functions.columns import bind, set_hash
 from strandline.functions.letters import cut, reverse_complement
 from strandline.functions.windows import MAX_K, scan_windows
 from strandline.operators import bulk, components
@@ -127,9 +127,8 @@ def _crowded_scores(in_reads: DataFrame, in_contigs: DataFrame) -> tuple[DataFra
     k-mers with the same holders are interchangeable, so a profile only counts them. Reads with
     the same profile, such as all those with an adapter, are scored together.
     """
-    # 128 bits that identify the set of contigs with a k-mer, without collecting that set.
-    holders = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "contig")) for half in (0, 1)))
-    crowded = materialize(in_contigs.groupBy("kmer").agg(holders.alias("holders")), "holders")
+    by_kmer = in_contigs.groupBy("kmer").agg(set_hash("contig").alias("holders"))
+    crowded = materialize(by_kmer, "crowded-kmers")
     profiles = collapse(
         salted_join(in_reads, crowded, ["kmer"])
         .groupBy("read", "holders")
@@ -152,9 +151,9 @@ def _crowded_scores(in_reads: DataFrame, in_contigs: DataFrame) -> tuple[DataFra
 def contig_depth(reads: DataFrame, contigs: DataFrame, min_length: int = 31) -> DataFrame:
     """For each contig: the exact placements of whole reads on either strand, and what they cover.
 
-    Reads with N or under ``min_length`` bases are not placed. Wherever a contig holds the first
-    letters of some read, a piece of that read's length is cut out and looked up among the distinct
-    reads. So reads that begin alike are never tried one by one.
+    Reads with N or under ``min_length`` bases are not placed. Wherever a contig holds the anchor
+    of some read's first letters, a piece of that read's length is cut out and looked up among the
+    distinct reads. So reads that begin alike are never tried one by one.
     """
     sequence = F.col("sequence")
     placeable = (F.length(sequence) >= min_length) & ~sequence.contains("N")
@@ -265,7 +264,7 @@ def _links(reads: DataFrame, k: int, max_holders: int) -> DataFrame:
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in holders_of(batch))
-        for held in map(thinned, gathered(pieces, bulk.ENTRIES_PER_PORTION)):
+        for held in map(thinned, gathered(pieces, bulk.portion_size(n_buckets))):
             held = held.take(np.argsort(held[2]), axis=1)
             yield bulk.as_blocks(held[:2], held[2])
 

@@ -13,18 +13,28 @@ only where they share a *signature*, and three filters keep those meetings few a
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.operators.components import connected_components, with_component
-from strandline.operators.skew import every_block, own_block, salted_join, with_totals
+from strandline.operators.skew import (
+    every_block,
+    join_in_all_tasks,
+    own_block,
+    salted_join,
+    with_totals,
+)
 from strandline.workspace import materialize, materialize_measured
 
+# Signatures with more holders than these call for the shortcuts of groups and of closest pairs.
 CROWD = 100
+DENSE = 1000
 # A signature costs about as much as this many meetings that the fingerprints rule out.
 MEETINGS_PER_SIGNATURE = 100
 _MAX_PAIRS_PER_TOKEN = 16
+_STRICTER_LEVELS = (0.9, 0.8, 0.65)
 
 
 def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -36,18 +46,36 @@ def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
     return _verified(_candidates_among(signatures, threshold), sets, sets, threshold)
 
 
-def similar_between(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    """Like ``similar_pairs``, with ``id_a`` from ``left`` and ``id_b`` from ``right``."""
+def closest_pairs(left: DataFrame, right: DataFrame, threshold: float, n: int) -> DataFrame:
+    """Like ``similar_pairs``, with ``id_a`` from ``left`` and ``id_b`` from ``right``.
+
+    A pair may be left out if ``n`` others of its ``id_a`` are more similar. Where very many sets
+    are alike, stricter searches therefore come first, and a set that they satisfy seeks no further.
+    """
     sides = [
         sets.select(F.struct("content_id", F.lit(is_left).alias("is_left")), "tokens")
         for sets, is_left in ((left, True), (right, False))
     ]
-    signatures, _ = _signatures(sides[0].union(sides[1]).toDF("content_id", "tokens"), threshold)
-    of_left, of_right = (
+    both = sides[0].union(sides[1]).toDF("content_id", "tokens")
+    signatures, most_holders = _signatures(both, threshold)
+    seeking, offered = (
         signatures.where(F.col("id.is_left") == is_left).withColumn("id", F.col("id.content_id"))
         for is_left in (True, False)
     )
-    return _verified(_candidates(of_left, of_right, threshold), left, right, threshold)
+
+    def search(seekers: DataFrame, level: float) -> DataFrame:
+        can_lead = _can_reach(F.col("rest"), F.col("size") + F.col("rest"), level)
+        candidates = _candidates(seekers.where(can_lead), offered.where(can_lead), level)
+        return _verified(candidates, left, right, level)
+
+    found = []
+    for level in _STRICTER_LEVELS:
+        if most_holders > DENSE and level > threshold:
+            pairs = materialize(search(seeking, level), "close-pairs")
+            satisfied = pairs.groupBy("id_a").count().where(F.col("count") >= n).select("id_a")
+            found.append(pairs.join(satisfied, "id_a", "left_semi"))
+            seeking = materialize(seeking.join(satisfied.toDF("id"), "id", "left_anti"), "seekers")
+    return reduce(DataFrame.unionByName, found, search(seeking, threshold))
 
 
 def similarity_groups(sets: DataFrame, threshold: float) -> DataFrame:
@@ -161,11 +189,9 @@ def _candidates(left: DataFrame, right: DataFrame, threshold: float) -> DataFram
     # Every bit in which two fingerprints differ stands for a token that only one of the sets has.
     n_unshared = F.bit_count(F.col("fingerprint_a").bitwiseXOR(F.col("fingerprint_b")))
     most_shared = F.least("rest_a", "rest_b", F.shiftright(both_sizes - n_unshared, 1))
-    return (
-        side(left, own_block("id", holders), "_a")
-        .join(side(right, every_block(holders), "_b"), ["signature", "block"])
-        .where(_can_reach(most_shared, both_sizes, threshold))
-    )
+    sides = side(left, own_block("id", holders), "_a"), side(right, every_block(holders), "_b")
+    meetings = join_in_all_tasks(*sides, ["signature", "block"])
+    return meetings.where(_can_reach(most_shared, both_sizes, threshold))
 
 
 def _candidates_among(signatures: DataFrame, threshold: float) -> DataFrame:

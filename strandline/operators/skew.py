@@ -49,8 +49,12 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     crowded = _hot_keys(left, keys, ROWS_PER_BLOCK)
     if crowded is None:
         return left.join(right, list(keys))
-    blocks, copies = (fan_out(side, *keys, "_salt") for side in _salted(left, right, keys, crowded))
-    return blocks.join(copies.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return join_in_all_tasks(*_salted(left, right, keys, crowded), [*keys, "_salt"]).drop("_salt")
+
+
+def join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that Spark will not squeeze into one task because its inputs look small."""
+    return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys))
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:

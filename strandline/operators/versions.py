@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strandline.functions.columns import set_hash
 from strandline.functions.letters import ascii_upper
 from strandline.operators.skew import salted_join, with_totals
 from strandline.tables import TableType
@@ -56,13 +57,12 @@ def equal_files(sequences: DataFrame) -> DataFrame:
     Names, order, case and line width do not matter. Each ``file_path`` gets its ``n_sequences``,
     the ``first_path`` of its group and the group's size ``n_copies``.
     """
-    content = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "digest")) for half in (0, 1)))
     files = materialize(
         sequences.where(F.col("length") > 0)
         .select("file_path", _digest(ascii_upper(F.col("sequence"))))
         .distinct()
         .groupBy("file_path")
-        .agg(F.count("*").alias("n_sequences"), content.alias("content")),
+        .agg(F.count("*").alias("n_sequences"), set_hash("digest").alias("content")),
         "file-contents",
     )
     totals = F.min("file_path").alias("first_path"), F.count("*").alias("n_copies")

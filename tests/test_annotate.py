@@ -6,8 +6,15 @@ import pytest
 
 from strandline.jobs.annotate import LOG_FILE, Program, annotate_genomes, list_folder, plan_batch
 from strandline.jobs.annotate import _attempt as attempt
-from strandline.operators.annotation import batch_summary, retry_list
-from tests.support import assert_same_rows, rows_of, write_files
+from strandline.operators.annotation import (
+    batch_summary,
+    cost_by_params,
+    hourly_outcomes,
+    retry_list,
+)
+from strandline.sources.dataset import read_table
+from tests.brute_force import files
+from tests.support import Dataset, assert_same_rows, rows_of, settings, write_files
 
 SCRIPT = 'echo "$3"; case "$1" in *slow*) exec sleep 30;; esac; test -s "$1" && cp "$1" "$2/copy"'
 COPY = Program(["sh", "-c", SCRIPT, "sh", "{input}", "{output}"], ["--fast"], timeout=3)
@@ -58,3 +65,10 @@ def test_a_retried_task_does_not_run_a_finished_genome_again(tmp_path):
     first = attempt(genome, None, tmp_path, COPY)
     assert first["exit_code"] == 0
     assert attempt(genome, None, tmp_path, Program(["false"])) == first
+
+
+def test_times_mean_utc_even_across_a_clock_change_of_the_session(spark, awkward_dataset):
+    log, rows = read_table(spark, awkward_dataset, "annotation_runs"), Dataset(awkward_dataset)
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        assert_same_rows(cost_by_params(log), files.annotation_cost_by_params(rows))
+        assert_same_rows(hourly_outcomes(log), files.stream_annotation_outcomes_hourly(rows))

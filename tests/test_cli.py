@@ -5,7 +5,7 @@ import pytest
 from strandline.cli import main
 from strandline.plans.catalog import all_queries
 from strandline.sources.stored import load_table
-from strandline.tables import INDEXED_FEATURES, READS
+from strandline.tables import INDEXED_FEATURES, READ_PAIRS, READS
 from tests.support import assert_same_rows, rows_of, write_files
 
 # Made-up files: one valid and one invalid read, and a region with a single gene.
@@ -29,6 +29,16 @@ def test_reads_are_packed_loaded_and_validated(spark, folder):
     assert rows_of(valid, "seq_id") == [("good",)]
 
 
+def test_large_mate_files_are_staged_and_then_paired(spark, folder):
+    mates = {"s_R1.fq": "@r/1\nA\n+\nI\n", "s_R2.fq": "@r/2\nC\n+\nI\n", "x.fq": "@r\nG\n+\nI\n"}
+    paths = [str(write_files(folder, mates) / name) for name in mates]
+    assert main(["ingest-large", *paths, f"{folder}/staged"]) == 0
+    assert main(["pair", f"{folder}/staged", f"{folder}/paired"]) == 0
+    pairs = load_table(spark, READ_PAIRS, f"{folder}/paired/pairs")
+    assert rows_of(pairs, "seq_id", "sequence", "sequence_2") == [("r", "A", "C")]
+    assert load_table(spark, READS, f"{folder}/paired/orphans").isEmpty()
+
+
 def test_the_format_is_chosen_by_name(spark, folder):
     assert main(["ingest", f"{folder}/reads/*", f"{folder}/table", "--format", "fastq-64"]) == 0
     assert load_table(spark, READS, f"{folder}/table").first().quality_scores == [9] * 4

@@ -61,6 +61,15 @@ def test_stored_centres_assign_clusters_to_their_families(spark, awkward_dataset
     assert learned.join(assigned, ["cluster_id", "family_no"]).count() >= 0.98 * learned.count()
 
 
+def test_many_unrelated_sets_do_not_all_end_in_one_family(spark):
+    rng = random.Random(6)
+    sets = [[*rng.sample(range(4000), 9), -1 if n % 3 else -2] for n in range(3000)]
+    rows = [(n, None, dict.fromkeys(map(str, held), 0.1**0.5)) for n, held in enumerate(sets)]
+    assigned, _ = centroids.k_means(spark.createDataFrame(rows, EXAMPLES).drop("label"), "id", 12)
+    sizes = [size for _, size in rows_of(assigned.groupBy("label").count())]
+    assert sum(size >= 20 for size in sizes) >= 8
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     (file, *_) = materialize(spark.range(3), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

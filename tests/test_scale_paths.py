@@ -26,9 +26,11 @@ def low_thresholds(monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
     monkeypatch.setattr(bulk, "ENTRIES_PER_BUCKET", 300)
     monkeypatch.setattr(bulk, "ENTRIES_PER_PORTION", 100)
+    monkeypatch.setattr(bulk, "_MOST_ENTRIES", 300)
     monkeypatch.setattr(windows, "_LETTERS_PER_STEP", 500)
     monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 2)
     monkeypatch.setattr(similarity, "CROWD", 4)
+    monkeypatch.setattr(similarity, "DENSE", 4)
     monkeypatch.setattr(read_matching, "CROWD", 2)
     monkeypatch.setattr(read_matching, "MIN_TILE_LENGTH", 1)
     monkeypatch.setattr(kmers, "TILE_LENGTH", 64)
