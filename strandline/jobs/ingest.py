@@ -32,9 +32,9 @@ from strandline.sources.records import (
     parse_records,
     split_records,
 )
-from strandline.sources.stored import store_table
+from strandline.sources.stored import declare_table, store_table
 from strandline.tables import MALFORMED_RECORDS, READ_PAIRS, READS
-from strandline.workspace import concurrently, materialize
+from strandline.workspace import concurrently
 
 
 class FastaTables(NamedTuple):
@@ -116,28 +116,32 @@ def ingest_pairs(
     files = whole_files(spark, source, with_empty=True)
     files = files.where(pairing.is_mate_file(F.col("file_path")))
     reads, report = parse_reporting(split_records(files, record_format), record_format)
-    tables = pair_reads(reads, output, files)
+    tables = _store_matches(pairing.match_mates(reads, small_files=True), files, output)
     report.log()
     return tables
 
 
-def pair_reads(reads: DataFrame, output: str, files: DataFrame | None = None) -> PairedTables:
+def pair_reads(reads: DataFrame, output: str) -> PairedTables:
     """Pair a read table's ``_R1`` and ``_R2`` files into ``output/pairs`` and ``output/orphans``.
 
-    This serves mate files of any size, once they are staged. ``files`` lists each delivered
-    ``file_path``, so that a file without reads can be told from a missing one.
+    This serves mate files of any size, once they are staged.
     """
-    spark = reads.sparkSession
-    filesystem.require_absent(spark, output)
-    reads = reads.where(pairing.is_mate_file(F.col("file_path")))
-    matches = materialize(pairing.match_mates(reads), "mates")
-    unmatched = pairing.unmatched_reads(matches)
-    stores = [
-        partial(store_table, pairing.paired_reads(matches), READ_PAIRS, f"{output}/pairs"),
-        partial(store_table, READS.project(unmatched), READS, f"{output}/orphans"),
-    ]
-    reasons = pairing.orphan_reasons(unmatched, reads if files is None else files)
-    return PairedTables(*concurrently(spark, stores), reasons)
+    filesystem.require_absent(reads.sparkSession, output)
+    mates = reads.where(pairing.is_mate_file(F.col("file_path")))
+    return _store_matches(pairing.match_mates(mates), mates, output)
+
+
+def _store_matches(matches: DataFrame, files: DataFrame, output: str) -> PairedTables:
+    spark = matches.sparkSession
+    # The pairs, which are the bulk, are written once and then given their final name.
+    matches.write.partitionBy("is_pair").parquet(f"{output}/_matches")
+    paired, alone = (f"{output}/_matches/is_pair={value}" for value in ("true", "false"))
+    filesystem.make_folder(spark, paired)
+    filesystem.publish(spark, paired, f"{output}/pairs")
+    pairs = declare_table(spark, READ_PAIRS, f"{output}/pairs")
+    unmatched = READS.project(declare_table(spark, READ_PAIRS, alone))
+    orphans = store_table(unmatched, READS, f"{output}/orphans")
+    return PairedTables(pairs, orphans, pairing.orphan_reasons(orphans, pairs, files))
 
 
 def pack_files(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.sources import filesystem
-from strandline.sources.stored import StoredTable
+from strandline.sources.stored import declare_table
 from strandline.tables import TableType
 
 
@@ -29,7 +29,4 @@ def store_by_validity(rows: DataFrame, table_type: TableType, output: str) -> Ve
     judged = table_type.check(rows).withColumn("verdict", verdict)
     judged.write.partitionBy("verdict").parquet(output)
     folders = (f"{output}/verdict={name}" for name in Verdicts._fields)
-    tables = [StoredTable(spark, table_type, folder) for folder in folders]
-    for table in tables:
-        table.declare()
-    return Verdicts(*(table.load() for table in tables))
+    return Verdicts(*(declare_table(spark, table_type, folder) for folder in folders))

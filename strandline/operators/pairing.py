@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strandline.operators.skew import has_hot_key, number_rows, salted_join
 from strandline.tables import READ_PAIRS, READS, RECORD_KEY
 
 _MATE_FILE = r"(?s)\A(.*)_R([12])\.(?:fastq|fq)\z"
@@ -26,41 +27,45 @@ def with_sample(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"sample_path": sample_of(path), "mate": mate})
 
 
-def match_mates(reads: DataFrame) -> DataFrame:
-    """Line up the reads of mate files: ``read_1`` and ``read_2``, one of them null if unmatched.
+def _with_pair_id(reads: DataFrame) -> DataFrame:
+    return with_sample(reads).withColumn("pair_id", F.regexp_replace("seq_id", r"/[12]\z", ""))
+
+
+def match_mates(reads: DataFrame, *, small_files: bool = False) -> DataFrame:
+    """Line up the reads of mate files in the columns of a paired-read table, with ``is_pair``.
 
     Mates have the same id but for a final ``/1`` or ``/2``, wherever they stand in their files.
-    If an id recurs, the n-th first mate goes with the n-th second mate. Reads are shuffled once,
-    by sample and id, so a large sample spreads over all tasks.
+    If an id recurs, the n-th first mate goes with the n-th second mate. A pair has that common id
+    and its first mate's lineage; a read without a mate stays as it is, with null for the second.
+
+    Reads are shuffled once, by sample and id, so a large sample spreads over all tasks. Only an id
+    that is too common for one task makes it twice. ``small_files`` saves looking for such ids, as
+    files that one task has read whole cannot have any.
     """
-    same_id = Window.partitionBy(*_PAIR)
-    turn = F.row_number().over(Window.partitionBy(*_PAIR, "mate").orderBy(*RECORD_KEY))
+    keyed, same_mate = _with_pair_id(READS.check(reads)), [*_PAIR, "mate"]
+    if small_files or not has_hot_key(keyed, _PAIR):
+        turn = F.row_number().over(Window.partitionBy(*same_mate).orderBy(*RECORD_KEY))
+        in_turns = keyed.repartition(*_PAIR).withColumn("turn", turn)
+    else:
+        in_turns = number_rows(keyed, same_mate, RECORD_KEY, "turn")
     mate, read = F.col("mate"), F.struct(*READS.schema.names)
+    read_1, read_2 = (F.any_value(F.when(mate == n, read), True) for n in (1, 2))
+    is_pair = F.col("is_pair")
+    second = {f"{name}_2": F.when(is_pair, F.col("second")[name]) for name in READS.schema.names}
     return (
-        with_sample(READS.check(reads))
-        .withColumn("pair_id", F.regexp_replace("seq_id", r"/[12]\z", ""))
-        .withColumn("id_in_both", F.min(mate).over(same_id) < F.max(mate).over(same_id))
-        .withColumn("turn", turn)
-        .groupBy(*_PAIR, "id_in_both", "turn")
-        .agg(*(F.any_value(F.when(mate == n, read), True).alias(f"read_{n}") for n in (1, 2)))
+        in_turns.groupBy(*_PAIR, "turn")
+        .agg(
+            F.coalesce(read_1, read_2).alias("first"),
+            read_2.alias("second"),
+            (F.count("*") == 2).alias("is_pair"),
+        )
+        .select("*", "first.*")
+        .withColumns({"seq_id": F.coalesce(F.when(is_pair, F.col("pair_id")), "seq_id"), **second})
+        .select(*READ_PAIRS.schema.names, is_pair)
     )
 
 
-def paired_reads(matches: DataFrame) -> DataFrame:
-    """The complete matches as a paired-read table, with the first mate's lineage."""
-    second = {f"{name}_2": F.col("read_2")[name] for name in READS.schema.names}
-    pairs = matches.dropna(subset=["read_1", "read_2"]).select("*", "read_1.*")
-    return READ_PAIRS.project(pairs.withColumns({"seq_id": F.col("pair_id"), **second}))
-
-
-def unmatched_reads(matches: DataFrame) -> DataFrame:
-    """The reads that are in no pair, with ``sample_path``, ``mate`` and ``pair_id``."""
-    alone = matches.where(F.col("read_1").isNull() | F.col("read_2").isNull())
-    reads = alone.select("pair_id", "id_in_both", F.coalesce("read_1", "read_2").alias("read"))
-    return with_sample(reads.select("read.*", "pair_id", "id_in_both"))
-
-
-def orphan_reasons(unmatched: DataFrame, listed_files: DataFrame) -> DataFrame:
+def orphan_reasons(orphans: DataFrame, pairs: DataFrame, listed_files: DataFrame) -> DataFrame:
     """Why each unmatched read is alone, given the paths of all mate files, even empty ones.
 
     ``no_mate_file``: the sample has no file for the other mate. ``no_mate``: that file has no read
@@ -71,13 +76,17 @@ def orphan_reasons(unmatched: DataFrame, listed_files: DataFrame) -> DataFrame:
         .groupBy("sample_path")
         .agg((F.min("mate") < F.max("mate")).alias("both_listed"))
     )
+    paired_ids = pairs.select(sample_of(F.col("file_path")), "seq_id", F.lit(True)).distinct()
     reason = (
-        F.when(F.col("id_in_both"), "surplus")
+        F.when(F.col("has_pair"), "surplus")
         .when(F.col("both_listed"), "no_mate")
         .otherwise("no_mate_file")
     )
-    return unmatched.join(both_listed, "sample_path").select(
-        *RECORD_KEY, *_PAIR, "mate", reason.alias("reason")
+    alone = _with_pair_id(orphans.select(*RECORD_KEY, "seq_id"))
+    return (
+        salted_join(alone, both_listed, ["sample_path"])
+        .join(paired_ids.toDF(*_PAIR, "has_pair"), list(_PAIR), "left")
+        .select(*RECORD_KEY, *_PAIR, "mate", reason.alias("reason"))
     )
 
 

@@ -57,6 +57,11 @@ def join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys))
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some key has more rows than one task should get. This costs a pass over the keys."""
+    return _hot_keys(rows, keys, ROWS_PER_SALT) is not None
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
     """The hashes of the hottest keys with their numbers of salts: at most ``MAX_HOT_KEYS`` rows."""
     probes_per_salt = min(_PROBES_PER_SALT, rows_per_salt)

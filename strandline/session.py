@@ -22,6 +22,8 @@ DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     # and read no more than 32 small files in one task, which leaves very small output files.
     "spark.sql.files.openCostInBytes": "1m",
+    # With a file open for valid and one for invalid rows, a task need not sort them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Only ASCII letters change case here, and ICU's tables take each executor seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -55,10 +55,15 @@ def store_table(
     rows: DataFrame, table_type: TableType, path: str, partitions: int | None = None
 ) -> DataFrame:
     """Write ``rows`` as a new typed table, and return them as loaded from there."""
-    table = StoredTable(rows.sparkSession, table_type, path)
     table_type.check(rows)
-    filesystem.require_absent(table.spark, path)
+    filesystem.require_absent(rows.sparkSession, path)
     (rows.repartition(partitions) if partitions else rows).write.parquet(path)
+    return declare_table(rows.sparkSession, table_type, path)
+
+
+def declare_table(spark: SparkSession, table_type: TableType, path: str) -> DataFrame:
+    """Make a folder whose Parquet files have the type's schema a typed table, and load it."""
+    table = StoredTable(spark, table_type, path)
     table.declare()
     return table.load()
 

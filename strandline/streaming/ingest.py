@@ -121,8 +121,8 @@ def follow_mate_files(
             .where(F.col("batch").isin(_batches_of(touched)))
             .join(touched, "file_path", "left_semi")
         )
-        matched = pairing.paired_reads(pairing.match_mates(READS.project(in_play)))
-        pairs.upsert(matched, batch, units=touched.select("file_path"))
+        matched = pairing.match_mates(READS.project(in_play), small_files=True).where("is_pair")
+        pairs.upsert(READ_PAIRS.project(matched), batch, units=touched.select("file_path"))
 
     mate_files = _first_arrivals(files.where(pairing.is_mate_file(F.col("file_path"))))
     return once_per_batch(mate_files, checkpoint, [pairs], pair_touched_samples)

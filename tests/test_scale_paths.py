@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strandline.functions import windows
-from strandline.operators import bulk, components, kmers, read_matching, similarity, skew
+from strandline.operators import bulk, components, kmers, pairing, read_matching, similarity, skew
 from strandline.plans.catalog import all_queries
+from strandline.tables import READS
 from tests.awkward_data import dna
 from tests.brute_force import regions, sequences
 from tests.support import Dataset, assert_same_rows, rows_of, settings
@@ -118,6 +119,20 @@ def test_rows_are_numbered_across_range_partitions(spark, skewed):
         assert numbers == list(range(1, len(numbers) + 1))
 
 
+def test_mates_with_one_very_common_id_pair_in_order_and_in_many_tasks(spark, low_thresholds):
+    rows = [
+        ("same" if n % 3 else f"r{n}/{mate}", "", str(n), 1, [30], n, f"s_R{mate}.fq")
+        for mate, n_reads in ((1, 302), (2, 300))
+        for n in range(n_reads)
+    ]
+    with settings(spark, NO_BROADCAST):
+        matches = pairing.match_mates(spark.createDataFrame(rows, READS.schema))
+        found = rows_of(matches.select("sequence", "sequence_2", "seq_id", F.spark_partition_id()))
+    expected = [(str(n), str(n) if n < 300 else None) for n in range(302)]
+    assert_same_rows([row[:2] for row in found], expected)
+    assert len({task for *_, seq_id, task in found if seq_id == "same"}) == 4
+
+
 def test_top_rows_beyond_the_built_in_limit(spark, skewed):
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 1}):
         top = rows_of(skew.top_rows(skewed, ["key"], ["id"], 3).where("key = 0"), "id", "rank")
