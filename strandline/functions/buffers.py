@@ -72,7 +72,7 @@ def gathered(pieces: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
 
 
 def rebatched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in fewer batches, since each batch costs a round trip to Spark."""
+    """The same rows in fewer batches, since handing a batch to Spark has a fixed cost."""
     held, n_bytes = [], 0
     for batch in batches:
         held.append(batch)

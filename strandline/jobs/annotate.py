@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from strandline.functions.paths import file_name, parent_folder
 from strandline.operators import annotation
-from strandline.operators.layout import fan_out
+from strandline.operators.layout import all_tasks
 from strandline.reporting import log
 from strandline.sources import filesystem
 from strandline.sources.files import list_files
@@ -123,12 +123,12 @@ def annotate_genomes(
 
     path = F.col("file_path")
     suffix = F.concat_ws("-", "extension", F.hex(F.xxhash64(path)))
-    genomes = fan_out(annotation.genome_files(list_folder(spark, source), "."), "output_path")
-    tasks = genomes.withColumn(
+    genomes = annotation.genome_files(list_folder(spark, source), ".")
+    tasks = genomes.repartition(all_tasks(spark), "output_path").withColumn(
         "output_path", F.concat_ws(".", "output_path", F.when(annotation.collides(), suffix))
     )
     if only is not None:
-        tasks = fan_out(tasks.join(only, "file_path", "left_semi"), "file_path")
+        tasks = tasks.join(only, "file_path", "left_semi").repartition(all_tasks(spark), path)
     in_utc = {
         name: F.convert_timezone(None, F.lit("UTC"), F.timestamp_seconds(name))
         for name in ("started", "finished")

@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while n_edges > EDGES_PER_TASK:
         merges.append(_choose_leaders(edges, seed=len(merges)))
-        edges, n_edges = _thinned(_contract(edges, merges[-1]))
+        edges, n_edges = _thinned(_merge_into_leaders(edges, merges[-1]))
     # What is left is known to fit one task, where its stars are the components.
     labels = materialize(_stars(edges.coalesce(1)).toDF("node", "component"), "components")
     for leaders in reversed(merges):
@@ -58,7 +58,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(best.alias("leader")), "leaders")
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace both ends by their leaders. Only ``b``, the centre of a star, can be a hot key."""
     half_done = salted_join(edges, leaders.toDF("b", "leader_b"), ["b"])
     done = half_done.join(leaders.toDF("a", "leader_a"), "a")

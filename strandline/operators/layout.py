@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 
 # With less input than this for each core, a scan has too few splits or row groups for all cores.
 _BYTES_PER_CORE = 8 << 20
+_BYTES_PER_COSTLY_TASK = 1 << 20
 _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
@@ -16,11 +17,22 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
 
 
-def fan_out(rows: DataFrame, *by: str | Column) -> DataFrame:
-    """Shuffle into the session's full number of partitions, which Spark will not merge again."""
-    spark = rows.sparkSession
+def all_tasks(spark: SparkSession) -> int:
+    """The session's full number of shuffle partitions, and at least one for each core."""
     configured = [int(spark.conf.get(setting) or 0) for setting in _PARTITION_SETTINGS]
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, *configured), *by)
+    return max(spark.sparkContext.defaultParallelism, *configured)
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """Between one task per core and ``all_tasks``, by the size of the tables' input."""
+    spark = tables[0].sparkSession
+    by_size = sum(map(input_bytes, tables)) // _BYTES_PER_COSTLY_TASK
+    return min(max(by_size, spark.sparkContext.defaultParallelism), all_tasks(spark))
+
+
+def fan_out(rows: DataFrame, *by: str | Column) -> DataFrame:
+    """Shuffle into enough partitions for costly work; Spark will not merge them again."""
+    return rows.repartition(tasks_for(rows), *by)
 
 
 def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.operators.layout import fan_out, input_bytes
+from strandline.operators.layout import input_bytes, tasks_for
 from strandline.workspace import materialize
 
 SMALL_INPUT_BYTES = 8 << 20
@@ -54,7 +54,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
 
 def join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that Spark will not squeeze into one task because its inputs look small."""
-    return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys))
+    n_tasks = tasks_for(left, right)
+    left, right = (side.repartition(n_tasks, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), list(keys))
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

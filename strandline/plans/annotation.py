@@ -1,4 +1,4 @@
-"""Queries that plan, run and review batch annotations."""
+"""Queries that plan, run and summarise batch annotations."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,15 +30,16 @@ def genome_batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genome_batch_annotate(
-    spark: SparkSession, data_dir: str, program: Program = PREFLIGHT
+    spark: SparkSession, data_dir: str, program: Program = PREFLIGHT, output: str | None = None
 ) -> DataFrame:
     """Run an external program on every genome across the cluster.
 
     One row per genome with its own output folder and exit code. The default program is a dry run
-    that only checks that the file holds a record; pass a ``Program`` for real work.
+    that only checks that the file holds a record; pass a ``Program`` for real work. The program
+    writes ordinary files, so name a mounted ``output`` folder if the checkpoint folder is not one.
     """
     genomes = read_table(spark, data_dir, "genome_files")
-    outcomes = annotate_genomes(spark, genomes, _new_output(spark), program)
+    outcomes = annotate_genomes(spark, genomes, output or _new_output(spark), program)
     succeeded = F.col("exit_code").eqNullSafe(0).alias("succeeded")
     return outcomes.select("input_path", "output_path", "exit_code", succeeded)
 

@@ -81,7 +81,7 @@ def region_features_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_features_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what merging the region files would change in the feature table.
 
-    A newer program version can be judged by this before it replaces anything. One row per region
+    A newer program version can be vetted by this before it replaces anything. One row per region
     file with features; see ``changes_by_file``.
     """
     parsed = genbank.features_of_files(_region_files(spark, data_dir))

@@ -12,7 +12,7 @@ from strandline.workspace import materialize, scratch_path
 
 
 def assembly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each assembly, to judge how complete and contiguous it is.
+    """Summarise each assembly, to show how complete and contiguous it is.
 
     One row per file with its contigs, bases, longest contig, N50, L50, GC content and gaps.
     """

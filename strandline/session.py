@@ -10,6 +10,9 @@ AT_START = {
     "spark.ui.enabled": "false",
     # Recording a call site for every column operation makes building large expressions slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and iterations repeat their plans, so compiled code is kept and shared by sessions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 DEFAULTS = {

@@ -57,7 +57,7 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
 
 
 def indexed_files(scan: DataFrame) -> list[str]:
-    """Like ``scan.inputFiles()``, which takes a round trip to the JVM for every single URI."""
+    """Like ``scan.inputFiles()``, which makes a call into the JVM for every single URI."""
     uris = getattr(scan.sparkSession._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
     return uris.mkString("\n").split("\n") if uris.size() else []
 

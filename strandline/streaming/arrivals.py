@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from strandline.functions.columns import without_prefix
+from strandline.operators.layout import tasks_for
 from strandline.session import temporary_defaults
 from strandline.sources import filesystem
 from strandline.sources.files import as_file_table
@@ -70,11 +71,14 @@ def replay(table: DataFrame, job: StreamJob, batches_per_run: Sequence[int] = (2
     delivery = F.floor(F.rand(seed=0) * sum(batches_per_run))
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/held")
     filesystem.make_folder(spark, f"{folder}/inbox")
-    is_mounted = filesystem.qualified(spark, folder).startswith("file:")
+    # A stream's partitions are never merged, and each of them checkpoints its state in every batch.
+    settings = {"spark.sql.shuffle.partitions": str(tasks_for(table))}
+    if filesystem.qualified(spark, folder).startswith("file:"):
+        settings |= _MOUNTED_CHECKPOINTS
     deliveries = iter(range(sum(batches_per_run)))
     for n_batches in batches_per_run:
         arrivals = watch_table(spark, f"{folder}/inbox/*", table.schema)
-        with temporary_defaults(spark, _MOUNTED_CHECKPOINTS if is_mounted else {}):
+        with temporary_defaults(spark, settings):
             query = job(arrivals, f"{folder}/checkpoint").start()
         try:
             for number in itertools.islice(deliveries, n_batches):

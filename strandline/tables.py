@@ -29,7 +29,7 @@ class TableTypeError(TypeError):
 
 @dataclass(frozen=True)
 class TableType:
-    """What a table holds. Rows stay in plain DataFrames; the type checks and judges them.
+    """What a table holds. Rows stay in plain DataFrames; the type checks and validates them.
 
     ``rules`` maps a name to a condition that a valid row meets; a null result is a failure.
     ``unit`` names the columns by which an upsert replaces rows, usually their source file.
