@@ -133,7 +133,8 @@ def pair_reads(reads: DataFrame, output: str) -> PairedTables:
 
 def _store_matches(matches: DataFrame, files: DataFrame, output: str) -> PairedTables:
     spark = matches.sparkSession
-    # The pairs, which are the bulk, are written once and then given their final name.
+    # The pairs, which are the bulk, are written once and then given their final name. The other
+    # reads have fewer columns, so they are copied out of the hidden folder.
     matches.write.partitionBy("is_pair").parquet(f"{output}/_matches")
     paired, alone = (f"{output}/_matches/is_pair={value}" for value in ("true", "false"))
     filesystem.make_folder(spark, paired)

@@ -3,6 +3,7 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -77,20 +78,21 @@ def running_queries(request, spark):
     On small data a query mostly waits for planning, so running several at once saves minutes.
     """
 
-    def run(name: str, folder: str) -> list[tuple]:
-        return rows_of(all_queries()[name](spark, folder))
+    def run(name: str, folder: str) -> SimpleNamespace:
+        result = all_queries()[name](spark, folder)
+        return SimpleNamespace(columns=result.dtypes, rows=rows_of(result))
 
     wanted = [
         (item.callspec.params["name"], _folder_of(request, item.callspec.params["dataset"]))
         for item in request.session.items
-        if item.module is request.module and "query_rows" in item.fixturenames
+        if item.module is request.module and "query_result" in item.fixturenames
     ]
     with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
-        yield {query: pool.submit(run, *query) for query in wanted}
+        yield {query: pool.submit(run, *query) for query in dict.fromkeys(wanted)}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def query_rows(running_queries, name, dataset) -> list[tuple]:
-    """The rows that the query ``name`` returns on ``dataset``."""
+def query_result(running_queries, name, dataset) -> SimpleNamespace:
+    """The ``columns`` and ``rows`` that the query ``name`` returns on ``dataset``."""
     return running_queries[name, dataset].result()

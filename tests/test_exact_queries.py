@@ -1,5 +1,6 @@
-"""Every query with an exactly defined result, against its brute-force version and its SQL."""
+"""The columns of every query, and exactly defined rows against brute-force versions and SQL."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,7 @@ BRUTE_FORCE = {
     if name in QUERIES
 }
 STATEMENTS = statements()
+GUIDE = (Path(__file__).parents[1] / "docs/queries.md").read_text()
 
 
 def run_sql(statement: str, folder: str) -> list[tuple]:
@@ -28,10 +30,16 @@ def run_sql(statement: str, folder: str) -> list[tuple]:
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_query_returns_the_expected_rows(query_rows, dataset, name):
-    assert_same_rows(query_rows, BRUTE_FORCE[name](Dataset(dataset)))
+def test_query_returns_the_expected_rows(query_result, dataset, name):
+    assert_same_rows(query_result.rows, BRUTE_FORCE[name](Dataset(dataset)))
     if name in STATEMENTS:
-        assert_same_rows(query_rows, run_sql(STATEMENTS[name], dataset))
+        assert_same_rows(query_result.rows, run_sql(STATEMENTS[name], dataset))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_has_the_documented_columns(query_result, name):
+    (section,) = (text for text in GUIDE.split("\n### ") if text.startswith(f"{name}\n"))
+    assert re.findall(r"`(\w+)`\s\((\w+)\)", section) == query_result.columns
 
 
 def test_every_statement_is_compared_with_a_query():
