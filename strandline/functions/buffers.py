@@ -89,3 +89,19 @@ def places_of_frequent(values: np.ndarray, allowed: int) -> np.ndarray:
     ordered = np.sort(values)
     frequent = ordered[allowed:][ordered[allowed:] == ordered[:-allowed]]
     return np.flatnonzero(pc.is_in(values, pa.array(frequent))) if len(frequent) else frequent
+
+
+def spanning_stars(edges: np.ndarray) -> dict[str, np.ndarray]:
+    """Within a task: the fewest edges that connect the same nodes as two rows of edge ends."""
+    encoded = pa.array(edges.ravel()).dictionary_encode()
+    nodes, ends = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(2, -1)
+    own = np.arange(len(nodes), dtype=ends.dtype)
+    root = own.copy()
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, jumped := root[root]):
+            root = jumped
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    leaves = root != own
+    return {"a": nodes[leaves], "b": nodes[root[leaves]]}

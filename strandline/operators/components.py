@@ -1,43 +1,39 @@
-"""Connected components of large graphs.
+"""Connected components of large graphs, by contraction with joins and aggregates alone.
 
-Two kinds of step shrink the graph. Each task replaces the edges that it holds by stars that
-connect the same nodes. Across tasks, every node merges into the neighbour with the smallest hash,
-which removes a constant share of the nodes per pass even on long chains (Bögeholz, Brand and
-Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every node merges with the others that have the same least neighbour. That collapses
+stars and cliques at once, but not a chain whose ids rise along it. So a pass that fails to halve
+the edges is followed by one that orders the nodes by a hash, which removes a constant share of the
+nodes of any graph (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.buffers import gathered
-from strandline.operators.skew import salted_join
-from strandline.workspace import materialize, materialize_measured
-
-EDGES_PER_TASK = 2_000_000
-EDGE_COLUMNS = "a bigint, b bigint"
+from strandline.operators.skew import salted_join, with_totals
+from strandline.workspace import materialize, materialize_counted, release, stores_result
 
 
+@stores_result
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a graph given as two columns of 64-bit ids.
+    """Label the nodes of a graph given as two columns of non-null ids of any ordered type.
 
-    The result has ``node`` and ``component``, the id of some node of the same component. A node
-    that is left out is its own label.
+    The result has ``node`` and ``component``, the least id that the node can reach. A node that
+    is left out is its own label.
     """
-    edges, n_edges = _thinned(edges.toDF("a", "b"))
-    merges = []
-    while n_edges > EDGES_PER_TASK:
-        merges.append(_choose_leaders(edges, seed=len(merges)))
-        edges, n_edges = _thinned(_merge_into_leaders(edges, merges[-1]))
-    # What is left is known to fit one task, where its stars are the components.
-    labels = materialize(_stars(edges.coalesce(1)).toDF("node", "component"), "components")
+    edges, n_edges = _distinct_edges(edges.toDF("a", "b"))
+    merges, by_hash = [], False
+    while n_edges:
+        merges.append(_hashed_leaders(edges, len(merges)) if by_hash else _least_leaders(edges))
+        merged, n_left = _distinct_edges(_between_leaders(edges, merges[-1]))
+        release(edges)
+        by_hash = not by_hash and 2 * n_left > n_edges
+        edges, n_edges = merged, n_left
+    labels = merges.pop() if merges else edges
     for leaders in reversed(merges):
-        own_labels = with_component(leaders, "leader", labels).select("node", "component")
-        labels = materialize(own_labels, "components")
-    return labels
+        followed = with_component(leaders, "leader", labels).select("node", "component")
+        labels, superseded = materialize(followed, "labels"), labels
+        release(leaders, superseded)
+    return labels.toDF("node", "component").where(F.col("node") != F.col("component"))
 
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
@@ -46,47 +42,37 @@ def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("_label", node)).drop("_label")
 
 
-def _thinned(edges: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_measured(_stars(edges).distinct(), "edges", F.count("*"))
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    a, b = F.col("a"), F.col("b")
-    lower = F.when(F.xxhash64(a, F.lit(seed)) < F.xxhash64(b, F.lit(seed)), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("offer"))
-    best = F.min_by("offer", F.xxhash64("offer", F.lit(seed)))
-    return materialize(offers.groupBy("node").agg(best.alias("leader")), "leaders")
+def join_components(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels that result from further ``links``, which are given between components."""
+    coarser = connected_components(links)
+    moved = with_component(labels.toDF("node", "part"), "part", coarser)
+    return moved.select("node", "component").union(coarser)
 
 
-def _merge_into_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace both ends by their leaders. Only ``b``, the centre of a star, can be a hot key."""
-    half_done = salted_join(edges, leaders.toDF("b", "leader_b"), ["b"])
-    done = half_done.join(leaders.toDF("a", "leader_a"), "a")
-    return done.select("leader_a", "leader_b").toDF("a", "b")
+def _distinct_edges(edges: DataFrame) -> tuple[DataFrame, int]:
+    """Each edge once and without loops, from the greater end ``a`` to the lesser end ``b``."""
+    downwards = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return materialize_counted(downwards.where(F.col("a") != F.col("b")).distinct(), "edges")
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Edges from ``a`` to a centre ``b`` that connect the same nodes, in bounded memory."""
+def _least_leaders(edges: DataFrame) -> DataFrame:
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "b")
+    return materialize(offers.groupBy("node").agg(F.min("b").alias("leader")), "leaders")
 
-    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (np.stack([ends.to_numpy() for ends in batch.columns]) for batch in batches)
-        for portion in gathered(pieces, EDGES_PER_TASK + 1):
-            yield pa.record_batch(spanning_stars(portion))
 
-    return edges.mapInArrow(to_stars, EDGE_COLUMNS)
+def _hashed_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Nodes with the same least hash around them merge, under the least of their ids."""
+    lower = F.least(*(F.xxhash64(end, F.lit(seed)) for end in ("a", "b")))
+    owner = F.when(F.xxhash64("a", F.lit(seed)) == lower, F.col("a")).otherwise(F.col("b"))
+    offers = edges.select(
+        F.explode(F.array("a", "b")).alias("node"), owner.alias("offer"), lower.alias("rank")
+    )
+    chosen = offers.groupBy("node").agg(F.min_by("offer", "rank").alias("offer"))
+    named = with_totals(chosen, ["offer"], F.min("node").alias("leader"))
+    return materialize(named.select("node", "leader"), "leaders")
 
 
-def spanning_stars(edges: np.ndarray) -> dict[str, np.ndarray]:
-    """Within a task: the fewest edges that connect the same nodes as two rows of edge ends."""
-    encoded = pa.array(edges.ravel()).dictionary_encode()
-    nodes, ends = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(2, -1)
-    own = np.arange(len(nodes), dtype=ends.dtype)
-    root = own.copy()
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(root, jumped := root[root]):
-            root = jumped
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    leaves = root != own
-    return {"a": nodes[leaves], "b": nodes[root[leaves]]}
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    half_done = salted_join(edges, leaders.toDF("b", "leader_b"), ["b"])
+    done = salted_join(half_done, leaders.toDF("a", "leader_a"), ["a"], probe=edges)
+    return done.select("leader_a", "leader_b").toDF("a", "b")

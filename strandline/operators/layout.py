@@ -2,42 +2,23 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-# With less input than this for each core, a scan has too few splits or row groups for all cores.
-_BYTES_PER_CORE = 8 << 20
-_BYTES_PER_COSTLY_TASK = 1 << 20
 _PARTITION_SETTINGS = (
     "spark.sql.shuffle.partitions",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of all that ``rows`` are computed from, without a job; huge where it is unknown."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-
-
 def all_tasks(spark: SparkSession) -> int:
-    """The session's full number of shuffle partitions, and at least one for each core."""
-    configured = [int(spark.conf.get(setting) or 0) for setting in _PARTITION_SETTINGS]
+    """The number of shuffle partitions that the session was given, and at least one per core."""
+    configured = [int(spark.conf.get(setting, None) or 0) for setting in _PARTITION_SETTINGS]
     return max(spark.sparkContext.defaultParallelism, *configured)
 
 
-def tasks_for(*tables: DataFrame) -> int:
-    """Between one task per core and ``all_tasks``, by the size of the tables' input."""
-    spark = tables[0].sparkSession
-    by_size = sum(map(input_bytes, tables)) // _BYTES_PER_COSTLY_TASK
-    return min(max(by_size, spark.sparkContext.defaultParallelism), all_tasks(spark))
-
-
 def fan_out(rows: DataFrame, *by: str | Column) -> DataFrame:
-    """Shuffle into enough partitions for costly work; Spark will not merge them again."""
-    return rows.repartition(tasks_for(rows), *by)
+    """Shuffle into all tasks for costly work; Spark will not merge the partitions again."""
+    return rows.repartition(all_tasks(rows.sparkSession), *by)
 
 
 def spread(scan: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Repartition a scan as asked; by default only if it is too small to keep all cores busy."""
-    if partitions:
-        return scan.repartition(partitions)
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if input_bytes(scan) < cores * _BYTES_PER_CORE else scan
+    """Repartition a scan if the caller asks for it; by default its splits are the tasks."""
+    return scan.repartition(partitions) if partitions else scan

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.operators.skew import has_hot_key, number_rows, salted_join
+from strandline.operators.skew import number_rows, salted_join
 from strandline.tables import READ_PAIRS, READS, RECORD_KEY
 
 _MATE_FILE = r"(?s)\A(.*)_R([12])\.(?:fastq|fq)\z"
@@ -43,7 +43,7 @@ def match_mates(reads: DataFrame, *, small_files: bool = False) -> DataFrame:
     files that one task has read whole cannot have any.
     """
     keyed, same_mate = _with_pair_id(READS.check(reads)), [*_PAIR, "mate"]
-    if small_files or not has_hot_key(keyed, _PAIR):
+    if small_files:
         turn = F.row_number().over(Window.partitionBy(*same_mate).orderBy(*RECORD_KEY))
         in_turns = keyed.repartition(*_PAIR).withColumn("turn", turn)
     else:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.functions.buffers import gathered, places_of_frequent, run_bounds
+from strandline.functions.buffers import gathered, places_of_frequent, run_bounds, spanning_stars
 from strandline.functions.columns import bind, set_hash
 from strandline.functions.letters import cut, reverse_complement
 from strandline.functions.windows import MAX_K, scan_windows
@@ -274,7 +274,7 @@ def _links(reads: DataFrame, k: int, max_holders: int) -> DataFrame:
         sizes = np.diff(bounds)
         centres = np.repeat(holders[bounds[:-1]], sizes)
         linking = np.repeat(sizes <= max_holders, sizes) & (holders != centres)
-        return components.spanning_stars(np.stack((holders[linking], centres[linking])))
+        return spanning_stars(np.stack((holders[linking], centres[linking])))
 
     blocks = reads.select("read", "sequence").mapInArrow(to_blocks, bulk.BLOCK_COLUMNS)
     return bulk.reduce_blocks(blocks, thinned, stars, components.EDGE_COLUMNS)

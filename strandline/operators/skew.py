@@ -9,93 +9,93 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.operators.layout import input_bytes, tasks_for
-from strandline.workspace import materialize
+from strandline.operators.layout import all_tasks, fan_out
+from strandline.workspace import materialize, materialize_counted, release
 
-SMALL_INPUT_BYTES = 8 << 20
-ROWS_PER_SALT = 200_000
-MAX_HOT_KEYS = 10_000
-MAX_SALTS = 4096
 ROWS_PER_BLOCK = 500
-_PROBES_PER_SALT = 50
-_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SHARES_PER_TASK = 2
+_PROBED_FRACTION = 0.02
+_LEAST_PROBES = 8
 
 Order = Sequence[str | Column]
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` with the rows of each hot key spread over many tasks.
 
-    Hot keys are found in one extra pass, so ``rows`` should be cheap to read; input that one task
-    could handle alone is spared that pass. The probe decides only where rows go, never whether
-    they match. ``how`` is inner, left, left_semi or left_anti.
+    Hot keys are found in one extra pass over ``rows``, or over ``probe``, a cheaper table with the
+    same keys. That pass decides only where rows go, never whether they match. ``how`` is inner,
+    left, left_semi or left_anti.
     """
-    is_small = input_bytes(rows) < SMALL_INPUT_BYTES
-    hot = None if is_small else _hot_keys(rows, keys, ROWS_PER_SALT)
+    hot = _hot_keys(rows if probe is None else probe, keys)
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    one_salt, all_salts = _salted(rows, lookup, keys, hot)
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot), "_key", "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    one_salt = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    all_salts = with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return one_salt.join(all_salts, [*keys, "_salt"], how).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join for keys that can have many rows on both sides.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of all keys with more than half a task's share of the rows, and their salts.
 
-    The work on a key is the product of its rows, which no size in bytes reveals. The ``left`` rows
-    of such a key are therefore dealt out in small blocks over all tasks.
+    There cannot be more such keys than twice the number of tasks, which bounds the broadcast.
     """
-    crowded = _hot_keys(left, keys, ROWS_PER_BLOCK)
-    if crowded is None:
-        return left.join(right, list(keys))
-    return join_in_all_tasks(*_salted(left, right, keys, crowded), [*keys, "_salt"]).drop("_salt")
+    probes = rows.select(F.xxhash64(*keys).alias("_key")).sample(_PROBED_FRACTION, seed=1)
+    counts = probes.groupBy("_key").count()
+    n_shares = _SHARES_PER_TASK * all_tasks(rows.sparkSession)
+    share = F.greatest(counts.agg(F.sum("count")).scalar() / n_shares, F.lit(_LEAST_PROBES))
+    salted = counts.select("_key", F.ceil(F.col("count") / share).alias("_salts"))
+    hot = salted.where(F.col("_salts") > 1).toArrow()
+    return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
-def join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join that Spark will not squeeze into one task because its inputs look small."""
-    n_tasks = tasks_for(left, right)
-    left, right = (side.repartition(n_tasks, *keys) for side in (left, right))
-    return left.join(right.hint("merge"), list(keys))
-
-
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some key has more rows than one task should get. This costs a pass over the keys."""
-    return _hot_keys(rows, keys, ROWS_PER_SALT) is not None
-
-
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame | None:
-    """The hashes of the hottest keys with their numbers of salts: at most ``MAX_HOT_KEYS`` rows."""
-    probes_per_salt = min(_PROBES_PER_SALT, rows_per_salt)
-    n_salts = F.least(F.ceil(F.count("*") / probes_per_salt), F.lit(MAX_SALTS))
-    hottest = (
-        rows.select(F.xxhash64(*keys).alias("_key"))
-        .sample(probes_per_salt / rows_per_salt, seed=1)
-        .groupBy("_key")
-        .agg(n_salts.alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-        .toArrow()
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that can have many rows on both sides.
+
+    The work on a key is the product of its rows, which no size in bytes reveals. Both sides of
+    every crowded key are therefore cut into blocks, and each pair of blocks meets on its own.
+    """
+    sides = left.select(*keys, F.lit(1).alias("_is_left")).union(right.select(*keys, F.lit(0)))
+    sizes = sides.groupBy(*keys).agg(
+        F.sum("_is_left").alias("_n_left"), F.sum(1 - F.col("_is_left")).alias("_n_right")
     )
-    return rows.sparkSession.createDataFrame(hottest) if hottest.num_rows else None
+    n_left, n_right = (F.greatest(size, F.lit(1)) for size in ("_n_left", "_n_right"))
+    is_crowded = F.greatest(n_left, n_right) > ROWS_PER_BLOCK
+    crowded, n_crowded = materialize_counted(sizes.where(is_crowded), "crowded-keys")
+    if not n_crowded:
+        release(crowded)
+        return left.join(right, list(keys))
 
+    def in_blocks(side: DataFrame, own: str, size: Column, other: str, other_size: Column):
+        return (
+            salted_join(side, crowded, keys, "left")
+            .withColumn(own, own_block(F.struct(*side.columns), size))
+            .withColumn(other, every_block(other_size))
+            .drop("_n_left", "_n_right")
+        )
 
-def _salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Give each of ``rows`` one ``_salt`` of its key, and repeat ``lookup`` for all of them."""
-    n_salts = F.coalesce("_salts", F.lit(1))
+    return join_in_all_tasks(
+        in_blocks(left, "_left_block", n_left, "_right_block", n_right),
+        in_blocks(right, "_right_block", n_right, "_left_block", n_left),
+        [*keys, "_left_block", "_right_block"],
+    ).drop("_left_block", "_right_block")
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys))
-        marked = marked.join(F.broadcast(hot_keys), "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    return (
-        with_salt(rows, F.pmod(F.xxhash64(*rows.columns), n_salts)),
-        with_salt(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1))),
-    )
+def join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of bounded blocks, which Spark must not squeeze into one task as small."""
+    return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), list(keys))
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
@@ -104,10 +104,10 @@ def with_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFr
 
 
 def _n_blocks(group_size: Column) -> Column:
-    return F.least(F.ceil(group_size / ROWS_PER_BLOCK), F.lit(MAX_SALTS))
+    return F.ceil(group_size / ROWS_PER_BLOCK)
 
 
-def own_block(member: str, group_size: Column) -> Column:
+def own_block(member: str | Column, group_size: Column) -> Column:
     """The block of its group that a member falls into.
 
     Joined with ``every_block`` on the other side, it cuts a many-to-many match on one key into
@@ -147,27 +147,32 @@ def running_total(
     )
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1, for orders that have no natural sections.
+def range_sorted_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str
+) -> DataFrame:
+    """Like ``running_total``, for orders that have no natural sections. ``keys`` may be empty.
 
     Range partitions serve as sections. They are stored, as their bounds differ from run to run.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     stored = materialize(ranged, name)
-    return running_total(stored, keys, order, F.col("_range"), F.lit(1), name).drop("_range")
+    return running_total(stored, keys, order, F.col("_range"), value, name).drop("_range")
+
+
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1, however large the group is."""
+    return range_sorted_total(rows, keys, order, F.lit(1), name)
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], order: Order, n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
-    Up to a configured ``n``, Spark applies the limit before the shuffle as well. Beyond it, groups
-    are first thinned out in salted pieces.
+    Each group is first thinned out in salted pieces, one for each task.
     """
 
     def first_of(candidates: DataFrame, *group: str | Column) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn("rank", rank).where(F.col("rank") <= n)
 
-    if n > int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
-        rows = first_of(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(MAX_SALTS)))
-    return first_of(rows, *keys)
+    piece = F.pmod(F.xxhash64(*rows.columns), F.lit(all_tasks(rows.sparkSession)))
+    return first_of(first_of(rows, *keys, piece), *keys)

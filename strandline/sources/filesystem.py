@@ -6,7 +6,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as an object of that library."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -18,7 +19,7 @@ def literal_pattern(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
@@ -31,13 +32,13 @@ def require_absent(spark: SparkSession, *paths: str | None) -> None:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The one full spelling of a path, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def require_file(spark: SparkSession, path: str) -> None:
     """Refuse a path that is missing or names a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"no such file: {path}")
     if system.getFileStatus(location).isDirectory():
@@ -46,13 +47,13 @@ def require_file(spark: SparkSession, path: str) -> None:
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last component of every path that matches ``pattern``."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [status.getPath().getName() for status in system.globStatus(location) or ()]
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches ``pattern``."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve(spark, pattern)
     return bool(system.globStatus(location))
 
 
@@ -64,7 +65,7 @@ def indexed_files(scan: DataFrame) -> list[str]:
 
 def ends_with(spark: SparkSession, path: str, ending: str) -> bool:
     """Whether the last bytes of a file are ``ending``."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     expected = ending.encode()
     stream = system.open(location)
     try:
@@ -77,21 +78,21 @@ def ends_with(spark: SparkSession, path: str, ending: str) -> bool:
 def publish(spark: SparkSession, finished: str, path: str) -> None:
     """Give a finished file or folder its final name in one step. Nothing is overwritten."""
     require_absent(spark, path)
-    system, target = _resolve(spark, path)
-    if not system.rename(_resolve(spark, finished)[1], target):
+    system, target = resolve(spark, path)
+    if not system.rename(resolve(spark, finished)[1], target):
         raise OSError(f"could not rename {finished} to {path}")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are not there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def write_small_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
-    system, location = _resolve(spark, draft)
+    system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
         stream.write(text.encode())
@@ -102,7 +103,7 @@ def write_small_file(spark: SparkSession, path: str, text: str) -> None:
 
 def read_small_file(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from strandline.functions.columns import without_prefix
-from strandline.operators.layout import tasks_for
+from strandline.operators.layout import all_tasks
 from strandline.session import temporary_defaults
 from strandline.sources import filesystem
 from strandline.sources.files import as_file_table
@@ -72,7 +72,7 @@ def replay(table: DataFrame, job: StreamJob, batches_per_run: Sequence[int] = (2
     table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/held")
     filesystem.make_folder(spark, f"{folder}/inbox")
     # A stream's partitions are never merged, and each of them checkpoints its state in every batch.
-    settings = {"spark.sql.shuffle.partitions": str(tasks_for(table))}
+    settings = {"spark.sql.shuffle.partitions": str(all_tasks(spark))}
     if filesystem.qualified(spark, folder).startswith("file:"):
         settings |= _MOUNTED_CHECKPOINTS
     deliveries = iter(range(sum(batches_per_run)))

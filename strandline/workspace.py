@@ -1,27 +1,40 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Lineage is cut by writing Parquet there, so the loss of an executor never loses a result that
-later steps depend on.
+later steps depend on. A table is deleted again as soon as nothing is left to read it.
 """
 
 import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.reporting import observed
+from strandline.session import temporary_defaults
+from strandline.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, the shuffle files that led to it only take up the executors' disks.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 Result = TypeVar("Result")
 
+# Only the tables that ``materialize`` wrote in this process are known here, and can be deleted.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_scope: ContextVar[list[DataFrame] | None] = ContextVar("temporary_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -46,8 +59,51 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_defaults(spark, _WHILE_WRITING):
+        rows.write.parquet(path)
+    return _adopt(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def _adopt(table: DataFrame, path: str) -> DataFrame:
+    _own_tables[table] = path
+    if (scope := _open_scope.get()) is not None:
+        scope.append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            system, location = resolve(table.sparkSession, path)
+            system.delete(location, True)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release all tables that this thread materializes in the block, at its end."""
+    made: list[DataFrame] = []
+    token = _open_scope.set(made)
+    try:
+        yield
+    finally:
+        _open_scope.reset(token)
+        release(*made)
+
+
+def stores_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator leave one table behind, its result, however many it needs on the way."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        with temporary_tables():
+            result = operator(*arguments, **options)
+            if result not in _own_tables:
+                result = materialize(result, operator.__name__.strip("_"))
+            path = _own_tables.pop(result)
+        return _adopt(result, path)
+
+    return run
 
 
 def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tuple:
@@ -59,6 +115,11 @@ def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tupl
     return stored, *(values.get(name) or 0 for name in named)
 
 
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """The materialized ``rows`` and their number."""
+    return materialize_measured(rows, label, F.count("*"))
+
+
 def numbered(rows: DataFrame, id_column: str) -> DataFrame:
     """Give each row a unique 64-bit id, and store the rows so that retries cannot change it."""
     return materialize(rows.withColumn(id_column, F.monotonically_increasing_id()), id_column)
