@@ -28,12 +28,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         release(edges)
         by_hash = not by_hash and 2 * n_left > n_edges
         edges, n_edges = merged, n_left
-    labels = merges.pop() if merges else edges
+    has_moved = F.col("node") != F.col("component")
+    labels = (merges.pop() if merges else edges).toDF("node", "component").where(has_moved)
     for leaders in reversed(merges):
         followed = with_component(leaders, "leader", labels).select("node", "component")
-        labels, superseded = materialize(followed, "labels"), labels
+        labels, superseded = materialize(followed.where(has_moved), "labels"), labels
         release(leaders, superseded)
-    return labels.toDF("node", "component").where(F.col("node") != F.col("component"))
+    return labels
 
 
 def with_component(rows: DataFrame, node: str, labels: DataFrame) -> DataFrame:

@@ -33,9 +33,10 @@ def salted_join(
     same keys. That pass decides only where rows go, never whether they match. ``how`` is inner,
     left, left_semi or left_anti.
     """
-    hot = _hot_keys(rows if probe is None else probe, keys)
+    plain = rows.join(lookup, list(keys), how)
+    hot = _hot_keys(rows if probe is None else probe, keys) if _is_shuffled(plain) else None
     if hot is None:
-        return rows.join(lookup, list(keys), how)
+        return plain
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
@@ -47,6 +48,14 @@ def salted_join(
     return one_salt.join(all_salts, [*keys, "_salt"], how).drop("_salt")
 
 
+def _is_shuffled(join: DataFrame) -> bool:
+    """Whether Spark plans to move the rows by key. If it does not, no key can be hot."""
+    step = join._jdf.queryExecution().sparkPlan()
+    while step.nodeName() == "Project":
+        step = step.child()
+    return step.nodeName() != "BroadcastHashJoin"
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of all keys with more than half a task's share of the rows, and their salts.
 
