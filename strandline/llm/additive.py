@@ -40,7 +40,7 @@ class AdditiveModel:
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each example."""
-        return _sigmoid(self.intercept + self.contributions(features).sum(axis=0))
+        return _sigmoid(sum(self.contributions(features), self.intercept))
 
 
 def fit_additive(features: np.ndarray, labels: np.ndarray, n_pairs: int) -> AdditiveModel:

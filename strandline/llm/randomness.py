@@ -21,8 +21,6 @@ ALPHABETS = {
     "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
 }
 
-_LEAST_P = 1e-300
-
 
 def _kind_of(symbol: str) -> tuple[bool, bool, bool, bool]:
     return symbol.isdigit(), symbol.isupper(), symbol.islower(), symbol in "aeiouAEIOU"
@@ -39,7 +37,7 @@ def infer_encoding(token: str) -> str | None:
 
 
 def battery_p_value(token: str, encoding: str) -> float:
-    """The tests' p-values combined by Fisher's method: about uniform for random tokens, else tiny."""
+    """The tests' least p-value with Šidák's correction: about uniform for random tokens."""
     alphabet = ALPHABETS[encoding]
     values = list(map(alphabet.index, token))
     p_values = (
@@ -47,8 +45,7 @@ def battery_p_value(token: str, encoding: str) -> float:
         runs_p_value(values, len(alphabet)),
         serial_p_value(values),
     )
-    statistic = -2 * sum(math.log(max(p, _LEAST_P)) for p in p_values)
-    return chi_squared_tail(statistic, 2 * len(p_values))
+    return 1 - (1 - min(p_values)) ** len(p_values)
 
 
 def uniformity_p_values(token: str, encoding: str) -> tuple[float, float]:
