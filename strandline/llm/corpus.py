@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strandline.operators.sieve import sift
 from strandline.session import apply_defaults
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,6 +41,12 @@ def identified(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), *columns)
 
 
+def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add its ``text`` to each ``doc_id``, without shuffling the texts that nobody asks for."""
+    likely = sift(identified(docs, "text"), F.xxhash64("doc_id"), wanted.select(F.xxhash64("doc_id")))
+    return likely.join(wanted, "doc_id")
+
+
 def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join results by ``doc_id``; they replace the columns of the same names."""
     replaced = [name for name in results.columns if name != "doc_id"]

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions.columns import bind, once
 from strandline.llm.corpus import attach, identified, indices, whole_text
+from strandline.operators.sieve import sift
 from strandline.operators.skew import many_to_many_join
 from strandline.workspace import materialize, stores_result
 
@@ -38,7 +39,6 @@ UNITS = frozenset(
 NUMBER, NAME, UNIT = 1, 2, 3
 
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}|[%$€£¥°]"
-_FILTER_ROWS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -164,20 +164,10 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
 def _document_windows(
     docs: DataFrame, widths: Sequence[int], known: DataFrame, units: frozenset[str]
 ) -> DataFrame:
-    """The corpus's windows that pass a Bloom filter of the ``known`` ones; few others do.
-
-    The filter is a table of 64-bit words. It has at most ``_FILTER_ROWS`` of them however large
-    the benchmark is, so it can be broadcast, and the corpus is not shuffled.
-    """
-    window = F.col("window")
-    row = window.bitwiseAND(_FILTER_ROWS - 1)
-    one, two = (F.expr(f"shiftleft(1L, int(shiftright(window, {n}) & 63))") for n in (32, 40))
-    bits = one.bitwiseOR(two)
-    bloom = known.groupBy(row.alias("row")).agg(F.bit_or(bits).alias("set_bits"))
+    """The corpus's windows that may be ``known``; all others are dropped where they are read."""
     templates = identified(docs, once(template(whole_text(), units)))
     windows = _with_windows(templates.withColumn("width", F.explode(F.lit(list(widths)))), widths)
-    may_be_known = (row == F.col("row")) & (F.col("set_bits").bitwiseAND(bits) == bits)
-    return windows.join(F.broadcast(bloom), may_be_known).select(
+    return sift(windows, F.col("window"), known.select("window")).select(
         "window",
         "doc_id",
         F.col("start").alias("found_at"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from strandline.functions.buffers import neighbouring_groups, rebatched, spanning_stars
 from strandline.llm.characters import text_function
-from strandline.llm.corpus import identified
+from strandline.llm.corpus import with_texts
 from strandline.llm.linking import linked_groups
 from strandline.llm.sketches import least_shared, shared_counts, shingle_sets, union_samples
 from strandline.operators.components import with_component
@@ -165,7 +165,7 @@ def _verified(members: DataFrame, docs: DataFrame, resemblance: Resemblance) ->
     )
     places = F.collect_list(F.struct("tile", "component")).alias("places")
     wanted = members.groupBy(F.col("node").alias("doc_id")).agg(places)
-    texts = identified(docs, "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    texts = with_texts(wanted, docs).dropDuplicates(["doc_id"])
     sets = texts.select("places", full_set(F.col("text")).alias("shingles"))
     in_tiles = sets.select(F.inline("places"), "shingles")
     return _for_each_tile(in_tiles, spanning_links, "a bigint, b bigint")
