@@ -5,27 +5,49 @@ from pyspark.sql import functions as F
 
 from strandline.functions.columns import bind
 
+_LEAST_LOOKAHEAD, _MOST_LOOKAHEAD = 2, 256
+
 
 def within_edit_distance(one: Column, other: Column, allowed: Column) -> Column:
     """Whether two texts of words joined by single spaces are at most ``allowed`` edits apart.
 
-    Rewriting each word that differs from its counterpart is one way to get from one text to the
+    Matching equal words greedily and rewriting the gaps is one way to get from one text to the
     other, and settles most pairs. Otherwise Levenshtein's algorithm decides, on the part between
     the first and the last difference.
     """
 
     def decide(ours: Column, theirs: Column) -> Column:
-        return (_cost_word_by_word(ours, theirs) <= allowed) | _middles_within(ours, theirs, allowed)
+        return (_greedy_cost(ours, theirs) <= allowed) | _middles_within(ours, theirs, allowed)
 
     return bind(F.split(one, " "), lambda a: bind(F.split(other, " "), lambda b: decide(a, b)))
 
 
-def _cost_word_by_word(ours: Column, theirs: Column) -> Column:
-    def rewriting(word: Column, counterpart: Column) -> Column:
-        longer = F.greatest(F.length(word), F.length(counterpart))
-        return F.when(word == counterpart, 0).when(word != counterpart, longer).otherwise(longer + 1)
+def _greedy_cost(ours: Column, theirs: Column) -> Column:
+    """An upper bound of the distance. The longer no word has matched, the further on one may."""
+
+    def state(n_passed: Column, unmatched: Column, cost: Column) -> Column:
+        fields = {"n_passed": n_passed, "unmatched": unmatched, "cost": cost}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def cost_with_gap(so_far: Column, n_skipped: Column) -> Column:
+        skipped = F.array_append(F.slice(theirs, so_far.n_passed + 1, n_skipped), "")
+        return so_far.cost + F.greatest(so_far.unmatched, F.length(F.array_join(skipped, " ")))
+
+    def step(so_far: Column, word: Column) -> Column:
+        def after_search(found: Column) -> Column:
+            matched = state(so_far.n_passed + found, F.lit(0), cost_with_gap(so_far, found - 1))
+            missed = state(so_far.n_passed, so_far.unmatched + F.length(word) + 1, so_far.cost)
+            return F.when(found > 0, matched).otherwise(missed)
+
+        widened = _LEAST_LOOKAHEAD + F.shiftright(so_far.unmatched, 2)
+        reach = F.least(widened, F.lit(_MOST_LOOKAHEAD))
+        found = F.array_position(F.slice(theirs, so_far.n_passed + 1, reach), word).cast("int")
+        in_step = (so_far.unmatched == 0) & (F.get(theirs, so_far.n_passed) == word)
+        onward = state(so_far.n_passed + 1, F.lit(0), so_far.cost)
+        return F.when(in_step, onward).otherwise(bind(found, after_search))
 
-    return F.aggregate(F.zip_with(ours, theirs, rewriting), F.lit(0), lambda a, b: a + b)
+    start = state(F.lit(0), F.lit(0), F.lit(0))
+    return F.aggregate(ours, start, step, lambda end: cost_with_gap(end, F.size(theirs)))
 
 
 def _middles_within(ours: Column, theirs: Column, allowed: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.columns import bind, once
-from strandline.llm.corpus import attach, identified, indices, unused_name, with_fields
+from strandline.llm.corpus import attach, identified, indices, unused_name, with_fields, with_texts
 from strandline.llm.edits import within_edit_distance
 from strandline.llm.linking import linked_groups
 from strandline.operators.layout import fan_out
@@ -24,6 +24,10 @@ from strandline.workspace import materialize, materialize_counted, stores_result
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BITS = 64
+_LANE_BITS = 13
+_MAJORITY_BIT = 10
+_MOST_VOTES = 2000
+_LEAST_VOTING_BYTES = 4
 _LINES_PER_KEY = 128
 _LINES_PER_BUCKET = 2048
 _LINES_PER_FIRST_TILE = 8
@@ -56,28 +60,29 @@ def drop_repeated_lines(
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, a hash of the normalised ``content`` and ``simhash`` of each line.
 
-    Each distinct word votes on every bit with a weight that grows with its length, as its share of
-    the edit distance does. Numbers, which change most often, only break ties.
+    Each word votes on every bit, except short words, which most lines have, and numbers, which
+    change most often. A line without any vote has its ``content`` as its SimHash.
     """
     lines = identified(docs, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = _normal_words(F.col("line"))
-    hashed = bind(words, lambda w: F.struct(F.xxhash64(w).alias("content"), w.alias("words")))
-    line, word = ("doc_id", "line_no", "content"), F.col("word")
+    word = F.col("word")
+    has_vote = (F.octet_length(word) >= _LEAST_VOTING_BYTES) & (word > ":")
     votes = (
-        lines.select("doc_id", "line_no", once(hashed))
-        .select(*line, F.explode(F.array_distinct("words")).alias("word"))
-        .withColumn("weight", F.when(word < ":", 1).otherwise(4 * F.octet_length(word)))
-        .select(*line, F.col("weight").cast("bigint"), F.xxhash64(word).alias("bits"))
+        lines.withColumn("words", _normal_words(F.col("line")))
+        .withColumn("content", F.xxhash64("words"))
+        .select("*", F.posexplode(_electorate(F.col("words"))).alias("at", "word"))
+        .where(has_vote | (F.col("at") == 0))
+        .withColumn("bits", F.when(has_vote, F.xxhash64(word)).otherwise(0))
     )
-    # One 64-bit sum tallies two bits, in its lower and upper half.
-    half = _BITS // 2
-    pairs = [F.shiftrightunsigned("bits", n).bitwiseAND(1 << half | 1) for n in range(half)]
-    sums = [F.sum(pair * F.col("weight")).alias(f"sum_{n}") for n, pair in enumerate(pairs)]
-    tallied = votes.groupBy(*line).agg(F.sum("weight").alias("total"), *sums)
-    tallies = [F.col(f"sum_{n}").bitwiseAND((1 << half) - 1) for n in range(half)]
-    tallies += [F.shiftrightunsigned(f"sum_{n}", half) for n in range(half)]
-    bits = [F.shiftleft((2 * t > F.col("total")).cast("bigint"), n) for n, t in enumerate(tallies)]
-    return tallied.select(*line, reduce(Column.bitwiseOR, bits).alias("simhash"))
+    # One 64-bit sum tallies five bits, each in a lane of its own.
+    lanes = sum(1 << first for first in range(0, _BITS, _LANE_BITS))
+    sums = [F.sum(F.shiftright("bits", n).bitwiseAND(lanes)) for n in range(_LANE_BITS)]
+    n_votes = F.count_if(F.col("bits") != 0)
+    # Lifted by this much, exactly the tallies above half of the votes reach the majority bit.
+    lift = ((1 << _MAJORITY_BIT) - 1 - F.shiftright(n_votes, 1)) * lanes
+    won = [F.shiftright(tally + lift, _MAJORITY_BIT).bitwiseAND(lanes) for tally in sums]
+    majorities = reduce(lambda low, high: low.bitwiseOR(high), map(F.shiftleft, won, range(_BITS)))
+    simhash = F.when(n_votes > 0, majorities).otherwise(F.col("content"))
+    return votes.groupBy("doc_id", "line_no", "content").agg(simhash.alias("simhash"))
 
 
 def pigeonhole_masks(max_bits: int, n_lines: int) -> list[int]:
@@ -97,6 +102,13 @@ def _normal_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
+def _electorate(words: Column) -> Column:
+    """All words of a line or, if a lane could not count them, those with the least hashes."""
+    lots = F.transform(words, lambda word: F.struct(F.hash(word), word.alias("word")))
+    drawn = F.slice(F.sort_array(lots).word, 1, _MOST_VOTES)
+    return F.when(F.size(words) > _MOST_VOTES, drawn).otherwise(words)
+
+
 def _place() -> Column:
     return F.struct("doc_id", "line_no")
 
@@ -168,7 +180,7 @@ def _with_near_neighbour(firsts: DataFrame, max_bits: int, n_lines: int) -> Data
 def _wording(members: DataFrame, docs: DataFrame) -> DataFrame:
     """The normalised ``words`` of each ``node``. Only these few lines are read a second time."""
     wanted = members.select("node.*").groupBy("doc_id").agg(F.collect_set("line_no").alias("lines"))
-    texts = identified(docs, "text").join(wanted, "doc_id")
+    texts = with_texts(wanted, docs)
 
     def picked(lines: Column) -> Column:
         return F.transform(

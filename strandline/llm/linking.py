@@ -37,7 +37,7 @@ def linked_groups(
     """
     loads = members.groupBy("bucket").agg(F.ceil(F.sum("load") / first_load).alias("n_tiles"))
     crowded, n_crowded = materialize_counted(loads.where(F.col("n_tiles") > 1), "crowded-buckets")
-    sized = materialize(salted_join(members, crowded, ["bucket"], "left"), "members")
+    sized = salted_join(members, crowded, ["bucket"], "left")
     labels = connected_components(links_in_tiles(_dealt(sized)))
     if not n_crowded:
         return labels
