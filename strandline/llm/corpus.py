@@ -43,8 +43,8 @@ def identified(docs: DataFrame, *columns: str | Column) -> DataFrame:
 
 def with_texts(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """Add its ``text`` to each ``doc_id``, without shuffling the texts that nobody asks for."""
-    likely = sift(identified(docs, "text"), F.xxhash64("doc_id"), wanted.select(F.xxhash64("doc_id")))
-    return likely.join(wanted, "doc_id")
+    key = F.xxhash64("doc_id")
+    return sift(identified(docs, "text"), key, wanted.select(key)).join(wanted, "doc_id")
 
 
 def attach(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:

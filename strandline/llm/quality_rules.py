@@ -143,7 +143,7 @@ def text_counts(text: Column) -> Column:
 
 
 def allowed_failures(n_trials: Column, rate: float, level: float) -> Column:
-    """The greatest k with P(Binomial(n_trials, rate) <= k) <= level, or -1; ``level`` is below 1."""
+    """The greatest k with P(Binomial(n_trials, rate) <= k) <= level, or -1 if there is none."""
 
     def add_term(sums: Column, k: Column) -> Column:
         high, low = F.greatest(sums.log_cdf, sums.log_term), F.least(sums.log_cdf, sums.log_term)

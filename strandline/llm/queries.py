@@ -85,7 +85,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that an earlier, similar line makes redundant."""
-    return dedupe_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
+    rewritten = dedupe_lines(_documents(spark, data_dir))
+    return rewritten.select("doc_id", "n_lines", "n_removed", "text")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

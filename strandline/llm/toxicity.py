@@ -46,7 +46,7 @@ Passage = tuple[int, int, float]
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of toxic ``terms``, which are words or stems such as 'idio*', and of all else."""
+    """The log-odds of toxic ``terms``, words or stems such as 'idio*', and of all else."""
 
     terms: dict[str, float]
     background: float = -0.01
@@ -183,8 +183,8 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     """
     cell = (2 * F.col("fold") + F.col("label")).alias("cell")
     cells = [f"n_{number}" for number in range(2 * _FOLDS)]
-    used = examples.select("family", cell, F.explode(F.array_distinct(_token_column())).alias("word"))
-    by_word = used.distinct().groupBy("word")
+    word = F.explode(F.array_distinct(_token_column())).alias("word")
+    by_word = examples.select("family", cell, word).distinct().groupBy("word")
     words = by_word.agg(*(F.count_if(F.col("cell") == n).alias(c) for n, c in enumerate(cells)))
     words = materialize(words, "word-counts")
     n_words, *totals = words.agg(F.count("*"), *(F.zeroifnull(F.sum(c)) for c in cells)).first()
@@ -202,7 +202,9 @@ def _lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     ]
 
 
-def _leaning_terms(words: DataFrame, cells: list[str], toxic_share: float, at_most: int) -> pa.Table:
+def _leaning_terms(
+    words: DataFrame, cells: list[str], toxic_share: float, at_most: int
+) -> pa.Table:
     """The counts of the words and stems that lean most clearly to the toxic side."""
     word = F.col("word")
     stems = [
@@ -216,7 +218,9 @@ def _leaning_terms(words: DataFrame, cells: list[str], toxic_share: float, at_mo
     return counts.where(excess > 1).orderBy(F.desc(excess), "term").limit(at_most).toArrow()
 
 
-def _significant(terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, n_tests: int) -> Lexicon:
+def _significant(
+    terms: np.ndarray, counts: np.ndarray, totals: np.ndarray, n_tests: int
+) -> Lexicon:
     """The terms with high log-odds that a likelihood ratio test tells from chance."""
     if not totals.all():
         return Lexicon({})
@@ -274,7 +278,7 @@ def _calibrated(lexicon: Lexicon, scans: list[dict]) -> ToxicityModel:
 
 
 def _logistic_curve(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The intercept and slope of a logistic regression with a weak prior, by damped Newton steps."""
+    """The intercept and slope of a logistic regression with a weak prior, by Newton's method."""
     design = np.stack([np.ones(len(evidence)), evidence], axis=1)
 
     def loss(curve: np.ndarray) -> float:
