@@ -71,3 +71,13 @@ def lines_of(text: Column) -> Column:
     # Trimming walks the whole text, so it is left out where there is nothing to trim.
     trimmed = F.when(text.endswith("\n"), F.rtrim(text, F.lit("\n"))).otherwise(text)
     return F.split(trimmed, "\n")
+
+
+def count_breaks(text: Column) -> Column:
+    """The number of LFs in a text."""
+    return F.octet_length(text) - F.octet_length(replace_all(text, {"\n": ""}))
+
+
+def places_where(items: Column, test: Callable[[Column], Column]) -> Column:
+    """The indices of a non-empty array for which ``test`` holds."""
+    return F.filter(F.sequence(F.lit(0), F.array_size(items) - 1), lambda at: test(at))

@@ -7,35 +7,53 @@ from pyspark.sql import functions as F
 
 from strandline.functions.buffers import flat_letters, flat_scores
 
-# One bit per base and none for N: the AND of two sequences has one bit per matching place.
-_BITS = bytes.maketrans(b"ACGTN", b"12480")
+# One bit per base and none for N: two letters match if they have a bit in common.
+_BITS = np.zeros(256, np.uint8)
+_BITS[list(b"ACGT")] = [1, 2, 4, 8]
 
-_MERGED = pa.struct(
-    {"overlap_bases": pa.int64(), "n_mismatches": pa.int64(), "merged": pa.string()}
-)
+Sequences = tuple[np.ndarray, np.ndarray]
 
-Mate = tuple[np.ndarray, np.ndarray]
 
+def _longest_overlaps(
+    left: Sequences, right: Sequences, min_overlap: int, bases_per_mismatch: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each pair's overlap, or 0, and its mismatches.
 
-def _mates(sequences: pa.Array, scores: pa.Array) -> list[Mate]:
-    letters, bounds = flat_letters(sequences)
-    values = flat_scores(scores)[0].fill_null(0).to_numpy()
-    spans = map(slice, bounds[:-1].tolist(), bounds[1:].tolist())
-    return [(letters[span], values[span]) for span in spans]
+    Each size is tried on all pairs of about the same length at once.
+    """
+    (x, x_bounds), (y, y_bounds) = left, right
+    room = np.minimum(np.diff(x_bounds), np.diff(y_bounds))
+    sizes, mismatches = np.zeros((2, len(room)), np.int64)
+    magnitudes = np.where(room >= min_overlap, np.frexp(room)[1], 0)
+    for magnitude in np.unique(magnitudes[magnitudes > 0]):
+        pairs = np.flatnonzero(magnitudes == magnitude)
+        places = np.arange(room[pairs].max())[:, None]
+        ends = _BITS[x.take(x_bounds[pairs + 1] - len(places) + places, mode="clip")]
+        starts = _BITS[y.take(y_bounds[pairs] + places, mode="clip")]
+        for size in range(min_overlap, len(places) + 1):
+            differs = (ends[-size:] & starts[:size]) == 0
+            wrong = differs.sum(axis=0, dtype=np.min_scalar_type(size))
+            fits = (wrong <= size // bases_per_mismatch) & (size <= room[pairs])
+            sizes[pairs[fits]], mismatches[pairs[fits]] = size, wrong[fits]
+    return sizes, mismatches
+
+
+def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All the places in some stretches, one after another."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def _merge(left: Mate, right: Mate, min_overlap: int, bases_per_mismatch: int) -> tuple:
-    (x, x_scores), (y, y_scores) = left, right
-    x_bits, y_bits = (int(b"0" + mate.tobytes().translate(_BITS), 16) for mate in (x, y))
-    longest = min(len(x), len(y))
-    y_bits >>= 4 * (len(y) - longest)
-    for size in range(longest, min_overlap - 1, -1):
-        mismatches = size - (x_bits & y_bits).bit_count()
-        if mismatches * bases_per_mismatch <= size:
-            shared = np.where(x_scores[-size:] >= y_scores[:size], x[-size:], y[:size])
-            return size, mismatches, b"".join((x[:-size], shared, y[size:]))
-        y_bits >>= 4
-    return None, None, None
+def _spliced(left: Sequences, right: Sequences, scores: list, sizes: np.ndarray) -> pa.Array:
+    (x, x_bounds), (y, y_bounds), (x_scores, y_scores) = left, right, scores
+    bounds = x_bounds + y_bounds - np.concatenate(([0], np.cumsum(sizes)))
+    in_x, in_y = _stretches(x_bounds[1:] - sizes, sizes), _stretches(y_bounds[:-1], sizes)
+    y_stays = np.ones(len(y), bool)
+    y_stays[in_y] = y_scores[in_y] > x_scores[in_x]
+    merged = np.empty(bounds[-1], np.uint8)
+    merged[_stretches(bounds[:-1], np.diff(x_bounds))] = x
+    merged[_stretches(bounds[1:] - np.diff(y_bounds), np.diff(y_bounds))[y_stays]] = y[y_stays]
+    buffers = map(pa.py_buffer, (bounds.astype(np.int32), merged))
+    return pa.StringArray.from_buffers(len(sizes), *buffers)
 
 
 def merge_overlap(
@@ -52,7 +70,11 @@ def merge_overlap(
 
     @F.arrow_udf("overlap_bases bigint, n_mismatches bigint, merged string")
     def merge_mates(x: pa.Array, x_scores: pa.Array, y: pa.Array, y_scores: pa.Array) -> pa.Array:
-        pairs = zip(_mates(x, x_scores), _mates(y, y_scores))
-        return pa.array([_merge(*pair, min_overlap, bases_per_mismatch) for pair in pairs], _MERGED)
+        mates = flat_letters(x), flat_letters(y)
+        scores = [flat_scores(own)[0].fill_null(0).to_numpy() for own in (x_scores, y_scores)]
+        sizes, mismatches = _longest_overlaps(*mates, min_overlap, bases_per_mismatch)
+        found = [pa.array(sizes), pa.array(mismatches), _spliced(*mates, scores, sizes)]
+        names = ["overlap_bases", "n_mismatches", "merged"]
+        return pa.StructArray.from_arrays(found, names, mask=pa.array(sizes == 0))
 
     return merge_mates(*left, *right)

@@ -24,7 +24,7 @@ _TOTALS = ("n_scores", "score_sum", "n_high_scores")
 def decode_scores(text: pa.Array, offset: pa.Array) -> pa.Array:
     """The scores that a line of ASCII quality characters stands for."""
     codes, bounds = flat_letters(text)
-    offsets = np.repeat(offset.to_numpy().astype(np.int8), np.diff(bounds))
+    offsets = np.repeat(offset.fill_null(0).to_numpy().astype(np.int8), np.diff(bounds))
     return pa.ListArray.from_arrays(bounds, codes.view(np.int8) - offsets, mask=text.is_null())
 
 

@@ -1,25 +1,22 @@
 """Centres of sparse vectors: nearest-centre classification and k-means.
 
 A ``vector`` is a map from feature to value. Centres are a table of ``label``, ``feature`` and
-``weight``, so neither the number of labels nor that of features is limited by one machine. A model
-that is checked to be small travels with the tasks as a matrix; any other is joined by feature.
+``weight``, so neither the number of labels nor that of features is limited by one machine.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strandline.functions.buffers import row_sums
+from strandline.operators.skew import salted_join
 from strandline.tables import TableType, schema_of
-from strandline.workspace import concurrently, materialize, materialize_measured
+from strandline.workspace import concurrently, materialize, materialize_measured, release
 
 CENTRES = TableType(
     "centres",
@@ -27,14 +24,6 @@ CENTRES = TableType(
     unit=("label",),
 )
 
-MAX_MATRIX_LABELS = 256
-MAX_MATRIX_CELLS = 1_000_000
-HASHED_DIMENSIONS = 1 << 13
-
-_N_STARTS = 3
-_HASHED_STEPS = 10
-_SETTLED_SHARE = 0.02
-_MAX_REFINEMENTS = 20
 _NEAREST = T.StructType(
     [
         T.StructField("label", T.StringType()),
@@ -68,50 +57,24 @@ def with_nearest(
     is measured to the centre that ``own_label`` names. ``keys`` must identify the rows.
     """
     own_label = F.lit(None).cast("string") if own_label is None else own_label
-    weights = centres.limit(MAX_MATRIX_CELLS + 1).toArrow()
-    labels, features = (weights[name].unique().sort() for name in ("label", "feature"))
-    if not len(labels):
-        return vectors.withColumn("nearest", F.lit(None).cast(_NEAREST))
-    if len(labels) > MAX_MATRIX_LABELS or len(labels) * len(features) > MAX_MATRIX_CELLS:
-        with_own = vectors.select(*keys, "vector", own_label.alias("own_label"))
-        return vectors.join(_nearest_by_join(with_own, keys, centres), list(keys))
-
-    # The extra last column stands for all features that no centre has.
-    matrix = np.zeros((len(labels), len(features) + 1))
-    cells = pc.index_in(weights["label"], labels), pc.index_in(weights["feature"], features)
-    matrix[cells] = weights["weight"]
-
-    @F.arrow_udf(_NEAREST)
-    def nearest_in_matrix(vector: pa.Array, own: pa.Array) -> pa.Array:
-        bounds, values = vector.offsets.to_numpy(), vector.items.to_numpy()
-        columns = pc.index_in(vector.keys, features).fill_null(len(features)).to_numpy()
-        offsets = [row @ row - 2 * row_sums(row[columns] * values, bounds) for row in matrix]
-        distances = np.maximum(np.stack(offsets) + row_sums(values**2, bounds), 0)
-        own_row = pc.index_in(own, labels)
-        to_own = distances[own_row.fill_null(0).to_numpy(), np.arange(len(vector))]
-        found = labels.take(distances.argmin(axis=0)), distances.min(axis=0)
-        return pa.StructArray.from_arrays(
-            [*found, pc.if_else(own_row.is_valid(), to_own, None)], _NEAREST.names
-        )
-
-    return vectors.withColumn("nearest", nearest_in_matrix("vector", own_label))
+    with_own = vectors.select(*keys, "vector", own_label.alias("own_label"))
+    return vectors.join(_nearest(with_own, keys, centres), list(keys), "left")
 
 
-def _nearest_by_join(vectors: DataFrame, keys: Sequence[str], centres: DataFrame) -> DataFrame:
+def _nearest(vectors: DataFrame, keys: Sequence[str], centres: DataFrame) -> DataFrame:
     """Measure each vector against the centres that share a feature with it, and the shortest one.
 
     No other centre can be nearer than that.
     """
-    sq_length = F.sum(F.col("weight") ** 2).alias("sq_length")
-    lengths = materialize(centres.groupBy("label").agg(sq_length), "centre-lengths")
-    shortest = lengths.orderBy("sq_length", "label").first().label
+    lengths = centres.groupBy("label").agg(F.sum(F.col("weight") ** 2).alias("sq_length"))
+    shortest = lengths.agg(F.min(F.struct("sq_length", "label")).label).first()[0]
     own = F.aggregate(F.map_values("vector"), F.lit(0.0), lambda total, x: total + x * x)
     # As a generator's output, the length is computed once and not again for every feature.
     measured = vectors.withColumn("own_sq_length", F.explode(F.array(own)))
     described = [*keys, "own_label", "own_sq_length"]
+    entries = measured.select(*described, F.explode("vector").alias("feature", "value"))
     products = (
-        measured.select("*", F.explode("vector").alias("feature", "value"))
-        .join(centres, "feature")
+        salted_join(entries, centres, ["feature"])
         .select(*described, "label", (F.col("value") * F.col("weight")).alias("product"))
         .union(measured.select(*described, F.lit(shortest), F.lit(0.0)))
     )
@@ -122,51 +85,62 @@ def _nearest_by_join(vectors: DataFrame, keys: Sequence[str], centres: DataFrame
         F.min(distance),
         F.min(F.when(label == F.col("own_label"), distance)),
     )
-    return (
-        products.groupBy(*described, "label")
-        .agg(F.sum("product").alias("dot"))
-        .join(lengths, "label")
-        .groupBy(*keys)
-        .agg(nearest.cast(_NEAREST).alias("nearest"))
-    )
+    dots = products.groupBy(*described, "label").agg(F.sum("product").alias("dot"))
+    by_vector = salted_join(dots, lengths, ["label"]).groupBy(*keys)
+    return by_vector.agg(nearest.cast(_NEAREST).alias("nearest"))
+
 
+@dataclass(frozen=True)
+class Effort:
+    """How k-means starts, and when it has finished.
 
-def k_means(vectors: DataFrame, key: str, k: int, seed: int = 0) -> tuple[DataFrame, DataFrame]:
+    The first guess is the best of ``n_starts`` runs of ``first_steps`` steps, on features hashed
+    into ``first_dimensions``. Exact steps over all features follow until at most ``settled_share``
+    of the vectors would move. It is an error if that takes more than ``max_steps``.
+    """
+
+    n_starts: int = 3
+    first_steps: int = 10
+    first_dimensions: int = 1 << 13
+    settled_share: float = 0.02
+    max_steps: int = 100
+
+
+def k_means(
+    vectors: DataFrame, key: str, k: int, seed: int = 0, effort: Effort = Effort()
+) -> tuple[DataFrame, DataFrame]:
     """Split sets, given as unit vectors with equal entries, into at most ``k`` groups.
 
     Returns each ``key`` with its ``label`` and ``sq_distance`` to its group's mean, and the means.
-    MLlib finds the groups in a hashed space of fixed size, as the best of a few random starts.
-    Exact steps over all features follow until hardly any vector would move.
     """
     vectors, n_vectors = materialize_measured(vectors, "vectors", F.count("*"))
     if min(k, n_vectors) > 1:
-        grouped = materialize(_hashed_groups(vectors, k, seed), "groups")
+        grouped = materialize(_hashed_groups(vectors, k, seed, effort), "groups")
     else:
         grouped = vectors.withColumn("label", F.lit("0"))
-    own_distance = F.col("nearest.own_sq_distance")
-    for _ in range(_MAX_REFINEMENTS):
+    own_distance, previous = F.col("nearest.own_sq_distance"), [grouped, vectors]
+    for _ in range(effort.max_steps):
         centres = materialize(mean_vectors(grouped), "centres")
         measured, n_moving = materialize_measured(
             with_nearest(grouped, [key], centres, F.col("label")),
             "distances",
             F.count_if(F.col("nearest.sq_distance") < own_distance),
         )
-        if n_moving <= _SETTLED_SHARE * n_vectors:
-            break
-        grouped = measured.select(key, "vector", "nearest.label")
-    return measured.select(key, "label", own_distance.alias("sq_distance")), centres
+        release(*previous)
+        if n_moving <= effort.settled_share * n_vectors:
+            return measured.select(key, "label", own_distance.alias("sq_distance")), centres
+        grouped, previous = measured.select(key, "vector", "nearest.label"), [measured, centres]
+    raise RuntimeError(f"k-means has not settled within {effort.max_steps} steps")
 
 
-def _hashed_groups(vectors: DataFrame, k: int, seed: int) -> DataFrame:
-    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=HASHED_DIMENSIONS)
+def _hashed_groups(vectors: DataFrame, k: int, seed: int, effort: Effort) -> DataFrame:
+    hashing = HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=effort.first_dimensions)
     hashed = hashing.transform(vectors.withColumn("tokens", F.map_keys("vector")))
     points = Normalizer(inputCol="hashed", outputCol="features").transform(hashed)
     # On sparse sets the default start tends to give one short centre that attracts nearly all of
     # them. The block solver fails where there are fewer distinct vectors than groups.
-    starts = [
-        KMeans(k=k, seed=seed + n, initMode="random", solver="row", maxIter=_HASHED_STEPS, tol=0.01)
-        for n in range(_N_STARTS)
-    ]
+    options = {"initMode": "random", "solver": "row", "maxIter": effort.first_steps, "tol": 0.01}
+    starts = [KMeans(k=k, seed=seed + n, **options) for n in range(effort.n_starts)]
     models = concurrently(vectors.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)
     label = F.col("prediction").cast("string").alias("label")

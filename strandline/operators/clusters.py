@@ -15,10 +15,9 @@ from strandline.operators.similarity import closest_pairs, similar_pairs, simila
 from strandline.operators.skew import salted_join, top_rows, with_totals
 from strandline.sources.genbank import region_path
 from strandline.tables import REGION_KEY
-from strandline.workspace import materialize, materialize_measured
+from strandline.workspace import materialize, materialize_counted, stores_result
 
 _DOMAINS_PER_ROW = 64
-_MAX_SPARED_CLUSTERS = 16
 
 
 def _values(feature_type: str, qualifier: str) -> Column:
@@ -90,30 +89,23 @@ def cooccurrence(features: DataFrame, min_clusters: int = 3) -> DataFrame:
     """Pairs of domains that at least ``min_clusters`` clusters hold together, with their lift.
 
     Pairs are only formed where they can matter. Domains of fewer clusters go first, and equal
-    sets are handled once. The ``min_clusters - 1`` largest clusters form no pairs at all: a
-    frequent pair also occurs elsewhere, and they just add to its count.
+    sets are handled once.
     """
-    sets, n_clusters = materialize_measured(domain_sets(features), "domain-sets", F.count("*"))
-    by_size = sets.orderBy(F.desc(F.array_size("tokens")), "cluster_id").select("cluster_id")
-    spared = [row.cluster_id for row in by_size.take(min(min_clusters - 1, _MAX_SPARED_CLUSTERS))]
-    bit_of_spared = F.lit(0)
-    for at, name in enumerate(spared):
-        bit_of_spared = F.when(F.col("cluster_id") == name, 1 << at).otherwise(bit_of_spared)
-    held = sets.select("cluster_id", bit_of_spared.alias("bit"), F.explode("tokens").alias("id"))
+    sets, n_clusters = materialize_counted(domain_sets(features), "domain-sets")
+    held = sets.select("cluster_id", F.explode("tokens").alias("id"))
     distinct_sets = (
-        with_totals(held, ["id"], F.count("*").alias("n"), F.bit_or("bit").alias("in_spared"))
-        .where((F.col("n") >= min_clusters) & (F.col("bit") == 0))
+        with_totals(held, ["id"], F.count("*").alias("n"))
+        .where(F.col("n") >= min_clusters)
         .groupBy("cluster_id")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "n", "in_spared"))).alias("domains"))
+        .agg(F.sort_array(F.collect_list(F.struct("id", "n"))).alias("domains"))
         .groupBy("domains")
         .agg(F.count("*").alias("n_copies"))
     )
-    in_both_spared = F.bit_count(F.col("a.in_spared").bitwiseAND(F.col("b.in_spared")))
     n_both, n_a, n_b = F.col("n_both"), F.col("a.n"), F.col("b.n")
     return (
         _ordered_pairs(distinct_sets)
         .groupBy("a", "b")
-        .agg((F.sum("n_copies") + in_both_spared).alias("n_both"))
+        .agg(F.sum("n_copies").alias("n_both"))
         .where(n_both >= min_clusters)
         .select(
             F.col("a.id").alias("domain_a"),
@@ -142,23 +134,25 @@ def _similarity() -> Column:
     return F.col("n_shared") / F.col("n_union")
 
 
+@stores_result
 def similarity_network(features: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """Every pair of clusters whose domain sets have at least that Jaccard similarity."""
     sets = collapse(domain_sets(features), "tokens")
     size = F.array_size("tokens").cast("bigint")
     equal = sets.distinct.where("n_copies > 1").select("content_id", "content_id", size, size)
-    links = similar_pairs(sets.distinct, min_similarity).union(equal)
+    links = similar_pairs(sets.distinct, min_similarity, by_pairs=True).union(equal)
     pairs = member_pairs(links, sets, "cluster_id").withColumn("similarity", _similarity())
     return pairs.withColumnsRenamed({"member_a": "cluster_a", "member_b": "cluster_b"})
 
 
+@stores_result
 def network_families(features: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """The connected groups of the similarity network, each named after its first cluster.
 
     A cluster without domains or links is a family by itself.
     """
     sets = collapse(domain_sets(features), "tokens")
-    labels = similarity_groups(sets.distinct, min_similarity)
+    labels = similarity_groups(sets.distinct, min_similarity, by_pairs=True)
     labelled = materialize(with_component(sets.members, "content_id", labels), "families")
     totals = F.min("cluster_id").alias("family_id"), F.count("*").alias("family_size")
     clusters = features.select(region_path().alias("cluster_id")).distinct()
@@ -170,6 +164,7 @@ def network_families(features: DataFrame, min_similarity: float = 0.7) -> DataFr
     )
 
 
+@stores_result
 def nearest_known(
     new_features: DataFrame, known_features: DataFrame, n: int = 5, min_similarity: float = 0.5
 ) -> DataFrame:
@@ -181,7 +176,7 @@ def nearest_known(
     targets = collapse(domain_sets(known_features).toDF("target_id", "tokens"), "tokens")
     contenders = top_rows(targets.members, ["content_id"], ["target_id"], n)
     matches = (
-        closest_pairs(queries.distinct, targets.distinct, min_similarity, n)
+        closest_pairs(queries.distinct, targets.distinct, min_similarity, n, by_pairs=True)
         .join(contenders.select(F.col("content_id").alias("id_b"), "target_id"), "id_b")
         .select(F.col("id_a").alias("content_id"), "target_id", _similarity().alias("similarity"))
     )

@@ -1,15 +1,32 @@
 """Rows with equal content, collapsed so that costly work is done once for all of them."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strandline.operators.layout import fan_out
+from strandline.operators.sieve import sift
 from strandline.operators.skew import every_block, own_block, salted_join
 from strandline.workspace import materialize, numbered
 
 
+def once_per_key(
+    rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+) -> DataFrame:
+    """One of the rows with each key, where those are copies and most keys occur only once.
+
+    The keys alone are counted, in ``source`` if that is cheaper to read. Only the rows whose key
+    may repeat are shuffled; the others stay in the task that read them.
+    """
+    key = F.xxhash64(*keys)
+    counts = (rows if source is None else source).groupBy(key).count()
+    repeated = counts.where(F.col("count") > 1).drop("count")
+    copies = sift(rows, key, repeated).dropDuplicates(list(keys))
+    return sift(rows, key, repeated, "left_anti").unionByName(copies)
+
+
 class Collapsed(NamedTuple):
     """``distinct`` has each content once; ``members`` has the other columns of every row.
 

@@ -15,9 +15,11 @@ from pyspark.sql import types as T
 from strandline.functions.buffers import gathered, neighbouring_groups, rebatched, run_bounds
 from strandline.functions.letters import pieces
 from strandline.functions.windows import MAX_K, Windows, scan_windows, scrambled
-from strandline.operators import bulk
 
 TILE_LENGTH = 1 << 18
+KMERS_PER_PORTION = 1 << 20
+
+Columns = dict[str, np.ndarray | pa.Array]
 
 
 def kmer_text(kmer: Column, k: int) -> Column:
@@ -62,23 +64,30 @@ def kmer_runs(sequences: DataFrame, k: int) -> DataFrame:
 
     Two sequences share a k-mer only within runs of equal minimizer, so runs can be joined in the
     place of single k-mers, with about a sixth of the rows. The other columns must identify the
-    sequence. Only sequences of several tiles need a shuffle.
+    sequence.
     """
 
-    def runs(found: Windows) -> tuple[np.ndarray, bulk.Columns]:
+    def runs(found: Windows) -> tuple[np.ndarray, Columns]:
         found = found.once_per_row()
         rows, minimizers = found.rows(), found.minimizers()
         bounds = run_bounds(rows, minimizers)
         kmers = pa.ListArray.from_arrays(bounds, found.kmers())
         return rows[bounds[:-1]], {"minimizer": minimizers[bounds[:-1]], "kmers": kmers}
 
-    is_long = F.octet_length("sequence") > TILE_LENGTH
-    of_short, of_tiles = (
-        _map_windows(part, k, runs, "minimizer bigint, kmers array<bigint>")
-        for part in (sequences.where(~is_long), kmer_tiles(sequences.where(is_long), k))
-    )
-    merged = F.array_distinct(F.flatten(F.collect_set("kmers"))).alias("kmers")
-    return of_short.unionByName(of_tiles.groupBy(*of_tiles.drop("kmers").columns).agg(merged))
+    columns = "minimizer bigint, kmers array<bigint>"
+    of_tiles = _map_windows(kmer_tiles(sequences, k), k, runs, columns)
+    merged = F.array_distinct(F.flatten(F.collect_list("kmers"))).alias("kmers")
+    return of_tiles.groupBy(*of_tiles.drop("kmers").columns).agg(merged)
+
+
+def kmer_windows(sequences: DataFrame, k: int, *, once_each: bool = False) -> DataFrame:
+    """Replace ``sequence`` by each canonical ``kmer`` and its ``position``, or only its first."""
+
+    def located(found: Windows) -> tuple[np.ndarray, Columns]:
+        found = found.once_per_row() if once_each else found
+        return found.rows(), {"position": found.positions(), "kmer": found.kmers()}
+
+    return _map_windows(sequences, k, located, "position bigint, kmer bigint")
 
 
 def kmer_anchors(sequences: DataFrame, k: int) -> DataFrame:
@@ -87,7 +96,7 @@ def kmer_anchors(sequences: DataFrame, k: int) -> DataFrame:
     About one position in six is an anchor; see ``Windows.anchors``.
     """
 
-    def located(found: Windows) -> tuple[np.ndarray, bulk.Columns]:
+    def located(found: Windows) -> tuple[np.ndarray, Columns]:
         words = found.anchors()
         return words.rows(), {"position": words.positions(), "anchor": words.kmers(canonical=False)}
 
@@ -97,7 +106,7 @@ def kmer_anchors(sequences: DataFrame, k: int) -> DataFrame:
 def _map_windows(
     sequences: DataFrame,
     k: int,
-    derive: Callable[[Windows], tuple[np.ndarray, bulk.Columns]],
+    derive: Callable[[Windows], tuple[np.ndarray, Columns]],
     columns: str,
 ) -> DataFrame:
     """Replace ``sequence`` by the ``columns`` that ``derive`` gives, each with its input row."""
@@ -113,27 +122,22 @@ def _map_windows(
     return sequences.mapInArrow(to_rows, T.StructType([*carried, *carried.fromDDL(columns)]))
 
 
-def spectrum(sequences: DataFrame, k: int, n_buckets: int) -> DataFrame:
-    """For each ``multiplicity``, the ``n_kmers`` distinct canonical k-mers that occur so often."""
-    bucket_width = (1 << 64) // max(n_buckets, 4)
+def kmer_counts(sequences: DataFrame, k: int) -> DataFrame:
+    """Each distinct canonical ``kmer`` with the number ``n`` of its occurrences."""
 
-    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Hashes stand in for k-mers, so that one sort both counts them and orders them by bucket.
-        hashes = (scrambled(kmers).view(np.int64) for kmers in kmers_of(batches, k))
-        for entries in map(bulk.counted, gathered(hashes, bulk.portion_size(n_buckets))):
-            yield bulk.as_blocks(entries, entries[0] // bucket_width)
-
-    def histogram(entries: np.ndarray) -> bulk.Columns:
-        multiplicity, n_kmers = bulk.counted(entries[1])
-        return {"multiplicity": multiplicity, "n_kmers": n_kmers}
+    def count_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in gathered(kmers_of(batches, k), KMERS_PER_PORTION):
+            yield pa.record_batch(list(np.unique(portion, return_counts=True)), ["kmer", "n"])
 
     tiled = kmer_tiles(sequences.select("sequence"), k)
-    blocks = tiled.mapInArrow(count_locally, bulk.BLOCK_COLUMNS)
-    return (
-        bulk.reduce_blocks(blocks, bulk.summed, histogram, "multiplicity bigint, n_kmers bigint")
-        .groupBy("multiplicity")
-        .agg(F.sum("n_kmers").alias("n_kmers"))
-    )
+    counted = tiled.mapInArrow(count_portions, "kmer bigint, n bigint")
+    return counted.groupBy("kmer").agg(F.sum("n").alias("n"))
+
+
+def spectrum(sequences: DataFrame, k: int) -> DataFrame:
+    """For each ``multiplicity``, the ``n_kmers`` distinct canonical k-mers that occur so often."""
+    by_count = kmer_counts(sequences, k).groupBy(F.col("n").alias("multiplicity"))
+    return by_count.agg(F.count("*").alias("n_kmers"))
 
 
 def kmer_sketches(

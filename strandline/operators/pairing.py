@@ -1,10 +1,11 @@
 """Pairing of the reads in a sample's ``_R1`` and ``_R2`` files."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.operators.skew import number_rows, salted_join
 from strandline.tables import READ_PAIRS, READS, RECORD_KEY
+from strandline.workspace import materialize
 
 _MATE_FILE = r"(?s)\A(.*)_R([12])\.(?:fastq|fq)\z"
 _PAIR = ("sample_path", "pair_id")
@@ -31,23 +32,21 @@ def _with_pair_id(reads: DataFrame) -> DataFrame:
     return with_sample(reads).withColumn("pair_id", F.regexp_replace("seq_id", r"/[12]\z", ""))
 
 
-def match_mates(reads: DataFrame, *, small_files: bool = False) -> DataFrame:
+def match_mates(reads: DataFrame) -> DataFrame:
     """Line up the reads of mate files in the columns of a paired-read table, with ``is_pair``.
 
     Mates have the same id but for a final ``/1`` or ``/2``, wherever they stand in their files.
     If an id recurs, the n-th first mate goes with the n-th second mate. A pair has that common id
     and its first mate's lineage; a read without a mate stays as it is, with null for the second.
 
-    Reads are shuffled once, by sample and id, so a large sample spreads over all tasks. Only an id
-    that is too common for one task makes it twice. ``small_files`` saves looking for such ids, as
-    files that one task has read whole cannot have any.
+    That n is found from the ids alone, so ``reads`` should be cheap to read. They are shuffled
+    once, by sample, id and n, which spreads even a very common id over all tasks.
     """
     keyed, same_mate = _with_pair_id(READS.check(reads)), [*_PAIR, "mate"]
-    if small_files:
-        turn = F.row_number().over(Window.partitionBy(*same_mate).orderBy(*RECORD_KEY))
-        in_turns = keyed.repartition(*_PAIR).withColumn("turn", turn)
-    else:
-        in_turns = number_rows(keyed, same_mate, RECORD_KEY, "turn")
+    ids = keyed.select(*same_mate, *RECORD_KEY).distinct()
+    later = number_rows(ids, same_mate, RECORD_KEY, "turn").where(F.col("turn") > 1)
+    later = materialize(later.select(*RECORD_KEY, "turn"), "later-turns")
+    in_turns = keyed.join(later, list(RECORD_KEY), "left").repartition(*_PAIR, "turn")
     mate, read = F.col("mate"), F.struct(*READS.schema.names)
     read_1, read_2 = (F.any_value(F.when(mate == n, read), True) for n in (1, 2))
     is_pair = F.col("is_pair")
@@ -57,7 +56,7 @@ def match_mates(reads: DataFrame, *, small_files: bool = False) -> DataFrame:
         .agg(
             F.coalesce(read_1, read_2).alias("first"),
             read_2.alias("second"),
-            (F.count("*") == 2).alias("is_pair"),
+            (F.min(mate) < F.max(mate)).alias("is_pair"),
         )
         .select("*", "first.*")
         .withColumns({"seq_id": F.coalesce(F.when(is_pair, F.col("pair_id")), "seq_id"), **second})
@@ -65,6 +64,11 @@ def match_mates(reads: DataFrame, *, small_files: bool = False) -> DataFrame:
     )
 
 
+def with_occurrence(pairs: DataFrame) -> DataFrame:
+    """Add each pair's ``sample_path``, and which ``occurrence`` of its id it is there, from 1."""
+    return number_rows(with_sample(pairs), ["sample_path", "seq_id"], RECORD_KEY, "occurrence")
+
+
 def orphan_reasons(orphans: DataFrame, pairs: DataFrame, listed_files: DataFrame) -> DataFrame:
     """Why each unmatched read is alone, given the paths of all mate files, even empty ones.
 

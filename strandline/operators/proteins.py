@@ -7,12 +7,12 @@ from strandline.functions.letters import residues
 from strandline.functions.windows import protein_words
 from strandline.operators.components import with_component
 from strandline.operators.copies import collapse
-from strandline.operators.layout import spread
+from strandline.operators.layout import fan_out
 from strandline.operators.similarity import similarity_groups
 from strandline.operators.skew import with_totals
 from strandline.operators.validation import valid_records
 from strandline.tables import PROTEINS, RECORD_KEY
-from strandline.workspace import materialize
+from strandline.workspace import materialize, stores_result
 
 
 def _with_residues(proteins: DataFrame, *columns: str) -> DataFrame:
@@ -45,6 +45,7 @@ def representatives(entries: DataFrame) -> DataFrame:
     return PROTEINS.project(entries.withColumns(columns))
 
 
+@stores_result
 def families(proteins: DataFrame, word_length: int = 8, min_similarity: float = 0.5) -> DataFrame:
     """Group the proteins that are connected by chains of equal or similar sequences.
 
@@ -52,8 +53,8 @@ def families(proteins: DataFrame, word_length: int = 8, min_similarity: float =
     """
     collapsed = collapse(_with_residues(proteins), "residues")
     words = protein_words(F.col("residues"), word_length).alias("tokens")
-    sets = materialize(spread(collapsed.distinct).select("content_id", words), "protein-words")
-    labels = similarity_groups(sets, min_similarity)
+    sets = fan_out(collapsed.distinct, "content_id").select("content_id", words)
+    labels = similarity_groups(materialize(sets, "protein-words"), min_similarity, by_pairs=False)
     labelled = materialize(with_component(collapsed.members, "content_id", labels), "families")
     return with_totals(
         labelled,

@@ -3,17 +3,18 @@
 All of these take the valid rows of their table, each record once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.columns import once
 from strandline.functions.letters import reverse_complement
 from strandline.functions.overlaps import merge_overlap
 from strandline.functions.quality import good_span, score_sum
+from strandline.operators.sieve import sift
 from strandline.operators.skew import top_rows, with_totals
 from strandline.operators.validation import valid_records
-from strandline.tables import READ_PAIRS, READS, RECORD_KEY
-from strandline.workspace import materialize
+from strandline.tables import READ_PAIRS, READS, RECORD_KEY, TRIMMED_READS
+from strandline.workspace import materialize, release
 
 
 def trim_reads(
@@ -21,25 +22,34 @@ def trim_reads(
 ) -> DataFrame:
     """Cut each read at the adapter, then strip poor bases from both ends; drop what gets too short.
 
-    The result has the read columns, ``had_adapter`` and ``trim_start``. A null score counts as 0.
+    The result is a table of ``TRIMMED_READS``. A null score counts as 0.
     """
-    adapter_at = F.instr(F.upper("sequence"), adapter.upper())
-    scores = F.col("quality_scores")
+    valid = valid_records(reads, READS, *reads.drop(*RECORD_KEY).columns)
+    kept = trim_mate(valid, adapter, min_score).where(F.col("length") >= min_length)
+    return TRIMMED_READS.project(kept)
+
+
+def trim_mate(
+    rows: DataFrame, adapter: str, min_score: int, mate: str = "", only: Column | None = None
+) -> DataFrame:
+    """Trim the valid read in the columns with the suffix ``mate``, in all rows or ``only`` some.
+
+    ``had_adapter`` and ``trim_start`` are added, and describe the mate that was trimmed last.
+    """
+    sequence, scores = F.col(f"sequence{mate}"), F.col(f"quality_scores{mate}")
+    adapter_at = F.instr(F.upper(sequence), adapter.upper())
     insert = F.when(adapter_at > 0, F.slice(scores, 1, adapter_at - 1)).otherwise(scores)
-    first, size = (F.col("trim_start") + 1).cast("int"), F.col("length").cast("int")
-    return (
-        valid_records(reads, READS, "seq_id", "description", "sequence", "quality_scores")
-        .select("*", once(good_span(insert, min_score)).alias("trim_start", "length"))
-        .where(size >= min_length)
-        .withColumns(
-            {
-                "had_adapter": adapter_at > 0,
-                "sequence": F.substring("sequence", first, size),
-                "quality_scores": F.slice(scores, first, size),
-            }
-        )
-        .select(*READS.schema.names, "had_adapter", "trim_start")
-    )
+    first, size = (F.col("trim_start") + 1).cast("int"), F.col("trim_size").cast("int")
+    trimmed = {
+        f"sequence{mate}": F.substring(sequence, first, size),
+        f"length{mate}": F.col("trim_size"),
+        f"quality_scores{mate}": F.slice(scores, first, size),
+    }
+    if only is not None:
+        trimmed = {name: F.when(only, new).otherwise(F.col(name)) for name, new in trimmed.items()}
+    span = once(good_span(insert, min_score)).alias("trim_start", "trim_size")
+    measured = rows.drop("trim_start").select("*", span)
+    return measured.withColumns({"had_adapter": adapter_at > 0, **trimmed}).drop("trim_size")
 
 
 def mark_duplicates(reads: DataFrame) -> DataFrame:
@@ -78,10 +88,14 @@ def subsample_pairs(pairs: DataFrame, per_file: int, seed: int = 0) -> DataFrame
     """Draw ``per_file`` pairs from each file, all equally likely; ``n_available`` is its total.
 
     The draw takes the smallest hashes of seed and key, so it does not depend on row order or
-    partitioning, and a retried task draws the same pairs.
+    partitioning, and a retried task draws the same pairs. Only keys take part in it; the letters
+    and scores of the drawn pairs are fetched afterwards.
     """
-    valid = valid_records(pairs, READ_PAIRS, *pairs.drop(*RECORD_KEY).columns)
+    valid = materialize(valid_records(pairs, READ_PAIRS), "pair-keys")
     by_lot = [F.xxhash64(F.lit(seed), *RECORD_KEY), "record_id"]
     totals = valid.groupBy("file_path").agg(F.count("*").alias("n_available"))
     drawn = top_rows(valid, ["file_path"], by_lot, per_file).join(totals, "file_path")
-    return drawn.select(*READ_PAIRS.schema.names, "n_available")
+    drawn, key = materialize(drawn, "drawn-keys"), F.xxhash64(*RECORD_KEY)
+    release(valid)
+    fetched = sift(pairs, key, drawn.select(key)).dropDuplicates(list(RECORD_KEY))
+    return fetched.join(drawn, list(RECORD_KEY)).select(*READ_PAIRS.schema.names, "n_available")

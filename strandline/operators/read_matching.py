@@ -3,48 +3,27 @@
 All of these take the valid rows of their tables, each record once, and ignore case.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.functions.buffers import gathered, places_of_frequent, run_bounds, spanning_stars
-from strandline.functions.columns import bind, set_hash
-from strandline.functions.letters import cut, reverse_complement
-from strandline.functions.windows import MAX_K, scan_windows
-from strandline.operators import bulk, components
-from strandline.operators.copies import collapse
-from strandline.operators.intervals import covered_bases
-from strandline.operators.kmers import check_k, kmer_anchors, kmer_runs, tiles
+from strandline.operators.components import connected_components, with_component
+from strandline.operators.copies import Collapsed, collapse
+from strandline.operators.kmers import kmer_runs, kmer_windows
 from strandline.operators.layout import fan_out
-from strandline.operators.skew import salted_join, with_totals
+from strandline.operators.sieve import sift
+from strandline.operators.skew import many_to_many_join, salted_join, with_totals
 from strandline.operators.validation import valid_records
 from strandline.tables import CONTIGS, READS, RECORD_KEY
-from strandline.workspace import materialize, materialize_measured, numbered
+from strandline.workspace import materialize, numbered, stores_result
 
 CROWD = 64
-MIN_TILE_LENGTH = 1 << 14
-
-
-def _letters() -> Column:
-    return F.upper("sequence").alias("sequence")
 
 
 def _numbered_reads(reads: DataFrame) -> DataFrame:
-    return numbered(valid_records(reads, READS, "sequence"), "read")
-
-
-def _shuffled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Join rows that sequences were expanded into.
-
-    Spark estimates their size from the sequences and might broadcast them; the hint forbids that.
-    As both sides come straight from a shuffle, adaptive execution splits a hot key.
-    """
-    return left.join(right.hint("merge"), key)
+    return numbered(fan_out(valid_records(reads, READS, "sequence"), *RECORD_KEY), "read")
 
 
+@stores_result
 def assign_to_contigs(reads: DataFrame, contigs: DataFrame, k: int = 31) -> DataFrame:
     """For each read, the contig that shares most distinct k-mers with it; the first on a tie.
 
@@ -54,7 +33,7 @@ def assign_to_contigs(reads: DataFrame, contigs: DataFrame, k: int = 31) -> Data
     """
     reads = _numbered_reads(reads)
     first_copies = (
-        valid_records(contigs, CONTIGS, _letters())
+        valid_records(contigs, CONTIGS, F.upper("sequence").alias("sequence"))
         .groupBy("sequence")
         .agg(F.min(F.struct(*RECORD_KEY)).alias("first"), F.count("*").alias("n_best"))
     )
@@ -83,145 +62,74 @@ def _best_of(scores: DataFrame, key: str) -> DataFrame:
     return top.select(key, "top.*")
 
 
-def _scores(in_reads: DataFrame, in_contigs: DataFrame) -> DataFrame:
-    """Scores from runs of k-mers, complete wherever a score is its read's highest."""
+def _n_shared(ours: str, theirs: str) -> Column:
+    return F.array_size(F.array_intersect(ours, theirs)).cast("bigint")
 
-    def one_by_one(contig_runs: DataFrame) -> DataFrame:
-        n_shared = F.sum(F.array_size(F.array_intersect("kmers", "held")))
-        return (
-            _shuffled_join(in_reads, contig_runs.withColumnRenamed("kmers", "held"), "minimizer")
-            .groupBy("read", "contig", "n_best")
-            .agg(n_shared.alias("n_shared"))
-            .where(F.col("n_shared") > 0)
-        )
 
-    crowded, n_crowded = materialize_measured(
-        in_contigs.groupBy("minimizer").count().where(F.col("count") > CROWD).drop("count"),
-        "crowded-minimizers",
-        F.count("*"),
+def _scores(in_reads: DataFrame, in_contigs: DataFrame) -> DataFrame:
+    """Scores from runs of k-mers, complete wherever a score is its read's highest."""
+    minimizer, is_crowded = F.xxhash64("minimizer"), F.col("n_holders") > CROWD
+    holders = in_contigs.groupBy("minimizer").agg(F.count("*").alias("n_holders"))
+    holders = materialize(holders, "minimizers")
+    in_reads = materialize(sift(in_reads, minimizer, holders.select(minimizer)), "read-kmers")
+    in_reads, in_contigs = (salted_join(r, holders, ["minimizer"]) for r in (in_reads, in_contigs))
+    common_of_reads, common_of_contigs = (
+        runs.where(is_crowded).withColumn("kmer", F.explode("kmers")).select("kmer", *owner)
+        for runs, owner in ((in_reads, ["read"]), (in_contigs, ["contig", "n_best"]))
     )
-    if not n_crowded:
-        return one_by_one(in_contigs)
-
-    def crowded_kmers(runs: DataFrame) -> DataFrame:
-        kept = materialize(runs.join(crowded, "minimizer", "left_semi"), "crowded-runs")
-        return kept.withColumn("kmer", F.explode("kmers")).drop("minimizer", "kmers")
-
-    profile_of_read, by_profile = _crowded_scores(*map(crowded_kmers, (in_reads, in_contigs)))
-    bonus = by_profile.select("content_id", "contig", F.col("n_shared").alias("bonus"))
-    with_rare_kmers = (
-        one_by_one(materialize(in_contigs.join(crowded, "minimizer", "left_anti"), "rare-runs"))
-        .join(profile_of_read, "read", "left")
-        .join(bonus, ["content_id", "contig"], "left")
-        .withColumn("n_shared", F.col("n_shared") + F.zeroifnull("bonus"))
+    profiles = _profiles(common_of_reads, common_of_contigs)
+    profile_of_read = profiles.members.select("read", "content_id")
+
+    rare_runs = in_contigs.where(~is_crowded).withColumnRenamed("kmers", "held").drop("n_holders")
+    by_rare = (
+        salted_join(in_reads.where(~is_crowded), rare_runs, ["minimizer"])
+        .groupBy("read", "contig", "n_best")
+        .agg(F.sum(_n_shared("kmers", "held")).alias("n_shared"))
+        .where(F.col("n_shared") > 0)
     )
+    by_rare = materialize(by_rare.join(profile_of_read, "read", "left"), "rare-scores")
+    pair = ["content_id", "contig"]
+    asked = salted_join(by_rare.select(*pair).dropna().distinct(), profiles.distinct, pair[:1])
+    asked = asked.select(*pair, F.explode("profile").alias("kmer"))
+    also_shared = salted_join(asked, common_of_contigs, ["kmer", "contig"], "left_semi")
+    bonus = materialize(also_shared.groupBy(*pair).count(), "bonus-scores")
+    with_bonus = salted_join(by_rare, bonus, pair, "left")
+    with_bonus = with_bonus.withColumn("n_shared", F.col("n_shared") + F.zeroifnull("count"))
     # A contig that shares only crowded k-mers can win only if it is best for the whole profile.
     # If one of those also shares a rare k-mer it beats them all, so none is counted twice.
-    without = salted_join(profile_of_read, _best_of(by_profile, "content_id"), ["content_id"])
-    return with_rare_kmers.drop("bonus").unionByName(without)
+    best = materialize(_best_for_profiles(profiles.distinct, common_of_contigs), "profile-scores")
+    return with_bonus.drop("count").unionByName(salted_join(profile_of_read, best, pair[:1]))
 
 
-def _crowded_scores(in_reads: DataFrame, in_contigs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each read's profile of crowded k-mers, and each profile's score for each contig.
+def _profiles(of_reads: DataFrame, of_contigs: DataFrame) -> Collapsed:
+    """Each read's crowded k-mers. Reads with the same, as of an adapter, are scored together."""
+    held = salted_join(of_reads, of_contigs.select("kmer").distinct(), ["kmer"], "left_semi")
+    profile = F.sort_array(F.collect_list("kmer")).alias("profile")
+    return collapse(held.groupBy("read").agg(profile), "profile")
 
-    k-mers with the same holders are interchangeable, so a profile only counts them. Reads with
-    the same profile, such as all those with an adapter, are scored together.
-    """
-    by_kmer = in_contigs.groupBy("kmer").agg(set_hash("contig").alias("holders"))
-    crowded = materialize(by_kmer, "crowded-kmers")
-    profiles = collapse(
-        salted_join(in_reads, crowded, ["kmer"])
-        .groupBy("read", "holders")
-        .agg(F.count("*").alias("n"))
-        .groupBy("read")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "n"))).alias("profile")),
-        "profile",
-    )
-    one_kmer_each = crowded.groupBy("holders").agg(F.min("kmer").alias("kmer"))
-    members = materialize(salted_join(in_contigs, one_kmer_each, ["kmer"]), "kmer-holders")
-    counted = profiles.distinct.select("content_id", F.inline("profile"))
-    scores = (
-        salted_join(members, counted, ["holders"])
-        .groupBy("content_id", "contig", "n_best")
-        .agg(F.sum("n").alias("n_shared"))
-    )
-    return profiles.members.select("read", "content_id"), materialize(scores, "profile-scores")
 
+def _best_for_profiles(profiles: DataFrame, of_contigs: DataFrame) -> DataFrame:
+    """The best score of each profile, without scoring near-equal contigs one by one.
 
-def contig_depth(reads: DataFrame, contigs: DataFrame, min_length: int = 31) -> DataFrame:
-    """For each contig: the exact placements of whole reads on either strand, and what they cover.
-
-    Reads with N or under ``min_length`` bases are not placed. Wherever a contig holds the anchor
-    of some read's first letters, a piece of that read's length is cut out and looked up among the
-    distinct reads. So reads that begin alike are never tried one by one.
+    Profiles with the same least hash make a *locus*, a stretch about two reads long. Contigs that
+    hold the same k-mers of it tie for all its profiles, so each such variant is scored once, for
+    its first contig and with its number of contigs.
     """
-    sequence = F.col("sequence")
-    placeable = (F.length(sequence) >= min_length) & ~sequence.contains("N")
-    both_strands = F.array_distinct(F.array(sequence, reverse_complement(sequence)))
-    patterns, longest = materialize_measured(
-        valid_records(reads, READS, _letters())
-        .where(placeable)
-        .select(F.explode(both_strands).alias("sequence"))
-        .groupBy("sequence")
-        .agg(F.count("*").alias("n_reads")),
-        "read-patterns",
-        F.max(F.length(sequence)),
+    locus = F.array_min(F.transform("profile", lambda kmer: F.xxhash64(kmer))).alias("locus")
+    located = profiles.select("content_id", "profile", locus)
+    stretches = located.select("locus", F.explode("profile").alias("kmer")).distinct()
+    variants = (
+        many_to_many_join(of_contigs, materialize(stretches, "loci"), ["kmer"])
+        .groupBy("locus", "contig", "n_best")
+        .agg(F.sort_array(F.collect_list("kmer")).alias("held"))
+        .groupBy("locus", "held")
+        .agg(F.min("contig").alias("contig"), F.sum("n_best").alias("n_best"))
     )
-    contigs = valid_records(contigs, CONTIGS, "length", _letters())
-    tiled = tiles(contigs, max(longest, MIN_TILE_LENGTH), longest)
-    tiled = numbered(fan_out(tiled, *RECORD_KEY, "tile_start"), "tile")
-    candidates = _pieces_at_seeds(tiled, patterns, min(min_length, MAX_K), longest)
-    placed = materialize(candidates.join(patterns, "sequence").drop("sequence"), "placements")
-
-    totals = placed.groupBy(*RECORD_KEY).agg(
-        F.sum("n_reads").alias("n_placements"),
-        F.sum(F.col("n_reads") * (F.col("end") - F.col("start"))).alias("placed_bases"),
-    )
-    return (
-        tiled.where(F.col("tile_start") == 0)
-        .join(totals, list(RECORD_KEY), "left")
-        .join(covered_bases(placed, RECORD_KEY, ("start", "end")), list(RECORD_KEY), "left")
-        .withColumn("mean_depth", F.try_divide("placed_bases", "length"))
-        .select(*RECORD_KEY, "n_placements", "covered_bases", "mean_depth")
-        .fillna(0)
-    )
-
-
-def _pieces_at_seeds(tiled: DataFrame, patterns: DataFrame, k: int, overlap: int) -> DataFrame:
-    """The ``sequence`` from ``start`` to ``end`` wherever a pattern of that length may begin."""
-    beginnings = patterns.select(
-        F.length("sequence").alias("size"), F.left("sequence", F.lit(k)).alias("sequence")
-    )
-    seeds = kmer_anchors(beginnings, k).withColumnRenamed("position", "offset").distinct()
-    anchors = kmer_anchors(tiled.select("tile", "sequence"), k)
-    hits = (
-        _shuffled_join(anchors, seeds, "anchor")
-        .withColumn("position", F.col("position") - F.col("offset"))
-        .where(F.col("position") >= 0)
-        .groupBy("tile")
-        .agg(F.collect_set(F.struct("position", "size")).alias("hits"))
-    )
-    tile_start = F.col("tile_start")
-
-    def is_own(hit: Column) -> Column:
-        """A piece that fits into the overlap with the previous tile belongs to that tile."""
-        end = hit.position + hit.size
-        return (end <= F.octet_length("sequence")) & ((tile_start == 0) | (end > overlap))
-
-    def pieces_of(letters: Column) -> Column:
-        return F.transform(
-            F.filter("hits", is_own),
-            lambda hit: F.struct(
-                (tile_start + hit.position).alias("start"),
-                (tile_start + hit.position + hit.size).alias("end"),
-                cut(letters, hit.position, hit.size).alias("sequence"),
-            ),
-        )
-
-    cut_out = F.inline(bind(F.col("sequence").cast("binary"), pieces_of))
-    return hits.join(tiled, "tile").select(*RECORD_KEY, cut_out)
+    met = many_to_many_join(located, materialize(variants, "locus-variants"), ["locus"])
+    return _best_of(met.withColumn("n_shared", _n_shared("profile", "held")), "content_id")
 
 
+@stores_result
 def cluster_reads(reads: DataFrame, k: int = 31, max_holders: int = 50) -> DataFrame:
     """Group the reads that are connected by chains of shared k-mers.
 
@@ -229,8 +137,8 @@ def cluster_reads(reads: DataFrame, k: int = 31, max_holders: int = 50) -> DataF
     named after its first read. Each k-mer ties its reads to one of them, not to each other.
     """
     reads = _numbered_reads(reads)
-    labels = components.connected_components(_links(reads, k, max_holders))
-    labelled = components.with_component(reads.drop("sequence"), "read", labels)
+    labels = connected_components(_links(reads, k, max_holders))
+    labelled = with_component(reads.drop("sequence"), "read", labels)
     first, size = F.min(F.struct(*RECORD_KEY)).alias("first"), F.count("*").alias("group_size")
     return with_totals(labelled, ["component"], first, size).select(
         *RECORD_KEY,
@@ -243,38 +151,15 @@ def cluster_reads(reads: DataFrame, k: int = 31, max_holders: int = 50) -> DataF
 def _links(reads: DataFrame, k: int, max_holders: int) -> DataFrame:
     """Edges that connect the reads of every k-mer with at most ``max_holders`` of them.
 
-    Buckets go by minimizer, so the many k-mers that two reads share give only a few edges.
+    One holder more than allowed proves a k-mer too common, so no task passes on more than that.
     """
-    check_k(k)
-    n_buckets = bulk.buckets_for_letters(reads)
-
-    def thinned(entries: np.ndarray) -> np.ndarray:
-        """One holder more than allowed proves a k-mer too common; the others need not travel."""
-        enough = max_holders + 1
-        places = places_of_frequent(entries[0], enough)
-        places = places[np.argsort(entries[0, places])]
-        surplus = places[enough:][entries[0, places[enough:]] == entries[0, places[:-enough]]]
-        return np.delete(entries, surplus, axis=1)
-
-    def holders_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        ids = batch["read"].to_numpy()
-        for windows in scan_windows(batch["sequence"], k):
-            found = windows.once_per_row()
-            yield np.stack((found.kmers(), ids[found.rows()], found.minimizers() % n_buckets))
-
-    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (piece for batch in batches for piece in holders_of(batch))
-        for held in map(thinned, gathered(pieces, bulk.portion_size(n_buckets))):
-            held = held.take(np.argsort(held[2]), axis=1)
-            yield bulk.as_blocks(held[:2], held[2])
-
-    def stars(entries: np.ndarray) -> bulk.Columns:
-        kmers, holders = bulk.by_key(entries)
-        bounds = run_bounds(kmers)
-        sizes = np.diff(bounds)
-        centres = np.repeat(holders[bounds[:-1]], sizes)
-        linking = np.repeat(sizes <= max_holders, sizes) & (holders != centres)
-        return spanning_stars(np.stack((holders[linking], centres[linking])))
-
-    blocks = reads.select("read", "sequence").mapInArrow(to_blocks, bulk.BLOCK_COLUMNS)
-    return bulk.reduce_blocks(blocks, thinned, stars, components.EDGE_COLUMNS)
+    held = kmer_windows(reads.select("read", "sequence"), k, once_each=True)
+    turn = F.row_number().over(Window.partitionBy("kmer").orderBy("read"))
+    return (
+        held.withColumn("turn", turn)
+        .where(F.col("turn") <= max_holders + 1)
+        .groupBy("kmer")
+        .agg(F.sort_array(F.collect_list("read")).alias("holders"))
+        .where(F.array_size("holders").between(2, max_holders))
+        .select(F.explode("holders"), F.col("holders")[0])
+    )

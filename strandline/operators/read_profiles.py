@@ -4,38 +4,22 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.functions.buffers import (
-    flat_letters,
-    flat_scores,
-    gathered,
-    neighbouring_groups,
-    rebatched,
-)
+from strandline.functions.buffers import flat_letters, gathered
 from strandline.functions.letters import count_letters
 from strandline.functions.paths import parent_folder
 from strandline.functions.quality import score_totals
-from strandline.operators import bulk, kmers
+from strandline.operators import kmers
 from strandline.operators.validation import keep_valid, valid_records
 from strandline.tables import READS
 from strandline.workspace import materialize_measured
 
 _SKETCH_BANDS, _BAND_WIDTH = 512, 16
 
-# The histogram of one read position has a cell for every tinyint score, then one for every base.
-_SCORES = np.arange(-128, 128, dtype=np.int32)
 _BASES = "ACGTN"
-_N_CELLS = len(_SCORES) + len(_BASES)
-_CELL_OF_LETTER = len(_SCORES) + np.array([_BASES.find(chr(code).upper()) for code in range(128)])
-_POSITIONS_PER_BUCKET = 128
 _QUARTILES = (25, 50, 75)
-_PROFILE_COLUMNS = (
-    "base_position bigint, n_reads bigint, "
-    "n_a bigint, n_c bigint, n_g bigint, n_t bigint, n_n bigint, "
-    "mean_score double, score_p25 int, score_p50 int, score_p75 int"
-)
 
 
 def _run_dir() -> Column:
@@ -78,59 +62,49 @@ def yield_report(reads: DataFrame) -> DataFrame:
 def position_profile(reads: DataFrame) -> DataFrame:
     """Base content, mean score and exact score quartiles at each position of each run's reads.
 
-    Each task counts its bases into one histogram per run and position, and only those are merged.
+    Each Arrow batch is counted by run, position, base and score, and Spark adds those counts up.
     """
+    columns = "run_dir string, base_position bigint, letter tinyint, score tinyint, n bigint"
+    place, n, score = ("run_dir", "base_position"), F.col("n"), F.col("score").cast("int")
+    cells = (
+        valid_records(reads, READS, "sequence", "quality_scores")
+        .select(_run_dir(), F.upper("sequence").alias("sequence"), "quality_scores")
+        .mapInArrow(lambda batches: (c for batch in batches for c in _cell_counts(batch)), columns)
+        .groupBy(*place, "letter", "score")
+        .agg(F.sum(n).alias("n"))
+    )
+    # A position has at most one cell for each base and tinyint, which bounds these windows.
+    n_scored, position = F.sum(F.when(score.isNotNull(), n)), Window.partitionBy(*place)
+    ranked = cells.withColumns(
+        {"up_to": n_scored.over(position.orderBy("score")), "n_scores": n_scored.over(position)}
+    )
 
-    def count_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (run_dir,), rows in neighbouring_groups(batches, "run_dir"):
-            counts = (bulk.counted(_histogram_cells(batch)) for batch in rows)
-            for entries in map(bulk.summed, gathered(counts, bulk.ENTRIES_PER_PORTION)):
-                buckets = entries[0] // (_N_CELLS * _POSITIONS_PER_BUCKET)
-                yield bulk.as_blocks(entries, buckets, run_dir=run_dir)
+    def n_of(base: str) -> Column:
+        return F.sum(F.when(F.col("letter") == ord(base), n).otherwise(0))
 
-    schema = f"run_dir string, {bulk.BLOCK_COLUMNS}"
-    blocks = (
-        valid_records(reads, READS, "sequence", "quality_scores")
-        .select(_run_dir(), "sequence", "quality_scores")
-        .sortWithinPartitions("run_dir")
-        .mapInArrow(lambda batches: rebatched(count_locally(batches)), schema)
+    def quartile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("up_to") >= percent * F.col("n_scores"), score))
+
+    return ranked.groupBy(*place).agg(
+        F.sum(n).alias("n_reads"),
+        *(n_of(base).alias(f"n_{base.lower()}") for base in _BASES),
+        (F.sum(score * n) / n_scored).alias("mean_score"),
+        *(quartile(percent).alias(f"score_p{percent}") for percent in _QUARTILES),
     )
-    return bulk.reduce_blocks(blocks, bulk.summed, _describe_positions, _PROFILE_COLUMNS)
 
 
-def _histogram_cells(reads: pa.RecordBatch) -> np.ndarray:
-    """The cell of every base and of every non-null score, numbered through all positions."""
+def _cell_counts(reads: pa.RecordBatch) -> list[pa.RecordBatch]:
     letters, bounds = flat_letters(reads["sequence"])
-    scores, _ = flat_scores(reads["quality_scores"])
-    first_cell = (np.arange(len(letters)) - np.repeat(bounds[:-1], np.diff(bounds))) * _N_CELLS
-    of_scores = first_cell - _SCORES[0] + scores.fill_null(0).to_numpy()
-    known = scores.is_valid().to_numpy(zero_copy_only=False)
-    return np.concatenate((first_cell + _CELL_OF_LETTER[letters], of_scores[known]))
-
-
-def _describe_positions(cell_counts: np.ndarray) -> bulk.Columns:
-    cells, counts = cell_counts
-    positions, row = np.unique(cells // _N_CELLS, return_inverse=True)
-    histograms = np.zeros((len(positions), _N_CELLS), np.int64)
-    histograms[row, cells % _N_CELLS] = counts
-    of_scores, of_bases = np.hsplit(histograms, [len(_SCORES)])
-    up_to = of_scores.cumsum(axis=1)
-    n_scores = up_to[:, -1]
-
-    def percentile(percent: int) -> np.ndarray:
-        rank = (n_scores * percent + 99) // 100
-        return _SCORES[(up_to >= rank[:, None]).argmax(axis=1)]
-
-    score_figures = {
-        "mean_score": of_scores @ _SCORES / np.maximum(n_scores, 1),
-        **{f"score_p{percent}": percentile(percent) for percent in _QUARTILES},
-    }
-    return {
-        "base_position": positions + 1,
-        "n_reads": of_bases.sum(axis=1),
-        **{f"n_{base}": n for base, n in zip(_BASES.lower(), of_bases.T)},
-        **{name: pa.array(figure, mask=n_scores == 0) for name, figure in score_figures.items()},
+    runs, row = reads["run_dir"].dictionary_encode(), reads["quality_scores"].value_parent_indices()
+    bases = {
+        "run_dir": runs.indices.take(row),
+        "base_position": np.arange(len(letters)) - bounds[row.to_numpy()] + 1,
+        "letter": letters.view(np.int8),
+        "score": reads["quality_scores"].flatten(),
     }
+    counts = pa.table(bases).group_by(list(bases), use_threads=False).aggregate([([], "count_all")])
+    named = counts.set_column(0, "run_dir", runs.dictionary.take(counts["run_dir"]))
+    return named.rename_columns({"count_all": "n"}).to_batches()
 
 
 def read_quantiles(
@@ -154,8 +128,7 @@ def read_quantiles(
 
 def kmer_spectrum(reads: DataFrame, k: int = 21) -> DataFrame:
     """How many distinct canonical k-mers occur once, twice and so on."""
-    sequences = valid_records(reads, READS, "sequence")
-    return kmers.spectrum(sequences, k, bulk.buckets_for_letters(reads))
+    return kmers.spectrum(valid_records(reads, READS, "sequence"), k)
 
 
 def distinct_kmer_estimates(reads: DataFrame, k: int = 21) -> DataFrame:
@@ -196,8 +169,8 @@ def overrepresented_kmers(reads: DataFrame, k: int = 21, one_in: int = 5000) ->
     resolution = 8 * one_in
 
     def locally_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for portion in gathered(kmers.kmers_of(batches, k), bulk.ENTRIES_PER_PORTION):
-            found, counts = bulk.counted(portion)
+        for portion in gathered(kmers.kmers_of(batches, k), kmers.KMERS_PER_PORTION):
+            found, counts = np.unique(portion, return_counts=True)
             common = counts * resolution > len(portion)
             yield pa.record_batch(
                 {"n_total": [len(portion)], "kmers": [found[common]], "counts": [counts[common]]}

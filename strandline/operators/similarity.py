@@ -6,8 +6,9 @@ only where they share a *signature*, and three filters keep those meetings few a
 - With tokens ordered from rare to common, two sets that reach the threshold share one of their
   first few. Only these are signatures, so a token that most sets hold causes almost no meetings
   (Xiao et al., "Efficient similarity joins for near duplicate detection", WWW 2008).
-- If the sets far outnumber the tokens, as gene clusters do protein domains, no token is rare. Two
-  tokens together are then the signature (Wang et al., "Can we beat the prefix filtering?", 2012).
+- If the sets far outnumber the tokens, as gene clusters do protein domains, no token is rare. The
+  caller then asks for signatures ``by_pairs`` of tokens (Wang et al., "Can we beat the prefix
+  filtering?", 2012).
 - A 64-bit fingerprint of each set rules out most false meetings before anything is shuffled
   (Sandes et al., "Bitmap filter", Information Systems 2020).
 """
@@ -18,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.operators.components import connected_components, with_component
+from strandline.operators.components import connected_components, join_components, with_component
 from strandline.operators.skew import (
     every_block,
     join_in_all_tasks,
@@ -26,38 +27,36 @@ from strandline.operators.skew import (
     salted_join,
     with_totals,
 )
-from strandline.workspace import materialize, materialize_measured
+from strandline.workspace import materialize, stores_result
 
-# Signatures with more holders than these call for the shortcuts of groups and of closest pairs.
+# Groups do not compare all the holders of a signature with each other if it has more than these.
 CROWD = 100
-DENSE = 1000
-# A signature costs about as much as this many meetings that the fingerprints rule out.
-MEETINGS_PER_SIGNATURE = 100
-_MAX_PAIRS_PER_TOKEN = 16
 _STRICTER_LEVELS = (0.9, 0.8, 0.65)
 
 
-def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+def similar_pairs(sets: DataFrame, threshold: float, *, by_pairs: bool) -> DataFrame:
     """Each pair of different sets that reaches the threshold, once.
 
     The result has ``id_a``, ``id_b``, ``n_shared`` and ``n_union``.
     """
-    signatures, _ = _signatures(sets, threshold)
+    signatures = _signatures(sets, threshold, by_pairs)
     return _verified(_candidates_among(signatures, threshold), sets, sets, threshold)
 
 
-def closest_pairs(left: DataFrame, right: DataFrame, threshold: float, n: int) -> DataFrame:
+def closest_pairs(
+    left: DataFrame, right: DataFrame, threshold: float, n: int, *, by_pairs: bool
+) -> DataFrame:
     """Like ``similar_pairs``, with ``id_a`` from ``left`` and ``id_b`` from ``right``.
 
-    A pair may be left out if ``n`` others of its ``id_a`` are more similar. Where very many sets
-    are alike, stricter searches therefore come first, and a set that they satisfy seeks no further.
+    A pair may be left out if ``n`` others of its ``id_a`` are more similar. Stricter searches
+    therefore come first, and a set that they satisfy, as in a crowd of similar ones, seeks no more.
     """
     sides = [
         sets.select(F.struct("content_id", F.lit(is_left).alias("is_left")), "tokens")
         for sets, is_left in ((left, True), (right, False))
     ]
     both = sides[0].union(sides[1]).toDF("content_id", "tokens")
-    signatures, most_holders = _signatures(both, threshold)
+    signatures = _signatures(both, threshold, by_pairs)
     seeking, offered = (
         signatures.where(F.col("id.is_left") == is_left).withColumn("id", F.col("id.content_id"))
         for is_left in (True, False)
@@ -70,7 +69,7 @@ def closest_pairs(left: DataFrame, right: DataFrame, threshold: float, n: int) -
 
     found = []
     for level in _STRICTER_LEVELS:
-        if most_holders > DENSE and level > threshold:
+        if level > threshold:
             pairs = materialize(search(seeking, level), "close-pairs")
             satisfied = pairs.groupBy("id_a").count().where(F.col("count") >= n).select("id_a")
             found.append(pairs.join(satisfied, "id_a", "left_semi"))
@@ -78,33 +77,30 @@ def closest_pairs(left: DataFrame, right: DataFrame, threshold: float, n: int) -
     return reduce(DataFrame.unionByName, found, search(seeking, threshold))
 
 
-def similarity_groups(sets: DataFrame, threshold: float) -> DataFrame:
+@stores_result
+def similarity_groups(sets: DataFrame, threshold: float, *, by_pairs: bool) -> DataFrame:
     """The connected components of the sets' similarity graph; see ``connected_components``.
 
     Components need far fewer edges than all similar pairs. Sets that share a crowded signature are
     first compared with one of their number only. Those that this leaves in different components
     are then compared in full, so a large family of near copies costs about one check per member.
     """
-    signatures, most_holders = _signatures(sets, threshold)
+    signatures = _signatures(sets, threshold, by_pairs)
     is_crowded = F.col("holders") > CROWD
 
     def links(candidates: DataFrame) -> DataFrame:
         return _verified(candidates, sets, sets, threshold).select("id_a", "id_b")
 
     candidates = _candidates_among(signatures.where(~is_crowded), threshold)
-    if most_holders <= CROWD:
-        return connected_components(links(candidates))
-
     crowded = signatures.where(is_crowded)
     most_typical = F.max(F.struct(F.col("rest") / F.col("size"), "id")).id
     with_leader = with_totals(crowded, ["signature"], most_typical.alias("leader"))
     labels = connected_components(links(candidates.union(with_leader.select("id", "leader"))))
-    missed, n_missed = materialize_measured(
-        links(_candidates_across(with_component(crowded, "id", labels), threshold)),
-        "missed-links",
-        F.count("*"),
-    )
-    return connected_components(labels.union(missed)) if n_missed else labels
+    missed = links(_candidates_across(with_component(crowded, "id", labels), threshold))
+    missed = materialize(missed, "missed-links")
+    for end in ("id_a", "id_b"):
+        missed = with_component(missed, end, labels).drop(end).withColumnRenamed("component", end)
+    return join_components(labels, missed)
 
 
 def _ratio(threshold: float) -> tuple[int, int]:
@@ -113,25 +109,19 @@ def _ratio(threshold: float) -> tuple[int, int]:
     return Fraction(threshold).limit_denominator(10_000).as_integer_ratio()
 
 
-def _signatures(sets: DataFrame, threshold: float) -> tuple[DataFrame, int]:
-    """Rows such that similar sets share a ``signature``, and the most ``holders`` of any.
+@stores_result
+def _signatures(sets: DataFrame, threshold: float, by_pairs: bool) -> DataFrame:
+    """Rows such that similar sets share a ``signature``, with its number of ``holders``.
 
     A row has its set's ``id``, ``size`` and ``fingerprint``. If the signature is the first that two
     sets share, they share at most ``rest`` tokens.
     """
-    spare, most_holders = F.col("spare"), F.max("holders")
-    prefixes, n_tokens, n_pairs, n_meetings, most = materialize_measured(
-        _prefixes(sets, threshold),
-        "prefixes",
-        F.count("*"),
-        F.sum(spare + 1),
-        F.sum(F.col("holders").cast("double")),
-        F.max(F.when(spare >= 0, F.col("holders"))),
-    )
-    singles = prefixes.where(spare >= 0)
-    if n_meetings <= MEETINGS_PER_SIGNATURE * n_pairs or n_pairs > _MAX_PAIRS_PER_TOKEN * n_tokens:
-        return singles, most
+    spare, prefixes = F.col("spare"), _prefixes(sets, threshold)
+    if not by_pairs:
+        return prefixes.where(spare >= 0)
 
+    prefixes = materialize(prefixes, "prefixes")
+    singles = prefixes.where(spare >= 0)
     later = prefixes.select("id", "signature", "rest").toDF("id", "second", "second_rest")
     as_pair = {"signature": F.xxhash64("signature", "second"), "rest": F.col("second_rest") + 1}
     pairs = singles.join(later, "id").where("second_rest < rest").withColumns(as_pair)
@@ -139,7 +129,7 @@ def _signatures(sets: DataFrame, threshold: float) -> tuple[DataFrame, int]:
     signatures = pairs.select(*singles.columns).union(one_token_can_do).drop("holders")
     holders = F.count("*").alias("holders")
     counted = with_totals(materialize(signatures, "token-pairs"), ["signature"], holders)
-    return materialize_measured(counted.where("holders > 1"), "signatures", most_holders)
+    return counted.where("holders > 1")
 
 
 def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:

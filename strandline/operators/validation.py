@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.letters import first_foreign_position
+from strandline.operators.copies import once_per_key
 from strandline.tables import READ_PAIRS, RECORD_KEY, TableType
 
 
@@ -20,9 +21,13 @@ def keep_invalid(rows: DataFrame, table_type: TableType) -> DataFrame:
 def valid_records(rows: DataFrame, table_type: TableType, *columns: str | Column) -> DataFrame:
     """The key and ``columns`` of each valid record, once even if it was appended twice.
 
-    Rows with equal keys are copies, so only the requested columns have to be shuffled.
+    Rows with equal keys are copies, and only they are shuffled.
     """
-    return keep_valid(rows, table_type).select(*RECORD_KEY, *columns).distinct()
+    # Behind a generator, rules are checked after the rows have been divided, not for both parts.
+    verdicts = table_type.check(once_per_key(rows, RECORD_KEY)).withColumn(
+        "_is_valid", F.explode(F.array(table_type.is_valid()))
+    )
+    return verdicts.where("_is_valid").select(*RECORD_KEY, *columns)
 
 
 def _verdict_counts() -> list[Column]:
