@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from strandline.jobs import annotate, exports, ingest, regions, staging
+from strandline.jobs import annotate, delivery, exports, ingest, regions, staging
 from strandline.jobs.validate import store_by_validity
 from strandline.plans.catalog import all_queries
 from strandline.session import build_session
@@ -16,13 +16,14 @@ from strandline.sources.fasta import FASTA_CONTIGS, FASTA_PROTEINS
 from strandline.sources.fastq import FASTQ, fastq_format
 from strandline.sources.genbank import GENBANK_CONTIGS
 from strandline.sources.records import RecordFormat
-from strandline.sources.stored import load_table, store_table, stored_type
+from strandline.sources.stored import compact_table, load_table, stored_type
 from strandline.streaming.arrivals import watch_files
 from strandline.streaming.ingest import follow_files
 from strandline.tables import (
     CONTIGS,
     FEATURE_TYPES,
     PROTEINS,
+    READ_TYPES,
     READS,
     SEQUENCE_TYPES,
     TableTypeError,
@@ -40,8 +41,8 @@ FORMATS = {
 
 # For each kind of export: the job, and the types of table that it accepts.
 EXPORTS = {
-    "fastq": (exports.export_fastq, [READS]),
-    "fasta": (exports.export_fasta, [CONTIGS, PROTEINS, READS]),
+    "fastq": (exports.export_fastq, READ_TYPES),
+    "fasta": (exports.export_fasta, [CONTIGS, PROTEINS, *READ_TYPES]),
     "genbank": (exports.export_genbank, FEATURE_TYPES),
     "translations": (exports.export_translations, FEATURE_TYPES),
     "regions-tsv": (exports.export_regions, FEATURE_TYPES),
@@ -53,19 +54,14 @@ _REFUSALS = (OSError, TableTypeError, staging.StagingConflict)
 
 def _validate(spark: SparkSession, source: str, output: str) -> None:
     """Split a stored sequence table into a valid and an invalid one."""
-    table_type = stored_type(spark, source, SEQUENCE_TYPES)
+    table_type = stored_type(spark, source, SEQUENCE_TYPES + READ_TYPES)
     store_by_validity(load_table(spark, table_type, source), table_type, output)
 
 
 def _pair(spark: SparkSession, source: str, output: str) -> None:
     """Pair the mate files of a stored read table into output/pairs and output/orphans."""
-    ingest.pair_reads(load_table(spark, READS, source), output)
-
-
-def _compact(spark: SparkSession, source: str, output: str, partitions: int | None) -> None:
-    """Copy the current rows of a stored table into a new one without batches."""
-    table_type = stored_type(spark, source, SEQUENCE_TYPES + FEATURE_TYPES)
-    store_table(load_table(spark, table_type, source), table_type, output, partitions)
+    reads = load_table(spark, stored_type(spark, source, READ_TYPES), source)
+    ingest.pair_reads(READS.project(reads), output)
 
 
 def _export(spark: SparkSession, source: str, output: str, kind: str) -> None:
@@ -112,19 +108,26 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--partitions", type=int, help="number of tasks that write")
         if "parts" in options:
             command.add_argument("--parts", dest="n_parts", type=int, help="most files to write")
+        if "marker" in options:
+            for flag, meaning in (("--marker", "opens a member"), ("--separator", "ends its path")):
+                command.add_argument(flag, default=argparse.SUPPRESS, help=f"text that {meaning}")
         return command
 
     add("ingest", ingest.ingest_files, "format", "partitions", many=True)
     add("ingest-pairs", ingest.ingest_pairs, "format", many=True)
-    add("ingest-archives", ingest.ingest_archives, "format", many=True)
+    add("ingest-archives", ingest.ingest_archives, "format", "marker", many=True)
     add("ingest-large", staging.ingest_large_files, "format", many=True)
+    add("ingest-large-pairs", staging.ingest_large_pairs, "format", many=True)
+    add("clean-pairs", delivery.clean_pairs, many=True).add_argument("--adapter", required=True)
     add("quarantine", ingest.quarantine_malformed, "format", many=True)
+    add("quarantine-archives", ingest.quarantine_archived, "format", "marker", many=True)
+    add("quarantine-large", staging.quarantine_large_files, "format", many=True)
     add("append", staging.append_new_files, "format", many=True)
     add("catch-up", _catch_up, "format")
-    add("pack", ingest.pack_files, "parts", many=True)
+    add("pack", ingest.pack_files, "parts", "marker", many=True)
     add("validate", _validate)
     add("pair", _pair)
-    add("compact", _compact, "partitions")
+    add("compact", compact_table, "partitions")
     add("export", _export).add_argument("kind", choices=EXPORTS)
 
     features = add("features", regions.extract_features, "partitions")

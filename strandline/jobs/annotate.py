@@ -13,6 +13,7 @@ import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from strandline.sources.files import list_files
 OUTCOMES_FOLDER = "_outcomes"
 OUTCOME_FILE = "_outcome.json"
 LOG_FILE = "_program.log"
+COULD_NOT_START = 127
 
 _OUTCOME = pa.schema(
     {
@@ -46,6 +48,7 @@ class Program:
     """A command line, run without a shell, in which ``{input}`` and ``{output}`` are filled in.
 
     An attempt that outlasts ``timeout`` seconds is ended and recorded as lost, with no exit code.
+    A program that cannot be started fails with the code ``COULD_NOT_START``, as in a shell.
     """
 
     command: Sequence[str]
@@ -66,6 +69,9 @@ class Program:
                 exit_code = subprocess.call(arguments, timeout=self.timeout, **streams)
             except subprocess.TimeoutExpired:
                 exit_code = None
+            except OSError as error:
+                sink.write(f"{error}\n".encode())
+                exit_code = COULD_NOT_START
         messages.replace(folder / LOG_FILE)
         return {"started": started, "finished": time.time(), "exit_code": exit_code}
 
@@ -83,15 +89,23 @@ def list_folder(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     return listing.where(parent_folder(path) == folder).withColumn("file_path", file_name(path))
 
 
-def plan_batch(spark: SparkSession, source: str | DataFrame, output: str) -> DataFrame:
+class BatchPlan(NamedTuple):
+    """The manifest of a batch, and the number of genomes in it."""
+
+    manifest: DataFrame
+    n_genomes: int
+
+
+def plan_batch(spark: SparkSession, source: str | DataFrame, output: str) -> BatchPlan:
     """The manifest of a batch that would write to the new folder ``output``.
 
     Output paths are given from the folder that holds ``output``.
     """
     filesystem.require_absent(spark, output)
     listing = list_folder(spark, source)
-    log.info("found %d genomes", annotation.genome_files(listing, output).count())
-    return annotation.manifest(listing, os.path.basename(output.rstrip("/")))
+    n_genomes = annotation.genome_files(listing, output).count()
+    log.info("found %d genomes", n_genomes)
+    return BatchPlan(annotation.manifest(listing, os.path.basename(output.rstrip("/"))), n_genomes)
 
 
 def annotate_genomes(
@@ -159,10 +173,15 @@ def _mounted(spark: SparkSession, folder: str) -> Path:
     return Path(path)
 
 
+def _folder_name(part: str) -> str:
+    """A name that stays below the output, is none of this job's own, and stands for no other."""
+    return f"%{part}" if part in ("", ".", "..") or part.startswith(("%", "_")) else part
+
+
 def _attempt(genome: dict, input_root: Path | None, output_root: Path, program: Program) -> dict:
     """The outcome for one genome. Its folder is filled first and its outcome file comes last."""
     name = genome["file_path"]
-    relative = Path(*("__" if part == ".." else part for part in Path(genome["output_path"]).parts))
+    relative = Path(*map(_folder_name, genome["output_path"].removeprefix("./").split("/")))
     record = output_root / relative / OUTCOME_FILE
     if not record.exists():
         with tempfile.TemporaryDirectory(prefix="_attempt-", dir=output_root) as own_folder:

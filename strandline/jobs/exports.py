@@ -9,13 +9,14 @@ from strandline.operators.features import gene_table, region_table, translations
 from strandline.operators.validation import valid_records
 from strandline.reporting import DropReport, first_reason
 from strandline.sources import filesystem
-from strandline.sources.archives import REGION_MARKER, write_archive
+from strandline.sources.archives import REGION_MARKER, obstacles_to_packing, write_archive
 from strandline.sources.fasta import fasta_record
 from strandline.sources.fastq import fastq_record, obstacles_to_writing
 from strandline.sources.genbank import genbank_records, region_path
 from strandline.sources.stored import store_table
 from strandline.sources.tsv import ROWS_PER_FILE, write_tsv
-from strandline.tables import PROTEINS, READS, TableType, schema_of
+from strandline.tables import PROTEINS, READS, REGION_KEY, TableType, schema_of
+from strandline.workspace import materialize, materialize_measured, release
 
 FASTQ_INDEX = TableType(
     "fastq_index",
@@ -33,9 +34,8 @@ def export_fastq(reads: DataFrame, output: str, index: str | None = None) -> Dat
     filesystem.require_absent(reads.sparkSession, output, index)
     obstacles = obstacles_to_writing()
     report = DropReport("skipped reads", obstacles)
-    judged = valid_records(
-        reads, READS, first_reason(obstacles).alias("reason"), fastq_record().alias("record_text")
-    )
+    written = first_reason(obstacles).alias("reason"), fastq_record().alias("record_text")
+    judged = valid_records(READS.project(reads), READS, *written)
     records = FASTQ_INDEX.project(report.keep_rest(judged))
     if index:
         records = store_table(records, FASTQ_INDEX, index)
@@ -45,9 +45,16 @@ def export_fastq(reads: DataFrame, output: str, index: str | None = None) -> Dat
 
 
 def export_fasta(sequences: DataFrame, output: str) -> None:
-    """Write a contig or protein table into a new folder of FASTA files."""
+    """Write a contig or protein table into a new folder of FASTA files.
+
+    Rows without a sequence are skipped and counted in the log.
+    """
     filesystem.require_absent(sequences.sparkSession, output)
-    sequences.dropna(subset="sequence").select(fasta_record()).write.text(output)
+    obstacles = {"no_sequence": F.col("sequence").isNull()}
+    report = DropReport("skipped sequences", obstacles)
+    judged = sequences.withColumn("reason", first_reason(obstacles))
+    report.keep_rest(judged).select(fasta_record()).write.text(output)
+    report.log()
 
 
 def export_translations(features: DataFrame, output: str) -> Verdicts:
@@ -59,14 +66,29 @@ def export_translations(features: DataFrame, output: str) -> Verdicts:
     return proteins
 
 
-def export_genbank(features: DataFrame, output: str, n_parts: int | None = None) -> DataFrame:
+def export_genbank(
+    features: DataFrame, output: str, n_parts: int | None = None, marker: str = REGION_MARKER
+) -> DataFrame:
     """Write a feature table as packed GenBank records, which ``extract_features`` can read again.
 
-    The result describes the records; see ``genbank_records``.
+    The result has the records as read back; see ``genbank_records``. If one of them cannot be
+    packed, for instance because a note holds the ``marker``, it is named and nothing is written.
     """
-    records = genbank_records(features)
-    write_archive(records.withColumn("file_path", region_path()), output, REGION_MARKER, n_parts)
-    return records
+    filesystem.require_absent(features.sparkSession, output)
+    obstacle = F.concat("file_path", F.lit(": "), first_reason(obstacles_to_packing(marker)))
+    records, refusal = materialize_measured(
+        genbank_records(features).withColumn("file_path", region_path()), "records", F.min(obstacle)
+    )
+    try:
+        if refusal:
+            raise ValueError(f"cannot pack the record of {refusal}")
+        written = write_archive(records.select("file_path", "body"), output, marker, n_parts)
+        digest = F.xxhash64("body").alias("digest")
+        index = materialize(records.select("file_path", digest, *REGION_KEY, "n_features"), "index")
+    finally:
+        release(records)
+    named = written.select("*", digest).join(index, ["file_path", "digest"])
+    return named.dropDuplicates(index.columns).select(*REGION_KEY, "n_features", "body")
 
 
 def export_regions(

@@ -12,9 +12,9 @@ from strandline.operators import pairing
 from strandline.reporting import DropReport, log
 from strandline.sources import filesystem
 from strandline.sources.archives import (
+    PATH_SEPARATOR,
     SEQUENCE_MARKER,
     most_complete,
-    part_files,
     read_members,
     write_archive,
 )
@@ -33,8 +33,8 @@ from strandline.sources.records import (
     split_records,
 )
 from strandline.sources.stored import declare_table, store_table
-from strandline.tables import MALFORMED_RECORDS, READ_PAIRS, READS
-from strandline.workspace import concurrently
+from strandline.tables import MALFORMED_RECORDS, READ_PAIRS, READS, TableType
+from strandline.workspace import concurrently, materialize, temporary_tables
 
 
 class FastaTables(NamedTuple):
@@ -88,8 +88,27 @@ def quarantine_malformed(
 ) -> DataFrame:
     """Store the records that ``ingest_files`` leaves out, and log a count per reason."""
     records = split_records(whole_files(spark, source), record_format)
-    stored = store_table(malformed_records(records, record_format), MALFORMED_RECORDS, output)
-    for reason, count in stored.groupBy("reason").count().take(len(record_format.defects)):
+    return store_quarantine(malformed_records(records, record_format), MALFORMED_RECORDS, output)
+
+
+def quarantine_archived(
+    spark: SparkSession,
+    source: FileSource,
+    output: str,
+    record_format: RecordFormat = FASTQ,
+    marker: str = SEQUENCE_MARKER,
+    separator: str = PATH_SEPARATOR,
+) -> DataFrame:
+    """Store the records that ``ingest_archives`` leaves out, and log a count per reason."""
+    files = most_complete(read_members(spark, source, marker, separator))
+    malformed = malformed_records(split_records(files, record_format), record_format)
+    return store_quarantine(malformed, MALFORMED_RECORDS, output)
+
+
+def store_quarantine(malformed: DataFrame, table_type: TableType, output: str) -> DataFrame:
+    """Store malformed records, and log their number for each of their format's few reasons."""
+    stored = store_table(malformed, table_type, output)
+    for reason, count in stored.groupBy("reason").count().collect():
         log.warning("quarantined records: %s=%d", reason, count)
     return stored
 
@@ -115,8 +134,16 @@ def ingest_pairs(
     filesystem.require_absent(spark, output)
     files = whole_files(spark, source, with_empty=True)
     files = files.where(pairing.is_mate_file(F.col("file_path")))
-    reads, report = parse_reporting(split_records(files, record_format), record_format)
-    tables = _store_matches(pairing.match_mates(reads, small_files=True), files, output)
+    return store_pairs(split_records(files, record_format), record_format, files, output)
+
+
+def store_pairs(
+    records: DataFrame, record_format: RecordFormat, files: DataFrame, output: str
+) -> PairedTables:
+    """Parse the records of some mate ``files`` once, and store their pairs and orphans."""
+    reads, report = parse_reporting(records, record_format)
+    with temporary_tables():
+        tables = _store_matches(pairing.match_mates(materialize(reads, "mates")), files, output)
     report.log()
     return tables
 
@@ -128,7 +155,8 @@ def pair_reads(reads: DataFrame, output: str) -> PairedTables:
     """
     filesystem.require_absent(reads.sparkSession, output)
     mates = reads.where(pairing.is_mate_file(F.col("file_path")))
-    return _store_matches(pairing.match_mates(mates), mates, output)
+    with temporary_tables():
+        return _store_matches(pairing.match_mates(mates), mates, output)
 
 
 def _store_matches(matches: DataFrame, files: DataFrame, output: str) -> PairedTables:
@@ -146,11 +174,19 @@ def _store_matches(matches: DataFrame, files: DataFrame, output: str) -> PairedT
 
 
 def pack_files(
-    spark: SparkSession, source: FileSource, output: str, n_parts: int | None = None
+    spark: SparkSession,
+    source: FileSource,
+    output: str,
+    n_parts: int | None = None,
+    marker: str = SEQUENCE_MARKER,
+    separator: str = PATH_SEPARATOR,
 ) -> DataFrame:
-    """Pack whole files, empty ones too, into a new archive folder; return them as read back."""
-    write_archive(whole_files(spark, source, with_empty=True), output, SEQUENCE_MARKER, n_parts)
-    return read_members(spark, part_files(output), SEQUENCE_MARKER)
+    """Pack whole files, empty ones too, into a new archive folder; return them as read back.
+
+    ``marker`` opens each member and ``separator`` ends its path; both are literal text.
+    """
+    files = whole_files(spark, source, with_empty=True)
+    return write_archive(files, output, marker, n_parts, separator)
 
 
 def ingest_archives(
@@ -158,13 +194,15 @@ def ingest_archives(
     source: FileSource,
     staging: str | None = None,
     record_format: RecordFormat = FASTQ,
+    marker: str = SEQUENCE_MARKER,
+    separator: str = PATH_SEPARATOR,
 ) -> DataFrame:
     """Load archive members, each path once from its most complete copy, as a typed table.
 
     With ``staging`` the rows are stored there and returned from there. Without it they are
     cached, and the caller may ``unpersist`` them.
     """
-    files = most_complete(read_members(spark, source, SEQUENCE_MARKER))
+    files = most_complete(read_members(spark, source, marker, separator))
     if staging:
         return _store_parsed(files, record_format, staging)
     rows, report = parse_reporting(split_records(files, record_format), record_format)

@@ -1,16 +1,28 @@
 """Models that are learned from the tables, stored, and loaded to label new rows."""
 
+import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strandline.operators.centroids import CENTRES, k_means, mean_vectors, with_nearest
+from strandline.operators.centroids import CENTRES, Effort, k_means, mean_vectors, with_nearest
 from strandline.operators.clusters import domain_sets, domain_vector
 from strandline.reporting import log
 from strandline.sources import filesystem
 from strandline.sources.stored import load_table, store_table
-from strandline.workspace import materialize, materialize_measured
+from strandline.workspace import materialize, materialize_measured, release, stores_result
+
+ACCURACY_FILE = "_accuracy.json"
+
+
+class Trained(NamedTuple):
+    """A classifier's ``predictions``, and how many of the held-out labels it got right."""
+
+    predictions: DataFrame
+    n_right: int
+    n_tested: int
 
 
 def predict(examples: DataFrame, keys: Sequence[str], model: str, *carried: str) -> DataFrame:
@@ -22,11 +34,11 @@ def predict(examples: DataFrame, keys: Sequence[str], model: str, *carried: str)
 
 def train_classifier(
     examples: DataFrame, keys: Sequence[str], held_out: Column, model: str
-) -> DataFrame:
-    """Store a nearest-centre classifier, and log its accuracy on the examples it has not seen.
+) -> Trained:
+    """Store a nearest-centre classifier, and beside it its accuracy on examples it has not seen.
 
-    ``examples`` have ``keys``, a ``vector`` and a ``label`` that may be null. The result has all of
-    them with ``held_out`` and ``predicted``, which is null only if there was nothing to learn from.
+    ``examples`` have ``keys``, a ``vector`` and a ``label`` that may be null. The predictions have
+    all of them with ``held_out`` and ``predicted``, which is null only if nothing was learned.
     """
     filesystem.require_absent(examples.sparkSession, model)
     examples = materialize(examples.withColumn("held_out", held_out), "examples")
@@ -39,7 +51,10 @@ def train_classifier(
         F.count_if(is_held_out & label.isNotNull()),
     )
     log.info("held-out accuracy of %s: %d of %d", model, n_right, n_tested)
-    return predictions
+    accuracy = json.dumps({"n_right": n_right, "n_tested": n_tested})
+    filesystem.write_small_file(examples.sparkSession, f"{model}/{ACCURACY_FILE}", accuracy)
+    release(examples)
+    return Trained(predictions, n_right, n_tested)
 
 
 def _unit_vectors(features: DataFrame) -> DataFrame:
@@ -52,13 +67,16 @@ def _as_families(assigned: DataFrame) -> DataFrame:
     return assigned.select("cluster_id", family_no, "sq_distance")
 
 
-def learn_families(features: DataFrame, k: int, model: str, seed: int = 0) -> DataFrame:
+@stores_result
+def learn_families(
+    features: DataFrame, k: int, model: str, seed: int = 0, effort: Effort = Effort()
+) -> DataFrame:
     """Split gene clusters into at most ``k`` families by their domains, and store the centres.
 
     The result has each ``cluster_id`` with its ``family_no`` and ``sq_distance`` to the centre.
     """
     filesystem.require_absent(features.sparkSession, model)
-    assigned, centres = k_means(_unit_vectors(features), "cluster_id", k, seed)
+    assigned, centres = k_means(_unit_vectors(features), "cluster_id", k, seed, effort)
     store_table(centres, CENTRES, model)
     return _as_families(assigned)
 

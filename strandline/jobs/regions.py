@@ -25,13 +25,14 @@ from strandline.tables import FEATURE_TYPES, FEATURES, INDEXED_FEATURES
 FEATURE_FOLDER = "temp/parsed_rows"
 
 
-def region_files(spark: SparkSession, source: str | DataFrame, packed: bool = False) -> DataFrame:
+def region_files(
+    spark: SparkSession, source: str | DataFrame, packed: bool = False, marker: str = REGION_MARKER
+) -> DataFrame:
     """The file table of a result folder or, if ``packed``, of a folder made by ``pack_regions``."""
     is_table = isinstance(source, DataFrame)
     if packed:
         parts = source if is_table else archives.part_files(source)
-        texts = archives.archive_texts(spark, parts, REGION_MARKER)
-        return archives.members(texts, REGION_MARKER, keep_closing_newline=True)
+        return archives.read_members(spark, parts, marker, keep_closing_newline=True)
     if is_table:
         return source.where(is_region_file(F.col("file_path"))).select("file_path", "body")
     return whole_files(spark, _region_pattern(source))
@@ -52,25 +53,30 @@ def extract_features(
     output: str,
     partitions: int | None = None,
     packed: bool = False,
+    marker: str = REGION_MARKER,
 ) -> DataFrame:
     """Parse all region files into the new table ``output/temp/parsed_rows`` and return it."""
     filesystem.require_absent(spark, output)
-    features, report = _parse_reporting(spread(region_files(spark, source, packed), partitions))
+    files = region_files(spark, source, packed, marker)
+    features, report = _parse_reporting(spread(files, partitions))
     stored = store_table(features, INDEXED_FEATURES, f"{output}/{FEATURE_FOLDER}")
     report.log()
     return stored
 
 
 def pack_regions(
-    spark: SparkSession, source: str | DataFrame, output: str, n_parts: int | None = None
+    spark: SparkSession,
+    source: str | DataFrame,
+    output: str,
+    n_parts: int | None = None,
+    marker: str = REGION_MARKER,
 ) -> DataFrame:
     """Pack the region files into a new folder of part files, and return them as read back."""
     if isinstance(source, DataFrame):
         files = region_files(spark, source)
     else:
         files = whole_files(spark, _region_pattern(source), with_empty=True)
-    archives.write_archive(files, output, REGION_MARKER, n_parts)
-    return archives.read_members(spark, archives.part_files(output), REGION_MARKER)
+    return archives.write_archive(files, output, marker, n_parts)
 
 
 def upsert_features(spark: SparkSession, source: str | DataFrame, target: str) -> DataFrame:
@@ -83,7 +89,7 @@ def upsert_features(spark: SparkSession, source: str | DataFrame, target: str) -
     is_new = not filesystem.exists(spark, f"{target}/{DESCRIPTION_FILE}")
     table_type = FEATURES if is_new else stored_type(spark, target, FEATURE_TYPES)
     table = StoredTable.open(spark, table_type, target)
-    features, report = _parse_reporting(spread(region_files(spark, source)))
+    features, report = _parse_reporting(region_files(spark, source))
     table.upsert(table_type.project(features))
     report.log()
     return table.load()

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.columns import set_hash
-from strandline.jobs.ingest import parse_reporting
+from strandline.jobs.ingest import PairedTables, parse_reporting, store_pairs, store_quarantine
+from strandline.operators.pairing import is_mate_file
 from strandline.operators.staging import for_every_file, staged_files
 from strandline.reporting import log
+from strandline.sources import filesystem
 from strandline.sources.fastq import FASTQ
 from strandline.sources.files import FileSource, path_table, whole_files
 from strandline.sources.large_files import large_files
 from strandline.sources.records import RecordFormat, split_records
 from strandline.sources.stored import StoredTable, describe_table
-from strandline.workspace import materialize
+from strandline.tables import MALFORMED_LINES
+from strandline.workspace import temporary_tables
 
 FILES_PER_BATCH = 1000
 LOADED = "loaded"
@@ -52,7 +55,8 @@ def ingest_large_files(
         wanted = min(files_per_batch, budget)
         paths = [row.file_path for row in pending.orderBy("file_path").take(wanted)]
         if paths:
-            with files.records(record_format, paths) as records:
+            with temporary_tables():
+                records = files.where(F.col("file_path").isin(paths)).records(record_format)
                 rows, report = parse_reporting(records, record_format)
                 table.add_batch(rows, ledgers={LOADED: path_table(spark, paths).coalesce(1)})
             report.log()
@@ -76,19 +80,42 @@ def check_large_files(
     files = large_files(spark, source)
     sound = F.col("reason").isNull()
     is_valid = F.col("is_valid")
-    with files.records(record_format) as records:
-        parsed = records.withColumns(dict(record_format.parse(F.when(sound, record_format.record))))
-        counts = (
-            parsed.withColumn("is_valid", sound & record_format.table_type.is_valid())
-            .groupBy("file_path")
-            .agg(
-                F.count_if(~sound).alias("n_malformed"),
-                F.count_if(sound & ~is_valid).alias("n_invalid"),
-                F.count_if(is_valid).alias("n_valid"),
-                F.sum(F.when(is_valid, F.col("length"))).alias("valid_bases"),
-            )
+    fields = dict(record_format.parse(F.when(sound, record_format.record)))
+    counts = (
+        files.records(record_format)
+        .withColumns(fields)
+        .withColumn("is_valid", sound & record_format.table_type.is_valid())
+        .groupBy("file_path")
+        .agg(
+            F.count_if(~sound).alias("n_malformed"),
+            F.count_if(sound & ~is_valid).alias("n_invalid"),
+            F.count_if(is_valid).alias("n_valid"),
+            F.sum(F.when(is_valid, F.col("length"))).alias("valid_bases"),
         )
-        return for_every_file(files.paths(), materialize(counts, "file-checks"))
+    )
+    return for_every_file(files.paths(), counts)
+
+
+def quarantine_large_files(
+    spark: SparkSession, source: FileSource, output: str, record_format: RecordFormat = FASTQ
+) -> DataFrame:
+    """Store the records that ``ingest_large_files`` leaves out, each with its line number."""
+    files = large_files(spark, source)
+    filesystem.require_absent(spark, output)
+    with temporary_tables():
+        return store_quarantine(files.malformed(record_format), MALFORMED_LINES, output)
+
+
+def ingest_large_pairs(
+    spark: SparkSession, source: FileSource, output: str, record_format: RecordFormat = FASTQ
+) -> PairedTables:
+    """Load very large ``_R1`` and ``_R2`` files into ``output/pairs`` and ``output/orphans``.
+
+    ``source`` is a list of paths or a table of blocks; files that are no mate files are ignored.
+    """
+    files = large_files(spark, source).where(is_mate_file(F.col("file_path")))
+    filesystem.require_absent(spark, output)
+    return store_pairs(files.records(record_format), record_format, files.paths(), output)
 
 
 def append_new_files(

@@ -1,20 +1,22 @@
 """Text archives: many small files packed into a few large ones that can be read in splits.
 
-A member is a marker, the file's path, LF, its unchanged text, and LF.
+A member is a marker, the file's path, a separator, its unchanged text, and LF.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.columns import after_first, before_first, split_at, without_first
-from strandline.functions.paths import file_name
+from strandline.functions.paths import file_name, path_of_uri
 from strandline.reporting import DropReport, first_reason
 from strandline.sources import filesystem
-from strandline.sources.files import FileSource, scan_segments
+from strandline.sources.files import FileSource, Patterns, as_list
+from strandline.workspace import materialize_counted, release
 
-# The markers that open a member in the two kinds of archive.
+# The markers that open a member in the two kinds of archive, and what ends a member's path.
 SEQUENCE_MARKER = "\n>>>>>file_path:"
 REGION_MARKER = ">>>split_gbk_file:#"
+PATH_SEPARATOR = "\n"
 
 PART_PREFIX = "part-"
 
@@ -24,62 +26,105 @@ def part_files(folder: str) -> str:
     return f"{filesystem.literal_pattern(folder)}/{PART_PREFIX}*"
 
 
-def write_archive(files: DataFrame, output: str, marker: str, n_parts: int | None = None) -> None:
-    """Pack a file table into a new folder of at most ``n_parts`` text files.
+def member_text(marker: str, separator: str = PATH_SEPARATOR) -> Column:
+    """A row of a file table as a member, without its final LF."""
+    return F.concat(F.lit(marker), "file_path", F.lit(separator), "body")
 
-    Files that could not be told apart again when reading are refused, and counted in the log.
-    """
-    filesystem.require_absent(files.sparkSession, output)
-    path, body, sign = F.col("file_path"), F.col("body"), marker.lstrip("\n")
-    obstacles = {
-        "no_body": body.isNull(),
-        "bad_path": (path == "") | path.contains("\n"),
-        "holds_marker": path.contains(sign) | body.contains(sign),
+
+def obstacles_to_packing(marker: str, separator: str = PATH_SEPARATOR) -> dict[str, Column]:
+    """The conditions under which a file could not be told apart again when reading."""
+    sign, path = marker.lstrip("\n"), F.col("file_path")
+    if not (sign and separator):
+        raise ValueError("an archive needs a marker with more than line ends, and a separator")
+    path_as_read = before_first(F.concat(path, F.lit(separator)), separator)
+    return {
+        "no_body": F.col("body").isNull(),
+        "bad_path": (path == "") | (path_as_read != path),
+        "holds_marker": F.concat(member_text("", separator), F.lit("\n")).contains(sign),
     }
+
+
+def write_archive(
+    files: DataFrame,
+    output: str,
+    marker: str,
+    n_parts: int | None = None,
+    separator: str = PATH_SEPARATOR,
+) -> DataFrame:
+    """Pack a file table into a new folder of at most ``n_parts`` files; return it as read back.
+
+    Files with an obstacle to packing are refused, and counted in the log.
+    """
+    spark = files.sparkSession
+    filesystem.require_absent(spark, output)
+    obstacles = obstacles_to_packing(marker, separator)
     report = DropReport("refused files", obstacles)
     if n_parts:
         files = files.repartition(n_parts, "file_path")
     accepted = report.keep_rest(files.withColumn("reason", first_reason(obstacles)))
-    accepted.select(F.concat(F.lit(marker), path, F.lit("\n"), body)).write.text(output)
+    accepted.select(member_text(marker, separator)).write.text(output)
     report.log()
+    return _members(_scanned_pieces(spark, part_files(output), marker), separator)
 
 
-def archive_texts(spark: SparkSession, source: FileSource, marker: str) -> DataFrame:
-    """Texts made of whole members, each with its archive's ``file_path``.
+def read_members(
+    spark: SparkSession,
+    source: FileSource,
+    marker: str,
+    separator: str = PATH_SEPARATOR,
+    *,
+    keep_closing_newline: bool = False,
+) -> DataFrame:
+    """Every copy of every member as packed: ``archive_path``, ``file_path`` and ``body``.
 
     Archives on disk are read in splits. Of a file table only the ``part-*`` files count, since
-    success flags and leftovers lie beside them.
+    success flags and leftovers lie beside them. Text before an archive's first marker and pieces
+    without a path are skipped.
     """
     if isinstance(source, DataFrame):
-        return source.where(file_name(F.col("file_path")).startswith(PART_PREFIX))
-    return scan_segments(spark, source, marker)
-
+        pieces = source.where(file_name(F.col("file_path")).startswith(PART_PREFIX)).select(
+            F.col("file_path").alias("archive_path"),
+            F.explode(without_first(split_at(F.col("body"), marker))).alias("piece"),
+        )
+    else:
+        pieces = _without_preambles(_scanned_pieces(spark, source, marker))
+    return _members(pieces, separator, keep_closing_newline)
 
-def members(texts: DataFrame, marker: str, *, keep_closing_newline: bool = False) -> DataFrame:
-    """Every copy of every member: ``archive_path``, ``file_path`` and ``body``.
 
-    Text before an archive's first marker and pieces without a path line are skipped.
-    """
-    pieces = without_first(split_at(F.col("body"), marker))
-    if not keep_closing_newline:
-        pieces = F.transform(
-            pieces, lambda piece: F.left(piece, F.length(piece) - piece.endswith("\n").cast("int"))
-        )
-    piece = F.col("piece")
-    return (
-        texts.select(F.col("file_path").alias("archive_path"), F.explode(pieces).alias("piece"))
-        .where(F.instr(piece, "\n") > 1)
-        .select(
-            "archive_path",
-            before_first(piece, "\n").alias("file_path"),
-            after_first(piece, "\n").alias("body"),
-        )
+def _scanned_pieces(spark: SparkSession, patterns: Patterns, marker: str) -> DataFrame:
+    return spark.read.text(as_list(patterns), lineSep=marker).select(
+        path_of_uri(F.col("_metadata.file_path")).alias("archive_path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("piece"),
     )
 
 
-def read_members(spark: SparkSession, source: FileSource, marker: str) -> DataFrame:
-    """Every copy of every member of the archives in ``source``, byte for byte as packed."""
-    return members(archive_texts(spark, source, marker), marker)
+def _without_preambles(pieces: DataFrame) -> DataFrame:
+    """Drop each archive's first piece. Only the rare archives where it has text are shuffled."""
+    in_order = pieces.withColumn("place", F.monotonically_increasing_id())
+    is_first_split = F.col("split_start") == 0
+    leads = F.min_by(F.col("piece") != "", "place").alias("has_preamble")
+    led = in_order.where(is_first_split).groupBy("archive_path").agg(leads).where("has_preamble")
+    led, n_led = materialize_counted(led, "archives-with-preambles")
+    if not n_led:
+        release(led)
+        return pieces
+    turn = F.row_number().over(Window.partitionBy("archive_path", "split_start").orderBy("place"))
+    numbered = in_order.join(led, "archive_path", "left_semi").withColumn("place", turn)
+    rest = numbered.where(~is_first_split | (F.col("place") > 1)).drop("place")
+    return pieces.join(led, "archive_path", "left_anti").unionByName(rest)
+
+
+def _members(pieces: DataFrame, separator: str, keep_closing_newline: bool = False) -> DataFrame:
+    piece = F.col("piece")
+    if not keep_closing_newline:
+        unclosed = F.left(piece, F.length(piece) - piece.endswith("\n").cast("int"))
+        pieces = pieces.withColumn("piece", F.explode(F.array(unclosed)))
+    return pieces.where(F.instr(piece, separator) > 1).select(
+        "archive_path",
+        before_first(piece, separator).alias("file_path"),
+        after_first(piece, separator).alias("body"),
+    )
 
 
 def most_complete(copies: DataFrame) -> DataFrame:

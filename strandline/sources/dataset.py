@@ -9,7 +9,10 @@ TYPED_TABLES = {kind.name: kind for kind in (READS, READ_PAIRS, CONTIGS, PROTEIN
 
 SCHEMAS = {
     "fastq_files": "file_path string, modified_at timestamp_ntz, body string",
-    "fastq_blocks": "file_path string, block_no bigint, body string",
+    **dict.fromkeys(
+        ("fastq_blocks", "fastq_mate_blocks", "fasta_blocks"),
+        "file_path string, block_no bigint, body string",
+    ),
     "archive_files": "file_path string, kind string, body string",
     "region_files": "file_path string, modified_at timestamp_ntz, body string",
     "genome_files": "file_path string, size_bytes bigint, modified_at timestamp_ntz, body string",

@@ -2,10 +2,10 @@
 
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strandline.functions.columns import bind, lines_of, unix_lines
+from strandline.functions.columns import bind, lines_of, places_where, unix_lines
 from strandline.functions.quality import (
     LEGACY_OFFSET,
     STANDARD_OFFSET,
@@ -15,35 +15,69 @@ from strandline.functions.quality import (
 )
 from strandline.sources.records import (
     Delimiter,
+    FileColumn,
     RecordFormat,
+    cut_at,
     header_columns,
-    records_by_file,
     separated_by,
 )
-from strandline.tables import READS
+from strandline.tables import READS, READS_WITH_OFFSET
 
 SEQUENCE_LINE, QUALITY_LINE = 1, 3
 
+# What a quality line tells of its file's offset, from the weakest evidence to the strongest.
+_FITS_BOTH, _LOOKS_LEGACY, _MUST_BE_STANDARD = range(3)
+
 
 def _split_at_headers(body: Column) -> Column:
     """Cut at lines that begin with '@', unless the three lines above make it a quality line."""
 
     def records_of(lines: Column) -> Column:
-        places = F.sequence(F.lit(0), F.array_size(lines) - 1)
-        starts = F.filter(places, lambda at: _starts_record(lines, at))
-        return bind(starts, lambda known_starts: _cut_before(lines, known_starts))
+        return bind(_header_lines(lines), lambda starts: _cut_before(lines, starts))
+
+    return bind(_lines(body), records_of)
+
 
-    return bind(F.split(unix_lines(body), "\n"), records_of)
+def _lines(body: Column) -> Column:
+    return F.split(unix_lines(body), "\n")
 
 
-def _starts_record(lines: Column, at: Column) -> Column:
+def _header_lines(lines: Column) -> Column:
+    return places_where(lines, lambda at: (at == 0) | _is_header(lines, at))
+
+
+def _is_header(lines: Column, at: Column) -> Column:
     line = lines[at]
     is_quality = (
         F.get(lines, at - 1).startswith("+")
         & F.get(lines, at - 3).startswith("@")
         & (F.length(F.get(lines, at - 2)) == F.length(line))
     )
-    return (at == 0) | (line.startswith("@") & ~F.coalesce(is_quality, F.lit(False)))
+    return line.startswith("@") & ~F.coalesce(is_quality, F.lit(False))
+
+
+def _cuts_at_headers(body: Column) -> Column:
+    """Any header will do that is a whole line and has three whole lines above it.
+
+    The text after a cut repeats the line before the header, at which the header's own record may
+    have to look back.
+    """
+
+    def decidable(lines: Column) -> Column:
+        last_whole = F.array_size(lines) - 2
+        return places_where(lines, lambda at: at.between(4, last_whole) & _is_header(lines, at))
+
+    def outermost(headers: Column) -> Column:
+        return F.array_compact(F.array(F.array_min(headers), F.array_max(headers)))
+
+    def as_offsets(raw_lines: Column) -> Column:
+        def offset(at: Column) -> Column:
+            return F.octet_length(F.array_join(F.slice(raw_lines, 1, at), "\n")) + 1
+
+        headers = bind(bind(_lines(body), decidable), outermost)
+        return F.transform(headers, lambda at: cut_at(offset(at), offset(at - 1)))
+
+    return bind(F.split(body, "\n"), as_offsets)
 
 
 def _cut_before(lines: Column, starts: Column) -> Column:
@@ -56,11 +90,9 @@ def _cut_before(lines: Column, starts: Column) -> Column:
     return F.transform(starts, record)
 
 
-# A line that begins with '@' is surely a header if the third line above it is not one. If the
-# next line does not begin with '+', no later line needs to look back beyond it either.
-_SURE_HEADER = r"\n(?!@)[^\n]*+\n[^\n]*+\n[^\n]*+\n(?=@[^\n]*+\n[^+])"
-
-_AT_HEADERS = Delimiter("\n@", _split_at_headers, _SURE_HEADER)
+_AT_HEADERS = Delimiter(
+    "\n@", _split_at_headers, lambda body: bind(_lines(body), _header_lines), _cuts_at_headers
+)
 
 _DEFECTS = {
     "too_few_lines": lambda lines: F.array_size(lines) <= QUALITY_LINE,
@@ -68,20 +100,33 @@ _DEFECTS = {
 }
 
 
-def _detect_offset(records: Column) -> Column:
+def _offset_evidence(lines: Column) -> Column:
     """Offset 64 has no character below '@', and offset 33 seldom has one above 'J'."""
-    qualities = F.array_join(F.transform(records, lambda lines: lines[QUALITY_LINE]), "")
-    legacy = qualities.rlike(r"\A[@-J]*+[K-~][@-~]*+\z")
-    return F.when(legacy, LEGACY_OFFSET).otherwise(STANDARD_OFFSET)
+    quality = F.get(lines, QUALITY_LINE)
+    return (
+        F.when(quality.rlike("[!-?]"), _MUST_BE_STANDARD)
+        .when(quality.rlike("[K-~]"), _LOOKS_LEGACY)
+        .otherwise(_FITS_BOTH)
+    )
+
+
+_DETECTED_OFFSET = FileColumn(
+    _offset_evidence,
+    lambda strongest: F.when(strongest == _LOOKS_LEGACY, LEGACY_OFFSET).otherwise(STANDARD_OFFSET),
+)
 
 
 def fastq_format(
-    quality_offset: int | Literal["detect"] = STANDARD_OFFSET, *, literal_split: bool = False
+    quality_offset: int | Literal["detect"] = STANDARD_OFFSET,
+    *,
+    literal_split: bool = False,
+    keep_offset: bool = False,
 ) -> RecordFormat:
     """The FASTQ format with a fixed quality offset, or with one detected for each file.
 
     ``literal_split`` cuts at every LF followed by '@'. That loses the reads whose quality line
     begins with '@' or ends in CR, and serves to reproduce tables that were built with that rule.
+    With ``keep_offset`` the rows are ``READS_WITH_OFFSET``, and tell which offset was used.
     """
     detect = quality_offset == "detect"
 
@@ -93,25 +138,21 @@ def fastq_format(
             "sequence": sequence,
             "length": F.length(sequence).cast("bigint"),
             "quality_scores": decode_scores(F.get(lines, QUALITY_LINE), offset),
+            "quality_offset": offset,
         }
 
     return RecordFormat(
-        READS,
+        READS_WITH_OFFSET if keep_offset else READS,
         separated_by("\n@") if literal_split else _AT_HEADERS,
         parse,
         _DEFECTS,
-        {"quality_offset": _detect_offset} if detect else {},
+        {"quality_offset": _DETECTED_OFFSET} if detect else {},
     )
 
 
 FASTQ = fastq_format()
 
 
-def quality_offsets(files: DataFrame) -> DataFrame:
-    """The ``quality_offset`` that detection picks for each file of a file table."""
-    return records_by_file(files, fastq_format("detect")).select("file_path", "quality_offset")
-
-
 def obstacles_to_writing() -> dict[str, Column]:
     """The conditions under which a valid read would not come back from FASTQ text unchanged."""
     seq_id = F.col("seq_id")

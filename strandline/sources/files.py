@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.buffers import neighbouring_groups
+from strandline.functions.columns import without_prefix
 from strandline.functions.paths import path_of_uri
-from strandline.sources.filesystem import indexed_files
+from strandline.operators.copies import once_per_key
+from strandline.sources.filesystem import indexed_files, literal_pattern, qualified
 
 Patterns = str | Sequence[str]
 FileSource = Patterns | DataFrame
 
+PIECES_PER_SEGMENT = 1 << 14
+
 
 def as_list(patterns: Patterns) -> list[str]:
     """One path or several, without repeats."""
@@ -43,9 +47,9 @@ def list_files(spark: SparkSession, patterns: Patterns) -> DataFrame:
     scan = spark.read.format("binaryFile").load(as_list(patterns))
     in_utc = F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime"))
     filled = scan.select(F.col("path").alias("file_path"), "length", in_utc.alias("modified_at"))
-    indexed = path_table(spark, indexed_files(scan))
     return (
-        indexed.select(path_of_uri(F.col("file_path")).alias("file_path"))
+        indexed_files(scan)
+        .select(path_of_uri(F.col("uri")).alias("file_path"))
         .join(filled.distinct(), "file_path", "left")
         .select("file_path", F.zeroifnull("length").alias("size_bytes"), "modified_at")
     )
@@ -54,21 +58,30 @@ def list_files(spark: SparkSession, patterns: Patterns) -> DataFrame:
 def whole_files(spark: SparkSession, source: FileSource, *, with_empty: bool = False) -> DataFrame:
     """The file table of ``source``, with each path once.
 
-    A single plain pattern cannot match a path twice, so its files are not shuffled at all.
+    Only the files whose path repeats are shuffled, and a single plain pattern has none.
     ``with_empty`` adds the empty files on disk, which costs a second look at the listing.
     """
     if isinstance(source, DataFrame):
-        return source.select("file_path", "body").dropDuplicates(["file_path"])
+        return once_per_key(source.select("file_path", "body"), ["file_path"])
     patterns = as_list(source)
     files = as_file_table(spark.read.text(patterns, wholetext=True))
     if len(patterns) > 1 or "{" in patterns[0]:
-        files = files.dropDuplicates(["file_path"])
+        listing = spark.read.format("binaryFile").load(patterns).withColumn("value", F.lit(""))
+        files = once_per_key(files, ["file_path"], as_file_table(listing))
     if with_empty:
         empty = list_files(spark, patterns).where(F.col("size_bytes") == 0)
         files = files.unionByName(empty.select("file_path", F.lit("").alias("body")))
     return files
 
 
+def files_at(spark: SparkSession, paths: Sequence[str], folder: str | None = None) -> DataFrame:
+    """The file table of exactly these paths, which are relative to ``folder`` if one is given."""
+    root = f"{qualified(spark, folder)}/" if folder else ""
+    patterns = [literal_pattern(root + path) for path in as_list(paths)]
+    files = as_file_table(spark.read.text(patterns, wholetext=True))
+    return files.withColumn("file_path", without_prefix(F.col("file_path"), root))
+
+
 def scan_segments(spark: SparkSession, patterns: Patterns, separator: str) -> DataFrame:
     """Read files of any size in splits, as segments that are cut just before a ``separator``.
 
@@ -79,8 +92,9 @@ def scan_segments(spark: SparkSession, patterns: Patterns, separator: str) -> Da
     def to_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splits = neighbouring_groups(batches, "file_path", "file_block_start")
         for (uri, split_start), parts in splits:
-            for position, rows in enumerate(parts, split_start):
-                pieces = rows["value"]
+            step = PIECES_PER_SEGMENT
+            groups = (r["value"][at : at + step] for r in parts for at in range(0, len(r), step))
+            for position, pieces in enumerate(groups, split_start):
                 if position > 0:
                     pieces = pa.concat_arrays([pa.array([""], pieces.type), pieces])
                 whole = pa.ListArray.from_arrays([0, len(pieces)], pieces)

@@ -45,10 +45,10 @@ def require_file(spark: SparkSession, path: str) -> None:
         raise IsADirectoryError(f"expected a file, not a folder: {path}")
 
 
-def matching_names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last component of every path that matches ``pattern``."""
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Every path that matches ``pattern``."""
     system, location = resolve(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
@@ -57,10 +57,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def indexed_files(scan: DataFrame) -> list[str]:
-    """Like ``scan.inputFiles()``, which makes a call into the JVM for every single URI."""
-    uris = getattr(scan.sparkSession._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles())
-    return uris.mkString("\n").split("\n") if uris.size() else []
+def indexed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file in a scan's index, which goes into the table within the JVM."""
+    spark = scan.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def ends_with(spark: SparkSession, path: str, ending: str) -> bool:

@@ -39,8 +39,15 @@ def _named_texts(files: DataFrame) -> DataFrame:
 
 
 def _explode_features(files: DataFrame, per_table: Column) -> DataFrame:
-    exploded = _named_texts(files).select(
-        *REGION_KEY, F.posexplode(F.flatten(per_table)).alias("feature_index", "feature")
+    def tagged(features: Column, table_index: Column) -> Column:
+        return F.transform(features, lambda feature: F.struct(table_index, feature))
+
+    each = F.posexplode(F.flatten(F.transform(per_table, tagged))).alias("feature_index", "tagged")
+    exploded = (
+        _named_texts(files)
+        .select(*REGION_KEY, each)
+        .select(*FEATURE_KEY, "tagged.*")
+        .toDF(*FEATURE_KEY, "table_index", "feature")
     )
     return exploded.withColumn("feature_index", F.col("feature_index").cast("bigint"))
 

@@ -2,149 +2,232 @@
 
 A file arrives as *segments* (``file_path``, ``position``, ``body``) that may be cut anywhere.
 The text between a segment's first and last record boundary is parsed where it was read. Only the
-short edges outside these boundaries are shuffled, to be joined with their neighbours.
+short edges outside these boundaries are shuffled, to be joined with their neighbours. They come
+from a scan of their own, so that no text is ever cached or copied.
 """
 
 import itertools
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strandline.functions.columns import bind, count_breaks, once
 from strandline.functions.letters import cut
 from strandline.functions.paths import UNSPLITTABLE_SUFFIXES
 from strandline.operators.layout import fan_out
+from strandline.operators.skew import running_total, salted_join
 from strandline.reporting import log
 from strandline.sources import filesystem
-from strandline.sources.files import FileSource, as_list, path_table, scan_segments
-from strandline.sources.records import RecordFormat, split_records
-from strandline.workspace import concurrently
+from strandline.sources.files import (
+    PIECES_PER_SEGMENT,
+    FileSource,
+    as_list,
+    path_table,
+    scan_segments,
+)
+from strandline.sources.records import (
+    Delimiter,
+    RecordFormat,
+    complaint,
+    explode_records,
+    is_blank,
+    with_reason,
+)
+from strandline.tables import MALFORMED_LINES
+from strandline.workspace import concurrently, materialize
 
 BLOCKS_PER_SEGMENT = 128
-_SEGMENTS_PER_SECTION = 4096
-_BYTES_PER_SECTION = 1 << 32
-_END_OF_FILE = 1 << 60
-_USUAL_TAIL_BYTES = 4096
+_PARTS = 3
+_END_OF_FILE = 1 << 46
 
 
-class FileList:
+class LargeFiles(ABC):
+    """Some large files, wherever they are kept."""
+
+    # The positions that make a section of a file, and more than the records of any one segment.
+    section_span: int
+    ids_per_segment: int
+
+    @abstractmethod
+    def paths(self) -> DataFrame:
+        """Each ``file_path`` once."""
+
+    @abstractmethod
+    def where(self, condition: Column) -> "LargeFiles":
+        """The files whose ``file_path`` meets a condition."""
+
+    @abstractmethod
+    def segments(self, separator: str) -> DataFrame:
+        """The files' text, cut before a ``separator`` if there is a choice."""
+
+    def records(self, record_format: RecordFormat) -> DataFrame:
+        """Like ``split_records``, but ``record_id`` only rises along a file and has wide gaps.
+
+        A format with file columns costs one more pass, to gather them from all of each file.
+        """
+        texts = self._whole_records(record_format.delimiter)
+
+        def records_of(rows: DataFrame, *carried: str) -> DataFrame:
+            split = record_format.records.alias("records")
+            records = explode_records(rows.select("file_path", "position", "lead", *carried, split))
+            rising = F.col("position") * self.ids_per_segment + F.col("record_id")
+            own = records.where(F.col("record_id") >= F.col("lead")).withColumn("record_id", rising)
+            return with_reason(own.drop("position", "lead"), record_format)
+
+        if not (file_columns := record_format.file_columns):
+            return records_of(texts)
+        values = [
+            column.conclusion(F.max(column.evidence(record_format.record))).alias(name)
+            for name, column in file_columns.items()
+        ]
+        by_file = records_of(texts).where(F.col("reason").isNull()).groupBy("file_path")
+        known = materialize(by_file.agg(*values), "file-columns")
+        return records_of(salted_join(texts, known, ["file_path"], "left"), *file_columns)
+
+    def malformed(self, record_format: RecordFormat) -> DataFrame:
+        """The malformed records, each with the number of its first line in its file.
+
+        Lines are counted within each text; only one count per text is summed along the file.
+        """
+        described = F.struct(
+            (count_breaks(F.col("body")) - F.col("lead")).alias("n_breaks"),
+            record_format.records.alias("lines"),
+            record_format.delimiter.start_lines(F.col("body")).alias("start"),
+        )
+        texts = self._whole_records(record_format.delimiter)
+        records = texts.select("file_path", "position", "lead", once(described)).select(
+            "file_path",
+            "position",
+            "lead",
+            "n_breaks",
+            F.posexplode_outer(F.arrays_zip("lines", "start")).alias("index", "record"),
+        )
+        records = records.withColumn("lines", F.coalesce("record.lines", F.array(F.lit(""))))
+        is_first = F.zeroifnull("index") == 0
+        is_malformed = F.col("reason").isNotNull() & ~is_blank() & (F.col("index") >= F.col("lead"))
+        findings = with_reason(records, record_format).where(is_first | is_malformed).select(
+            "file_path",
+            "position",
+            F.when(is_first, F.col("n_breaks")).alias("n_breaks"),
+            F.when(is_malformed, F.col("record.start") - F.col("lead")).alias("start"),
+            *complaint(record_format),
+        )
+        findings, place = materialize(findings, "malformed"), ["file_path", "position"]
+        counts, n_breaks = findings.select(*place, "n_breaks").dropna(), F.col("n_breaks")
+        totals = running_total(counts, place[:1], place[1:], self._section(), n_breaks, "total")
+        numbered = findings.drop("n_breaks").dropna(subset="start").join(totals, place)
+        line_no = F.col("total") - n_breaks + F.col("start") + 1
+        return MALFORMED_LINES.project(numbered.withColumn("line_no", line_no))
+
+    def _section(self) -> Column:
+        return F.floor(F.col("position") / (_PARTS * self.section_span))
+
+    def _whole_records(self, delimiter: Delimiter) -> DataFrame:
+        """Texts that begin and end at a record boundary or an end of their file.
+
+        Where ``lead`` is 1, the first line only repeats the end of the text before.
+        """
+        segments = self.segments(delimiter.text)
+        parts = segments.select("file_path", F.inline(_parts_of_segment(delimiter)))
+        is_whole = F.col("opens") & F.col("closes")
+        # Edges first meet within sections of a file. At most two per section are then still loose,
+        # and only those meet file by file, so the size of a file does not matter.
+        by_section = _join_edges(parts.where(~is_whole), self._section())
+        seams = _join_edges(by_section, F.when(is_whole, F.col("position")))
+        return parts.where(is_whole).unionByName(seams).drop("opens", "closes")
+
+
+class FileList(LargeFiles):
     """Large files on a file system, named one by one. Missing paths and folders are refused."""
 
+    section_span = 1 << 32
+    ids_per_segment = 2 * PIECES_PER_SEGMENT
+
     def __init__(self, spark: SparkSession, paths: str | Sequence[str]):
         self._spark = spark
         self._paths = sorted({filesystem.qualified(spark, path) for path in as_list(paths)})
         concurrently(spark, [partial(filesystem.require_file, spark, path) for path in self._paths])
 
     def paths(self) -> DataFrame:
-        """Each ``file_path`` once."""
         return path_table(self._spark, self._paths)
 
-    @contextmanager
-    def records(
-        self, record_format: RecordFormat, only: Sequence[str] | None = None
-    ) -> Iterator[DataFrame]:
-        """The records of all files, or of ``only`` some, for use inside the ``with`` block.
+    def where(self, condition: Column) -> "FileList":
+        return FileList(self._spark, self.paths().where(condition).toArrow()[0].to_pylist())
 
-        Segments are cached meanwhile, so that each split is read once for its records and edges.
-        """
-        paths = self._paths if only is None else only
-        segments = self._segments(paths, record_format.delimiter.text)
-        segments.persist(StorageLevel.DISK_ONLY)
-        try:
-            yield _records(segments, record_format, _BYTES_PER_SECTION)
-        finally:
-            segments.unpersist()
-
-    def _segments(self, paths: Sequence[str], separator: str) -> DataFrame:
-        spark = self._spark
+    def segments(self, separator: str) -> DataFrame:
+        spark, paths = self._spark, self._paths
+        # A scan swallows a separator at the very end of a file, which is a cut-off record.
+        looks = [partial(filesystem.ends_with, spark, path, separator) for path in paths]
+        cut_off = path_table(spark, list(itertools.compress(paths, concurrently(spark, looks))))
+        endings = cut_off.withColumns({"position": F.lit(_END_OF_FILE), "body": F.lit(separator)})
+        if not paths:
+            return endings
         segments = scan_segments(spark, [*map(filesystem.literal_pattern, paths)], separator)
         unsplittable = [path for path in paths if path.endswith(UNSPLITTABLE_SUFFIXES)]
         for path in unsplittable:
             log.warning("%s cannot be read in splits; one task has to decompress it", path)
         if unsplittable:
             segments = fan_out(segments, "file_path", "position")
-        # A scan swallows a separator at the very end of a file, which is a cut-off record.
-        looks = [partial(filesystem.ends_with, spark, path, separator) for path in paths]
-        cut_off = list(itertools.compress(paths, concurrently(spark, looks)))
-        if cut_off:
-            endings = {"position": F.lit(_END_OF_FILE), "body": F.lit(separator)}
-            segments = segments.unionByName(path_table(spark, cut_off).withColumns(endings))
-        return segments
+        return segments.unionByName(endings)
 
 
-class BlockTable:
-    """Large files kept as rows of ``file_path``, ``block_no`` and ``body``, in any order."""
+class BlockTable(LargeFiles):
+    """Large files kept as rows of ``file_path``, ``block_no`` and ``body``, in any order.
+
+    Repeated blocks count once.
+    """
+
+    section_span = 4096
+    ids_per_segment = 1 << 31
 
     def __init__(self, blocks: DataFrame, blocks_per_segment: int = BLOCKS_PER_SEGMENT):
         self._blocks = blocks
         self._blocks_per_segment = blocks_per_segment
 
     def paths(self) -> DataFrame:
-        """Each ``file_path`` once."""
         return self._blocks.select("file_path").distinct()
 
-    @contextmanager
-    def records(
-        self, record_format: RecordFormat, only: Sequence[str] | None = None
-    ) -> Iterator[DataFrame]:
-        """The records of all files, or of ``only`` some. Repeated blocks count once."""
-        blocks = self._blocks
-        if only is not None:
-            blocks = blocks.where(F.col("file_path").isin(only))
-        position = F.floor(F.col("block_no") / self._blocks_per_segment).alias("position")
-        segments = blocks.groupBy("file_path", position).agg(_text_in_order("block_no"))
-        yield _records(segments, record_format, _SEGMENTS_PER_SECTION)
+    def where(self, condition: Column) -> "BlockTable":
+        return BlockTable(self._blocks.where(condition), self._blocks_per_segment)
+
+    def segments(self, separator: str) -> DataFrame:
+        position = F.floor(F.col("block_no") / self._blocks_per_segment)
+        blocks = fan_out(self._blocks.withColumn("position", position), "file_path", "position")
+        return blocks.groupBy("file_path", "position").agg(_text_in_order("block_no"))
 
 
-def large_files(spark: SparkSession, source: FileSource) -> FileList | BlockTable:
+def large_files(spark: SparkSession, source: FileSource) -> LargeFiles:
     """The reader for a list of paths or for a table of blocks."""
     return BlockTable(source) if isinstance(source, DataFrame) else FileList(spark, source)
 
 
-def _records(segments: DataFrame, record_format: RecordFormat, section_span: int) -> DataFrame:
-    if record_format.file_columns:
-        needed = ", ".join(record_format.file_columns)
-        raise ValueError(f"{needed} can only be derived from whole files; give a fixed value")
-    texts = _whole_records(segments, record_format.delimiter.boundary, section_span)
-    records = split_records(texts, record_format)
-    return records.withColumn("record_id", F.monotonically_increasing_id())
-
-
-def _whole_records(segments: DataFrame, boundary: str, section_span: int) -> DataFrame:
-    """Recut segments into texts that begin and end at a record boundary or an end of the file."""
-    body, position = F.col("body"), F.col("position")
-    has_boundary = body.rlike(boundary)
-    head = F.regexp_extract(body, rf"(?s)\A.*?{boundary}", 0)
-    tail = _from_last(body, boundary)
-    in_head, in_tail = F.octet_length(head), F.octet_length(tail)
-    middle = cut(body.cast("binary"), in_head, F.octet_length(body) - in_head - in_tail)
-
-    def edge(side: int, text: Column, opens: Column, closes: Column) -> Column:
-        fields = {"position": position * 2 + side, "body": text, "opens": opens, "closes": closes}
+def _parts_of_segment(delimiter: Delimiter) -> Column:
+    """A segment's head, middle and tail, or all of it as one edge if it has no boundary."""
+    body = F.col("body")
+
+    def part(number: int, opening: Column | None, closing: Column | None) -> Column:
+        start = F.lit(0) if opening is None else opening.resume
+        end = F.octet_length(body) if closing is None else closing.end
+        fields = {
+            "position": F.col("position") * _PARTS + number,
+            "body": cut(body.cast("binary"), start, end - start),
+            "lead": F.lit(0) if opening is None else (opening.resume < opening.end).cast("int"),
+            "opens": F.lit(opening is not None),
+            "closes": F.lit(closing is not None),
+        }
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    yes, no = F.lit(True), F.lit(False)
-    both_edges = F.array(edge(0, head, no, yes), edge(1, tail, yes, no))
-    edges = segments.select(
-        "file_path",
-        F.inline(F.when(has_boundary, both_edges).otherwise(F.array(edge(0, body, no, no)))),
-    )
-    # Edges first meet within sections of a file. At most two per section are then still loose,
-    # and only those meet file by file, so the size of a file does not matter.
-    by_section = _join_edges(edges, F.floor(position / (2 * section_span)))
-    seams = _join_edges(by_section, F.when(F.col("opens") & F.col("closes"), position))
-    middles = segments.where(has_boundary).select("file_path", middle.alias("body"))
-    return middles.unionByName(seams.select("file_path", "body"))
+    def around(first: Column, last: Column) -> Column:
+        return F.array(part(0, None, first), part(1, first, last), part(2, last, None))
 
+    def given(first: Column) -> Column:
+        three = bind(delimiter.last_cut(body), lambda last: around(first, last))
+        return F.when(first.isNotNull(), three).otherwise(F.array(part(0, None, None)))
 
-def _from_last(text: Column, boundary: str) -> Column:
-    """The text from its last boundary on. All of it is searched only if its end has none."""
-    ending = F.substring(text.cast("binary"), -_USUAL_TAIL_BYTES, _USUAL_TAIL_BYTES).cast("string")
-    searched = F.when(ending.rlike(boundary), ending).otherwise(text)
-    return F.regexp_extract(searched, rf"(?s)\A.*{boundary}(.*)", 1)
+    return bind(delimiter.first_cut(body), given)
 
 
 def _join_edges(edges: DataFrame, scope: Column) -> DataFrame:
@@ -157,9 +240,9 @@ def _join_edges(edges: DataFrame, scope: Column) -> DataFrame:
         .agg(
             _text_in_order("position"),
             F.min("position").alias("position"),
-            F.bool_or("opens").alias("opens"),
-            F.bool_or("closes").alias("closes"),
+            *(F.max(flag).alias(flag) for flag in ("lead", "opens", "closes")),
         )
+        .drop("scope", "seam")
     )
 
 

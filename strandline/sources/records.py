@@ -8,6 +8,7 @@ import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +16,21 @@ from pyspark.sql import functions as F
 from strandline.functions.columns import (
     after_first,
     before_first,
+    bind,
+    count_breaks,
     lines_of,
+    places_where,
     split_at,
     unix_lines,
     without_first,
     without_prefix,
 )
+from strandline.functions.letters import cut
 from strandline.reporting import first_reason
 from strandline.tables import MALFORMED_RECORDS, RECORD_KEY, TableType
 
 EXCERPT_LENGTH = 50
+_USUAL_EDGE_BYTES = 4096
 
 Expression = Callable[[Column], Column]
 
@@ -33,14 +39,50 @@ Expression = Callable[[Column], Column]
 class Delimiter:
     """Where records begin.
 
-    ``text`` is what stands between two records, and ``split`` cuts a text into an array of
-    records, each as ``lines_of`` its text. ``boundary`` is a pattern that ends where a large file
-    may be cut so that both sides split as they would have together.
+    ``text`` is what stands between two records. ``split`` cuts a text into an array of records,
+    each as ``lines_of`` its text, and ``start_lines`` gives the line, from 0, where each begins.
+
+    ``cuts`` serves large files. In any stretch of a file it finds the first and the last place
+    where both sides split as they would have together, or none. Each is a struct of two byte
+    offsets: the ``end`` of the one side, and where to ``resume`` the other. That may be one line
+    earlier, if that line then splits off as a record of its own.
     """
 
     text: str
     split: Expression
-    boundary: str
+    start_lines: Expression
+    cuts: Expression
+
+    def first_cut(self, body: Column) -> Column:
+        """The first of ``cuts``, or null. All the text is searched only if its start has none."""
+        start = cut(body.cast("binary"), F.lit(0), _USUAL_EDGE_BYTES)
+        return F.coalesce(*(F.get(self.cuts(text), 0) for text in (start, body)))
+
+    def last_cut(self, body: Column) -> Column:
+        """The last of ``cuts``, or null. All the text is searched only if its end has none."""
+
+        def within(ending: Column) -> Column:
+            found, shift = self.cuts(ending), F.octet_length(body) - F.octet_length(ending)
+            cuts = F.transform(found, lambda at: cut_at(at.end + shift, at.resume + shift))
+            return F.try_element_at(cuts, F.lit(-1))
+
+        last_bytes = F.substring(body.cast("binary"), -_USUAL_EDGE_BYTES, _USUAL_EDGE_BYTES)
+        last_lines = F.regexp_extract(last_bytes.cast("string"), r"(?s)\n.*", 0)
+        return F.coalesce(bind(last_lines, within), within(body))
+
+
+def cut_at(end: Column, resume: Column) -> Column:
+    """One of a delimiter's ``cuts``."""
+    return F.struct(end.alias("end"), resume.alias("resume"))
+
+
+def _cuts_after(boundary: str) -> Expression:
+    def cuts(body: Column) -> Column:
+        before = (F.regexp_extract(body, rf"(?s)\A{skip}{boundary}", 0) for skip in (".*?", ".*"))
+        places = F.when(body.rlike(boundary), F.array(*map(F.octet_length, before)))
+        return F.transform(places, lambda place: cut_at(place, place))
+
+    return cuts
 
 
 def lines_starting_with(marker: str) -> Delimiter:
@@ -54,13 +96,42 @@ def lines_starting_with(marker: str) -> Delimiter:
         texts = without_first(F.split(F.concat(F.lit("\n"), unix_lines(body)), boundary))
         return F.transform(texts, lines_of)
 
-    return Delimiter("\n" + marker, split, boundary)
+    def starts(lines: Column) -> Column:
+        return places_where(lines, lambda at: lines[at].startswith(marker))
+
+    return Delimiter(
+        "\n" + marker, split, lambda body: bind(F.split(body, "\n"), starts), _cuts_after(boundary)
+    )
 
 
 def separated_by(text: str) -> Delimiter:
     """Records are the pieces between occurrences of ``text``; CR is an ordinary character."""
-    boundary = f"(?={re.escape(text)})"
-    return Delimiter(text, lambda body: F.transform(split_at(body, text), lines_of), boundary)
+
+    def split(body: Column) -> Column:
+        return F.transform(split_at(body, text), lines_of)
+
+    def start_lines(body: Column) -> Column:
+        def marks(piece: Column) -> Column:
+            breaks = F.array_repeat(F.lit(False), count_breaks(piece) + text.count("\n"))
+            return F.array_prepend(breaks, True)
+
+        def breaks_before_each(is_start: Column) -> Column:
+            starts = places_where(is_start, lambda at: is_start[at])
+            return F.transform(starts, lambda at, n_earlier: at - n_earlier)
+
+        return bind(F.flatten(F.transform(split_at(body, text), marks)), breaks_before_each)
+
+    return Delimiter(text, split, start_lines, _cuts_after(f"(?={re.escape(text)})"))
+
+
+class FileColumn(NamedTuple):
+    """A value that belongs to a whole file.
+
+    Each sound record gives some ``evidence``, and the ``conclusion`` is drawn from the greatest.
+    """
+
+    evidence: Expression
+    conclusion: Expression
 
 
 @dataclass(frozen=True)
@@ -69,7 +140,7 @@ class RecordFormat:
 
     ``parse`` returns the columns of ``table_type`` other than ``record_id`` and ``file_path``.
     ``defects`` names the conditions under which a record is malformed and never parsed.
-    ``file_columns`` are computed from the array of all sound records of a file, and ``parse`` may
+    ``file_columns`` are drawn from all the sound records of each file, and ``parse`` may
     refer to them by name. If there is a ``decode``, it is applied to the lines once, and ``parse``
     and ``defects`` get its result instead.
     """
@@ -78,7 +149,7 @@ class RecordFormat:
     delimiter: Delimiter
     parse: Callable[[Column], Mapping[str, Column]]
     defects: Mapping[str, Expression] = field(default_factory=dict)
-    file_columns: Mapping[str, Expression] = field(default_factory=dict)
+    file_columns: Mapping[str, FileColumn] = field(default_factory=dict)
     decode: Expression | None = None
 
     @property
@@ -113,32 +184,37 @@ def header_columns(line: Column, marker: str) -> dict[str, Column]:
     return {"seq_id": before_first(header, " "), "description": after_first(header, " ")}
 
 
-def records_by_file(files: DataFrame, record_format: RecordFormat) -> DataFrame:
-    """One row per file, with the array of its ``records`` and the format's file columns."""
-    by_file = files.select("file_path", record_format.records.alias("records"))
-    for name, derive in record_format.file_columns.items():
-        sound = F.filter("records", lambda lines: record_format.first_defect(lines).isNull())
-        by_file = by_file.withColumn(name, derive(sound))
-    return by_file
-
-
 def split_records(files: DataFrame, record_format: RecordFormat) -> DataFrame:
     """One row per record that is not blank: its place, its ``lines`` and a ``reason`` if malformed.
 
     ``record_id`` counts a file's records from 0, malformed and blank ones included.
     """
+    by_file = files.select("file_path", record_format.records.alias("records"))
+    for name, column in record_format.file_columns.items():
+        sound = F.filter("records", lambda lines: record_format.first_defect(lines).isNull())
+        strongest = F.array_max(F.transform(sound, column.evidence))
+        by_file = by_file.withColumn(name, column.conclusion(strongest))
+    return with_reason(explode_records(by_file), record_format)
+
+
+def explode_records(texts: DataFrame) -> DataFrame:
+    """Replace the array ``records`` by the ``record_id`` and ``lines`` of those not blank."""
     # The outer form keeps the optimizer from splitting every file twice to test for emptiness.
-    records = records_by_file(files, record_format).select(
-        "file_path",
-        *record_format.file_columns,
-        F.posexplode_outer("records").alias("record_id", "lines"),
-    )
-    records = records.where(F.element_at("lines", -1) != "")
+    each = F.posexplode_outer("records").alias("record_id", "lines")
+    records = texts.select(*texts.drop("records").columns, each).where(~is_blank())
+    return records.withColumn("record_id", F.col("record_id").cast("bigint"))
+
+
+def is_blank() -> Column:
+    """Whether a record's ``lines`` are all empty."""
+    return F.element_at("lines", -1) == ""
+
+
+def with_reason(records: DataFrame, record_format: RecordFormat) -> DataFrame:
+    """Judge each record's ``lines``: ``reason`` names its first defect, or is null."""
     if record_format.decode:
         records = records.withColumn("decoded", record_format.decode(F.col("lines")))
-    return records.withColumns(
-        {"record_id": F.col("record_id").cast("bigint"), "reason": record_format.reason}
-    )
+    return records.withColumn("reason", record_format.reason)
 
 
 def parse_records(records: DataFrame, record_format: RecordFormat) -> DataFrame:
@@ -152,14 +228,18 @@ def parse_files(files: DataFrame, record_format: RecordFormat) -> DataFrame:
     return parse_records(split_records(files, record_format), record_format)
 
 
-def malformed_records(records: DataFrame, record_format: RecordFormat) -> DataFrame:
-    """The malformed records as rows of a quarantine table, each with a short excerpt."""
+def complaint(record_format: RecordFormat) -> list[Column]:
+    """What a quarantine table tells of a record: its ``reason``, ``n_lines`` and an ``excerpt``."""
     text = without_prefix(F.array_join("lines", "\n"), record_format.delimiter.text.lstrip("\n"))
     shortened = F.concat(F.left(text, F.lit(EXCERPT_LENGTH)), F.lit("..."))
-    quarantined = records.where(F.col("reason").isNotNull()).select(
-        *RECORD_KEY,
-        "reason",
+    return [
+        F.col("reason"),
         F.array_size("lines").cast("bigint").alias("n_lines"),
         F.when(F.length(text) < EXCERPT_LENGTH, text).otherwise(shortened).alias("excerpt"),
-    )
-    return MALFORMED_RECORDS.check(quarantined)
+    ]
+
+
+def malformed_records(records: DataFrame, record_format: RecordFormat) -> DataFrame:
+    """The malformed records as rows of a quarantine table."""
+    malformed = records.where(F.col("reason").isNotNull())
+    return MALFORMED_RECORDS.check(malformed.select(*RECORD_KEY, *complaint(record_format)))

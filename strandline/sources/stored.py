@@ -10,7 +10,7 @@ A stored table is a Parquet folder with a small JSON file that names its type an
 A batch is written under a hidden name and then renamed, so readers see all of it, ledgers
 included, or nothing. No stored file is ever changed or removed: an upsert is a batch whose
 ``replaced`` ledger hides the earlier rows of the units that it lists. Where a unit is a single row,
-the latest row simply wins.
+the latest row simply wins. ``compact_table`` folds all batches and ledgers into a single one.
 """
 
 import json
@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strandline.operators.layout import spread
 from strandline.sources import filesystem
-from strandline.tables import TableType, TableTypeError
+from strandline.tables import FEATURE_TYPES, REGION_KEY, TableType, TableTypeError
 from strandline.workspace import concurrently
 
 DESCRIPTION_FILE = "_table_type.json"
@@ -57,13 +58,16 @@ def store_table(
     """Write ``rows`` as a new typed table, and return them as loaded from there."""
     table_type.check(rows)
     filesystem.require_absent(rows.sparkSession, path)
-    (rows.repartition(partitions) if partitions else rows).write.parquet(path)
-    return declare_table(rows.sparkSession, table_type, path)
+    spread(rows, partitions).write.parquet(path)
+    table = StoredTable(rows.sparkSession, table_type, path)
+    table.declare()
+    return table.load()
 
 
 def declare_table(spark: SparkSession, table_type: TableType, path: str) -> DataFrame:
     """Make a folder whose Parquet files have the type's schema a typed table, and load it."""
     table = StoredTable(spark, table_type, path)
+    table.check_files()
     table.declare()
     return table.load()
 
@@ -71,9 +75,40 @@ def declare_table(spark: SparkSession, table_type: TableType, path: str) -> Data
 def load_table(
     spark: SparkSession, table_type: TableType, path: str, partitions: int | None = None
 ) -> DataFrame:
-    """The current rows of a stored table, if it has the requested type name and schema."""
-    rows = StoredTable(spark, table_type, path).load()
-    return rows.repartition(partitions) if partitions else rows
+    """The current rows of a stored table, if its description and its files have that type."""
+    table = StoredTable(spark, table_type, path)
+    rows = table.load()
+    table.check_files()
+    return spread(rows, partitions)
+
+
+def compact_table(
+    spark: SparkSession, source: str, output: str, partitions: int | None = None
+) -> DataFrame:
+    """Copy the current rows and the ledgers of any stored table into a new one, as one batch.
+
+    That batch has the number of the last one, so a stopped load or stream can go on in the copy.
+    """
+    filesystem.require_absent(spark, output)
+    description = describe_table(spark, source)
+    is_features = description["type"] in (kind.name for kind in FEATURE_TYPES)
+    table_type = TableType(
+        description["type"],
+        T.StructType.fromJson(description["schema"]),
+        unit=tuple(description.get("unit", REGION_KEY if is_features else ["file_path"])),
+        unit_is_key=description.get("unit_is_key", False),
+    )
+    old, new = (StoredTable(spark, table_type, path) for path in (source, output))
+    rows, last = load_table(spark, table_type, source, partitions), old.last_batch()
+    if last == _BEFORE_ALL_BATCHES:
+        return store_table(rows, table_type, output)
+    # The description comes last, so a copy that fails half-way is not a table.
+    draft = _Draft(f"{output}/batch={last}", last)
+    draft.write_rows(rows)
+    for name, entries in old.current_ledgers().items():
+        draft.write_ledger(name, entries)
+    new.declare(description["properties"], compacted_through=last)
+    return new.load()
 
 
 @dataclass(frozen=True)
@@ -118,12 +153,19 @@ class StoredTable:
             table.declare(properties)
         return table
 
-    def declare(self, properties: Mapping[str, str] | None = None) -> None:
+    def declare(
+        self,
+        properties: Mapping[str, str] | None = None,
+        compacted_through: int = _BEFORE_ALL_BATCHES,
+    ) -> None:
         """Mark the folder as a table of this type."""
         description = {
             "type": self.table_type.name,
             "schema": self.table_type.schema.jsonValue(),
+            "unit": self.table_type.unit,
+            "unit_is_key": self.table_type.unit_is_key,
             "properties": dict(properties or {}),
+            "compacted_through": compacted_through,
         }
         filesystem.write_small_file(
             self.spark, f"{self.path}/{DESCRIPTION_FILE}", json.dumps(description)
@@ -139,12 +181,28 @@ class StoredTable:
             )
         self.table_type.check_schema(T.StructType.fromJson(description["schema"]))
 
+    def check_files(self) -> None:
+        """Refuse Parquet files with other columns, such as those of a careless append.
+
+        The files of one Spark write are alike, so the first of each is opened, and every file that
+        Spark did not name.
+        """
+
+        def check(path: str) -> None:
+            schema = self.spark.read.parquet(filesystem.literal_pattern(path)).schema
+            self.table_type.check_schema(schema)
+
+        names = "{part-00000-*,part-?.parquet,[^_.p]*.parquet}"
+        samples = filesystem.matching_paths(self.spark, self._pattern(f"{{,batch=*/}}{names}"))
+        if not samples and filesystem.has_match(self.spark, self._pattern("*.parquet")):
+            samples = [self.path]
+        concurrently(self.spark, [partial(check, path) for path in samples])
+
     def load(self) -> DataFrame:
         """The rows that no later batch has replaced."""
         rows, unit = self.history(), self.table_type.unit
         if self.table_type.unit_is_key:
-            latest = F.max_by(F.struct(*rows.columns), "batch").alias("latest")
-            rows = rows.groupBy(*unit).agg(latest).select("latest.*")
+            rows = self._latest(rows)
         if self.has_ledger(REPLACED):
             later = self.ledger(REPLACED, rows.select(*unit).schema)
             same_unit = [rows[column] == later[column] for column in unit]
@@ -181,8 +239,25 @@ class StoredTable:
         return filesystem.has_match(self.spark, self._ledger_pattern(name))
 
     def has_batch(self, batch: int) -> bool:
-        """Whether a batch of that number has been published."""
-        return filesystem.exists(self.spark, f"{self.path}/batch={batch}")
+        """Whether a batch of that number has been published, here or before compaction."""
+        if filesystem.exists(self.spark, f"{self.path}/batch={batch}"):
+            return True
+        description = describe_table(self.spark, self.path)
+        return batch <= description.get("compacted_through", _BEFORE_ALL_BATCHES)
+
+    def last_batch(self) -> int:
+        """The highest number of a published batch, or -1."""
+        folders = filesystem.matching_paths(self.spark, self._pattern("batch=*"))
+        return max((int(name.rpartition("=")[2]) for name in folders), default=_BEFORE_ALL_BATCHES)
+
+    def current_ledgers(self) -> dict[str, DataFrame]:
+        """All ledgers by name; of a unit that was replaced, only the latest entry."""
+        folders = filesystem.matching_paths(self.spark, self._ledger_pattern("*"))
+        names = {folder.rpartition("/")[2] for folder in folders}
+        ledgers = {name: self.spark.read.parquet(self._ledger_pattern(name)) for name in names}
+        if REPLACED in ledgers:
+            ledgers[REPLACED] = self._latest(ledgers[REPLACED])
+        return ledgers
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A table that was stored in one go stays a flat Parquet folder."""
@@ -222,13 +297,15 @@ class StoredTable:
     def _drafting(self, batch: int | None) -> Iterator[_Draft]:
         """A hidden folder that becomes the given batch, or the next one, if the block succeeds."""
         self.check()
-        if batch is None:
-            folders = filesystem.matching_names(self.spark, self._pattern("batch=*"))
-            batch = max((int(name.removeprefix("batch=")) + 1 for name in folders), default=0)
+        batch = self.last_batch() + 1 if batch is None else batch
         draft = _Draft(f"{self.path}/_drafts/{uuid.uuid4().hex}", batch)
         yield draft
         filesystem.publish(self.spark, draft.path, f"{self.path}/batch={batch}")
 
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.columns), "batch").alias("latest")
+        return rows.groupBy(*self.table_type.unit).agg(latest).select("latest.*")
+
     def _pattern(self, below: str) -> str:
         return f"{filesystem.literal_pattern(self.path)}/{below}"
 

@@ -1,5 +1,6 @@
 """Read and feature tables that follow a stream of files (``file_path``, ``body``)."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from strandline.operators import pairing
-from strandline.operators.layout import spread
-from strandline.sources.archives import SEQUENCE_MARKER, most_complete, read_members
+from strandline.sources.archives import SEQUENCE_MARKER, read_members
 from strandline.sources.fastq import FASTQ
+from strandline.sources.files import files_at
 from strandline.sources.genbank import features_of_files, is_region_file
 from strandline.sources.records import (
     RecordFormat,
@@ -21,9 +22,10 @@ from strandline.sources.records import (
 from strandline.sources.stored import REPLACED, StoredTable
 from strandline.streaming.sinks import cached, once_per_batch
 from strandline.tables import INDEXED_FEATURES, MALFORMED_RECORDS, READ_PAIRS, READS
-from strandline.workspace import concurrently
+from strandline.workspace import concurrently, temporary_tables
 
 ARRIVED = "arrived"
+_COPY = ("file_path", "n_chars", "digest", "archive_path")
 
 
 def _first_arrivals(files: DataFrame) -> DataFrame:
@@ -31,11 +33,6 @@ def _first_arrivals(files: DataFrame) -> DataFrame:
     return files.select("file_path", "body").dropDuplicates(["file_path"])
 
 
-def _batches_of(entries: DataFrame) -> list[int]:
-    """The batches that some ledger entries come from: one number per batch, however many rows."""
-    return entries.agg(F.collect_set("batch")).first()[0]
-
-
 def follow_files(
     files: DataFrame,
     checkpoint: str,
@@ -61,39 +58,56 @@ def follow_files(
 
 
 def follow_archives(
-    archives: DataFrame, checkpoint: str, output: str, record_format: RecordFormat = FASTQ
+    archives: DataFrame,
+    checkpoint: str,
+    output: str,
+    record_format: RecordFormat = FASTQ,
+    reread: Callable[[list[str]], DataFrame] | None = None,
+    marker: str = SEQUENCE_MARKER,
 ) -> DataStreamWriter:
     """Keep a typed table of archive members, each from the most complete copy seen so far.
 
-    The winning copies are kept in the table's ledger. Their sizes and digests settle nearly every
-    later comparison; a text is read back only to break a tie between different copies.
+    The table's ledger has the size, digest and archive of each winning copy, which settles nearly
+    every later comparison. Only to break a tie between different copies of one size is an earlier
+    archive read again, so archives must stay in place. ``reread`` gives the file table of some
+    archive paths; by default they are taken as the full paths that ``watch_files`` gives.
     """
-    table = StoredTable.open(archives.sparkSession, record_format.table_type, output)
-    measures = {"n_chars": F.length("body"), "digest": F.sha2("body", 256)}
+    spark = archives.sparkSession
+    table = StoredTable.open(spark, record_format.table_type, output)
+    reread = reread or partial(files_at, spark)
+
+    def members_of(files: DataFrame) -> DataFrame:
+        measures = {"n_chars": F.length("body"), "digest": F.sha2("body", 256)}
+        return read_members(spark, files, marker).withColumns(measures)
 
     def upsert(members: DataFrame, batch: int) -> None:
-        with cached(most_complete(members).withColumns(measures)) as winners:
+        best = F.min(F.struct(-F.col("n_chars"), "body", *_COPY)).alias("best")
+        by_path = members.groupBy("file_path").agg(best).select("best.*")
+        with cached(by_path.select("body", *_COPY)) as winners:
             if table.has_ledger(REPLACED):
-                winners = _beating_earlier_copies(winners, table.ledger(REPLACED, winners.schema))
-            table.upsert(parse_files(winners, record_format), batch, units=winners)
+                ledger = table.ledger(REPLACED, winners.select(*_COPY).schema).drop("batch")
+                winners = _beating(winners, ledger, lambda paths: members_of(reread(paths)))
+            table.upsert(parse_files(winners, record_format), batch, units=winners.select(*_COPY))
+
+    return once_per_batch(members_of(archives), checkpoint, [table], upsert)
+
 
-    members = read_members(archives.sparkSession, archives, SEQUENCE_MARKER)
-    return once_per_batch(members, checkpoint, [table], upsert)
+def _beating(
+    copies: DataFrame, ledger: DataFrame, members_at: Callable[[list[str]], DataFrame]
+) -> DataFrame:
+    """The copies that are better than all those in the ledger."""
 
+    def as_held(rows: DataFrame) -> DataFrame:
+        return rows.toDF(*(f"held_{name}" for name in rows.columns))
 
-def _beating_earlier_copies(copies: DataFrame, ledger: DataFrame) -> DataFrame:
-    held = ledger.withColumnsRenamed({name: f"held_{name}" for name in copies.columns})
-    same_path = F.col("file_path") == F.col("held_file_path")
-    same_size = F.col("n_chars") == F.col("held_n_chars")
-    same_text = F.col("digest") == F.col("held_digest")
+    same_path, same_size, same_text = (F.col(name) == F.col(f"held_{name}") for name in _COPY[:3])
     shorter = F.col("n_chars") < F.col("held_n_chars")
-    contenders = copies.join(held, same_path & (shorter | same_text), "left_anti")
-    with_ties = _batches_of(copies.join(held, same_path & same_size & ~same_text))
-    if not with_ties:
+    contenders = copies.join(as_held(ledger), same_path & (shorter | same_text), "left_anti")
+    ties = contenders.join(as_held(ledger), same_path & same_size).select("held_archive_path")
+    if not (archives := ties.distinct().toArrow()[0].to_pylist()):
         return contenders
-    tied = held.where(F.col("batch").isin(with_ties))
-    later_in_order = F.col("body") > F.col("held_body")
-    return contenders.join(tied, same_path & same_size & later_in_order, "left_anti")
+    loses_tie = same_path & same_size & (F.col("body") > F.col("held_body"))
+    return contenders.join(as_held(members_at(archives)), loses_tie, "left_anti")
 
 
 def follow_mate_files(
@@ -103,7 +117,7 @@ def follow_mate_files(
 
     Reads wait for their mates in the stored table ``arrived_reads``, not in memory. Each batch
     pairs anew the samples that it touches, because a further file of a sample can change which
-    reads belong together. Only the earlier batches that hold those samples are read.
+    reads belong together. Batches before the first file of those samples are not read.
     """
     pairs = StoredTable.open(files.sparkSession, READ_PAIRS, output)
     reads = StoredTable.open(files.sparkSession, READS, arrived_reads)
@@ -118,11 +132,12 @@ def follow_mate_files(
         touched = listed.join(listed.where(F.col("batch") == batch), "sample_path", "left_semi")
         in_play = (
             reads.history()
-            .where(F.col("batch").isin(_batches_of(touched)))
+            .where(F.col("batch").between(touched.agg(F.min("batch")).first()[0], batch))
             .join(touched, "file_path", "left_semi")
         )
-        matched = pairing.match_mates(READS.project(in_play), small_files=True).where("is_pair")
-        pairs.upsert(READ_PAIRS.project(matched), batch, units=touched.select("file_path"))
+        with temporary_tables():
+            matched = pairing.match_mates(READS.project(in_play)).where("is_pair")
+            pairs.upsert(READ_PAIRS.project(matched), batch, units=touched.select("file_path"))
 
     mate_files = _first_arrivals(files.where(pairing.is_mate_file(F.col("file_path"))))
     return once_per_batch(mate_files, checkpoint, [pairs], pair_touched_samples)
@@ -137,7 +152,7 @@ def follow_region_files(files: DataFrame, checkpoint: str, output: str) -> DataS
     table = StoredTable.open(files.sparkSession, INDEXED_FEATURES, output)
 
     def append(regions: DataFrame, batch: int) -> None:
-        table.add_batch(features_of_files(spread(regions)), batch)
+        table.add_batch(features_of_files(regions), batch)
 
     regions = files.where(is_region_file(F.col("file_path"))).select("file_path", "body")
     return once_per_batch(regions, checkpoint, [table], append)

@@ -6,11 +6,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from strandline.session import apply_defaults
 from strandline.sources import filesystem
 from strandline.sources.stored import StoredTable
 
 BatchStep = Callable[[DataFrame, int], None]
 
+# Input counts however late it comes, so state is never dropped and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def once_per_batch(
     stream: DataFrame, checkpoint: str, tables: Sequence[StoredTable], step: BatchStep
@@ -18,7 +27,8 @@ def once_per_batch(
     """Run ``step`` for each micro-batch; it must publish that batch of all ``tables`` that lack it.
 
     After a restart Spark may offer the last batch again. If it was published, it is only read
-    through, so that the state of the operators before the sink moves on.
+    through, so that the state of the operators before the sink moves on. Unless the user has
+    chosen a state store, the session is set to keep that state in RocksDB.
     """
 
     def deliver(rows: DataFrame, batch: int) -> None:
@@ -28,6 +38,7 @@ def once_per_batch(
             step(rows, batch)
 
     _refuse_foreign_batches(checkpoint, tables)
+    apply_defaults(stream.sparkSession, _STATE_ON_DISK)
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(deliver)
 
 

@@ -60,12 +60,21 @@ class TableType:
     def conform(self, rows: DataFrame, renamed: Mapping[str, str] | None = None) -> DataFrame:
         """Bring a table from elsewhere into this type: rename, pick and cast its columns.
 
-        ``renamed`` maps the table's own column names to this type's.
+        ``renamed`` maps the table's own column names to this type's. If a column has to be cast,
+        the table is read once, and refused unless every value survives that unchanged.
         """
         rows = rows.withColumnsRenamed(dict(renamed or {}))
         if missing := [name for name in self.schema.names if name not in rows.columns]:
             raise TableTypeError(f"a '{self.name}' table also needs {', '.join(missing)}")
-        columns = self.schema.toNullable()
+        columns, given = self.schema.toNullable(), rows.schema.toNullable()
+        losses = [
+            F.bool_or(_is_changed_by_cast(rows[c.name], own, c.dataType)).alias(c.name)
+            for c in columns
+            if (own := given[c.name].dataType) != c.dataType and own != T.NullType()
+        ]
+        found = rows.agg(*losses).first().asDict() if losses else {}
+        if lossy := [name for name, is_lossy in found.items() if is_lossy]:
+            raise TableTypeError(f"a '{self.name}' table cannot hold all {', '.join(lossy)} values")
         return rows.select(*(rows[c.name].cast(c.dataType).alias(c.name) for c in columns))
 
     def is_valid(self, rule_names: Iterable[str] | None = None) -> Column:
@@ -82,6 +91,11 @@ class TableType:
         return first_reason({name: ~self.passes(name) for name in self.rules})
 
 
+def _is_changed_by_cast(value: Column, own: T.DataType, wanted: T.DataType) -> Column:
+    there_and_back = value.try_cast(wanted).try_cast(own)
+    return ~there_and_back.cast("string").eqNullSafe(value.cast("string"))
+
+
 def schema_of(*, nullable: bool = True, **columns: T.DataType) -> T.StructType:
     """A schema from keyword arguments; unlike DDL text, it needs no running session."""
     return T.StructType([T.StructField(name, kind, nullable) for name, kind in columns.items()])
@@ -135,12 +149,22 @@ _FEATURE = {
 }
 
 READS = sequence_type("seq_reads", schema_of(**_READ, **_LINEAGE), DNA_LETTERS)
+READS_WITH_OFFSET = sequence_type(
+    "reads_with_offset", schema_of(**_READ, quality_offset=T.IntegerType(), **_LINEAGE), DNA_LETTERS
+)
+TRIMMED_READS = sequence_type(
+    "trimmed_reads",
+    schema_of(**_READ, had_adapter=T.BooleanType(), trim_start=_LONG, **_LINEAGE),
+    DNA_LETTERS,
+)
 READ_PAIRS = sequence_type(
     "read_pairs", schema_of(**_READ, **_SECOND_MATE, **_LINEAGE), DNA_LETTERS
 )
 CONTIGS = sequence_type("contigs", schema_of(**_SEQUENCE, **_LINEAGE), DNA_LETTERS)
 PROTEINS = sequence_type("proteins", schema_of(**_SEQUENCE, **_LINEAGE), PROTEIN_LETTERS)
 SEQUENCE_TYPES = (READS, READ_PAIRS, CONTIGS, PROTEINS)
+# Tables with all the columns of ``READS``; ``READS.project`` makes plain reads of any of them.
+READ_TYPES = (READS, READS_WITH_OFFSET, TRIMMED_READS)
 
 FEATURES = TableType("region_features", schema_of(nullable=False, **_FEATURE), unit=REGION_KEY)
 INDEXED_FEATURES = TableType(
@@ -154,3 +178,7 @@ MALFORMED_RECORDS = TableType(
     "malformed_records",
     schema_of(file_path=_TEXT, record_id=_LONG, reason=_TEXT, n_lines=_LONG, excerpt=_TEXT),
 )
+MALFORMED_LINES = TableType(
+    "malformed_lines",
+    schema_of(file_path=_TEXT, line_no=_LONG, reason=_TEXT, n_lines=_LONG, excerpt=_TEXT),
+)
