@@ -26,7 +26,8 @@ def genome_batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per GenBank or FASTA file with its output path, the genomes in its folder, and whether
     another genome would write to the same path.
     """
-    return plan_batch(spark, read_table(spark, data_dir, "genome_files"), _new_output(spark))
+    genomes = read_table(spark, data_dir, "genome_files")
+    return plan_batch(spark, genomes, _new_output(spark)).manifest
 
 
 def genome_batch_annotate(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from strandline.jobs.learn import learn_families, train_classifier
 from strandline.jobs.regions import region_files
 from strandline.operators import clusters
-from strandline.operators.layout import spread
+from strandline.operators.synteny import synteny_blocks
 from strandline.sources.dataset import read_table
 from strandline.sources.genbank import features_of_files
 from strandline.workspace import scratch_path
@@ -57,7 +57,16 @@ def approx_nearest_known_clusters(spark: SparkSession, data_dir: str) -> DataFra
     exact.
     """
     files = region_files(spark, read_table(spark, data_dir, "region_files"))
-    return clusters.nearest_known(features_of_files(spread(files)), _features(spark, data_dir))
+    return clusters.nearest_known(features_of_files(files), _features(spark, data_dir))
+
+
+def cluster_synteny_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the runs of genes that two clusters have in the same or in the opposite order.
+
+    One row per maximal run of at least three genes with equal domains. ``n_oriented`` counts the
+    genes that also point the way that the run's ``direction`` implies.
+    """
+    return synteny_blocks(region_files(spark, read_table(spark, data_dir, "region_files")))
 
 
 def cluster_family_centroids(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
@@ -73,9 +82,9 @@ def cluster_product_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn product classes from the domains of labelled clusters, and predict one for each.
 
     One row per cluster with domains. Genomes whose name ends in 0 or 5 are held out with all their
-    clusters, to log the stored model's accuracy.
+    clusters, to measure the accuracy that is stored beside the model.
     """
     examples = clusters.product_examples(_features(spark, data_dir))
     held_out = F.col("genome_name").rlike(r"[05]\z")
     model = scratch_path(spark, "product-model")
-    return train_classifier(examples, ["cluster_id"], held_out, model)
+    return train_classifier(examples, ["cluster_id"], held_out, model).predictions

@@ -46,7 +46,8 @@ def contig_taxon_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     examples = assemblies.taxon_examples(read_table(spark, data_dir, "contigs"))
     held_out = F.col("record_id") % 5 == 0
-    return train_classifier(examples, RECORD_KEY, held_out, scratch_path(spark, "taxon-model"))
+    model = scratch_path(spark, "taxon-model")
+    return train_classifier(examples, RECORD_KEY, held_out, model).predictions
 
 
 def protein_nonredundant_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

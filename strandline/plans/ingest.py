@@ -9,11 +9,22 @@ from strandline.jobs import ingest
 from strandline.jobs.exports import export_fastq
 from strandline.operators.pairing import sample_of
 from strandline.operators.staging import for_every_file
-from strandline.plans.reports import SEQUENCE_COLUMNS, checksums, flat_reads
-from strandline.sources.archives import SEQUENCE_MARKER, member_index, read_members
+from strandline.plans.reports import (
+    SEQUENCE_COLUMNS,
+    checksums,
+    flat_mates,
+    flat_reads,
+    read_totals,
+)
+from strandline.sources.archives import (
+    SEQUENCE_MARKER,
+    member_index,
+    member_text,
+    part_files,
+    read_members,
+)
 from strandline.sources.dataset import read_archives, read_table
-from strandline.sources.fastq import fastq_format, quality_offsets
-from strandline.sources.files import whole_files
+from strandline.sources.fastq import fastq_format
 from strandline.sources.genbank import GENBANK_CONTIGS, GENBANK_EXTENSIONS
 from strandline.tables import RECORD_KEY
 from strandline.workspace import scratch_path
@@ -45,10 +56,10 @@ def fastq_quality_offset_ingest(spark: SparkSession, data_dir: str) -> DataFrame
     One row per read with its file's offset and its scores, which are comparable across files.
     """
     files = read_table(spark, data_dir, "fastq_files")
-    reads = ingest.ingest_files(spark, files, scratch_path(spark, "reads"), fastq_format("detect"))
-    offsets = quality_offsets(whole_files(spark, files))
+    detecting = fastq_format("detect", keep_offset=True)
+    reads = ingest.ingest_files(spark, files, scratch_path(spark, "reads"), detecting)
     scores = scores_text(F.col("quality_scores")).alias("scores")
-    return reads.join(offsets, "file_path").select(*RECORD_KEY, "seq_id", "quality_offset", scores)
+    return reads.select(*RECORD_KEY, "seq_id", "quality_offset", scores)
 
 
 def fastq_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,13 +86,7 @@ def fastq_paired_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         *RECORD_KEY,
         sample_of(F.col("file_path")).alias("sample_path"),
         F.col("seq_id").alias("pair_id"),
-        "description",
-        "sequence",
-        "length",
-        scores_text(F.col("quality_scores")).alias("scores"),
-        "sequence_2",
-        "length_2",
-        scores_text(F.col("quality_scores_2")).alias("scores_2"),
+        *flat_mates(),
     )
 
 
@@ -113,6 +118,32 @@ def fastq_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_reads(ingest.ingest_archives(spark, archives, scratch_path(spark, "reads")))
 
 
+def fastq_archive_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the records of archived FASTQ files that cannot be parsed.
+
+    One row per record of each member's most complete copy, with its place, the reason, its number
+    of lines and a short excerpt.
+    """
+    archives = read_archives(spark, data_dir, "fastq")
+    return ingest.quarantine_archived(spark, archives, scratch_path(spark, "quarantine"))
+
+
+def fastq_archive_custom_marker(
+    spark: SparkSession, data_dir: str, marker: str = "\n##[member|v2]*", separator: str = "\t"
+) -> DataFrame:
+    """Pack the small FASTQ files with a marker and a path separator of one's own, and load them.
+
+    One row per member as read back, with the MD5 of its whole text and the totals of its reads.
+    """
+    files, archive = read_table(spark, data_dir, "fastq_files"), scratch_path(spark, "archive")
+    layout = {"marker": marker, "separator": separator}
+    members = ingest.pack_files(spark, files, archive, **layout)
+    staging = scratch_path(spark, "reads")
+    totals = read_totals(ingest.ingest_archives(spark, part_files(archive), staging, **layout))
+    md5 = F.md5(F.concat(member_text(**layout), F.lit("\n"))).alias("member_md5")
+    return members.select("file_path", md5).join(totals, "file_path", "left").fillna(0)
+
+
 def archive_member_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the members of the FASTQ archives, to find paths that were packed more than once.
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.quality import scores_text
-from strandline.operators import read_cleanup, read_matching, read_profiles
+from strandline.operators import placements, read_cleanup, read_matching, read_profiles
+from strandline.operators.correction import correct_reads
+from strandline.operators.unitigs import assemble_unitigs, unitigs_as_contigs
 from strandline.sources.dataset import read_table
 from strandline.sources.stored import store_table
-from strandline.tables import READS, RECORD_KEY
-from strandline.workspace import scratch_path
+from strandline.tables import CONTIGS, READS, RECORD_KEY, TRIMMED_READS
+from strandline.workspace import scratch_path, temporary_tables
 
 # The first bases of the sequencing adapter.
 ADAPTER = "CTGACCGTAGGTC"
@@ -77,7 +79,7 @@ def read_adapter_quality_trim(
     One row per read that keeps at least 30 bases once both its ends have a score of 20 or more.
     """
     trimmed = read_cleanup.trim_reads(_reads(spark, data_dir), adapter)
-    store_table(READS.project(trimmed), READS, scratch_path(spark, "trimmed"))
+    trimmed = store_table(trimmed, TRIMMED_READS, scratch_path(spark, "trimmed"))
     scores = scores_text(F.col("quality_scores"), null_as="0").alias("scores")
     return trimmed.select(*RECORD_KEY, "had_adapter", "trim_start", "sequence", "length", scores)
 
@@ -126,7 +128,7 @@ def contig_read_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     they cover and their mean depth.
     """
     contigs = read_table(spark, data_dir, "contigs")
-    return read_matching.contig_depth(_reads(spark, data_dir), contigs)
+    return placements.contig_depth(_reads(spark, data_dir), contigs)
 
 
 def read_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +138,37 @@ def read_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     50 reads hold.
     """
     return read_matching.cluster_reads(_reads(spark, data_dir))
+
+
+def read_error_correct(spark: SparkSession, data_dir: str, min_count: int = 3) -> DataFrame:
+    """Correct miscalled bases from the 21-mers that many reads agree on, and store the reads.
+
+    One row per read in upper case, with the positions that no common 21-mer supports and those
+    among them that exactly one other base repairs.
+    """
+    corrected = correct_reads(_reads(spark, data_dir), min_count=min_count)
+    store_table(READS.project(corrected), READS, scratch_path(spark, "corrected"))
+    return corrected.select(*RECORD_KEY, "sequence", "n_suspect", "n_corrected")
+
+
+def read_unitig_assembly(spark: SparkSession, data_dir: str, min_count: int = 2) -> DataFrame:
+    """Assemble the reads into unitigs, and store those as a contig table.
+
+    One row per maximal stretch that the repeated 31-mers spell without a branch, with their summed
+    counts and whether it closes into a ring.
+    """
+    unitigs = assemble_unitigs(_reads(spark, data_dir), min_count=min_count)
+    with temporary_tables():
+        contigs = unitigs_as_contigs(unitigs, "unitigs.fa")
+        store_table(contigs, CONTIGS, scratch_path(spark, "contigs"))
+    return unitigs
+
+
+def contig_variant_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map the reads to the contigs with up to 3% mismatches, and call single-base variants.
+
+    One row per position, from 0, and other base that at least three good bases and a fifth of the
+    depth support.
+    """
+    contigs = read_table(spark, data_dir, "contigs")
+    return placements.call_variants(_reads(spark, data_dir), contigs)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.genbank import qualifiers_text
-from strandline.functions.quality import scores_text
+from strandline.functions.quality import score_sum, scores_text
 from strandline.sources.genbank import FEATURE_KEY
 from strandline.tables import RECORD_KEY
 
@@ -17,6 +17,23 @@ def flat_reads(reads: DataFrame, *extra: Column) -> DataFrame:
     return reads.select(*RECORD_KEY, *SEQUENCE_COLUMNS, scores, *extra)
 
 
+def flat_mates() -> list[Column | str]:
+    """The first mate's description, and the letters, length and scores of both mates of a pair."""
+    first, second = (
+        scores_text(F.col(f"quality_{name}")).alias(name) for name in ("scores", "scores_2")
+    )
+    return ["description", "sequence", "length", first, "sequence_2", "length_2", second]
+
+
+def read_totals(reads: DataFrame) -> DataFrame:
+    """The reads, bases and score sum of each file of a read table."""
+    return reads.groupBy("file_path").agg(
+        F.count("*").alias("n_reads"),
+        F.sum("length").alias("n_bases"),
+        F.sum(score_sum("quality_scores")).alias("score_sum"),
+    )
+
+
 def flat_features(features: DataFrame) -> DataFrame:
     """An indexed feature table with its ``qualifiers`` as ``name=value`` lines."""
     qualifiers = qualifiers_text(F.col("feature_qualifiers")).alias("qualifiers")

@@ -5,24 +5,34 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.functions.quality import score_sum
-from strandline.jobs.staging import append_new_files, check_large_files, ingest_large_files
+from strandline.functions.quality import score_sum, scores_text
+from strandline.jobs.delivery import clean_pairs
+from strandline.jobs.staging import (
+    append_new_files,
+    check_large_files,
+    ingest_large_files,
+    ingest_large_pairs,
+    quarantine_large_files,
+)
 from strandline.operators import staging
+from strandline.operators.pairing import with_occurrence
 from strandline.operators.versions import changes_by_file
-from strandline.plans.reports import flat_reads
+from strandline.plans.reads import ADAPTER
+from strandline.plans.reports import SEQUENCE_COLUMNS, flat_mates, flat_reads
 from strandline.sources.dataset import read_table
-from strandline.sources.fastq import FASTQ
+from strandline.sources.fasta import FASTA_CONTIGS
+from strandline.sources.fastq import FASTQ, fastq_format
 from strandline.sources.files import whole_files
 from strandline.sources.records import parse_files
 from strandline.sources.stored import describe_table, load_table, store_table
-from strandline.tables import READS, SEQUENCE_TYPES, TableType, TableTypeError
+from strandline.tables import READS, RECORD_KEY, SEQUENCE_TYPES, TableType, TableTypeError
 from strandline.workspace import concurrently, scratch_path
 
 
 def fastq_big_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the large FASTQ files into a staged read table, without holding any file in one task.
 
-    One row per read. ``record_id`` is unique within a file, but does not tell the read's place.
+    One row per read. ``record_id`` rises along a file, with wide gaps.
     """
     blocks = read_table(spark, data_dir, "fastq_blocks")
     return flat_reads(ingest_large_files(spark, blocks, scratch_path(spark, "staged")))
@@ -51,6 +61,59 @@ def fastq_big_files_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_large_files(spark, read_table(spark, data_dir, "fastq_blocks"))
 
 
+def fastq_big_files_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the records of the large FASTQ files that cannot be parsed.
+
+    One row per record with the number of its first line, from 1, the reason, its number of lines
+    and a short excerpt.
+    """
+    blocks = read_table(spark, data_dir, "fastq_blocks")
+    return quarantine_large_files(spark, blocks, scratch_path(spark, "quarantine"))
+
+
+def fastq_big_files_offset_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load large FASTQ files of mixed age, detecting quality offset 33 or 64 for each whole file.
+
+    One row per read with its file's offset. A single low score anywhere in a file settles it at 33.
+    """
+    blocks, folder = read_table(spark, data_dir, "fastq_mate_blocks"), scratch_path(spark, "staged")
+    reads = ingest_large_files(spark, blocks, folder, fastq_format("detect", keep_offset=True))
+    scores = scores_text(F.col("quality_scores")).alias("scores")
+    return reads.select(*RECORD_KEY, *SEQUENCE_COLUMNS, "quality_offset", scores)
+
+
+def fastq_big_files_paired_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the large ``_R1`` and ``_R2`` files into a stored table of read pairs.
+
+    One row per pair. Mates are matched by id wherever they stand; if an id recurs in a sample,
+    ``occurrence`` tells its pairs apart. Reads without a mate are stored apart.
+    """
+    blocks = read_table(spark, data_dir, "fastq_mate_blocks")
+    pairs = with_occurrence(ingest_large_pairs(spark, blocks, scratch_path(spark, "paired")).pairs)
+    pair_id = F.col("seq_id").alias("pair_id")
+    return pairs.select("sample_path", pair_id, "occurrence", *RECORD_KEY, *flat_mates())
+
+
+def fastq_delivery_clean_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the large mate files all the way to stored, trimmed pairs without duplicates.
+
+    One row per sample that accounts for all its reads: orphans, and invalid, short, single,
+    duplicate and clean pairs, with the bases and score sum of the clean ones.
+    """
+    blocks = read_table(spark, data_dir, "fastq_mate_blocks")
+    return clean_pairs(spark, blocks, scratch_path(spark, "delivery"), ADAPTER).account
+
+
+def fasta_big_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the large FASTA files into a staged contig table, without holding any file in one task.
+
+    One row per record with its whole sequence. ``record_id`` rises along a file, with wide gaps.
+    """
+    blocks = read_table(spark, data_dir, "fasta_blocks")
+    contigs = ingest_large_files(spark, blocks, scratch_path(spark, "staged"), FASTA_CONTIGS)
+    return contigs.select(*RECORD_KEY, *SEQUENCE_COLUMNS)
+
+
 def staged_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that the read table holds, and reveal rows that were appended twice.
 

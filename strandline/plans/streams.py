@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from strandline.functions.quality import score_sum
 from strandline.operators.pairing import pairing_progress
-from strandline.plans.reports import flat_features, flat_reads
+from strandline.plans.reports import flat_features, flat_reads, read_totals
 from strandline.sources.dataset import read_archives, read_table
 from strandline.sources.stored import load_table
 from strandline.streaming import ingest, monitors
@@ -19,11 +18,11 @@ from strandline.workspace import scratch_path
 
 
 def _final_table(
-    arrivals: DataFrame, job: Callable[..., DataStreamWriter], table_type: TableType, **paths: str
+    arrivals: DataFrame, job: Callable[..., DataStreamWriter], table_type: TableType, **options
 ) -> DataFrame:
     spark = arrivals.sparkSession
     output = scratch_path(spark, table_type.name)
-    replay(arrivals, partial(job, output=output, **paths))
+    replay(arrivals, partial(job, output=output, **options))
     return load_table(spark, table_type, output)
 
 
@@ -41,12 +40,12 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per file of the final table with its reads, bases and score sum.
     """
-    reads = _final_table(read_archives(spark, data_dir, "fastq"), ingest.follow_archives, READS)
-    return reads.groupBy("file_path").agg(
-        F.count("*").alias("n_reads"),
-        F.sum("length").alias("n_bases"),
-        F.sum(score_sum("quality_scores")).alias("score_sum"),
-    )
+    archives = read_archives(spark, data_dir, "fastq")
+
+    def reread(paths: list[str]) -> DataFrame:
+        return archives.where(F.col("file_path").isin(paths))
+
+    return read_totals(_final_table(archives, ingest.follow_archives, READS, reread=reread))
 
 
 def stream_mate_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
