@@ -17,10 +17,11 @@ _TEXT, _LONG, _TIME, _SCORES = pa.string(), pa.int64(), pa.timestamp("us"), pa.l
 _SEQUENCE = {"seq_id": _TEXT, "description": _TEXT, "sequence": _TEXT, "length": _LONG}
 _LINEAGE = {"record_id": _LONG, "file_path": _TEXT}
 _ARRIVING = {"file_path": _TEXT, "modified_at": _TIME, "body": _TEXT}
+_BLOCK = {"file_path": _TEXT, "block_no": _LONG, "body": _TEXT}
 _MATE_2 = {"sequence_2": _TEXT, "length_2": _LONG, "quality_scores_2": _SCORES}
 SCHEMAS = {
     "fastq_files": _ARRIVING,
-    "fastq_blocks": {"file_path": _TEXT, "block_no": _LONG, "body": _TEXT},
+    **dict.fromkeys(["fastq_blocks", "fastq_mate_blocks", "fasta_blocks"], _BLOCK),
     "archive_files": {"file_path": _TEXT, "kind": _TEXT, "body": _TEXT},
     "region_files": _ARRIVING,
     "genome_files": {"file_path": _TEXT, "size_bytes": _LONG, "modified_at": _TIME, "body": _TEXT},
@@ -78,7 +79,7 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     genomes = [dna(rng, size) for size in (1500, 900, 400)]
     genomes.append("ATG" + "GCT" * 58 + "TAAATG" + "GCN" * 59 + "TGA" + "AT" * 60)
-    return {
+    rows = {
         "fastq_files": _fastq_files(rng),
         "fastq_blocks": _fastq_blocks(rng),
         "archive_files": _archive_files(rng),
@@ -91,7 +92,11 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "region_features": _region_features(rng),
         "annotation_runs": _annotation_runs(rng),
         "ingest_requests": _ingest_requests(rng),
+        "fastq_mate_blocks": _mate_blocks(rng),
+        "fasta_blocks": _fasta_blocks(rng),
     }
+    rows["seq_reads"] += _deep_reads(rng, genomes[0])
+    return rows
 
 
 def dna(rng: random.Random, size: int, letters: str = "ACGT") -> str:
@@ -167,6 +172,48 @@ def _fastq_blocks(rng):
     return _repeating(rng, [b for item in files.items() for b in blocks_of(rng, *item, 5)])
 
 
+def _mate_blocks(rng):
+    inserts = [dna(rng, 45) for _ in range(3)] + [dna(rng, n) + ADAPTER for n in (10, 35)]
+
+    def mate_text(scores):
+        text = fastq_text(rng, 10) + "\n" if "!" in scores else ""
+        for _ in range(150):
+            letters = rng.choice([*inserts, inserts[0].lower(), "AXC"])
+            quality = dna(rng, len(letters), rng.choice([scores, scores[0]]))
+            seq_id = f"p{rng.randrange(40)}" + rng.choice(["", "/1", "/2"])
+            text += f"@{seq_id}\n{letters}\n+\n{quality}\n"
+        return text
+
+    scores = {
+        "s_R1.fq": "II5!", "s_R1.fastq": "hhT@", "s_R2.fq": "hhS@", "t_R2.fq": "I", "x.fq": "K"
+    }
+    files = {f"big/{name}": mate_text(own) for name, own in scores.items()}
+    files |= {"big/late_R1.fq": mate_text("h") + "@z\nA\n+\n?\n", "big/late_R2.fq": mate_text("J@")}
+    files |= {"big/t_R1.fq": "", "big/junk_R1.fq": "no record"}
+    return _repeating(rng, [b for item in files.items() for b in blocks_of(rng, *item, 30)])
+
+
+def _fasta_blocks(rng):
+    lines = [">a b  c", ">", ">>x > y", "ACGT", "ac gé", "", "; note", dna(rng, 70)]
+    files = {f"big/{n}.fna": _mangled(rng, rng.choices(lines, k=300)) for n in range(3)}
+    files["big/long.fa"] = f">{'h' * 900}\r\n{dna(rng, 3000)}\r\n>next\r\nA"
+    files |= {"big/empty.fa": "", "big/headless.fa": "ACGT\n" * 300}
+    return _repeating(rng, [b for item in files.items() for b in blocks_of(rng, *item, 5)])
+
+
+def _deep_reads(rng, genome):
+    """Reads of a strain with variants and errors, of rings, and of a hairpin."""
+    strain, stem = mutated(rng, genome[:400], 0.015, "ACGT"), dna(rng, 40)
+    texts = [mutated(rng, strain[at : at + 100], 0.01) for at in range(0, 330, 5)]
+    texts += [dna(rng, 50) * 3, "ACG" * 25, *[stem + reverse_complement(stem)] * 2]
+    texts = [rng.choice([text, reverse_complement(text)]) for text in texts]
+    scores = [40, 30, 20, 19, None]
+    return [
+        ("deep", "", text, len(text), rng.choices(scores, k=len(text)), n, "deep.fq")
+        for n, text in enumerate(texts)
+    ]
+
+
 def _archive_files(rng):
     texts = [fastq_text(rng, 6) for _ in range(6)]
     members = [f"m/{n}.fq\n{text[: rng.choice([None, 30])]}\n" for n, text in enumerate(texts)] * 2

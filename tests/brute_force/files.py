@@ -5,12 +5,13 @@ import re
 from collections import Counter
 from itertools import takewhile, zip_longest
 
-from tests.brute_force.sequences import flat, folder_of, is_valid, key_of, share
+from tests.brute_force.sequences import flat, folder_of, is_valid, key_of, share, trimmed
 from tests.brute_force.text import (
     SEQUENCE_MARKER,
     fastq_defect,
     fastq_reads,
     fastq_records,
+    fastq_starts,
     grouped,
     joined,
     lines_of,
@@ -43,18 +44,23 @@ def fastq_literal_split_ingest(data):
         yield from map(flat, fastq_reads(path, body, records))
 
 
+def reads_with_offset(path, body):
+    reads = fastq_reads(path, body)
+    characters = [chr(score + 33) for read in reads for score in read.quality_scores]
+    offset = 64 if characters and min(characters) >= "@" and max(characters) > "J" else 33
+    for read in reads:
+        read.offset, read.quality_scores = offset, [s + 33 - offset for s in read.quality_scores]
+    return reads
+
+
 def fastq_quality_offset_ingest(data):
-    for path, body in _small_files(data).items():
-        reads = fastq_reads(path, body)
-        characters = [chr(score + 33) for read in reads for score in read.quality_scores]
-        offset = 64 if characters and min(characters) >= "@" and max(characters) > "J" else 33
-        for read in reads:
-            scores = [score + 33 - offset for score in read.quality_scores]
-            yield *key_of(read), read.seq_id, offset, joined(scores)
+    for file in _small_files(data).items():
+        for read in reads_with_offset(*file):
+            yield *key_of(read), read.seq_id, read.offset, joined(read.quality_scores)
 
 
-def fastq_malformed_records(data):
-    for path, body in _small_files(data).items():
+def _malformed(files):
+    for path, body in files.items():
         for number, lines in enumerate(fastq_records(body)):
             if lines and fastq_defect(lines):
                 text = "\n".join(lines).removeprefix("@")
@@ -62,13 +68,34 @@ def fastq_malformed_records(data):
                 yield path, number, fastq_defect(lines), len(lines), excerpt
 
 
+def fastq_malformed_records(data):
+    return _malformed(_small_files(data))
+
+
+def fastq_archive_malformed_records(data):
+    return _malformed(_archived_files(data))
+
+
+def malformed_lines(files):
+    starts = {path: fastq_starts(lines_of(body)) for path, body in files.items()}
+    return [(path, starts[path][number] + 1, *rest) for path, number, *rest in _malformed(files)]
+
+
+def fastq_big_files_malformed_records(data):
+    return malformed_lines(large_texts(data))
+
+
 def _mates(data):
+    return mates_of(_small_files(data))
+
+
+def mates_of(files, parse=fastq_reads):
     """For each sample and id the reads of both mates, and which mates have a file."""
     mates, listed = {}, set()
-    for path, body in sorted(_small_files(data).items()):
+    for path, body in sorted(files.items()):
         if name := re.fullmatch(r"(?s)(.*)_R([12])\.(fastq|fq)", path):
             listed.add((name[1], int(name[2])))
-            for read in fastq_reads(path, body):
+            for read in parse(path, body):
                 pair_id = read.seq_id[:-2] if read.seq_id.endswith(("/1", "/2")) else read.seq_id
                 mates.setdefault((name[1], pair_id), ([], []))[int(name[2]) - 1].append(read)
     return mates, listed
@@ -98,6 +125,32 @@ def stream_mate_pairing(data):
         yield sample, len(pairs), sum(a.length + b.length for a, b in pairs), *waiting
 
 
+def fastq_delivery_clean_pairs(data):
+    mates, _ = mates_of(large_texts(data, "fastq_mate_blocks"), reads_with_offset)
+    for sample, ids in grouped(mates.items(), lambda item: item[0][0]).items():
+        pairs = sorted((pair for _, both in ids for pair in zip(*both)), key=lambda p: key_of(p[0]))
+        n_orphans = sum(len(first + second) for _, (first, second) in ids) - 2 * len(pairs)
+        valid = [pair for pair in pairs if all(map(is_valid, pair))]
+        by_kept = grouped(valid, lambda pair: sum(len(trimmed(read)[1]) >= 30 for read in pair))
+        equal = grouped(by_kept[2], lambda pair: tuple(read.sequence.upper() for read in pair))
+        clean = [
+            max((trimmed(a)[1] + trimmed(b)[1] for a, b in group), key=sum)
+            for group in equal.values()
+        ]
+        fates = len(pairs) - len(valid), len(by_kept[0]), len(by_kept[1]), len(by_kept[2]) - len(
+            clean
+        )
+        yield sample, n_orphans, *fates, len(clean), sum(map(len, clean)), sum(map(sum, clean))
+
+
+def fastq_archive_custom_marker(data):
+    sign = "##[member|v2]*"
+    for path, body in _small_files(data).items():
+        if body is not None and path and "\t" not in path and sign not in f"{path}\t{body}":
+            reads, (*_, md5) = fastq_reads(path, body), checksum(path, f"\n{sign}{path}\t{body}\n")
+            yield path, md5, len(reads), *_bases_and_scores(reads)
+
+
 def _packable(data):
     return {
         path: body
@@ -140,12 +193,15 @@ def _member_copies(data):
     return copies
 
 
-def _archived_reads(data):
-    best = {
+def _archived_files(data):
+    return {
         path: max(sorted(content for content, _ in copies), key=len)
         for path, copies in _member_copies(data).items()
     }
-    return _reads_of(best)
+
+
+def _archived_reads(data):
+    return _reads_of(_archived_files(data))
 
 
 def fastq_archive_ingest(data):
@@ -164,8 +220,8 @@ def archive_member_index(data):
         yield path, len(copies), len(contents), len(archives), longest, min(archives)
 
 
-def large_texts(data):
-    in_order = sorted({(row.file_path, row.block_no, row.body) for row in data.fastq_blocks})
+def large_texts(data, table="fastq_blocks"):
+    in_order = sorted({(row.file_path, row.block_no, row.body) for row in getattr(data, table)})
     by_file = grouped(in_order, lambda block: block[0])
     return {path: "".join(body for *_, body in blocks) for path, blocks in by_file.items()}
 
@@ -204,14 +260,18 @@ def staged_reads_changes(data):
         yield path, *changes(set(map(flat, staged[path])), set(map(flat, reads)))
 
 
+def fasta_records(body):
+    for header, *rest in records_from(lines_of(body), ">"):
+        seq_id, _, description = header[1:].partition(" ")
+        yield seq_id, description, "".join(rest), len("".join(rest))
+
+
 def fasta_ingest(data):
     for file in data.genome_files:
         if file.file_path.endswith((".fa", ".fasta", ".faa")):
             kind = "protein" if file.file_path.endswith(".faa") else "contig"
-            for number, (header, *rest) in enumerate(records_from(lines_of(file.body), ">")):
-                seq_id, _, description = header[1:].partition(" ")
-                letters = "".join(rest)
-                yield file.file_path, number, kind, seq_id, description, letters, len(letters)
+            for number, record in enumerate(fasta_records(file.body)):
+                yield file.file_path, number, kind, *record
 
 
 def _from_first(lines, prefix):

@@ -139,6 +139,32 @@ def feature_location_parts(data):
                 yield *key, index, prefix and prefix[1], *bounds, strand, is_open
 
 
+def _gene_orders(data):
+    strands = {row[:4]: row[-2] for row in reversed(list(feature_location_parts(data)))}
+    for name, features in _parsed(data).items():
+        for table in grouped(features, attrgetter("table")).values():
+            genes = []
+            for gene in sorted(_of_type(table, "CDS"), key=attrgetter("feature_start", "index")):
+                start, end = _bounds(gene)
+                inside = [f for f in table if start <= f.feature_start and f.feature_end <= end]
+                if domains := all_values(inside, "domain", "domain_id"):
+                    genes.append((domains, gene.index, strands[(*name, gene.index)]))
+            yield "/".join(name), genes
+
+
+def cluster_synteny_blocks(data):
+    for (path_a, ours), (path_b, genes) in itertools.permutations(_gene_orders(data), 2):
+        for direction, i, j in itertools.product((1, -1), range(len(ours)), range(len(genes))):
+            theirs = genes[::direction]
+            if path_a < path_b and not (i and j and ours[i - 1][0] == theirs[j - 1][0]):
+                run = list(
+                    itertools.takewhile(lambda p: p[0][0] == p[1][0], zip(ours[i:], theirs[j:]))
+                )
+                n_oriented = sum(a[2] * b[2] == direction for a, b in run)
+                if len(run) >= 3:
+                    yield path_a, path_b, ours[i][1], theirs[j][1], direction, len(run), n_oriented
+
+
 def cds_nucleotide_extract(data):
     for key, feature in _parsed_features(data):
         if feature.feature_type == "CDS":

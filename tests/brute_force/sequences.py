@@ -8,6 +8,7 @@ from string import ascii_letters
 
 from tests.brute_force.text import grouped, joined, reverse_complement
 
+ADAPTER = "CTGACCGTAGGTC"
 DNA = set("ACGTNacgtn")
 PROTEIN = set(ascii_letters + "*_")
 TABLES = {"seq_reads": DNA, "read_pairs": DNA, "contigs": DNA, "proteins": PROTEIN}
@@ -220,18 +221,23 @@ def read_quality_by_position(data):
         yield *place, len(bases), *counts, share(sum(scores), len(scores)), *quartiles
 
 
+def trimmed(read):
+    """Where what is left of a read begins, and its scores."""
+    scores = [score or 0 for score in read.quality_scores]
+    start, end = 0, len(read.sequence.upper().partition(ADAPTER)[0])
+    while start < end and scores[start] < 20:
+        start += 1
+    while start < end and scores[end - 1] < 20:
+        end -= 1
+    return start, scores[start:end]
+
+
 def read_adapter_quality_trim(data):
     for read in valid_once(data.seq_reads):
-        adapter_at = read.sequence.upper().find("CTGACCGTAGGTC")
-        scores = [score or 0 for score in read.quality_scores]
-        start, end = 0, read.length if adapter_at < 0 else adapter_at
-        while start < end and scores[start] < 20:
-            start += 1
-        while start < end and scores[end - 1] < 20:
-            end -= 1
-        if end - start >= 30:
-            kept = read.sequence[start:end], end - start, joined(scores[start:end])
-            yield *key_of(read), adapter_at >= 0, start, *kept
+        start, scores = trimmed(read)
+        if len(scores) >= 30:
+            kept = read.sequence[start : start + len(scores)], len(scores), joined(scores)
+            yield *key_of(read), ADAPTER in read.sequence.upper(), start, *kept
 
 
 def read_duplicates_mark(data):

@@ -38,18 +38,24 @@ def records_from(lines, marker):
     return records
 
 
-def fastq_records(body):
-    lines, records = lines_of(body), []
-    for at, line in enumerate(lines):
-        is_quality = (
+def fastq_starts(lines):
+    def is_quality(at):
+        return (
             at >= 3
             and lines[at - 3].startswith("@")
-            and len(lines[at - 2]) == len(line)
+            and len(lines[at - 2]) == len(lines[at])
             and lines[at - 1].startswith("+")
         )
-        if at == 0 or (line.startswith("@") and not is_quality):
-            records.append([])
-        records[-1].append(line)
+
+    return [
+        at for at, line in enumerate(lines) if at == 0 or line[:1] == "@" and not is_quality(at)
+    ]
+
+
+def fastq_records(body):
+    lines = lines_of(body)
+    starts = fastq_starts(lines)
+    records = [lines[start:end] for start, end in zip(starts, [*starts[1:], None])]
     for record in records:
         while record and record[-1] == "":
             record.pop()
@@ -94,7 +100,7 @@ def genbank_features(body):
             end += 1
         starts = [at for at in range(heading + 1, end) if re.match(" {5}[^ ]", lines[at])]
         dna = _origin(lines[end:])
-        raw += [(lines[first:last], dna) for first, last in zip(starts, [*starts[1:], end])]
+        raw += [(lines[a:b], dna, heading) for a, b in zip(starts, [*starts[1:], end])]
     features = [_feature(index, *feature) for index, feature in enumerate(raw)]
     return [feature for feature in features if feature]
 
@@ -109,7 +115,7 @@ def _origin(lines):
     return letters.upper()
 
 
-def _feature(index, lines, dna):
+def _feature(index, lines, dna, table):
     kind, _, location = lines[0][5:].partition(" ")
     for line in lines[1:]:
         if line.lstrip(" ").startswith("/"):
@@ -128,6 +134,7 @@ def _feature(index, lines, dna):
         feature_end=numbers[0] if between else max(numbers),
         feature_qualifiers=_qualifiers(lines[1:]),
         dna=dna,
+        table=table,
     )
 
 

@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from strandline.plans.catalog import all_queries
 from strandline.session import build_session
@@ -46,6 +48,20 @@ def awkward_dataset(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def written(monkeypatch) -> list[SimpleNamespace]:
+    """The ``rows`` and ``n_rows`` of each Parquet table that a test writes, also in passing."""
+    tables, write = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        write(writer, path)
+        n_rows = sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+        tables.append(SimpleNamespace(rows=writer._df, n_rows=n_rows))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return tables
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--dataset",

@@ -1,7 +1,5 @@
 """Batch annotation with a small shell script as the program. The genomes are made up."""
 
-import logging
-
 import pytest
 
 from strandline.jobs.annotate import LOG_FILE, Program, annotate_genomes, list_folder, plan_batch
@@ -26,9 +24,8 @@ def folder(tmp_path):
     return str(write_files(tmp_path / "in", genomes | {"notes.txt": "x", "deeper/d.fa": ">d"}))
 
 
-def test_a_manifest_lists_the_genomes_directly_in_a_folder(spark, tmp_path, folder, caplog):
-    caplog.set_level(logging.INFO, "strandline")
-    manifest = plan_batch(spark, folder, f"{tmp_path}/results")
+def test_a_manifest_lists_the_genomes_directly_in_a_folder(spark, tmp_path, folder):
+    manifest, n_genomes = plan_batch(spark, folder, f"{tmp_path}/results")
     assert_same_rows(
         manifest.select("file_path", "size_bytes", "output_path", "collides"),
         [
@@ -39,7 +36,7 @@ def test_a_manifest_lists_the_genomes_directly_in_a_folder(spark, tmp_path, fold
             ("slow.fa", 2, "results/slow", False),
         ],
     )
-    assert "found 5 genomes" in caplog.text
+    assert n_genomes == 5
     with pytest.raises(FileExistsError):
         plan_batch(spark, folder, folder)
 
@@ -67,6 +64,15 @@ def test_a_retried_task_does_not_run_a_finished_genome_again(tmp_path):
     assert attempt(genome, None, tmp_path, Program(["false"])) == first
 
 
+def test_a_program_that_cannot_start_is_a_failure_and_odd_paths_share_no_folder(tmp_path):
+    genomes = [
+        {"file_path": "c.fa", "output_path": f"./x/{n}/c"} for n in ("..", "__", "%..", "", ".")
+    ]
+    outcomes = [attempt(genome, None, tmp_path, Program(["no-such-program"])) for genome in genomes]
+    assert {outcome["exit_code"] for outcome in outcomes} == {127}
+    assert len({outcome["output_path"] for outcome in outcomes}) == len(genomes)
+
+
 def test_times_mean_utc_even_across_a_clock_change_of_the_session(spark, awkward_dataset):
     log, rows = read_table(spark, awkward_dataset, "annotation_runs"), Dataset(awkward_dataset)
     with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):

@@ -9,7 +9,13 @@ import numpy as np
 import pytest
 
 from strandline.plans import annotation, clusters, genomes, reads, staging
-from tests.brute_force.files import large_texts, listed_genomes
+from tests.brute_force.files import (
+    fasta_records,
+    large_texts,
+    listed_genomes,
+    mates_of,
+    reads_with_offset,
+)
 from tests.brute_force.regions import all_values, domain_sets, stored_files
 from tests.brute_force.sequences import (
     flat,
@@ -28,12 +34,44 @@ def reads_by_run(dataset):
     return grouped(valid_once(Dataset(dataset).seq_reads), lambda read: folder_of(read.file_path))
 
 
-def test_large_files_give_all_reads_with_ids_unique_in_each_file(spark, dataset):
-    found = rows_of(staging.fastq_big_files_ingest(spark, dataset))
+def assert_same_in_file_order(found, expected):
+    """Rows begin with a path and an id, of which only the order within each file is fixed."""
+    found, expected = (sorted(rows, key=lambda row: row[:2]) for rows in (found, expected))
+    assert len({row[:2] for row in found}) == len(found)
+    assert [(row[0], *row[2:]) for row in found] == [(row[0], *row[2:]) for row in expected]
+
+
+def test_large_files_give_all_reads_in_order(spark, dataset):
     files = large_texts(Dataset(dataset)).items()
     expected = [flat(read) for file in files for read in fastq_reads(*file)]
-    assert_same_rows(*([(path, *rest) for path, _, *rest in rows] for rows in (found, expected)))
-    assert len({row[:2] for row in found if row[1] is not None}) == len(found)
+    assert_same_in_file_order(rows_of(staging.fastq_big_files_ingest(spark, dataset)), expected)
+
+
+def test_large_files_give_all_contigs_in_order(spark, dataset):
+    files = large_texts(Dataset(dataset), "fasta_blocks").items()
+    expected = [
+        (path, n, *own) for path, body in files for n, own in enumerate(fasta_records(body))
+    ]
+    assert_same_in_file_order(rows_of(staging.fasta_big_files_ingest(spark, dataset)), expected)
+
+
+def test_each_large_file_gets_its_own_offset(spark, dataset):
+    files = large_texts(Dataset(dataset), "fastq_mate_blocks").items()
+    parsed = [read for file in files for read in reads_with_offset(*file)]
+    expected = [(*flat(read)[:-1], read.offset, flat(read)[-1]) for read in parsed]
+    found = staging.fastq_big_files_offset_ingest(spark, dataset)
+    assert_same_in_file_order(rows_of(found), expected)
+
+
+def test_large_mate_files_pair_in_order(spark, dataset):
+    mates, _ = mates_of(large_texts(Dataset(dataset), "fastq_mate_blocks"))
+    expected = [
+        (*key_of(first), *pair, n, *flat(first)[3:], *flat(second)[4:])
+        for pair, both in mates.items()
+        for n, (first, second) in enumerate(zip(*both), 1)
+    ]
+    found = rows_of(staging.fastq_big_files_paired_ingest(spark, dataset))
+    assert_same_in_file_order([(*row[3:5], *row[:3], *row[5:]) for row in found], expected)
 
 
 def test_every_genome_gets_its_own_folder_and_one_outcome(spark, dataset):

@@ -8,13 +8,13 @@ import pytest
 
 from strandline.plans.catalog import all_queries
 from strandline.plans.sql import statements
-from tests.brute_force import files, regions, sequences
+from tests.brute_force import assembly, files, regions, sequences
 from tests.support import Dataset, assert_same_rows
 
 QUERIES = all_queries()
 BRUTE_FORCE = {
     name: function
-    for module in (files, regions, sequences)
+    for module in (assembly, files, regions, sequences)
     for name, function in vars(module).items()
     if name in QUERIES
 }

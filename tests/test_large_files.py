@@ -7,12 +7,24 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from strandline.jobs.staging import StagingConflict, check_large_files, ingest_large_files
+from strandline.jobs.delivery import clean_pairs
+from strandline.jobs.ingest import pair_reads
+from strandline.jobs.staging import (
+    StagingConflict,
+    check_large_files,
+    ingest_large_files,
+    ingest_large_pairs,
+)
+from strandline.operators.validation import keep_valid
 from strandline.sources import filesystem, large_files
 from strandline.sources.fasta import FASTA_CONTIGS
 from strandline.sources.fastq import FASTQ, fastq_format
+from strandline.sources.genbank import GENBANK_CONTIGS
 from strandline.sources.records import split_records
+from strandline.sources.stored import load_table
+from strandline.tables import READ_PAIRS, READS
 from tests.awkward_data import blocks_of, dna, fastq_text
+from tests.brute_force.files import malformed_lines
 from tests.brute_force.text import fastq_records
 from tests.support import assert_same_rows, file_table, rows_of, settings, write_files
 
@@ -42,14 +54,17 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, split_b
         "spark.sql.execution.arrow.maxRecordsPerBatch": 9,
     }
     source = large_files.FileList(spark, [str(tmp_path / name) for name in files])
-    with settings(spark, layout), source.records(FASTQ) as records:
-        found = rows_of(records, "file_path", "lines")
+    with settings(spark, layout):
+        in_order = sorted(rows_of(source.records(FASTQ), "file_path", "record_id", "lines"))
+        quarantined = rows_of(source.malformed(FASTQ))
     expected = [
         (f"file:{tmp_path}/{name}", lines)
         for name, text in files.items()
         for lines in filter(None, fastq_records(text))
     ]
-    assert_same_rows(found, expected)
+    assert [(path, lines) for path, _, lines in in_order] == expected
+    by_path = {f"file:{tmp_path}/{name}": text for name, text in files.items()}
+    assert_same_rows(quarantined, malformed_lines(by_path))
 
 
 @pytest.mark.parametrize("blocks_per_segment", [1, 7, 40])
@@ -59,16 +74,68 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, split_b
     ids=["fastq", "literal", "fasta"],
 )
 def test_records_do_not_depend_on_blocks(spark, monkeypatch, record_format, blocks_per_segment):
-    monkeypatch.setattr(large_files, "_SEGMENTS_PER_SECTION", 3)
-    monkeypatch.setattr(large_files, "_USUAL_TAIL_BYTES", 45)
+    monkeypatch.setattr(large_files.BlockTable, "section_span", 3)
+    monkeypatch.setattr("strandline.sources.records._USUAL_EDGE_BYTES", 45)
     rng = random.Random(blocks_per_segment)
     noise = "".join(rng.choices(["@", "+", "A", ">", "\n", "\n", "\r\n"], k=9000))
     files = {"records": fastq_text(rng, 150), "noise": noise, "line": ">" + dna(rng, 900)}
     blocks = [block for file in files.items() for block in blocks_of(rng, *file, 9)]
     source = large_files.BlockTable(spark.createDataFrame(blocks * 2, BLOCKS), blocks_per_segment)
     whole = split_records(file_table(spark, files), record_format)
-    with source.records(record_format) as records:
-        assert_same_rows(records.drop("record_id"), whole.drop("record_id"))
+    found, expected = (sorted(rows_of(rows)) for rows in (source.records(record_format), whole))
+    assert [row[2:] for row in found] == [row[2:] for row in expected]
+
+
+@pytest.mark.parametrize("record", ["@r\nACGT\n+\n", "@r\n", "@a\n@b\n+\n", "@r\r\nA\r\n"])
+def test_a_file_that_is_malformed_throughout_stays_in_small_rows(spark, record):
+    text = record * 3000
+    blocks = spark.createDataFrame(blocks_of(random.Random(1), "bad.fq", text, 40), BLOCKS)
+    source = large_files.BlockTable(blocks, blocks_per_segment=10)
+    assert source._whole_records(FASTQ.delimiter).agg(F.max(F.length("body"))).first()[0] <= 400
+    assert_same_rows(source.malformed(FASTQ), malformed_lines({"bad.fq": text}))
+
+
+@pytest.mark.parametrize("record_format", [fastq_format(literal_split=True), GENBANK_CONTIGS])
+def test_other_formats_also_tell_the_lines_of_their_malformed_records(spark, record_format):
+    text = record_format.delimiter.text.join(["", *["x\n\ny"] * 50])
+    blocks = spark.createDataFrame(blocks_of(random.Random(2), "f", text, 20), BLOCKS)
+    found = large_files.BlockTable(blocks, 4).malformed(record_format)
+    assert sorted(rows_of(found, "line_no")) == [(2 + 3 * n,) for n in range(50)]
+
+
+@pytest.mark.parametrize("split_bytes", [1500, 4096])
+def test_a_recurring_id_pairs_in_file_order_by_both_routes(spark, tmp_path, split_bytes):
+    text = "".join(f"@same\n{number}\n+\nI\n" for number in range(1000))
+    files = dict.fromkeys(["s_R1.fq", "s_R2.fq", "other.fq"], text)
+    paths = [str(write_files(tmp_path, files) / name) for name in files]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        direct = ingest_large_pairs(spark, paths, f"{tmp_path}/direct")
+        staged = pair_reads(
+            ingest_large_files(spark, paths, f"{tmp_path}/reads"), f"{tmp_path}/two"
+        )
+    for tables in (direct, staged):
+        found = tables.pairs.select("sequence", "sequence_2")
+        assert_same_rows(found, [(str(number),) * 2 for number in range(1000)])
+
+
+def test_a_delivery_ends_in_typed_tables(spark, tmp_path):
+    def reads(*mates):
+        return "".join(f"@{n}\n{text}\n+\n{'I' * len(text)}\n" for n, text in enumerate(mates))
+
+    good = "ACGTTGCA" * 5
+    files = {"s_R1.fq": reads(good, good, good + "GGGG", "A", "X", good) + "@cut"}
+    files["s_R2.fq"] = reads(good + "GGGGT", good + "GGGGT", "C", "C", good)
+    paths = [str(write_files(tmp_path, files) / name) for name in files]
+    result = clean_pairs(spark, paths, f"{tmp_path}/out", adapter="GGGG")
+    assert rows_of(result.account.drop("sample_path")) == [(1, 1, 1, 1, 1, 1, 80, 3200)]
+    clean = keep_valid(load_table(spark, READ_PAIRS, f"{tmp_path}/out/clean"), READ_PAIRS)
+    assert rows_of(clean, "seq_id", "sequence", "sequence_2") == [("0", good, good)]
+    assert rows_of(keep_valid(result.singles, READS), "seq_id", "sequence") == [("2", good)]
+    assert rows_of(result.invalid, "sequence") == [("X",)]
+    assert rows_of(result.orphans, "seq_id") == [("5",)]
+    assert rows_of(result.malformed, "excerpt") == [("cut",)]
+    with pytest.raises(FileExistsError):
+        clean_pairs(spark, paths, f"{tmp_path}/out", adapter="GGGG")
 
 
 def test_missing_paths_and_folders_fail_before_any_write(spark, tmp_path, paths):
@@ -128,6 +195,11 @@ def test_a_delivery_is_checked_without_staging(spark, paths):
     assert counts == [(0, 0, 3, 6), (0, 0, 0, 0), (1, 1, 0, 0), (0, 0, 1, 1)]
 
 
-def test_an_offset_cannot_be_detected_from_pieces_of_a_file(spark, paths):
-    with pytest.raises(ValueError, match="quality_offset"):
-        check_large_files(spark, paths, fastq_format("detect"))
+def test_one_low_score_in_the_last_split_settles_the_offset_of_its_file(spark, tmp_path):
+    high = "@r\nA\n+\nh\n" * 300
+    files = {"legacy.fq": high + "@cut\nA\n+\n! \n", "standard.fq": high + "@r\nA\n+\n?\n"}
+    paths = [str(write_files(tmp_path, files) / name) for name in files]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 900}):
+        reads = ingest_large_files(spark, paths, f"{tmp_path}/staged", fastq_format("detect"))
+    counts = reads.groupBy("quality_scores").count()
+    assert_same_rows(counts, [([40], 300), ([71], 300), ([30], 1)])

@@ -1,23 +1,23 @@
 """Stored models, and where intermediate tables go."""
 
-import logging
+import json
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from strandline.jobs import learn
-from strandline.operators import centroids
+from strandline.operators import centroids, proteins
 from strandline.sources.dataset import read_table
-from strandline.workspace import materialize, shared_folder
+from strandline.workspace import materialize, release, shared_folder
 from tests.support import assert_same_rows, rows_of
 
 EXAMPLES = "id int, label string, vector map<string,double>"
 
 
-def test_a_stored_classifier_labels_new_rows_and_ignores_held_out_labels(spark, tmp_path, caplog):
-    caplog.set_level(logging.INFO, "strandline")
+def test_a_stored_classifier_labels_new_rows_and_ignores_held_out_labels(spark, tmp_path):
     rows = [
         (1, "a", {"x": 1.0, "y": 1.0}),
         (2, "b", {"z": 1.0}),
@@ -25,27 +25,39 @@ def test_a_stored_classifier_labels_new_rows_and_ignores_held_out_labels(spark,
         (9, "never_learned", {"z": 1.0}),
     ]
     model = f"{tmp_path}/model"
-    learn.train_classifier(spark.createDataFrame(rows, EXAMPLES), ["id"], F.col("id") > 5, model)
+    examples = spark.createDataFrame(rows, EXAMPLES)
+    trained = learn.train_classifier(examples, ["id"], F.col("id") > 5, model)
     new = spark.createDataFrame([(1, None, {"y": 1.0}), (2, None, {"new": 1.0})], EXAMPLES)
     assert_same_rows(learn.predict(new, ["id"], model), [(1, "a"), (2, "b")])
-    assert "1 of 2" in caplog.text
+    stored = json.loads(Path(model, learn.ACCURACY_FILE).read_text())
+    assert (trained.n_right, trained.n_tested) == tuple(stored.values()) == (1, 2)
 
 
-@pytest.mark.parametrize("limit", ["MAX_MATRIX_LABELS", "MAX_MATRIX_CELLS"])
-def test_a_model_too_large_for_a_matrix_gives_the_same_answers(spark, monkeypatch, limit):
+def test_the_nearest_centre_equals_that_of_all_distances(spark):
     rng = random.Random(4)
     vectors = [{f: rng.random() for f in rng.sample("uvwxyz", n % 4)} for n in range(40)]
     rows = [(n, "abc"[n % 3] if vector else "empty", vector) for n, vector in enumerate(vectors)]
     examples = spark.createDataFrame(rows, EXAMPLES)
     centres = materialize(centroids.mean_vectors(examples), "centres")
 
-    def answers():
-        measured = centroids.with_nearest(examples, ["id"], centres, F.col("label"))
-        return rows_of(measured, "id", "nearest.*")
+    weights = {(label, feature): weight for label, feature, weight in centres.collect()}
+
+    def distance(vector, label):
+        return sum((vector.get(f, 0) - weights.get((label, f), 0.0)) ** 2 for f in "uvwxyz")
+
+    def answer(number, own, vector):
+        least, label = min((distance(vector, label), label) for label, _ in weights)
+        return number, label, least, distance(vector, own)
+
+    measured = centroids.with_nearest(examples, ["id"], centres, F.col("label"))
+    assert_same_rows(rows_of(measured, "id", "nearest.*"), [answer(*row) for row in rows])
+
 
-    by_matrix = answers()
-    monkeypatch.setattr(centroids, limit, 2)
-    assert_same_rows(answers(), by_matrix)
+def test_k_means_raises_if_it_has_not_settled(spark, awkward_dataset, tmp_path):
+    features = read_table(spark, awkward_dataset, "region_features")
+    hasty = centroids.Effort(n_starts=1, first_steps=1, first_dimensions=2, max_steps=1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        learn.learn_families(features, 5, f"{tmp_path}/model", effort=hasty)
 
 
 def test_nothing_is_predicted_without_training_labels(spark, tmp_path):
@@ -79,3 +91,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_an_operator_leaves_only_its_result_behind(spark, sample_dataset):
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.iterdir())
+    families = proteins.families(read_table(spark, sample_dataset, "proteins"))
+    assert len(set(folder.iterdir()) - before) == 1 and not families.isEmpty()
+    release(families)
+    assert set(folder.iterdir()) == before
+
+
+def test_a_table_from_elsewhere_is_never_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/mine")
+    release(table := spark.read.parquet(f"{tmp_path}/mine"))
+    assert table.count() == 3

@@ -5,11 +5,13 @@ import re
 import pytest
 
 from strandline.plans.catalog import all_queries
+from strandline.sources.archives import SEQUENCE_MARKER, read_members
 from strandline.sources.fastq import FASTQ
 from strandline.sources.files import whole_files
 from strandline.sources.genbank import features_of_files
+from strandline.sources.large_files import FileList
 from strandline.sources.records import parse_files
-from tests.support import write_files
+from tests.support import file_table, write_files
 
 
 @pytest.fixture
@@ -58,5 +60,38 @@ def test_wide_columns_are_not_read_unless_needed(query_plan, name, column):
     assert column not in query_plan(name)
 
 
-def test_a_subsample_is_cut_down_before_its_shuffle_by_file(query_plan):
-    assert "row_number(), 25, Partial" in query_plan("read_pairs_subsample")
+def test_a_subsample_is_drawn_from_keys_and_cut_down_before_its_shuffles(
+    query_plan, plan_of, written
+):
+    fetch = query_plan("read_pairs_subsample")
+    keys, draw = (table.rows for table in written)
+    assert keys.columns == ["file_path", "record_id"] and "sequence" not in plan_of(draw)
+    assert "row_number(), 25, Partial" in plan_of(draw) and "LeftSemi BuildRight" in fetch
+
+
+@pytest.mark.parametrize("name", ["fastq_quality_offset_ingest", "read_adapter_quality_trim"])
+def test_stored_rows_are_read_back_and_not_computed_again(
+    query_plan, written, sample_dataset, name
+):
+    plan = query_plan(name)
+    assert len(written) == 1 and sample_dataset not in plan and "Exchange" not in plan
+
+
+def test_only_the_files_with_a_repeated_path_are_shuffled(spark, plan_of):
+    unique = file_table(spark, {str(number): "text" for number in range(100)})
+    for files, n_shuffled in ((unique, []), (unique.union(unique.where("file_path = 7")), ["2"])):
+        once = whole_files(spark, files)
+        assert len(once.collect()) == 100
+        by_stage = r"ShuffleQueryStage .*rowCount=(\d+)\)\n.*Exchange.*\n.*SortAggregate"
+        assert re.findall(by_stage, plan_of(once)) == n_shuffled
+
+
+def test_archives_are_split_by_the_scan_alone(spark, tmp_path, plan_of):
+    folder = write_files(tmp_path, {"part-0": f"{SEQUENCE_MARKER}path\ntext\n"})
+    plan = plan_of(read_members(spark, f"{folder}/part-*", SEQUENCE_MARKER))
+    assert not re.search("Exchange|Python|Arrow", plan)
+
+
+def test_large_files_are_not_cached(spark, tmp_path, plan_of):
+    files = FileList(spark, f"{write_files(tmp_path, {'a.fq': '@r'})}/a.fq")
+    assert "InMemoryRelation" not in plan_of(files.records(FASTQ))

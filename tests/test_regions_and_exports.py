@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strandline.jobs import exports, regions
 from strandline.jobs.ingest import ingest_fasta, ingest_files
+from strandline.sources.archives import REGION_MARKER
 from strandline.sources.dataset import read_table
 from strandline.sources.fasta import FASTA_PROTEINS
 from strandline.sources.genbank import coding_dna, features_of_files
@@ -93,6 +94,18 @@ def test_written_genbank_parses_to_the_same_features(spark, sample_dataset, tmp_
     assert_same_rows(comparable(parsed), comparable(features))
 
 
+def test_a_record_that_holds_the_marker_is_named_and_needs_another(spark, tmp_path):
+    rows = [("d", "g", name, "gene", {"note": [name]}, 0, 9) for name in ("plain", REGION_MARKER)]
+    features, parts = spark.createDataFrame(rows, FEATURES.schema), f"{tmp_path}/parts"
+    with pytest.raises(ValueError, match=f"d/g/{REGION_MARKER}: holds_marker"):
+        exports.export_genbank(features, parts)
+    assert exports.export_genbank(features, parts, marker="<<<next>>>").count() == 2
+    parsed = regions.extract_features(
+        spark, parts, f"{tmp_path}/t", packed=True, marker="<<<next>>>"
+    )
+    assert_same_rows(FEATURES.project(parsed), rows)
+
+
 def test_written_fastq_loads_as_the_same_reads(spark, awkward_dataset, tmp_path, caplog):
     reads = read_table(spark, awkward_dataset, "seq_reads")
     written = exports.export_fastq(reads, f"{tmp_path}/fastq")

@@ -1,19 +1,31 @@
-"""The code that only large or skewed data reaches, run on small data with lowered thresholds."""
+"""Skewed, crowded and deep inputs, and the independence of results from tuning constants."""
 
 import itertools
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from strandline.functions import windows
-from strandline.operators import bulk, components, kmers, pairing, read_matching, similarity, skew
+from strandline.operators import (
+    components,
+    kmers,
+    pairing,
+    placements,
+    read_matching,
+    similarity,
+    skew,
+)
+from strandline.operators.sieve import sift
+from strandline.operators.synteny import synteny_blocks
+from strandline.operators.unitigs import assemble_unitigs
 from strandline.plans.catalog import all_queries
-from strandline.tables import READS
-from tests.awkward_data import dna
-from tests.brute_force import regions, sequences
-from tests.support import Dataset, assert_same_rows, rows_of, settings
+from strandline.tables import CONTIGS, READS
+from tests.awkward_data import dna, mutated
+from tests.brute_force import assembly, regions, sequences
+from tests.support import Dataset, assert_same_rows, file_table, rows_of, settings
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -23,19 +35,24 @@ NO_BROADCAST = {
 
 @pytest.fixture
 def low_thresholds(monkeypatch):
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 50)
-    monkeypatch.setattr(bulk, "ENTRIES_PER_BUCKET", 300)
-    monkeypatch.setattr(bulk, "ENTRIES_PER_PORTION", 100)
-    monkeypatch.setattr(bulk, "_MOST_ENTRIES", 300)
+    monkeypatch.setattr(kmers, "KMERS_PER_PORTION", 100)
+    monkeypatch.setattr(kmers, "TILE_LENGTH", 64)
     monkeypatch.setattr(windows, "_LETTERS_PER_STEP", 500)
-    monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 2)
+    monkeypatch.setattr(skew, "ROWS_PER_BLOCK", 4)
     monkeypatch.setattr(similarity, "CROWD", 4)
-    monkeypatch.setattr(similarity, "DENSE", 4)
     monkeypatch.setattr(read_matching, "CROWD", 2)
-    monkeypatch.setattr(read_matching, "MIN_TILE_LENGTH", 1)
-    monkeypatch.setattr(kmers, "TILE_LENGTH", 64)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
+    monkeypatch.setattr(placements, "_ANCHOR_TILE", 64)
+
+
+def sequence_tables(spark, reads, contigs):
+    """A read table and a contig table, and the same as plain rows."""
+    read_rows = [("r", "", s, len(s), [30] * len(s), n, "reads") for n, s in enumerate(reads)]
+    contig_rows = [("c", "", s, len(s), n, "contigs") for n, s in enumerate(contigs)]
+    tables = (
+        spark.createDataFrame(read_rows, READS.schema),
+        spark.createDataFrame(contig_rows, CONTIGS.schema),
+    )
+    return *tables, SimpleNamespace(seq_reads=tables[0].collect(), contigs=tables[1].collect())
 
 
 @pytest.mark.parametrize(
@@ -62,7 +79,6 @@ def test_results_do_not_depend_on_thresholds(spark, awkward_dataset, low_thresho
 
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
 def test_token_pairs_as_signatures_find_every_similar_pair(spark, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "MEETINGS_PER_SIGNATURE", 0)
     monkeypatch.setattr(similarity, "CROWD", 8)
     rng = random.Random(2)
     sets = list({frozenset(rng.sample(range(14), rng.randint(1, 10))) for _ in range(200)})
@@ -74,9 +90,10 @@ def test_token_pairs_as_signatures_find_every_similar_pair(spark, monkeypatch, t
         for a, b in itertools.combinations(range(len(sets)), 2)
         if 10 * len(sets[a] & sets[b]) >= round(10 * threshold) * len(sets[a] | sets[b])
     ]
-    found = rows_of(similarity.similar_pairs(table, threshold), "id_a", "id_b")
+    found = rows_of(similarity.similar_pairs(table, threshold, by_pairs=True), "id_a", "id_b")
     assert_same_rows(map(sorted, found), expected)
-    labels, ids = dict(rows_of(similarity.similarity_groups(table, threshold))), range(len(sets))
+    labels = dict(rows_of(similarity.similarity_groups(table, threshold, by_pairs=True)))
+    ids = range(len(sets))
     groups = sequences.grouped(ids, lambda node: labels.get(node, node)).values()
     assert sorted(groups) == sorted(sequences.components(ids, expected))
 
@@ -89,9 +106,10 @@ def skewed(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(spark, skewed, low_thresholds, how):
+def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = spark.range(400).select((F.col("id") % 300).alias("key"), F.col("id").alias("value"))
-    salted = skew.salted_join(skewed, lookup, ["key"], how)
+    with settings(spark, NO_BROADCAST):
+        salted = skew.salted_join(skewed, lookup, ["key"], how)
     assert_same_rows(salted, skewed.join(lookup, "key", how))
 
 
@@ -103,7 +121,7 @@ def test_a_crowded_key_of_a_many_to_many_join_runs_in_several_tasks(spark, skewe
     assert len(tasks) > 1
 
 
-def test_a_hot_group_gets_its_totals_in_many_tasks(spark, skewed, low_thresholds):
+def test_a_hot_group_gets_its_totals_in_many_tasks(spark, skewed):
     with settings(spark, NO_BROADCAST):
         totals = skew.with_totals(skewed, ["key"], F.count("*").alias("n"))
         placed = rows_of(totals.select("key", "n", F.spark_partition_id()))
@@ -119,7 +137,7 @@ def test_rows_are_numbered_across_range_partitions(spark, skewed):
         assert numbers == list(range(1, len(numbers) + 1))
 
 
-def test_mates_with_one_very_common_id_pair_in_order_and_in_many_tasks(spark, low_thresholds):
+def test_mates_with_one_very_common_id_pair_in_order_and_in_many_tasks(spark):
     rows = [
         ("same" if n % 3 else f"r{n}/{mate}", "", str(n), 1, [30], n, f"s_R{mate}.fq")
         for mate, n_reads in ((1, 302), (2, 300))
@@ -139,15 +157,16 @@ def test_top_rows_beyond_the_built_in_limit(spark, skewed):
     assert sorted(top) == [(0, 1), (2, 2), (4, 3)]
 
 
-def test_components_of_long_chains_hubs_and_loops(spark, low_thresholds):
+def test_components_of_long_chains_hubs_and_loops(spark):
     rng = random.Random(11)
     nodes = rng.sample(range(-(2**40), 2**40), 1500)
-    edges = [*itertools.pairwise(nodes[:700]), *((nodes[700], node) for node in nodes[700:1100])]
+    edges = [*itertools.pairwise(sorted(nodes[:700])), *((nodes[700], n) for n in nodes[700:1100])]
     edges += [tuple(rng.choices(nodes[1100:], k=2)) for _ in range(200)]
     rng.shuffle(edges)
     labels = dict(rows_of(components.connected_components(spark.createDataFrame(edges))))
     found = sequences.grouped(sorted(nodes), lambda node: labels.get(node, node)).values()
     assert sorted(found) == sorted(sequences.components(nodes, edges))
+    assert all(labels.get(node, node) == group[0] for group in found for node in group)
 
 
 @pytest.mark.parametrize("k", [1, 4, 21, 31])
@@ -163,4 +182,58 @@ def test_kmers_cross_tiles_but_not_rows_or_unknown_letters(spark, low_thresholds
     assert_same_rows([row[:2] for row in found], set(expected))
     assert len({row[1:] for row in found}) == len({row[1] for row in found})
     multiplicities = Counter(kmer for _, kmer in expected).values()
-    assert_same_rows(kmers.spectrum(table, k, n_buckets=7), Counter(multiplicities).items())
+    assert_same_rows(kmers.spectrum(table, k), Counter(multiplicities).items())
+
+
+def test_a_sieve_divides_the_rows_and_loses_no_known_one(spark):
+    rows, key = spark.range(20_000), F.xxhash64("id")
+    known = spark.range(0, 20_000, 100).select(key)
+    passed, rest = (rows_of(sift(rows, key, known, how)) for how in ("left_semi", "left_anti"))
+    assert {(n,) for n in range(0, 20_000, 100)} <= set(passed) and len(passed) < 210
+    assert sorted(passed + rest) == rows_of(rows)
+
+
+def test_near_equal_contigs_are_not_scored_one_by_one(spark, written):
+    rng = random.Random(3)
+    genome = dna(rng, 600)
+    strains = [mutated(rng, genome, 0.002, "ACGT") + dna(rng, 5) for _ in range(400)]
+    texts = [rng.choice(strains)[(at := rng.randrange(540)) : at + 60] for _ in range(2000)]
+    reads, contigs, data = sequence_tables(spark, texts, strains)
+    found = read_matching.assign_to_contigs(reads, contigs)
+    assert_same_rows(found, sequences.read_contig_assignment(data))
+    assert sum(table.n_rows for table in written) < len(texts) * len(strains) / 8
+
+
+def test_no_row_gathers_the_candidates_on_a_run_of_one_base(spark, written):
+    texts = ["A" * (40 + n) + "C" * (n % 9) for n in range(30)] + ["A" * 4500]
+    reads, contigs, data = sequence_tables(spark, texts, ["A" * 5000, "A" * 60 + "CCC"])
+    assert_same_rows(placements.contig_depth(reads, contigs), sequences.contig_read_depth(data))
+    plans = [table.rows._jdf.queryExecution().analyzed().toString() for table in written]
+    assert not any("collect_" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("k", [5, 31])
+def test_long_unitigs_rings_and_tangles(spark, k):
+    rng = random.Random(k)
+    texts = [dna(rng, 4000 if k == 31 else 150)] * 2 + [dna(rng, 40) * 3, "AC" * 40, "A" * 50]
+    reads, _, data = sequence_tables(spark, texts, [])
+    assert_same_rows(assemble_unitigs(reads, k), assembly.read_unitig_assembly(data, k))
+
+
+def test_synteny_among_repetitive_gene_orders(spark):
+    rng = random.Random(5)
+
+    def table():
+        lines = ["FEATURES"]
+        for start in rng.sample(range(1, 200, 10), 14):
+            place = rng.choice(["{}", "complement({})"]).format(f"{start}..{start + 8}")
+            lines += [
+                f"     CDS {place}", f"     domain {start}..{start + rng.choice([8] * 7 + [9])}"
+            ]
+            lines += [f'  /domain_id="{name}"' for name in rng.choice(["a", "a", "b", "ab", "ba"])]
+        return "\n".join([*lines, "//\n"])
+
+    files = file_table(spark, {f"d/g/{n}.region1.gbk": table() + table() for n in range(5)})
+    expected = list(regions.cluster_synteny_blocks(SimpleNamespace(region_files=files.collect())))
+    assert len(expected) > 100
+    assert_same_rows(synteny_blocks(files), expected)

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from strandline.jobs.validate import store_by_validity
 from strandline.sources.dataset import read_table
-from strandline.sources.stored import StoredTable, describe_table, load_table, store_table
+from strandline.sources.stored import (
+    StoredTable,
+    compact_table,
+    declare_table,
+    describe_table,
+    load_table,
+    store_table,
+)
 from strandline.tables import CONTIGS, PROTEINS, READ_PAIRS, READS, TableType, TableTypeError
 from tests.support import assert_same_rows, rows_of
 
@@ -57,10 +64,23 @@ def test_plain_parquet_and_missing_tables_are_refused(spark, tmp_path):
     ],
     ids=["missing", "extra", "reordered", "retyped"],
 )
-def test_other_columns_are_refused_before_writing(spark, tmp_path, change):
+def test_other_columns_are_refused_on_writing_and_on_loading(spark, tmp_path, change):
     with pytest.raises(TableTypeError):
         store_table(change(contigs(spark)), CONTIGS, f"{tmp_path}/t")
     assert not (tmp_path / "t").exists()
+    rows = store_table(contigs(spark, ("f", "A")), CONTIGS, f"{tmp_path}/t")
+    for use, name in ((load_table, "t"), (declare_table, "plain")):
+        change(rows).write.mode("append").parquet(f"{tmp_path}/{name}")
+        with pytest.raises(TableTypeError):
+            use(spark, CONTIGS, f"{tmp_path}/{name}")
+
+
+def test_conforming_refuses_a_cast_that_loses_something(spark):
+    rows = contigs(spark, ("f", "ACG"))
+    assert_same_rows(CONTIGS.conform(rows.withColumn("length", F.lit(3.0))), rows)
+    for length in (3.9, 1e30, "three"):
+        with pytest.raises(TableTypeError, match="length"):
+            CONTIGS.conform(rows.withColumn("length", F.lit(length)))
 
 
 def test_upserts_replace_whole_files_and_leave_stored_files_alone(spark, tmp_path):
@@ -76,6 +96,8 @@ def test_upserts_replace_whole_files_and_leave_stored_files_alone(spark, tmp_pat
     expected = [("a", "T"), ("b", "CC"), ("c", "G"), ("d", "N"), ("e", "TT")]
     loaded = load_table(spark, CONTIGS, str(path))
     assert_same_rows(loaded.select("file_path", "sequence"), expected)
+    assert_same_rows(compact_table(spark, str(path), f"{tmp_path}/compact"), loaded)
+    assert [folder.name for folder in tmp_path.glob("compact/batch=*")] == ["batch=3"]
     assert original == {file: file.read_bytes() for file in original}
 
 

@@ -8,8 +8,9 @@ import pytest
 from strandline.operators.pairing import pairing_progress
 from strandline.sources import filesystem
 from strandline.sources.archives import SEQUENCE_MARKER
+from strandline.sources.files import files_at
 from strandline.sources.genbank import REGION_PATTERN
-from strandline.sources.stored import load_table
+from strandline.sources.stored import compact_table, load_table
 from strandline.streaming import ingest, monitors
 from strandline.streaming.arrivals import watch_folder, watch_table
 from strandline.tables import INDEXED_FEATURES, MALFORMED_RECORDS, READ_PAIRS, READS
@@ -24,10 +25,10 @@ def run_until_idle(writer):
 def deliver(spark, tmp_path):
     """Put files into the inbox, then start a job from its checkpoint and let it catch up."""
 
-    def deliver_and_run(job, files, pattern="*"):
+    def deliver_and_run(job, files, pattern="*", table="table"):
         inbox = write_files(tmp_path / "inbox", files)
         arrivals = watch_folder(spark, str(inbox), pattern)
-        run_until_idle(job(arrivals, f"{tmp_path}/checkpoint", f"{tmp_path}/table"))
+        run_until_idle(job(arrivals, f"{tmp_path}/checkpoint", f"{tmp_path}/{table}"))
 
     return deliver_and_run
 
@@ -64,13 +65,19 @@ def test_a_new_stream_does_not_take_earlier_batches_for_its_own(spark, tmp_path,
         ingest.follow_region_files(arrivals, f"{tmp_path}/other", f"{tmp_path}/table")
 
 
-def test_a_member_is_replaced_only_by_a_copy_that_wins(spark, tmp_path, deliver):
+@pytest.mark.parametrize("table", ["table", "compacted"])
+def test_a_member_is_replaced_only_by_a_copy_that_wins(spark, tmp_path, deliver, table):
+    job = partial(
+        ingest.follow_archives, reread=partial(files_at, spark, folder=f"{tmp_path}/inbox")
+    )
+
     def archive(**members):
         return "".join(f"{SEQUENCE_MARKER}{path}\n{text}\n" for path, text in members.items())
 
     paths = ["longer", "shorter", "earlier", "later", "same", "spoilt"]
     first = dict.fromkeys(paths, read("m", "AA"))
-    deliver(ingest.follow_archives, {"part-0": archive(**first)})
+    deliver(job, {"part-0": archive(**first)})
+    compact_table(spark, f"{tmp_path}/table", f"{tmp_path}/compacted")
     second = archive(
         longer=read("z", "AAA"),
         shorter=read("a"),
@@ -79,9 +86,10 @@ def test_a_member_is_replaced_only_by_a_copy_that_wins(spark, tmp_path, deliver)
         same=read("m", "AA"),
         spoilt="a longer text without any read",
     )
-    deliver(ingest.follow_archives, {"part-1": second})
+    deliver(job, {"part-1": second}, table=table)
+    assert "body" not in spark.read.parquet(f"{tmp_path}/{table}/batch=*/_ledgers/*").columns
     assert_same_rows(
-        load_table(spark, READS, f"{tmp_path}/table").select("file_path", "seq_id"),
+        load_table(spark, READS, f"{tmp_path}/{table}").select("file_path", "seq_id"),
         [("longer", "z"), ("shorter", "m"), ("earlier", "a"), ("later", "m"), ("same", "m")],
     )
 
@@ -118,11 +126,14 @@ def test_late_log_rows_correct_their_hour_but_not_a_newer_status(spark, tmp_path
     hour = datetime(2025, 3, 1, 10)
     newer = (2, 1, "a.fa", hour.replace(minute=50), 0)
     much_later, older = (3, 2, "b.fa", datetime(2026, 1, 1), 1), (1, 1, "a.fa", hour, None)
-    for rows in ([newer, much_later], [older, newer]):
+    for rows, table in (([newer, much_later], "first"), ([older, newer], "table")):
         spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{tmp_path}/log")
         for job in (monitors.monitor_outcomes, monitors.monitor_status):
             log, own = watch_table(spark, f"{tmp_path}/log", schema), tmp_path / job.__name__
-            run_until_idle(job(log, f"{own}/checkpoint", f"{own}/table"))
+            run_until_idle(job(log, f"{own}/checkpoint", f"{own}/{table}"))
+            assert "RocksDB" in (own / "checkpoint/offsets/0").read_text()
+            if table == "first":
+                compact_table(spark, f"{own}/first", f"{own}/table")
     hours = load_table(spark, monitors.HOURLY_OUTCOMES, f"{tmp_path}/monitor_outcomes/table")
     assert_same_rows(hours, [(hour, 2, 1, 0, 1), (datetime(2026, 1, 1), 1, 0, 1, 0)])
     status = load_table(spark, monitors.GENOME_STATUS, f"{tmp_path}/monitor_status/table")
