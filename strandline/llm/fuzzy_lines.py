@@ -26,11 +26,10 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BITS = 64
 _LANE_BITS = 13
 _MAJORITY_BIT = 10
-_MOST_VOTES = 2000
+_USUAL_VOTES = 1500
 _LEAST_VOTING_BYTES = 4
 _LINES_PER_KEY = 128
 _LINES_PER_BUCKET = 2048
-_LINES_PER_FIRST_TILE = 8
 _LINES_PER_BLOCK = 256
 
 
@@ -60,16 +59,20 @@ def drop_repeated_lines(
 def line_fingerprints(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no``, a hash of the normalised ``content`` and ``simhash`` of each line.
 
-    Each word votes on every bit, except short words, which most lines have, and numbers, which
-    change most often. A line without any vote has its ``content`` as its SimHash.
+    Each distinct word votes on every bit, except short words, which most lines have, and numbers,
+    which change most often. A line without any vote has its ``content`` as its SimHash. In a line
+    with more words than a tally can count, a share of them votes that is drawn by their hashes.
     """
     lines = identified(docs, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     word = F.col("word")
-    has_vote = (F.octet_length(word) >= _LEAST_VOTING_BYTES) & (word > ":")
+    share = _USUAL_VOTES / F.greatest(F.size("words"), F.lit(1))
+    is_drawn = (share >= 1) | (F.hash(word) / 2**32 + 0.5 < share)
+    has_vote = (F.octet_length(word) >= _LEAST_VOTING_BYTES) & (word > ":") & is_drawn
     votes = (
         lines.withColumn("words", _normal_words(F.col("line")))
-        .withColumn("content", F.xxhash64("words"))
-        .select("*", F.posexplode(_electorate(F.col("words"))).alias("at", "word"))
+        .withColumns({"content": F.xxhash64("words"), "words": F.array_distinct("words")})
+        # The outer form keeps the optimizer from splitting each line twice to test for emptiness.
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
         .where(has_vote | (F.col("at") == 0))
         .withColumn("bits", F.when(has_vote, F.xxhash64(word)).otherwise(0))
     )
@@ -102,13 +105,6 @@ def _normal_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def _electorate(words: Column) -> Column:
-    """All words of a line or, if a lane could not count them, those with the least hashes."""
-    lots = F.transform(words, lambda word: F.struct(F.hash(word), word.alias("word")))
-    drawn = F.slice(F.sort_array(lots).word, 1, _MOST_VOTES)
-    return F.when(F.size(words) > _MOST_VOTES, drawn).otherwise(words)
-
-
 def _place() -> Column:
     return F.struct("doc_id", "line_no")
 
@@ -136,7 +132,10 @@ def _surviving_lines(docs: DataFrame, min_similarity: float, max_bits: int) -> D
     def links(tiles: DataFrame) -> DataFrame:
         return _similar(_near_pairs(tiles, max_bits), wording, min_similarity)
 
-    followers = linked_groups(members, links, _LINES_PER_FIRST_TILE, _LINES_PER_BLOCK)
+    def first_links(tiles: DataFrame) -> DataFrame:
+        return _similar(_nearest_earlier(tiles, max_bits), wording, min_similarity)
+
+    followers = linked_groups(members, links, 2 * _LINES_PER_BLOCK, _LINES_PER_BLOCK, first_links)
 
     def numbers(lines: DataFrame, name: str) -> DataFrame:
         by_document = lines.select("doc_id", "line_no").repartition("doc_id").groupBy("doc_id")
@@ -166,7 +165,7 @@ def _with_near_neighbour(firsts: DataFrame, max_bits: int, n_lines: int) -> Data
     def in_buckets(how: str) -> DataFrame:
         return salted_join(entries, crowded.select("bucket"), ["bucket"], how)
 
-    ordinary = in_buckets("left_anti")
+    ordinary = fan_out(in_buckets("left_anti"), "bucket")
     is_other = (F.col("doc_id") != F.col("other_doc_id")) | (
         F.col("line_no") != F.col("other_line_no")
     )
@@ -193,6 +192,26 @@ def _wording(members: DataFrame, docs: DataFrame) -> DataFrame:
     return distinct.select(_place().alias("node"), "words")
 
 
+def _nearest_earlier(tiles: DataFrame, max_bits: int) -> DataFrame:
+    """One pair for each line of a tile that is near an earlier one: with the nearest of those."""
+
+    def paired(own: Column, at: Column) -> Column:
+        earlier = F.slice("lines", 1, at)
+        bits = F.transform(earlier, lambda line: F.bit_count(line.simhash.bitwiseXOR(own.simhash)))
+
+        def nearest(distances: Column) -> Column:
+            place = F.array_position(distances, F.array_min(distances)).cast("int")
+            return F.when(F.array_min(distances) <= max_bits, F.get("lines", place - 1).node)
+
+        return F.struct(own.node.alias("node"), bind(bits, nearest).alias("other_node"))
+
+    lines = F.sort_array(F.collect_list(F.struct("node", "simhash"))).alias("lines")
+    listed = fan_out(tiles, "tile").groupBy("tile").agg(lines)
+    pairs = listed.select(F.inline(F.transform("lines", paired))).dropna().distinct()
+    components = {"component": F.col("node"), "other_component": F.col("other_node")}
+    return materialize(pairs, "near-pairs").withColumns(components)
+
+
 def _near_pairs(tiles: DataFrame, max_bits: int) -> DataFrame:
     tiles = tiles.select("tile", "node", "component", "simhash")
     met = join_in_all_tasks(tiles, _as_other(tiles, "tile"), ["tile"])

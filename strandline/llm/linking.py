@@ -27,6 +27,7 @@ def linked_groups(
     links_in_tiles: Callable[[DataFrame], DataFrame],
     first_load: int,
     block_load: int,
+    quick_links: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Label linked items as ``connected_components`` does.
 
@@ -34,14 +35,17 @@ def linked_groups(
     ``links_in_tiles`` gets its rows with a ``tile`` and a ``component`` added. It returns two
     columns of components: enough pairs to connect all those with linked nodes in one tile. Tiles
     of the first pass have about ``first_load``, those of the second two times ``block_load``.
+
+    ``quick_links`` takes its place in the first pass and may leave links out. The second pass then
+    covers all buckets, and not only the crowded ones.
     """
     loads = members.groupBy("bucket").agg(F.ceil(F.sum("load") / first_load).alias("n_tiles"))
     crowded, n_crowded = materialize_counted(loads.where(F.col("n_tiles") > 1), "crowded-buckets")
     sized = salted_join(members, crowded, ["bucket"], "left")
-    labels = connected_components(links_in_tiles(_dealt(sized)))
-    if not n_crowded:
+    labels = connected_components((quick_links or links_in_tiles)(_dealt(sized)))
+    if not (n_crowded or quick_links):
         return labels
-    unfinished = sized.where(F.col("n_tiles").isNotNull()).drop("n_tiles")
+    unfinished = members if quick_links else sized.dropna(subset="n_tiles").drop("n_tiles")
     unfinished = materialize(with_component(unfinished, "node", labels), "members")
     blocks, n_divided = materialize_counted(_blocks(unfinished, block_load), "divided-buckets")
     if not n_divided:

@@ -38,7 +38,7 @@ def simhashes(spark, lines: set[str]) -> dict[str, int]:
     )
 
     def simhash(line: str) -> int:
-        votes = [hashes[word] for word in line.split() if word > ":" and len(word.encode()) > 3]
+        votes = {hashes[word] for word in line.split() if word > ":" and len(word.encode()) > 3}
         return sum((2 * sum(vote >> n & 1 for vote in votes) > len(votes)) << n for n in range(64))
 
     return {line: simhash(line) for line in lines if simhash(line)}
