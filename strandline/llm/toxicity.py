@@ -33,6 +33,7 @@ _TOKEN = r"[\p{L}\p{N}]+"
 _FOLDS = 5
 _PRIOR_COUNT = 1.0
 _LEAST_LOG_ODDS = 3.0
+_NEARLY_ALL = 0.9
 _PRIOR_CURVE = np.array([-3.0, 2.0])
 _PRIOR_CURVE_WEIGHT = 0.25
 
@@ -229,7 +230,19 @@ def _significant(
     expected = counts.sum(axis=1, keepdims=True) * shares
     log_ratio = (counts * np.log(np.maximum(counts, 1) / np.maximum(expected, 1e-9))).sum(axis=1)
     chosen = (toxic - clean >= _LEAST_LOG_ODDS) & (log_ratio >= math.log(n_tests))
-    return Lexicon(dict(zip(terms[chosen], (toxic - clean)[chosen].tolist())))
+    needless = _too_general(dict(zip(terms[chosen], counts[chosen, 1])))
+    scored = zip(terms[chosen], (toxic - clean)[chosen].tolist())
+    return Lexicon({term: log_odds for term, log_odds in scored if term not in needless})
+
+
+def _too_general(toxic_counts: dict[str, int]) -> set[str]:
+    """The stems that owe nearly all their uses to one longer term, and would taint unseen words."""
+    return {
+        stem
+        for term, count in toxic_counts.items()
+        for stem in (term[:length] + STEM_MARK for length in STEM_LENGTHS)
+        if stem != term and count >= _NEARLY_ALL * toxic_counts.get(stem, math.inf)
+    }
 
 
 def _background(examples: DataFrame, lexicon: Lexicon) -> float:

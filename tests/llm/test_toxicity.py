@@ -68,6 +68,11 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(model):
     assert "bystander" not in model.lexicon.terms
 
 
+def test_a_toxic_word_does_not_taint_others_that_begin_alike(spark, model):
+    docs = documents(spark, {1: "Blossom blocks bloom, and zwart zwaan. " * 9})
+    assert drop_toxic(docs, model).count() == 1
+
+
 def test_every_passage_of_a_very_long_text_is_located(spark, model):
     rng, passage = random.Random(3), "Blorp, zwaxxnew and BLORP zwaxx blorp"
     filler = "İ\U0001f600 " + prose(rng, 100_000)
