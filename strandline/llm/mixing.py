@@ -43,7 +43,7 @@ def plan_mix(
     out again and again to the sources in code point order. Null is a source too, the last one. No
     target exceeds ``max_epochs`` times its source, and the excess goes to the others by weight.
 
-    Documents are taken whole, so a source misses its target by about one document. Documents
+    Documents are taken whole, so a source misses its target by about one short one. Documents
     without words are never taken, rows without an id are left out, and repeated rows count once.
     The same input and ``seed`` give the same mix, however the input is partitioned.
     """
@@ -133,10 +133,15 @@ def _fair_queue(sized: DataFrame, words: float, max_epochs: int, seed: int) -> D
         .withColumn("lot", F.xxhash64("doc_id", "epoch", F.lit(seed)))
     )
     section = F.col("epoch").cast("bigint") * n_sections + F.pmod("lot", F.lit(n_sections))
-    sent = running_total(queued, ["queue"], ["lot", "doc_id"], section, F.col("size"), "sent")
-    finish = F.col("sent") / F.col("target")
+    size, drawn, target = F.col("size"), F.col("drawn"), F.col("target")
+    shuffled = running_total(queued, ["queue"], ["lot", "doc_id"], section, size, "drawn")
+    # From the first document that overshoots its source's target on, short ones fill the gap first.
+    turn = F.when(drawn <= target, drawn).otherwise(F.ceil(target) + size)
+    shuffled = materialize(shuffled.withColumn("turn", turn), "shuffled")
+    sent = range_sorted_total(shuffled, ["queue"], ["epoch", "turn", "doc_id"], size, "sent")
+    finish = F.col("sent") / target
     timed = materialize(sent.select("doc_id", "epoch", "size", finish.alias("finish")), "queues")
-    merged = range_sorted_total(timed, [], ["finish", "doc_id", "epoch"], F.col("size"), "words")
+    merged = range_sorted_total(timed, [], ["finish", "doc_id", "epoch"], size, "words")
     return merged.where(F.col("words") <= words).select(
         "doc_id", "epoch", (F.col("words") - F.col("size")).alias("words_before")
     )

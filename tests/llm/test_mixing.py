@@ -91,6 +91,12 @@ def test_named_weights_leave_other_sources_out_and_a_long_text_counts_whole(spar
     assert {n: row.taken for n, row in by_id(mix.documents).items()} == {1: 300_000, 2: 2, 3: 0}
 
 
+def test_short_documents_fill_the_gap_that_a_long_one_would_leave(spark):
+    rows = [(n, "w " * (10 if n >= 8 else 5000), f"source {n % 8}") for n in range(808)]
+    mix = plan_mix(documents(spark, rows, "source string"), (1,), budget=0.15)
+    assert {taken for _, taken in mix.documents.groupBy("source").sum("taken").collect()} == {900}
+
+
 def test_an_empty_table_gives_an_empty_mix(docs):
     mix = plan_mix(docs.limit(0), (1,))
     assert mix.documents.count() == mixed_corpus(docs.limit(0), mix).count() == 0
