@@ -15,8 +15,8 @@ _BINS = 128
 _BINS_PER_PAIR_BIN = 8
 _RATE = 0.1
 _LEAF_PENALTY = 2.0
-_ROUNDS = 60
-_PAIR_ROUNDS = 20
+_CYCLES = 60
+_PAIR_CYCLES = 20
 
 Term = tuple[int] | tuple[int, int]
 
@@ -55,9 +55,9 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, n_pairs: int) -> Addi
         weights = labels - predicted, predicted * (1 - predicted)
         return np.stack([np.bincount(cells, w, math.prod(shape)).reshape(shape) for w in weights])
 
-    def boost(terms: Sequence[Term], n_rounds: int, grow: Callable) -> None:
+    def boost(terms: Sequence[Term], n_cycles: int, grow: Callable) -> None:
         cells = {term: _cells(bins, term) for term in terms}
-        for _, term in itertools.product(range(n_rounds), terms):
+        for _, term in itertools.product(range(n_cycles), terms):
             tree = _RATE * grow(slopes(term, cells[term]))
             model.tables[term] = model.tables.get(term, 0) + tree
             logits[:] += tree.take(cells[term])
@@ -65,9 +65,9 @@ def fit_additive(features: np.ndarray, labels: np.ndarray, n_pairs: int) -> Addi
     def promise(pair: Term) -> float:
         return _gain(_quadrants(slopes(pair, _cells(bins, pair)))).sum(axis=0).max()
 
-    boost([(feature,) for feature in range(len(bins))], _ROUNDS, _three_steps)
+    boost([(feature,) for feature in range(len(bins))], _CYCLES, _three_steps)
     pairs = sorted(itertools.combinations(range(len(bins)), 2), key=promise, reverse=True)
-    boost(pairs[:n_pairs], _PAIR_ROUNDS, _four_corners)
+    boost(pairs[:n_pairs], _PAIR_CYCLES, _four_corners)
     return model
 
 

@@ -46,8 +46,8 @@ def fit_quality(
 ) -> AdditiveModel:
     """Learn from the whole texts of at most ``max_examples`` documents with a 0 or 1 in ``labels``.
 
-    Only their features reach the Spark application's own process. Null labels are ignored, and
-    without any example every text scores 0.5.
+    Only their features are collected. Null labels are ignored, and without any example every text
+    scores 0.5.
     """
     measure = text_function(lambda texts: list(text_features(texts)), "array<double>")
     sample = labelled_sample(docs, labels, label, max_examples)

@@ -6,10 +6,12 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import duckdb
 import pytest
 
 import corpus_pipeline
 from strandline.llm import queries
+from strandline.llm.statements import NEAR_DUPLICATE_COMPONENTS
 from strandline.workspace import materialize
 from tests.llm.test_repeated_spans import plain_removal
 from tests.llm.test_secret_scan import known_spans
@@ -68,6 +70,13 @@ def test_span_digests(spark, folder, texts):
     assert by_id(queries.repeated_span_removal(spark, folder)) == expected
 
 
+def test_near_duplicates_equal_their_statement(spark, folder):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        expected = connection.sql(NEAR_DUPLICATE_COMPONENTS).fetchall()
+    assert sorted(queries.near_duplicate_components(spark, folder).collect()) == sorted(expected)
+
+
 def stage_results(spark, docs, folder: str) -> list:
     results = [docs]
     for _, stage in corpus_pipeline.STAGES:
