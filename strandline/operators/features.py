@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strandline.functions.genbank import first_qualifier, qualifier_values
 from strandline.operators.intervals import (
     Bounds,
+    count_contained,
     covered_bases,
     join_contained,
     join_nearby,
@@ -61,9 +62,8 @@ def region_table(features: DataFrame) -> DataFrame:
         )
     )
     around, genes = _intervals(features, "region", _BOUNDS), _intervals(features, "CDS", _CDS)
-    inside = join_contained(around, genes, REGION_KEY, _BOUNDS, _CDS)
-    counts = inside.groupBy(*_PLACE).agg(F.count("*").alias("n_cds"))
-    return regions.join(counts, list(_PLACE), "left").fillna({"n_cds": 0})
+    counts = count_contained(around, genes, REGION_KEY, _BOUNDS, _CDS)
+    return regions.join(counts.withColumnRenamed("count", "n_cds"), list(_PLACE))
 
 
 def gene_table(features: DataFrame) -> DataFrame:

@@ -60,6 +60,33 @@ def join_contained(
     )
 
 
+def count_contained(
+    outer: DataFrame, inner: DataFrame, keys: Sequence[str], around: Bounds, within: Bounds
+) -> DataFrame:
+    """Each ``outer`` interval with the ``count`` of its partners in ``join_contained``.
+
+    Those pairs are never formed. The count is that of the inner intervals that end in time, less
+    those that start too early, plus the few that stick out at both ends.
+    """
+    (start, end), (inner_start, inner_end) = (map(F.col, bounds) for bounds in (around, within))
+
+    def marks(rows: DataFrame, plus: Column, minus: Column, is_inner: int) -> DataFrame:
+        both = F.stack(F.lit(2), F.lit(1), plus, F.lit(-1), minus).alias("sign", "position")
+        return rows.select("*", both, F.lit(is_inner).alias("is_inner"))
+
+    events = marks(outer, end, start, 0).unionByName(
+        marks(inner, inner_end, inner_start + 1, 1).drop(*within), allowMissingColumns=True
+    )
+    order, is_inner = ["position", F.desc("is_inner")], F.col("is_inner")
+    passed = running_total(events, [*keys, "sign"], order, section_of("position"), is_inner, "n")
+    by_ends = passed.where(is_inner == 0).select(*keys, *around, F.col("sign") * F.col("n"))
+    openings = outer.withColumn("_opening", F.least(start, end))
+    near = join_nearby(openings, inner, keys, ("_opening", around[0]), within)
+    sticking_out = near.where((inner_start < start) & (inner_end > end))
+    terms = sticking_out.select(*keys, *around, F.lit(1).alias("term")).union(by_ends)
+    return terms.groupBy(*keys, *around).agg(F.sum("term").alias("count"))
+
+
 def covered_bases(intervals: DataFrame, keys: Sequence[str], bounds: Bounds) -> DataFrame:
     """For each group that covers anything, the number of positions under at least one interval.
 

@@ -13,9 +13,9 @@ from strandline.operators.layout import all_tasks, fan_out
 from strandline.workspace import materialize, materialize_counted, release
 
 ROWS_PER_BLOCK = 500
-_SHARES_PER_TASK = 2
+_SHARES_PER_TASK = 4
 _PROBED_FRACTION = 0.02
-_LEAST_PROBES = 8
+_LEAST_PROBES = 4
 
 Order = Sequence[str | Column]
 
@@ -57,9 +57,9 @@ def _is_shuffled(join: DataFrame) -> bool:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The hashes of all keys with more than half a task's share of the rows, and their salts.
+    """The hashes of all keys with over a quarter of a task's share of the rows, and their salts.
 
-    There cannot be more such keys than twice the number of tasks, which bounds the broadcast.
+    There cannot be more such keys than four times the number of tasks, a safe broadcast.
     """
     probes = rows.select(F.xxhash64(*keys).alias("_key")).sample(_PROBED_FRACTION, seed=1)
     counts = probes.groupBy("_key").count()

@@ -45,7 +45,7 @@ def synteny_blocks(files: DataFrame, min_genes: int = 3) -> DataFrame:
         *(F.col(f"genes_{s}")[F.col(f"at_{s}")].feature_index.alias(f"index_{s}") for s in "ab"),
         F.col("direction_b").alias("direction"),
         once(bind(F.zip_with(ours, theirs, _compared), _leading_run)),
-    )
+    ).where(F.col("n_genes") >= min_genes)
 
 
 def _gene_orders(files: DataFrame) -> DataFrame:
