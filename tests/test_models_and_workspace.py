@@ -63,7 +63,7 @@ def test_k_means_raises_if_it_has_not_settled(spark, awkward_dataset, tmp_path):
 def test_nothing_is_predicted_without_training_labels(spark, tmp_path):
     examples = spark.createDataFrame([(1, None, {"x": 1.0})], EXAMPLES)
     result = learn.train_classifier(examples, ["id"], F.lit(False), f"{tmp_path}/model")
-    assert rows_of(result, "id", "predicted") == [(1, None)]
+    assert rows_of(result.predictions, "id", "predicted") == [(1, None)]
 
 
 def test_stored_centres_assign_clusters_to_their_families(spark, awkward_dataset, tmp_path):
