@@ -26,11 +26,12 @@ from strandline.llm.linking import linked_groups
 from strandline.llm.sketches import least_shared, shared_counts, shingle_sets, union_samples
 from strandline.operators.components import with_component
 from strandline.operators.layout import fan_out
+from strandline.operators.sieve import sift
 from strandline.operators.skew import salted_join
 from strandline.workspace import materialize, stores_result
 
-_DOCUMENTS_PER_BLOCK = 256
-_SHINGLES_PER_BLOCK = 1 << 19
+# A document's load is its number of shingles within these bounds, so a tile has 4 to 64 of them.
+_LEAST_LOAD, _MOST_LOAD, _TILE_LOAD = 1 << 11, 1 << 15, 1 << 17
 
 
 @dataclass(frozen=True)
@@ -82,7 +83,7 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
         return _verified(_promising(tiles, sketches, resemblance), docs, resemblance)
 
     members = materialize(_neighbourhoods(sketches, resemblance), "neighbourhoods")
-    labels = linked_groups(members, links, _SHINGLES_PER_BLOCK, _SHINGLES_PER_BLOCK)
+    labels = linked_groups(members, links, _TILE_LOAD, 2 * _TILE_LOAD)
     groups = with_component(copies, "node", labels).select("digest", "component")
     placed = salted_join(sketched.drop("sketch"), groups, ["digest"], "left")
     first = F.coalesce("component", "doc_id")
@@ -120,14 +121,14 @@ def _neighbourhoods(sketches: DataFrame, resemblance: Resemblance) -> DataFrame:
     lists = postings.groupBy("value").agg(F.count("*").alias("size"), F.min("node").alias("head"))
     lists = materialize(lists.where(F.col("size") > 1), "inverted-lists")
     rarest_first = F.sort_array(F.collect_list(F.struct("size", "value", "head"))).alias("lists")
-    shared = salted_join(postings, lists, ["value"]).groupBy("node", "n_shingles").agg(rarest_first)
+    listed = sift(postings, F.xxhash64("value"), lists.select(F.xxhash64("value")))
+    shared = salted_join(listed, lists, ["value"]).groupBy("node", "n_shingles").agg(rarest_first)
 
     by_size = F.ceil(F.col("n_shingles") * resemblance.threshold - 1e-6)
     needed = F.least(by_size, F.lit(resemblance.needed(resemblance.sketch_size)))
     n_followed = F.greatest(F.size("lists") - needed + 1, F.lit(0)).cast("int")
     heads = F.array_distinct(F.slice("lists.head", 1, n_followed))
-    load = F.greatest("n_shingles", F.lit(_SHINGLES_PER_BLOCK // _DOCUMENTS_PER_BLOCK))
-    load = F.least(load, F.lit(_SHINGLES_PER_BLOCK // 2))
+    load = F.least(F.greatest("n_shingles", F.lit(_LEAST_LOAD)), F.lit(_MOST_LOAD))
     return shared.select(F.explode(heads).alias("bucket"), "node", load.alias("load"))
 
 
@@ -141,11 +142,13 @@ def _promising(tiles: DataFrame, sketches: DataFrame, resemblance: Resemblance)
         shared, sampled = union_samples(own, k)
         sizes, parts = tile["n_shingles"].to_numpy(), tile["component"].to_numpy()
         smaller, larger = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
-        passes = np.where(larger < k, resemblance.reached(shared, sampled), shared >= needed[sampled])
+        if_complete = resemblance.reached(shared, sampled)
+        passes = np.where(larger < k, if_complete, shared >= needed[sampled])
         passes &= resemblance.reached(smaller, larger) & np.not_equal.outer(parts, parts)
         return tile.select(["tile", "node", "component"]).filter(passes.any(axis=1))
 
-    members = tiles.select("tile", "node", "component").join(sketches, "node")
+    wanted = sift(sketches, F.xxhash64("node"), tiles.select(F.xxhash64("node")))
+    members = tiles.select("tile", "node", "component").join(wanted, "node")
     columns = "tile bigint, node bigint, component bigint"
     return materialize(_for_each_tile(members, with_partner, columns), "promising")
 
