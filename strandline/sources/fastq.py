@@ -14,6 +14,7 @@ from strandline.functions.quality import (
     is_encodable,
 )
 from strandline.sources.records import (
+    EXCERPT_LENGTH,
     Delimiter,
     FileColumn,
     RecordFormat,
@@ -60,22 +61,31 @@ def _cuts_at_headers(body: Column) -> Column:
     """Any header will do that is a whole line and has three whole lines above it.
 
     The text after a cut repeats the line before the header, at which the header's own record may
-    have to look back.
+    have to look back. A stretch without any header, as in a file of another format, is cut inside
+    its record instead, beyond all the lines that decide how that record is parsed and quoted.
     """
 
     def decidable(lines: Column) -> Column:
         last_whole = F.array_size(lines) - 2
-        return places_where(lines, lambda at: at.between(4, last_whole) & _is_header(lines, at))
 
-    def outermost(headers: Column) -> Column:
-        return F.array_compact(F.array(F.array_min(headers), F.array_max(headers)))
+        def is_far_inside(at: Column) -> Column:
+            looks_back = F.get(lines, at).startswith("@") | F.get(lines, at + 1).startswith("@")
+            is_late = at.between(4 + EXCERPT_LENGTH, last_whole - 1)
+            return is_late & (F.get(lines, at - 1) != "") & ~looks_back
+
+        headers = places_where(lines, lambda at: at.between(4, last_whole) & _is_header(lines, at))
+        others = places_where(lines, is_far_inside)
+        return bind(headers, lambda found: F.when(F.size(found) > 0, found).otherwise(others))
+
+    def outermost(places: Column) -> Column:
+        return F.array_compact(F.array(F.array_min(places), F.array_max(places)))
 
     def as_offsets(raw_lines: Column) -> Column:
         def offset(at: Column) -> Column:
             return F.octet_length(F.array_join(F.slice(raw_lines, 1, at), "\n")) + 1
 
-        headers = bind(bind(_lines(body), decidable), outermost)
-        return F.transform(headers, lambda at: cut_at(offset(at), offset(at - 1)))
+        places = bind(bind(_lines(body), decidable), outermost)
+        return F.transform(places, lambda at: cut_at(offset(at), offset(at - 1)))
 
     return bind(F.split(body, "\n"), as_offsets)
 

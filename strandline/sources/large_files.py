@@ -90,37 +90,57 @@ class LargeFiles(ABC):
     def malformed(self, record_format: RecordFormat) -> DataFrame:
         """The malformed records, each with the number of its first line in its file.
 
-        Lines are counted within each text; only one count per text is summed along the file.
+        Lines and records are counted within each text; only those counts are summed along a file.
         """
+        findings = materialize(self._findings(record_format), "malformed")
+        place, record = ["file_path", "position"], ["file_path", "record_no"]
+        counts = findings.select(*place, "n_breaks", "n_records").dropna()
+        for name in ("n_breaks", "n_records"):
+            totals = running_total(counts, place[:1], place[1:], self._section(), F.col(name), "n")
+            counts = totals.withColumn(name, F.col("n") - F.col(name)).drop("n")
+        line_no = F.col("n_breaks") + F.col("start") + 1
+        numbered = (
+            findings.drop("n_breaks", "n_records")
+            .join(counts, place)
+            .withColumns({"line_no": line_no, "record_no": F.col("n_records") + F.col("index")})
+        )
+        # A record that was cut inside ends where the last rest of it does.
+        rests = numbered.where((F.col("index") < 0) & (F.col("n_lines") > 1))
+        ends = rests.groupBy(*record).agg(F.max(line_no + F.col("n_lines")).alias("end"))
+        malformed = numbered.where("is_malformed").join(ends, record, "left")
+        n_lines = F.coalesce(F.col("end") - line_no, "n_lines")
+        return MALFORMED_LINES.project(malformed.withColumn("n_lines", n_lines))
+
+    def _findings(self, record_format: RecordFormat) -> DataFrame:
+        """The malformed records, and each text's first one with the counts of that text.
+
+        ``index`` and ``start`` count records and lines from those that are the text's own.
+        """
+        lead = F.col("lead")
         described = F.struct(
-            (count_breaks(F.col("body")) - F.col("lead")).alias("n_breaks"),
+            (count_breaks(F.col("body")) - lead).alias("n_breaks"),
             record_format.records.alias("lines"),
             record_format.delimiter.start_lines(F.col("body")).alias("start"),
         )
         texts = self._whole_records(record_format.delimiter)
-        records = texts.select("file_path", "position", "lead", once(described)).select(
-            "file_path",
-            "position",
-            "lead",
-            "n_breaks",
-            F.posexplode_outer(F.arrays_zip("lines", "start")).alias("index", "record"),
+        records = (
+            texts.select("file_path", "position", lead, once(described))
+            .withColumn("n_records", F.array_size("lines") - lead)
+            .select("*", F.posexplode_outer(F.arrays_zip("lines", "start")).alias("at", "record"))
+            .withColumn("lines", F.coalesce("record.lines", F.array(F.lit(""))))
         )
-        records = records.withColumn("lines", F.coalesce("record.lines", F.array(F.lit(""))))
-        is_first = F.zeroifnull("index") == 0
-        is_malformed = F.col("reason").isNotNull() & ~is_blank() & (F.col("index") >= F.col("lead"))
-        findings = with_reason(records, record_format).where(is_first | is_malformed).select(
+        is_first = F.zeroifnull("at") == 0
+        is_malformed = F.col("reason").isNotNull() & ~is_blank() & (F.col("at") >= lead)
+        notable = with_reason(records, record_format).where(is_first | is_malformed)
+        return notable.select(
             "file_path",
             "position",
-            F.when(is_first, F.col("n_breaks")).alias("n_breaks"),
-            F.when(is_malformed, F.col("record.start") - F.col("lead")).alias("start"),
+            *(F.when(is_first, F.col(name)).alias(name) for name in ("n_breaks", "n_records")),
+            (F.col("at") - lead).alias("index"),
+            (F.col("record.start") - lead).alias("start"),
+            is_malformed.alias("is_malformed"),
             *complaint(record_format),
         )
-        findings, place = materialize(findings, "malformed"), ["file_path", "position"]
-        counts, n_breaks = findings.select(*place, "n_breaks").dropna(), F.col("n_breaks")
-        totals = running_total(counts, place[:1], place[1:], self._section(), n_breaks, "total")
-        numbered = findings.drop("n_breaks").dropna(subset="start").join(totals, place)
-        line_no = F.col("total") - n_breaks + F.col("start") + 1
-        return MALFORMED_LINES.project(numbered.withColumn("line_no", line_no))
 
     def _section(self) -> Column:
         return F.floor(F.col("position") / (_PARTS * self.section_span))
@@ -128,7 +148,8 @@ class LargeFiles(ABC):
     def _whole_records(self, delimiter: Delimiter) -> DataFrame:
         """Texts that begin and end at a record boundary or an end of their file.
 
-        Where ``lead`` is 1, the first line only repeats the end of the text before.
+        Where ``lead`` is 1, the first line repeats the end of the text before, and the first
+        record belongs to that text.
         """
         segments = self.segments(delimiter.text)
         parts = segments.select("file_path", F.inline(_parts_of_segment(delimiter)))

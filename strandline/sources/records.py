@@ -45,7 +45,7 @@ class Delimiter:
     ``cuts`` serves large files. In any stretch of a file it finds the first and the last place
     where both sides split as they would have together, or none. Each is a struct of two byte
     offsets: the ``end`` of the one side, and where to ``resume`` the other. That may be one line
-    earlier, if that line then splits off as a record of its own.
+    earlier; the first record of that side is then only the rest of one before the cut.
     """
 
     text: str

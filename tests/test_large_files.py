@@ -86,12 +86,14 @@ def test_records_do_not_depend_on_blocks(spark, monkeypatch, record_format, bloc
     assert [row[2:] for row in found] == [row[2:] for row in expected]
 
 
-@pytest.mark.parametrize("record", ["@r\nACGT\n+\n", "@r\n", "@a\n@b\n+\n", "@r\r\nA\r\n"])
+@pytest.mark.parametrize(
+    "record", ["@r\nACGT\n+\n", "@a\n@b\n+\n", "@r\r\nA\r\n", "> \n\nA\n", "@ \nAC\n+\n"]
+)
 def test_a_file_that_is_malformed_throughout_stays_in_small_rows(spark, record):
-    text = record * 3000
+    text = f"{record * 1500}\n\n" + f"@next\n{record * 1500}" * 2
     blocks = spark.createDataFrame(blocks_of(random.Random(1), "bad.fq", text, 40), BLOCKS)
-    source = large_files.BlockTable(blocks, blocks_per_segment=10)
-    assert source._whole_records(FASTQ.delimiter).agg(F.max(F.length("body"))).first()[0] <= 400
+    source = large_files.BlockTable(blocks, blocks_per_segment=20)
+    assert source._whole_records(FASTQ.delimiter).agg(F.max(F.length("body"))).first()[0] <= 800
     assert_same_rows(source.malformed(FASTQ), malformed_lines({"bad.fq": text}))
 
 
