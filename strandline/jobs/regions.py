@@ -7,7 +7,7 @@ table whose paths are relative to such a folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strandline.operators.layout import spread
+from strandline.operators.layout import all_tasks, fan_out
 from strandline.reporting import DropReport
 from strandline.sources import archives, filesystem
 from strandline.sources.archives import REGION_MARKER
@@ -55,10 +55,14 @@ def extract_features(
     packed: bool = False,
     marker: str = REGION_MARKER,
 ) -> DataFrame:
-    """Parse all region files into the new table ``output/temp/parsed_rows`` and return it."""
+    """Parse all region files into the new table ``output/temp/parsed_rows`` and return it.
+
+    Parsing a file costs far more than moving it, so files are dealt out to ``partitions`` tasks
+    first, by default to all.
+    """
     filesystem.require_absent(spark, output)
     files = region_files(spark, source, packed, marker)
-    features, report = _parse_reporting(spread(files, partitions))
+    features, report = _parse_reporting(files.repartition(partitions or all_tasks(spark)))
     stored = store_table(features, INDEXED_FEATURES, f"{output}/{FEATURE_FOLDER}")
     report.log()
     return stored
@@ -89,7 +93,7 @@ def upsert_features(spark: SparkSession, source: str | DataFrame, target: str) -
     is_new = not filesystem.exists(spark, f"{target}/{DESCRIPTION_FILE}")
     table_type = FEATURES if is_new else stored_type(spark, target, FEATURE_TYPES)
     table = StoredTable.open(spark, table_type, target)
-    features, report = _parse_reporting(region_files(spark, source))
+    features, report = _parse_reporting(fan_out(region_files(spark, source)))
     table.upsert(table_type.project(features))
     report.log()
     return table.load()

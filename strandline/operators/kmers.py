@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from strandline.functions.buffers import gathered, neighbouring_groups, rebatched, run_bounds
 from strandline.functions.letters import pieces
 from strandline.functions.windows import MAX_K, Windows, scan_windows, scrambled
+from strandline.operators.layout import fan_out
 
 TILE_LENGTH = 1 << 18
 KMERS_PER_PORTION = 1 << 20
@@ -129,7 +130,7 @@ def kmer_counts(sequences: DataFrame, k: int) -> DataFrame:
         for portion in gathered(kmers_of(batches, k), KMERS_PER_PORTION):
             yield pa.record_batch(list(np.unique(portion, return_counts=True)), ["kmer", "n"])
 
-    tiled = kmer_tiles(sequences.select("sequence"), k)
+    tiled = fan_out(kmer_tiles(sequences.select("sequence"), k))
     counted = tiled.mapInArrow(count_portions, "kmer bigint, n bigint")
     return counted.groupBy("kmer").agg(F.sum("n").alias("n"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from strandline.jobs.learn import learn_families, train_classifier
 from strandline.jobs.regions import region_files
 from strandline.operators import clusters
+from strandline.operators.layout import fan_out
 from strandline.operators.synteny import synteny_blocks
 from strandline.sources.dataset import read_table
 from strandline.sources.genbank import features_of_files
@@ -16,6 +17,10 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "region_features")
 
 
+def _region_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fan_out(region_files(spark, read_table(spark, data_dir, "region_files")))
+
+
 def dataset_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare datasets by the product classes of their gene clusters.
 
@@ -56,7 +61,7 @@ def approx_nearest_known_clusters(spark: SparkSession, data_dir: str) -> DataFra
     Up to five ranked rows per new cluster, each sharing at least half of the domains. The search is
     exact.
     """
-    files = region_files(spark, read_table(spark, data_dir, "region_files"))
+    files = _region_files(spark, data_dir)
     return clusters.nearest_known(features_of_files(files), _features(spark, data_dir))
 
 
@@ -66,7 +71,7 @@ def cluster_synteny_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per maximal run of at least three genes with equal domains. ``n_oriented`` counts the
     genes that also point the way that the run's ``direction`` implies.
     """
-    return synteny_blocks(region_files(spark, read_table(spark, data_dir, "region_files")))
+    return synteny_blocks(_region_files(spark, data_dir))
 
 
 def cluster_family_centroids(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:

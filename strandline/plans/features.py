@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from strandline.jobs import exports, regions
 from strandline.operators import features
+from strandline.operators.layout import fan_out
 from strandline.operators.versions import changes_by_file
 from strandline.plans.reports import checksums, flat_features
 from strandline.sources import genbank
@@ -20,7 +21,7 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _region_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return regions.region_files(spark, read_table(spark, data_dir, "region_files"))
+    return fan_out(regions.region_files(spark, read_table(spark, data_dir, "region_files")))
 
 
 def region_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:

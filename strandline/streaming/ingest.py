@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from strandline.operators import pairing
+from strandline.operators.layout import fan_out
 from strandline.sources.archives import SEQUENCE_MARKER, read_members
 from strandline.sources.fastq import FASTQ
 from strandline.sources.files import files_at
@@ -152,7 +153,7 @@ def follow_region_files(files: DataFrame, checkpoint: str, output: str) -> DataS
     table = StoredTable.open(files.sparkSession, INDEXED_FEATURES, output)
 
     def append(regions: DataFrame, batch: int) -> None:
-        table.add_batch(features_of_files(regions), batch)
+        table.add_batch(features_of_files(fan_out(regions)), batch)
 
     regions = files.where(is_region_file(F.col("file_path"))).select("file_path", "body")
     return once_per_batch(regions, checkpoint, [table], append)
