@@ -84,7 +84,12 @@ def benchmark_leaks(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Add ``contaminated``, and the document's ``leaks`` as structs like ``benchmark_leaks``."""
+    """Add ``contaminated``, and the document's ``leaks`` as structs like ``benchmark_leaks``.
+
+    They replace columns of these names. Texts of any length are searched whole, and all items that
+    match are listed, by id. Null and empty texts and rows without an id are clean, as is every row
+    if the benchmark is empty. Repeated rows all get the same result.
+    """
     leaks = benchmark_leaks(docs, benchmark, matching)
     listed = F.sort_array(F.collect_list(F.struct(*leaks.columns[1:]))).alias("leaks")
     flagged = leaks.groupBy("doc_id").agg(F.lit(True).alias("contaminated"), listed)

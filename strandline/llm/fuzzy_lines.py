@@ -18,6 +18,7 @@ from strandline.functions.columns import bind, once
 from strandline.llm.corpus import attach, identified, indices, unused_name, with_fields, with_texts
 from strandline.llm.edits import within_edit_distance
 from strandline.llm.linking import linked_groups
+from strandline.operators.copies import once_per_key
 from strandline.operators.layout import fan_out
 from strandline.operators.skew import join_in_all_tasks, salted_join
 from strandline.workspace import materialize, materialize_counted, stores_result
@@ -42,6 +43,8 @@ def dedupe_lines(docs: DataFrame, min_similarity: float = 0.85, max_bits: int =
 
     ``text`` is replaced by the remaining lines. ``n_lines`` and ``n_removed`` are added; both
     count only lines with a letter or digit, so they are equal where nothing of substance is left.
+    They replace columns of these names. Repeated rows all get the same text, a row without an id
+    keeps its own, lines of any length are compared whole, and an empty table stays empty.
     """
     rewritten = _with_outcome_as_text(docs, min_similarity, max_bits)
     return with_fields(rewritten, F.col("text"), "text", "n_lines", "n_removed")
@@ -63,7 +66,8 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     which change most often. A line without any vote has its ``content`` as its SimHash. In a line
     with more words than a tally can count, a share of them votes that is drawn by their hashes.
     """
-    lines = identified(docs, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    texts = once_per_key(identified(docs, "text"), ["doc_id"])
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     word = F.col("word")
     share = _USUAL_VOTES / F.greatest(F.size("words"), F.lit(1))
     is_drawn = (share >= 1) | (F.hash(word) / 2**32 + 0.5 < share)

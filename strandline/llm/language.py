@@ -71,7 +71,9 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the expected share of the text's words in that language. A span has ``lang``,
     ``start`` and ``end`` in code points. A text that is null or has no letter is 'und', with score
-    0 and no span. Of languages that tie, the first in code point order wins.
+    0 and no span. Of languages that tie, the first in code point order wins. A text of any length
+    is one chain. Every row, repeated or without an id, is labelled by itself, and the three columns
+    replace any of the same names.
     """
 
     def describe(texts: pa.Array) -> list[tuple]:

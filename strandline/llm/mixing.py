@@ -45,7 +45,8 @@ def plan_mix(
 
     Documents are taken whole, so a source misses its target by about one short one. Documents
     without words are never taken, rows without an id are left out, and repeated rows count once.
-    The same input and ``seed`` give the same mix, however the input is partitioned.
+    The same input and ``seed`` give the same mix, however the input is partitioned: equal finish
+    times go by ``doc_id``. Other columns are ignored, and an empty table gives an empty mix.
     """
     shares = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not shares or min(shares) < 0 or budget < 0 or max_epochs < 1:

@@ -69,7 +69,9 @@ def near_duplicate_groups(docs: DataFrame, resemblance: Resemblance = Resemblanc
     ``component_id`` is the least id that the document reaches over links, and the document with
     that id is kept. Words lie between ASCII white space, and A-Z count as a-z. A text with fewer
     words than a shingle has one shingle of them all. Null texts and those without words have none
-    and are linked with nothing, as are rows without an id; all of these are kept.
+    and are linked with nothing, as are rows without an id; all of these are kept. Texts of any
+    length are shingled whole. Repeated rows each get their document's result, other columns are
+    not returned, and an empty table gives an empty one.
     """
     sketched = _sketched(docs, resemblance)
     comparable = sketched.where(F.col("digest").isNotNull())

@@ -58,7 +58,11 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """Add ``score``, the probability of label 1. Null and empty texts have all features 0."""
+    """Add ``score``, the probability of label 1, in place of any column of that name.
+
+    Null and empty texts have all features 0, and long ones are measured whole. Every row, repeated
+    or without an id, is scored by itself; a value on the edge between two bins is in the lower one.
+    """
     score = text_function(lambda texts: model.probabilities(text_features(texts)), "double")
     return docs.withColumn("score", score(F.col("text")))
 

@@ -86,7 +86,9 @@ def screen_by_rules(
     its words are in repeated passages. With probability ``1 - risk``, the rules reject no more
     than ``max_false_rejection`` of the other good documents in any stratum. A stratum with too few
     labels to prove that is judged by the base alone. Null is a stratum, null labels are ignored,
-    and of the input's columns only ``doc_id`` is returned.
+    and of the input's columns only ``doc_id`` is returned. Texts of any length are counted whole.
+    Repeated rows each get a verdict but count once as labels, and of tolerances that tie the most
+    lenient is taken. An empty table gives no verdicts and no cutoffs.
     """
     if not (0 < max_false_rejection < 1 and 0 < risk < 1):
         raise ValueError("the false rejection rate and the risk must lie between 0 and 1")

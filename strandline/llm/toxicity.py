@@ -121,7 +121,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     """Add ``score``, the probability of being toxic, and the significant ``passages``.
 
     A passage has ``start`` and ``end`` in code points, its ``log_odds`` and a ``p_value`` of at
-    most ``significance``. Null and empty texts have none, and get the lowest score.
+    most ``significance``. Null and empty texts have none, and get the lowest score. Texts of any
+    length are scanned whole, and of segments that tie the shortest counts. Every row, repeated or
+    without an id, is scored by itself, and the two columns replace any of the same names.
     """
     return with_fields(docs, _verdict(model, significance), "score", "passages")
 

@@ -83,7 +83,7 @@ def test_a_crowd_of_near_lines_leaves_one_and_emptied_documents_go(spark):
     texts = {n: f"This page was last changed by the editorial team on day {n}" for n in range(2500)}
     long_line = " ".join(words(random.Random(2), 80_000))
     texts |= {3000: long_line, 3001: f"{long_line[:999]} new {long_line[999:]}\nown", 3002: ""}
-    docs = documents(spark, texts)
+    docs = documents(spark, [*texts.items(), *[(3000, long_line)] * 3])
     kept = drop_repeated_lines(docs)
     assert kept.columns == docs.columns
     expected = {0: texts[0], 3000: long_line, 3001: "own", 3002: ""}
