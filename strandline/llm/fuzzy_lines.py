@@ -27,7 +27,7 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BITS = 64
 _LANE_BITS = 13
 _MAJORITY_BIT = 10
-_USUAL_VOTES = 1500
+_LEAST_VOTES, _USUAL_VOTES = 3, 1500
 _LEAST_VOTING_BYTES = 4
 _LINES_PER_KEY = 128
 _LINES_PER_BUCKET = 2048
@@ -59,22 +59,30 @@ def drop_repeated_lines(
     return rewritten.where(~is_emptied).withColumn("text", outcome.text)
 
 
-def line_fingerprints(docs: DataFrame) -> DataFrame:
+def line_fingerprints(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
     """``doc_id``, ``line_no``, a hash of the normalised ``content`` and ``simhash`` of each line.
 
     Each distinct word votes on every bit, except short words, which most lines have, and numbers,
-    which change most often. A line without any vote has its ``content`` as its SimHash. In a line
-    with more words than a tally can count, a share of them votes that is drawn by their hashes.
+    which change most often. In a line with more words than a tally can count, a share of them votes
+    that is drawn by their hashes.
+
+    The votes say too little about a line if there are fewer than three, or if other numbers alone
+    could take it below ``min_similarity``. Its ``content`` is then its SimHash, so that the many
+    lines like 'Page 12 of 345' do not all meet.
     """
     texts = once_per_key(identified(docs, "text"), ["doc_id"])
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    word = F.col("word")
+    word, spelled = F.col("word"), F.array_join("words", " ")
+    without_numbers = F.length(F.regexp_replace(spelled, "(?<![^ ])[0-9][^ ]*", ""))
+    has_number = F.array_min("words") < ":"
+    is_numeric = has_number & (without_numbers < min_similarity * F.length(spelled))
+    voters = F.when(is_numeric, F.lit(["0"])).otherwise(F.array_distinct("words"))
     share = _USUAL_VOTES / F.greatest(F.size("words"), F.lit(1))
     is_drawn = (share >= 1) | (F.hash(word) / 2**32 + 0.5 < share)
     has_vote = (F.octet_length(word) >= _LEAST_VOTING_BYTES) & (word > ":") & is_drawn
     votes = (
         lines.withColumn("words", _normal_words(F.col("line")))
-        .withColumns({"content": F.xxhash64("words"), "words": F.array_distinct("words")})
+        .withColumns({"content": F.xxhash64("words"), "words": voters})
         # The outer form keeps the optimizer from splitting each line twice to test for emptiness.
         .select("*", F.posexplode_outer("words").alias("at", "word"))
         .where(has_vote | (F.col("at") == 0))
@@ -88,7 +96,7 @@ def line_fingerprints(docs: DataFrame) -> DataFrame:
     lift = ((1 << _MAJORITY_BIT) - 1 - F.shiftright(n_votes, 1)) * lanes
     won = [F.shiftright(tally + lift, _MAJORITY_BIT).bitwiseAND(lanes) for tally in sums]
     majorities = reduce(lambda low, high: low.bitwiseOR(high), map(F.shiftleft, won, range(_BITS)))
-    simhash = F.when(n_votes > 0, majorities).otherwise(F.col("content"))
+    simhash = F.when(n_votes >= _LEAST_VOTES, majorities).otherwise(F.col("content"))
     return votes.groupBy("doc_id", "line_no", "content").agg(simhash.alias("simhash"))
 
 
@@ -127,7 +135,7 @@ def _with_outcome_as_text(docs: DataFrame, min_similarity: float, max_bits: int)
 @stores_result
 def _surviving_lines(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
     """For each document with any, the numbers of its lines that are the first of their group."""
-    contents = line_fingerprints(docs).groupBy("content", "simhash")
+    contents = line_fingerprints(docs, min_similarity).groupBy("content", "simhash")
     firsts = contents.agg(F.min(_place()).alias("first")).select("first.*", "simhash")
     firsts, n_lines = materialize_counted(firsts, "distinct-lines")
     members = materialize(_with_near_neighbour(firsts, max_bits, n_lines), "near-lines")

@@ -37,8 +37,11 @@ def simhashes(spark, lines: set[str]) -> dict[str, int]:
         spark.createDataFrame(vocabulary, "w string").select("w", F.xxhash64("w")).collect()
     )
 
-    def simhash(line: str) -> int:
+    def simhash(line: str) -> int | None:
         votes = {hashes[word] for word in line.split() if word > ":" and len(word.encode()) > 3}
+        n_digits = sum(len(word) for word in line.split() if word < ":")
+        if len(votes) < 3 or len(line) - n_digits < 0.85 * len(line):
+            return None
         return sum((2 * sum(vote >> n & 1 for vote in votes) > len(votes)) << n for n in range(64))
 
     return {line: simhash(line) for line in lines if simhash(line)}
@@ -46,7 +49,7 @@ def simhashes(spark, lines: set[str]) -> dict[str, int]:
 
 def test_the_result_equals_that_of_all_pairs(spark):
     rng = random.Random(1)
-    bases = [" ".join(words(rng, 9)) for _ in range(4)]
+    bases = [" ".join(words(rng, 12)) for _ in range(4)]
     variants = [f"{base} {rng.randrange(10**n)}" for base in bases for n in range(1, 20)]
     variants += [edited(rng, base, 1) for base in bases * 10] + [f"{base} a" for base in bases]
     variants += [f"  {base.upper()}!\r" for base in bases] + ["", "---", "1 2", "3 4"]
@@ -90,6 +93,12 @@ def test_a_crowd_of_near_lines_leaves_one_and_emptied_documents_go(spark):
     assert {n: row.text for n, row in by_id(kept).items()} == expected
 
 
+def test_short_lines_that_differ_in_their_numbers_stay_and_never_meet(spark, written):
+    texts = {n: f"Your order number is {n * 7919**2}\nPage {n} of 9000" for n in range(3000)}
+    assert dedupe_lines(documents(spark, texts)).agg(F.sum("n_removed")).first()[0] == 0
+    assert max(table.n_rows for table in written) == 6000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedupe_lines(documents(spark, {})).collect() == []
 
