@@ -184,8 +184,8 @@ class StoredTable:
     def check_files(self) -> None:
         """Refuse Parquet files with other columns, such as those of a careless append.
 
-        The files of one Spark write are alike, so the first of each is opened, and every file that
-        Spark did not name.
+        The files of one Spark write are alike, so only the first of each is opened, besides files
+        with the names that other writers give.
         """
 
         def check(path: str) -> None:
