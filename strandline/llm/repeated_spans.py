@@ -27,7 +27,7 @@ from strandline.llm import suffix_runs
 from strandline.llm.characters import bounds_of
 from strandline.llm.corpus import attach, identified, indices, whole_text
 from strandline.llm.suffix_runs import Passages, Shape, Spans, Suffixes
-from strandline.operators.layout import all_tasks, fan_out
+from strandline.operators.layout import all_tasks
 from strandline.workspace import stores_result
 
 _BYTES_AT_ONCE = 1 << 17
@@ -35,11 +35,10 @@ _PROBED_FRACTION = 0.02
 _LEAST_PROBES = 8
 _HOT_SLOT_BITS = 24
 
-# A row is either a piece of a run or a repeated span; both are addressed to a part and a lane.
+# A row is either a piece of a run or a repeated span, with the number of the merge that gets it.
 _MESSAGE = pa.schema(
     {
-        "part": pa.int64(),
-        "lane": pa.int64(),
+        "address": pa.int64(),
         "numbers": pa.binary(),
         "letters": pa.binary(),
         "doc_id": pa.int64(),
@@ -50,7 +49,7 @@ _MESSAGE = pa.schema(
 
 
 def remove_repeated_spans(
-    docs: DataFrame, window: int = 50, suffixes_per_bucket: int = 250_000, max_fan_out: int = 1024
+    docs: DataFrame, window: int = 50, suffixes_per_bucket: int = 200_000, max_fan_out: int = 1024
 ) -> DataFrame:
     """Remove each byte in a string of ``window`` bytes that a document with a lesser id has too.
 
@@ -73,7 +72,7 @@ class _MergeSort:
     """A sort in ``n_levels`` exchanges, at each of which a run is cut into ``fan_out`` pieces.
 
     After level n, a *part* holds the buckets with the same first n digits. It is shared among as
-    many *lanes* as keep each merge at the size of one bucket.
+    many *lanes* as keep each merge at the size of one bucket; part and lane make an address.
     """
 
     shape: Shape
@@ -88,43 +87,39 @@ class _MergeSort:
             suffix_runs.sampled_suffixes(passages, self.shape, self._is_hot)
             for passages in _passages(batches, self.shape.window)
         )
-        while held := _next_suffixes(sampled, self.run_size):
-            run = suffix_runs.sorted_run(held, self.shape)
-            yield from self._messages(run, 0, hash((int(held.doc[0]), int(held.position[0]))))
+        while run := _next_suffixes(sampled, self.run_size):
+            run = suffix_runs.sorted_run(run, self.shape)
+            yield from self._messages(run, 0, hash((int(run.doc[0]), int(run.position[0]))))
 
     def merged(self, messages: pa.Table, level: int) -> pa.Table:
-        """The messages that follow from all those to one part and lane."""
+        """The messages that follow from all those to one address."""
         pieces = messages.select(["numbers", "letters"]).drop_null().to_pydict()
         spans = messages.select(["doc_id", "start", "end"]).drop_null()
-        sent = [self._span_messages(Spans(*(column.to_numpy() for column in spans.columns)), level)]
+        sent = [self._span_messages(Spans(*(column.to_numpy() for column in spans.columns)))]
         if pieces["numbers"]:
             run = suffix_runs.merged_run(list(zip(*pieces.values())), self.shape)
-            sent += self._messages(run, level, messages["lane"][0].as_py())
+            sent += self._messages(run, level, messages["address"][0].as_py())
         return pa.Table.from_batches(sent)
 
     def _messages(self, run: Suffixes, level: int, lane: int) -> Iterator[pa.RecordBatch]:
         spans, open_rows = suffix_runs.repeats(run, self.shape)
-        yield self._span_messages(spans, level)
+        yield self._span_messages(spans)
         if level == self.n_levels:
             return
-        n_lanes = self._n_lanes(level + 1)
+        n_lanes = self.fan_out ** (self.n_levels - level - 1)
         buckets = suffix_runs.routes(run, self.shape)[open_rows] % self.fan_out**self.n_levels
         parts = (buckets // n_lanes).astype(np.int64)
         by_part = np.argsort((parts % self.fan_out).astype(np.int16), kind="stable")
         rows, edges = open_rows[by_part], run_bounds(parts[by_part])
         pieces = (run.take(rows[first:end]) for first, end in itertools.pairwise(edges))
         numbers, letters = zip(*(suffix_runs.front_coded(piece, self.shape) for piece in pieces))
-        addresses = {"part": parts[by_part[edges[:-1]]], "lane": [lane % n_lanes] * len(numbers)}
-        yield _batch(**addresses, numbers=numbers, letters=letters)
+        addresses = parts[by_part[edges[:-1]]] * n_lanes + lane % n_lanes
+        yield _batch(address=addresses, numbers=numbers, letters=letters)
 
-    def _span_messages(self, spans: Spans, level: int) -> pa.RecordBatch:
+    def _span_messages(self, spans: Spans) -> pa.RecordBatch:
         """Finished spans only pass through the remaining levels, spread evenly by document."""
         doc, start, end = suffix_runs.united(spans)
-        part, lane = np.divmod(doc % self.fan_out**self.n_levels, self._n_lanes(level + 1))
-        return _batch(part=part, lane=lane, doc_id=doc, start=start, end=end)
-
-    def _n_lanes(self, level: int) -> int:
-        return self.fan_out ** max(self.n_levels - level, 0)
+        return _batch(address=doc % self.fan_out**self.n_levels, doc_id=doc, start=start, end=end)
 
     def _is_hot(self, seeds: np.ndarray) -> np.ndarray:
         slots = _slots(seeds)
@@ -135,14 +130,16 @@ class _MergeSort:
 def _repeated_spans(docs: DataFrame, shape: Shape, bucket_size: int, max_fan_out: int) -> DataFrame:
     texts = identified(docs, F.col("text").cast("binary")).where(F.length("text") >= shape.window)
     n_suffixes = 2 * (texts.agg(F.sum(F.length("text"))).first()[0] or 0) / (shape.reach + 2)
-    n_buckets = max(math.ceil(n_suffixes / bucket_size), all_tasks(docs.sparkSession))
+    n_tasks = all_tasks(docs.sparkSession)
+    n_buckets = max(math.ceil(n_suffixes / bucket_size), n_tasks)
     n_levels = next(n for n in itertools.count(1) if max_fan_out**n >= n_buckets)
     fan = next(n for n in itertools.count(1) if n**n_levels >= n_buckets)
     hot_slots = _hot_slots(texts, shape, n_suffixes / n_buckets / 4)
-    sort = _MergeSort(shape, n_levels, fan, 2 * bucket_size, hot_slots)
+    sort = _MergeSort(shape, n_levels, fan, bucket_size, hot_slots)
 
     def exchanged(messages: DataFrame, level: int) -> DataFrame:
-        delivered = fan_out(messages, "part", "lane").groupBy("part", "lane")
+        dealt = messages.withColumn("task", (F.col("address") % n_tasks).cast("int"))
+        delivered = dealt.repartitionById(n_tasks, "task").groupBy("task", "address")
         return delivered.applyInArrow(lambda group: sort.merged(group, level), messages.schema)
 
     # In a fixed order, a task that is run again after a loss sends the same messages again.
@@ -208,9 +205,9 @@ def _next_suffixes(sampled: Iterator[Suffixes], wanted: int) -> Suffixes | None:
 
 
 def _batch(**columns) -> pa.RecordBatch:
-    n_rows = len(columns["part"])
-    filled = {field.name: columns.get(field.name, pa.nulls(n_rows, field.type)) for field in _MESSAGE}
-    return pa.record_batch(filled, _MESSAGE)
+    n_rows = len(columns["address"])
+    blank = {field.name: pa.nulls(n_rows, field.type) for field in _MESSAGE}
+    return pa.record_batch(blank | columns, _MESSAGE)
 
 
 def _united_by_row(starts: pa.Array, ends: pa.Array) -> pa.Array:

@@ -232,7 +232,8 @@ def united(spans: Spans) -> Spans:
     # Starts and ends can be sorted apart: a run ends where an end lies before the next start.
     starts, ends = (np.sort(number << 32 | edge) for edge in (spans.start, spans.end))
     is_gap = starts[1:] > ends[:-1]
-    starts, ends = np.append(starts[:1], starts[1:][is_gap]), np.append(ends[:-1][is_gap], ends[-1:])
+    starts = np.append(starts[:1], starts[1:][is_gap])
+    ends = np.append(ends[:-1][is_gap], ends[-1:])
     return Spans(docs[starts >> 32], starts.astype(np.int32), ends.astype(np.int32))
 
 
@@ -288,8 +289,9 @@ def _unpacked(numbers: bytes, letters: bytes, shape: Shape) -> tuple[Suffixes, n
 
 
 def _compressed(data: bytes | np.ndarray) -> bytes:
-    return len(data).to_bytes(_WORD) + pa.compress(data, "zstd", asbytes=True)
+    return len(data).to_bytes(_WORD) + pa.Codec("zstd", 3).compress(data, asbytes=True)
 
 
 def _expanded(data: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data[_WORD:], int.from_bytes(data[:_WORD]), "zstd"), np.uint8)
+    size = int.from_bytes(data[:_WORD])
+    return np.frombuffer(pa.decompress(data[_WORD:], size, "zstd"), np.uint8)
