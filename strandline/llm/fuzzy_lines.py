@@ -31,7 +31,7 @@ _LEAST_VOTES, _USUAL_VOTES = 3, 1500
 _LEAST_VOTING_BYTES = 4
 _LINES_PER_KEY = 128
 _LINES_PER_BUCKET = 2048
-_LINES_PER_BLOCK = 256
+_LINES_PER_BLOCK = 64
 
 
 def dedupe_lines(docs: DataFrame, min_similarity: float = 0.85, max_bits: int = 3) -> DataFrame:
