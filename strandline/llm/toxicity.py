@@ -33,7 +33,7 @@ _TOKEN = r"[\p{L}\p{N}]+"
 _FOLDS = 5
 _PRIOR_COUNT = 1.0
 _LEAST_LOG_ODDS = 3.0
-_NEARLY_ALL = 0.9
+_DOMINANT_SHARE = 0.6
 _PRIOR_CURVE = np.array([-3.0, 2.0])
 _PRIOR_CURVE_WEIGHT = 0.25
 
@@ -238,12 +238,12 @@ def _significant(
 
 
 def _too_general(toxic_counts: dict[str, int]) -> set[str]:
-    """The stems that owe nearly all their uses to one longer term, and would taint unseen words."""
+    """The stems that owe most of their uses to one longer term, and would taint unseen words."""
     return {
         stem
         for term, count in toxic_counts.items()
         for stem in (term[:length] + STEM_MARK for length in STEM_LENGTHS)
-        if stem != term and count >= _NEARLY_ALL * toxic_counts.get(stem, math.inf)
+        if stem != term and count >= _DOMINANT_SHARE * toxic_counts.get(stem, math.inf)
     }
 
 
