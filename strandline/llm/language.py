@@ -18,7 +18,8 @@ from strandline.functions.buffers import row_sums
 from strandline.llm.characters import Characters, counting_up, text_function
 from strandline.llm.corpus import identified, with_fields
 from strandline.llm.crf import Chains, Field, fit_field
-from strandline.operators.skew import top_rows
+from strandline.operators.skew import with_totals
+from strandline.workspace import materialize, temporary_tables
 
 UNDETERMINED = "und"
 
@@ -54,10 +55,11 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from at most ``max_examples`` excerpts of ``example_chars`` characters each.
 
-    The languages take turns in the sample, so that rare ones are learned too. Documents without a
-    label or without a letter are not used; if there are no others, every text is undetermined.
+    The languages get about equal shares of the sample, so that rare ones are learned too. Documents
+    without a label or a letter are not used; if there are no others, every text is undetermined.
     """
-    excerpts = _excerpts(docs, label, max_examples, example_chars)
+    with temporary_tables():
+        excerpts = _excerpts(docs, label, max_examples, example_chars)
     languages = tuple(sorted(set(excerpts["language"].to_pylist())))
     numbers = pc.index_in(excerpts["language"], pa.array(languages, pa.string())).to_pylist()
     batches = _spliced(excerpts["text"].to_pylist(), numbers, 1 << feature_bits)
@@ -106,9 +108,10 @@ def _excerpts(docs: DataFrame, label: str, max_examples: int, example_chars: int
     lot = F.xxhash64("doc_id")
     usable = identified(docs, F.col(label).cast("string").alias("language"), "text")
     usable = usable.where(F.col("language").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    ids = usable.select("doc_id", "language").distinct()
-    ranked = top_rows(ids, ["language"], [lot, "doc_id"], max_examples)
-    drawn = ranked.orderBy("rank", "language").limit(max_examples).drop("rank")
+    ids = materialize(usable.select("doc_id", "language").distinct(), "labelled-ids")
+    counted = with_totals(ids, ["language"], F.count("*").alias("n_documents"))
+    expected_rank = (lot / 2.0**64 + 0.5) * F.col("n_documents")
+    drawn = counted.orderBy(expected_rank, *ids.columns).limit(max_examples).select(*ids.columns)
     start = 1 + F.pmod(lot, F.greatest(F.length("text") - example_chars + 1, F.lit(1)))
     excerpt = F.make_valid_utf8(F.substr("text", start.cast("int"), F.lit(example_chars)))
     sample = usable.join(F.broadcast(drawn), drawn.columns).withColumn("text", excerpt).distinct()
