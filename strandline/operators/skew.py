@@ -14,6 +14,7 @@ from strandline.workspace import materialize, materialize_counted, release
 
 ROWS_PER_BLOCK = 500
 _SHARES_PER_TASK = 4
+_SALTS_PER_SHARE = 4
 _PROBED_FRACTION = 0.02
 _LEAST_PROBES = 4
 
@@ -65,8 +66,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     counts = probes.groupBy("_key").count()
     n_shares = _SHARES_PER_TASK * all_tasks(rows.sparkSession)
     share = F.greatest(counts.agg(F.sum("count")).scalar() / n_shares, F.lit(_LEAST_PROBES))
-    salted = counts.select("_key", F.ceil(F.col("count") / share).alias("_salts"))
-    hot = salted.where(F.col("_salts") > 1).toArrow()
+    # Salts reach their tasks by a hash, so it takes several for each share to fill them evenly.
+    n_salts = F.ceil(_SALTS_PER_SHARE * F.col("count") / share).alias("_salts")
+    hot = counts.where(F.col("count") > share).select("_key", n_salts).toArrow()
     return rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
