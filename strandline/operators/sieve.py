@@ -3,25 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MAX_WORDS = 1 << 22
+_N_BLOCKS = 1 << 17
+_WORDS_PER_BLOCK = 8
 
 
 def sift(rows: DataFrame, key: Column, known: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows whose ``key`` may be among the 64-bit hashes in the one column of ``known``.
 
     None that is among them is lost; with ``how`` 'left_anti' the result is all other rows. The
-    filter has at most ``_MAX_WORDS`` words of 64 bits however many hashes there are, so it is safe
-    to broadcast. Beyond some tens of millions of them, it lets ever more rows pass.
+    filter has at most 8 MB of bits however many hashes there are, so it is safe to broadcast.
+    Beyond some ten million of them it lets ever more rows pass, and saves ever less.
     """
 
-    def word_and_bits(hashes: Column) -> tuple[Column, Column]:
+    def located(hashes: Column) -> tuple[Column, Column, Column]:
+        def digit(shift: int, base: int) -> Column:
+            return F.shiftright(hashes, shift).bitwiseAND(base - 1).cast("int")
+
         one = F.lit(1).cast("bigint")
-        places = (F.shiftright(hashes, shift).bitwiseAND(63).cast("int") for shift in (32, 40))
-        first, second = (F.call_function("shiftleft", one, place) for place in places)
-        return hashes.bitwiseAND(_MAX_WORDS - 1), first.bitwiseOR(second)
-
-    word, bits = word_and_bits(F.col("_hash"))
-    words = known.toDF("_hash").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = word_and_bits(key)
-    may_be_known = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), may_be_known, how)
+        first, second = (F.call_function("shiftleft", one, digit(shift, 64)) for shift in (40, 48))
+        return digit(0, _N_BLOCKS), digit(32, _WORDS_PER_BLOCK), first.bitwiseOR(second)
+
+    block, word, bits = located(F.col("_hash"))
+    words = (F.bit_or(F.when(F.col("word") == n, F.col("bits"))) for n in range(_WORDS_PER_BLOCK))
+    marks = known.toDF("_hash").select(block, word, bits).toDF("_block", "word", "bits")
+    blocks = marks.groupBy("_block").agg(F.array(*words).alias("_words"))
+    block, word, bits = located(key)
+    may_be_known = (block == F.col("_block")) & (F.col("_words")[word].bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(blocks), may_be_known, how)
