@@ -1,6 +1,5 @@
 """Open reading frames under the standard genetic code."""
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,41 +7,63 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strandline.functions.buffers import flat_letters
+
 # The standard genetic code, with the bases of each codon running through T, C, A, G.
 _BASES = "TCAG"
 _AMINO_ACIDS = "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG"
 
-_DIGITS = bytes(_BASES.find(chr(code).upper()) % 5 for code in range(128)).ljust(256, b"\4")
-_COMPLEMENT = bytes.maketrans(b"ACGTacgt", b"TGCAtgca")
+# Any other letter is the digit 4, and a codon with that digit is an X.
+_DIGITS = np.array([_BASES.find(chr(code).upper()) % 5 for code in range(256)], np.uint8)
+_COMPLEMENT = np.array([*map(_BASES.index, "AGTC"), 4], np.uint8)
 _CODONS = np.pad(
     np.frombuffer(_AMINO_ACIDS.encode(), np.uint8).reshape(4, 4, 4),
     (0, 1),
     constant_values=ord("X"),
 ).ravel()
 
-_ORF = pa.struct(
-    {"strand": pa.int32(), "orf_start": pa.int64(), "orf_end": pa.int64(), "protein": pa.string()}
-)
+
+def find_frames(sequences: pa.Array, min_codons: int) -> pa.Array:
+    """Within a task: the list of each sequence's open reading frames, for a whole batch at once."""
+    letters, bounds = flat_letters(sequences)
+    digits = _DIGITS[letters]
+    found = pa.concat_batches(
+        [part for strand in (1, -1) for part in _on_strand(digits, bounds, strand, min_codons)]
+    ).sort_by("row")
+    offsets = np.searchsorted(found["row"].to_numpy(), np.arange(len(bounds))).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, found.drop_columns("row").to_struct_array())
 
 
-def _on_strand(dna: bytes, stretch: re.Pattern) -> Iterator[tuple[int, int, bytes]]:
-    digits = np.frombuffer(dna.translate(_DIGITS), np.uint8)
-    acids = _CODONS[digits[:-2] * 25 + digits[1:-1] * 5 + digits[2:]].tobytes()
+def _on_strand(
+    digits: np.ndarray, bounds: np.ndarray, strand: int, min_codons: int
+) -> Iterator[pa.RecordBatch]:
+    """The finds in each of three frames, for sequences that lie end to end between ``bounds``."""
+    if strand < 0:
+        digits, bounds = _COMPLEMENT[digits[::-1]], len(digits) - bounds[::-1]
+    everywhere = _CODONS[digits[:-2] * 25 + digits[1:-1] * 5 + digits[2:]]
     for frame in range(3):
-        for found in stretch.finditer(acids[frame::3]):
-            protein, stop = found.groups()
-            if stop:
-                yield frame + 3 * found.start(), frame + 3 * found.end(), protein
+        acids = everywhere[frame::3].copy()
+        stops = np.flatnonzero(acids == ord("*"))
+        rows = np.searchsorted(bounds, frame + 3 * stops, "right") - 1
+        # A frame opens after the stop before it, and not before its own sequence does.
+        earliest = np.maximum(np.append(0, stops + 1)[:-1], (bounds[rows] - frame + 2) // 3)
+        starts = np.append(np.flatnonzero(acids == ord("M")), len(acids))
+        firsts = starts[np.searchsorted(starts, earliest)]
+        is_found = (stops - firsts >= min_codons) & (frame + 3 * stops + 3 <= bounds[rows + 1])
+        rows, firsts, stops = rows[is_found], firsts[is_found], stops[is_found]
+        start, end = (frame + 3 * codon - bounds[rows] for codon in (firsts, stops + 1))
+        if strand < 0:
+            size = np.diff(bounds)[rows]
+            rows, start, end = len(bounds) - 2 - rows, size - end, size - start
+        place = {"strand": np.full(len(rows), strand, np.int32), "orf_start": start, "orf_end": end}
+        yield pa.record_batch({"row": rows, **place, "protein": _stretches(acids, firsts, stops)})
 
 
-def _on_both_strands(dna: bytes, stretch: re.Pattern) -> list[tuple]:
-    size, other_strand = len(dna), dna.translate(_COMPLEMENT)[::-1]
-    forward = [(1, *found) for found in _on_strand(dna, stretch)]
-    backward = [
-        (-1, size - end, size - start, protein)
-        for start, end, protein in _on_strand(other_strand, stretch)
-    ]
-    return forward + backward
+def _stretches(letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings from each start to its end; they must be in order and must not overlap."""
+    cuts = np.append(0, np.stack([starts, ends], axis=1))
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, letters)))
+    return pieces.take(np.arange(1, len(pieces), 2)).cast(pa.string())
 
 
 def open_reading_frames(dna: Column, min_codons: int) -> Column:
@@ -51,11 +72,11 @@ def open_reading_frames(dna: Column, min_codons: int) -> Column:
     Each has ``strand``, ``orf_start`` and ``orf_end`` (on the given strand, from 0, stop codon
     included) and ``protein`` (without the stop; a codon with N gives X).
     """
-    stretch = re.compile(rb"(M[^*]{%d,}+)(\*?)" % (min_codons - 1))
+    if min_codons < 1:
+        raise ValueError("a reading frame has at least one codon")
 
     @F.arrow_udf("array<struct<strand:int,orf_start:bigint,orf_end:bigint,protein:string>>")
     def find_orfs(sequences: pa.Array) -> pa.Array:
-        contigs = sequences.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        return pa.array([_on_both_strands(contig, stretch) for contig in contigs], pa.list_(_ORF))
+        return find_frames(sequences, min_codons)
 
     return find_orfs(dna)
