@@ -20,11 +20,18 @@ def once_per_key(
     The keys alone are counted, in ``source`` if that is cheaper to read. Only the rows whose key
     may repeat are shuffled; the others stay in the task that read them.
     """
+    single, others = split_by_repeats(rows, keys, source)
+    return single.unionByName(others.dropDuplicates(list(keys)))
+
+
+def split_by_repeats(
+    rows: DataFrame, keys: Sequence[str], source: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is sure to occur once, and the others. Only key hashes are shuffled."""
     key = F.xxhash64(*keys)
     counts = (rows if source is None else source).groupBy(key).count()
     repeated = counts.where(F.col("count") > 1).drop("count")
-    copies = sift(rows, key, repeated).dropDuplicates(list(keys))
-    return sift(rows, key, repeated, "left_anti").unionByName(copies)
+    return sift(rows, key, repeated, "left_anti"), sift(rows, key, repeated)
 
 
 class Collapsed(NamedTuple):

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strandline.operators.copies import split_by_repeats
 from strandline.operators.skew import number_rows, salted_join
 from strandline.tables import READ_PAIRS, READS, RECORD_KEY
 from strandline.workspace import materialize
@@ -39,12 +40,12 @@ def match_mates(reads: DataFrame) -> DataFrame:
     If an id recurs, the n-th first mate goes with the n-th second mate. A pair has that common id
     and its first mate's lineage; a read without a mate stays as it is, with null for the second.
 
-    That n is found from the ids alone, so ``reads`` should be cheap to read. They are shuffled
-    once, by sample, id and n, which spreads even a very common id over all tasks.
+    That n is found by sorting only the ids that recur, so ``reads`` should be cheap to read. They
+    are shuffled once, by sample, id and n, which spreads even a very common id over all tasks.
     """
     keyed, same_mate = _with_pair_id(READS.check(reads)), [*_PAIR, "mate"]
-    ids = keyed.select(*same_mate, *RECORD_KEY).distinct()
-    later = number_rows(ids, same_mate, RECORD_KEY, "turn").where(F.col("turn") > 1)
+    _, ids = split_by_repeats(keyed.select(*same_mate, *RECORD_KEY), same_mate)
+    later = number_rows(ids.distinct(), same_mate, RECORD_KEY, "turn").where(F.col("turn") > 1)
     later = materialize(later.select(*RECORD_KEY, "turn"), "later-turns")
     in_turns = keyed.join(later, list(RECORD_KEY), "left").repartition(*_PAIR, "turn")
     mate, read = F.col("mate"), F.struct(*READS.schema.names)

@@ -151,6 +151,17 @@ def test_mates_with_one_very_common_id_pair_in_order_and_in_many_tasks(spark):
     assert len({task for *_, seq_id, task in found if seq_id == "same"}) == 4
 
 
+def test_only_recurring_ids_are_sorted_to_pair_mates(spark, written):
+    rows = [
+        (f"r{max(n, 2)}", "", "A", 1, [30], n, f"s_R{mate}.fq")
+        for mate in (1, 2)
+        for n in range(500)
+    ]
+    matches = pairing.match_mates(spark.createDataFrame(rows, READS.schema))
+    assert matches.where("is_pair").count() == 500
+    assert max(table.n_rows for table in written) == 6
+
+
 def test_top_rows_beyond_the_built_in_limit(spark, skewed):
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 1}):
         top = rows_of(skew.top_rows(skewed, ["key"], ["id"], 3).where("key = 0"), "id", "rank")
