@@ -145,20 +145,31 @@ def text_counts(text: Column) -> Column:
 
 
 def allowed_failures(n_trials: Column, rate: float, level: float) -> Column:
-    """The greatest k with P(Binomial(n_trials, rate) <= k) <= level, or -1 if there is none."""
+    """The greatest k with P(Binomial(n_trials, rate) <= k) <= level, or -1 if there is none.
 
-    def add_term(sums: Column, k: Column) -> Column:
-        high, low = F.greatest(sums.log_cdf, sums.log_term), F.least(sums.log_cdf, sums.log_term)
-        log_cdf = high + F.log1p(F.exp(low - high))
-        next_term = sums.log_term + F.log((n_trials - k) / (k + 1) * (rate / (1 - rate)))
-        return state(next_term, log_cdf, F.when(log_cdf <= math.log(level), k).otherwise(sums.k))
+    Only the terms around the mean are summed, so work and memory grow with the square root of
+    ``n_trials``. By Bernstein's inequality all others add up to less than 1e-30.
+    """
+    mean = n_trials * rate
+    reach = 12 * F.sqrt(mean * (1 - rate)) + 50
+    first = F.greatest(F.floor(mean - reach), F.lit(0))
+    outcomes = F.sequence(first, F.least(F.ceil(mean + reach), n_trials))
+
+    def state(log_term: Column, log_sum: Column, k: Column) -> Column:
+        return F.struct(log_term.alias("log_term"), log_sum.alias("log_sum"), k.alias("k"))
+
+    def summed(log_limit: Column) -> Column:
+        """The sum of all terms in units of the first, and the last ``k`` within the limit."""
+
+        def add_term(sums: Column, k: Column) -> Column:
+            high = F.greatest(sums.log_sum, sums.log_term)
+            log_sum = high + F.log1p(F.exp(F.least(sums.log_sum, sums.log_term) - high))
+            next_term = sums.log_term + F.log((n_trials - k) / (k + 1) * (rate / (1 - rate)))
+            return state(next_term, log_sum, F.when(log_sum <= log_limit, k).otherwise(sums.k))
 
-    def state(log_term: Column, log_cdf: Column, k: Column) -> Column:
-        k = k.cast("bigint").alias("k")
-        return F.struct(log_term.alias("log_term"), log_cdf.alias("log_cdf"), k)
+        return F.aggregate(outcomes, state(F.lit(0.0), F.lit(-math.inf), first - 1), add_term)
 
-    start = state(n_trials * math.log1p(-rate), F.lit(-math.inf), F.lit(-1))
-    return F.aggregate(indices(n_trials), start, add_term).k
+    return bind(summed(F.lit(0.0)).log_sum, lambda whole: summed(whole + math.log(level)).k)
 
 
 def _fails_base() -> Column:

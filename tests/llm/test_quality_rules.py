@@ -5,7 +5,9 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from statistics import NormalDist
 
+import pytest
 from pyspark.sql import functions as F
 
 from strandline.llm.corpus import WORD
@@ -84,3 +86,10 @@ def test_each_stratum_gets_the_cutoffs_that_its_labels_can_support(spark):
 def test_an_empty_table_has_no_verdicts(spark):
     labels = spark.createDataFrame([(1, 1)], LABELS)
     assert screen_by_rules(documents(spark, [], "lang string"), labels).verdicts.count() == 0
+
+
+def test_the_bound_for_more_labels_than_an_array_can_hold(spark):
+    n_trials, rate, level = 10**10, 0.05, 0.01
+    allowed = spark.range(1).select(allowed_failures(F.lit(n_trials), rate, level)).first()[0]
+    normal = NormalDist(n_trials * rate, (n_trials * rate * (1 - rate)) ** 0.5)
+    assert allowed == pytest.approx(normal.inv_cdf(level), abs=3)
