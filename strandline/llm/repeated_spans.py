@@ -56,8 +56,12 @@ def remove_repeated_spans(
     Texts are read as UTF-8, and strings are judged on the input; repeats within one document stay.
     Added are ``removed_spans``, the maximal removed runs as structs of ``start`` and ``end``, and
     ``kept_bytes``, the rest, which may be cut inside a character. Null texts and those shorter
-    than a window lose nothing. The other two arguments bound a task's memory and the number of
-    pieces that a run is cut into; they never change the result.
+    than a window lose nothing, nor do rows without an id, and texts of any length are searched
+    whole. Repeated rows all get the same result and take nothing from one another. The two columns
+    replace any of the same names, and an empty table stays empty.
+
+    The last two arguments bound a task's memory and the number of pieces that a run is cut into;
+    they never change the result.
     """
     if not (16 <= window <= 240 and suffixes_per_bucket > 0 and 1 < max_fan_out <= 1 << 15):
         raise ValueError("need a window of 16 to 240 bytes, and a fan-out of 2 to 32,768")
