@@ -2,115 +2,138 @@
 
 1. A line is normalised to its lower-case words, so case, punctuation and spacing do not matter.
    Lines that are then equal act as one.
-2. Each line gets a 64-bit SimHash. If two of them differ in at most d bits and are cut into more
-   than d blocks, some blocks are equal; lines are joined on those (Manku et al., WWW 2007).
-3. Lines that are that near are linked if their edit similarity is high enough.
+2. Each line gets a MinHash sketch of all its character n-grams. Lines meet if a band of their
+   sketches is equal, or if they differ only in digits and short words.
+3. Lines that meet and are near are linked if their edit similarity is high enough.
 4. Of each connected group, the first occurrence stays.
 """
 
-import itertools
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strandline.functions.columns import bind, once
 from strandline.llm.corpus import attach, identified, indices, unused_name, with_fields, with_texts
 from strandline.llm.edits import within_edit_distance
 from strandline.llm.linking import linked_groups
-from strandline.operators.copies import once_per_key
 from strandline.operators.layout import fan_out
 from strandline.operators.skew import join_in_all_tasks, salted_join
-from strandline.workspace import materialize, materialize_counted, stores_result
+from strandline.workspace import materialize, materialize_counted, release, stores_result
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_BITS = 64
-_LANE_BITS = 13
-_MAJORITY_BIT = 10
-_LEAST_VOTES, _USUAL_VOTES = 3, 1500
-_LEAST_VOTING_BYTES = 4
-_LINES_PER_KEY = 128
+_PARTS, _HASHES_PER_PART = 4, 16
+_BANDS = 32
+_KEYS = ["outline", *(f"band_{n}" for n in range(_BANDS))]
+_SKETCH = [f"sketch_{n}" for n in range(_PARTS)]
+_BIGRAMS_UP_TO = 20
+_SHORT_LINE = 64
+_LEAST_OUTLINE = 12
 _LINES_PER_BUCKET = 2048
+_LINES_PER_PROBE = 32
 _LINES_PER_BLOCK = 64
+_ENTRIES_PER_PASS, _LEAST_KEYS_PER_PASS = 4_000_000, 3
 
 
-def dedupe_lines(docs: DataFrame, min_similarity: float = 0.85, max_bits: int = 3) -> DataFrame:
+def dedupe_lines(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
     """Keep one occurrence of each group of similar lines: the first, by ``doc_id`` and position.
 
-    Two lines are linked if their SimHashes differ in at most ``max_bits`` bits and, normalised,
-    they are at most ``1 - min_similarity`` edits per character of the longer apart. Lines end at
-    LF. Those without a letter or digit always stay, and so does a null text.
+    Two lines are linked if, normalised, they are at most ``1 - min_similarity`` edits per character
+    of the longer apart. Every link is confirmed, but sketches choose the candidates: they can miss
+    a pair whose letters were changed in so many places that half of its n-grams differ. Lines end
+    at LF. Those without a letter or digit always stay, and so does a null text.
 
     ``text`` is replaced by the remaining lines. ``n_lines`` and ``n_removed`` are added; both
     count only lines with a letter or digit, so they are equal where nothing of substance is left.
     They replace columns of these names. Repeated rows all get the same text, a row without an id
     keeps its own, lines of any length are compared whole, and an empty table stays empty.
     """
-    rewritten = _with_outcome_as_text(docs, min_similarity, max_bits)
+    rewritten = _with_outcome_as_text(docs, min_similarity)
     return with_fields(rewritten, F.col("text"), "text", "n_lines", "n_removed")
 
 
-def drop_repeated_lines(
-    docs: DataFrame, min_similarity: float = 0.85, max_bits: int = 3
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
     """Like ``dedupe_lines``, without the counts and without the documents that lose all lines."""
-    rewritten, outcome = _with_outcome_as_text(docs, min_similarity, max_bits), F.col("text")
+    rewritten, outcome = _with_outcome_as_text(docs, min_similarity), F.col("text")
     is_emptied = (outcome.n_removed > 0) & (outcome.n_removed == outcome.n_lines)
     return rewritten.where(~is_emptied).withColumn("text", outcome.text)
 
 
 def line_fingerprints(docs: DataFrame, min_similarity: float = 0.85) -> DataFrame:
-    """``doc_id``, ``line_no``, a hash of the normalised ``content`` and ``simhash`` of each line.
+    """The first ``doc_id`` and ``line_no`` of each distinct line, with its keys and its sketch.
 
-    Each distinct word votes on every bit, except short words, which most lines have, and numbers,
-    which change most often. In a line with more words than a tally can count, a share of them votes
-    that is drawn by their hashes.
+    Each part of a line's n-grams gives 16 least hashes, of which the sketch keeps four bits each. A
+    band takes one hash from each part, and no two bands have more than one in common.
+    """
+    line = ["content", "doc_id", "line_no", "n", "length", "short", "outline"]
+    shifts, part = range(0, 4 * _HASHES_PER_PART, 4), F.col("part")
+    rotated = (F.shiftleft("gram", k).bitwiseOR(F.shiftrightunsigned("gram", -k)) for k in shifts)
+    least = F.array(*map(F.min, rotated)).alias("least")
+    parts = _grams(docs, min_similarity).groupBy(*line, "part").agg(least)
+
+    def band(number: int) -> Column:
+        slope, first = divmod(number, _HASHES_PER_PART)
+        return F.hash(F.bit_xor(F.get("least", (first + slope * part) % _HASHES_PER_PART)))
+
+    digits = (F.shiftleft(F.get("least", k // 4).bitwiseAND(15), k) for k in shifts)
+    packed = reduce(lambda low, high: low.bitwiseOR(high), digits)
+    sketch = (F.zeroifnull(F.max(F.when(part == n, packed))) for n in range(_PARTS))
+    columns = zip([*map(band, range(_BANDS)), *sketch], _KEYS[1:] + _SKETCH)
+    sketches = parts.groupBy(*line).agg(*(value.alias(name) for value, name in columns))
+    return sketches.drop("content", "n")
+
+
+def _grams(docs: DataFrame, min_similarity: float) -> DataFrame:
+    """A row for each character n-gram of each distinct line; a ``short`` line brings its words.
 
-    The votes say too little about a line if there are fewer than three, or if other numbers alone
-    could take it below ``min_similarity``. Its ``content`` is then its SimHash, so that the many
-    lines like 'Page 12 of 345' do not all meet.
+    Longer lines share more n-grams by chance, so ``n`` grows by one whenever the length triples. A
+    line is cut for its own ``n`` and for that of any longer line that it could be similar to.
     """
-    texts = once_per_key(identified(docs, "text"), ["doc_id"])
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    word, spelled = F.col("word"), F.array_join("words", " ")
-    without_numbers = F.length(F.regexp_replace(spelled, "(?<![^ ])[0-9][^ ]*", ""))
-    has_number = F.array_min("words") < ":"
-    is_numeric = has_number & (without_numbers < min_similarity * F.length(spelled))
-    voters = F.when(is_numeric, F.lit(["0"])).otherwise(F.array_distinct("words"))
-    share = _USUAL_VOTES / F.greatest(F.size("words"), F.lit(1))
-    is_drawn = (share >= 1) | (F.hash(word) / 2**32 + 0.5 < share)
-    has_vote = (F.octet_length(word) >= _LEAST_VOTING_BYTES) & (word > ":") & is_drawn
-    votes = (
-        lines.withColumn("words", _normal_words(F.col("line")))
-        .withColumns({"content": F.xxhash64("words"), "words": voters})
-        # The outer form keeps the optimizer from splitting each line twice to test for emptiness.
-        .select("*", F.posexplode_outer("words").alias("at", "word"))
-        .where(has_vote | (F.col("at") == 0))
-        .withColumn("bits", F.when(has_vote, F.xxhash64(word)).otherwise(0))
+    lines = identified(docs, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    words = F.array_join(_normal_words(F.col("line")), " ").alias("words")
+    worded = lines.select("doc_id", "line_no", once(F.struct(words))).where(F.col("words") != "")
+    firsts = worded.groupBy(F.xxhash64("words").alias("content")).agg(
+        F.min(F.struct("doc_id", "line_no", "words")).alias("first")
     )
-    # One 64-bit sum tallies five bits, each in a lane of its own.
-    lanes = sum(1 << first for first in range(0, _BITS, _LANE_BITS))
-    sums = [F.sum(F.shiftright("bits", n).bitwiseAND(lanes)) for n in range(_LANE_BITS)]
-    n_votes = F.count_if(F.col("bits") != 0)
-    # Lifted by this much, exactly the tallies above half of the votes reach the majority bit.
-    lift = ((1 << _MAJORITY_BIT) - 1 - F.shiftright(n_votes, 1)) * lanes
-    won = [F.shiftright(tally + lift, _MAJORITY_BIT).bitwiseAND(lanes) for tally in sums]
-    majorities = reduce(lambda low, high: low.bitwiseOR(high), map(F.shiftleft, won, range(_BITS)))
-    simhash = F.when(n_votes >= _LEAST_VOTES, majorities).otherwise(F.col("content"))
-    return votes.groupBy("doc_id", "line_no", "content").agg(simhash.alias("simhash"))
-
-
-def pigeonhole_masks(max_bits: int, n_lines: int) -> list[int]:
-    """Bit masks, under one of which any two hashes within ``max_bits`` of each other are equal.
-
-    With more blocks there are more masks, but wider ones. The fewest are taken that keep chance
-    meetings among ``n_lines`` lines bounded; the choice never changes which lines are near.
-    """
-    for n_blocks in itertools.count(max_bits + 1):
-        if n_lines <= _LINES_PER_KEY << (_BITS * (n_blocks - max_bits) // n_blocks):
-            blocks = [sum(1 << bit for bit in range(n, _BITS, n_blocks)) for n in range(n_blocks)]
-            masks = map(sum, itertools.combinations(blocks, n_blocks - max_bits))
-            return [mask - (mask >> (_BITS - 1) << _BITS) for mask in masks]
+
+    def gram_size(length: Column) -> Column:
+        return 2 + F.greatest(F.ceil(F.log(3.0, length / _BIGRAMS_UP_TO)), F.lit(0)).cast("int")
+
+    words, length, n = F.col("first.words"), F.col("length"), F.col("n")
+    margin = F.repeat(F.lit("\n"), n - 1)
+    traits = F.struct(
+        F.length(words).alias("length"),
+        F.when(F.length(words) <= _SHORT_LINE, words).alias("short"),
+        F.hash(_outline(words)).alias("outline"),
+    )
+    # With four bytes for each character, an n-gram is found without reading all that come before.
+    characters = F.encode(F.concat(margin, words, margin), "UTF-32")
+    # N-grams are dealt among the parts. Where there are few, each part gets all of them in turn.
+    has_few = n <= 3
+    gram = F.xxhash64("turn", F.substring("characters", 4 * F.col("at") + 1, 4 * n))
+    part = F.when(has_few, F.col("turn")).otherwise(F.pmod(F.hash("gram"), _PARTS))
+    return (
+        firsts.select("content", "first", "first.doc_id", "first.line_no", once(traits))
+        .withColumn("reach", F.floor(length / max(min_similarity, 1e-3) + 1e-6))
+        .withColumn("n", F.explode(F.sequence(gram_size(length), gram_size(F.col("reach")))))
+        .withColumn("characters", F.explode(F.array(characters)))
+        .withColumn("turn", F.explode(indices(F.when(has_few, _PARTS).otherwise(1))))
+        .withColumn("at", F.explode(indices(length + n - 1)))
+        .withColumn("gram", gram)
+        .withColumn("part", part)
+    )
+
+
+def _outline(words: Column) -> Column:
+    """A line without its digits and then its short words, as far as enough of it remains."""
+    letters = F.regexp_replace(words, "[0-9]+", "")
+    long_words = F.regexp_replace(F.concat(F.lit(" "), letters), " [a-z]{0,3}+(?![^ ])", "")
+
+    def choose(shortest: Column) -> Column:
+        fuller = F.when(F.trim(letters) != "", letters).otherwise(words)
+        return F.when(F.octet_length(shortest) >= _LEAST_OUTLINE, shortest).otherwise(fuller)
+
+    return bind(long_words, choose)
 
 
 def _normal_words(line: Column) -> Column:
@@ -121,70 +144,109 @@ def _place() -> Column:
     return F.struct("doc_id", "line_no")
 
 
-def _with_outcome_as_text(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
+def _with_outcome_as_text(docs: DataFrame, min_similarity: float) -> DataFrame:
     """``docs`` with a struct of the new text and its counts in place of ``text``."""
-    if not (0 <= min_similarity <= 1 and 0 <= max_bits < 16):
-        raise ValueError("need a similarity from 0 to 1 and fewer than 16 bits")
+    if not 0 <= min_similarity <= 1:
+        raise ValueError("need a similarity from 0 to 1")
     numbers = unused_name(docs, "line_numbers")
-    joined = attach(docs, _surviving_lines(docs, min_similarity, max_bits).toDF("doc_id", numbers))
+    joined = attach(docs, _surviving_lines(docs, min_similarity).toDF("doc_id", numbers))
     outcome = bind(F.split("text", "\n"), lambda lines: _rewritten(lines, F.col(numbers)))
     # Behind a generator, the outcome is computed once however many filters and columns use it.
     return joined.withColumn("text", F.explode(F.array(outcome))).drop(numbers)
 
 
 @stores_result
-def _surviving_lines(docs: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
+def _surviving_lines(docs: DataFrame, min_similarity: float) -> DataFrame:
     """For each document with any, the numbers of its lines that are the first of their group."""
-    contents = line_fingerprints(docs, min_similarity).groupBy("content", "simhash")
-    firsts = contents.agg(F.min(_place()).alias("first")).select("first.*", "simhash")
-    firsts, n_lines = materialize_counted(firsts, "distinct-lines")
-    members = materialize(_with_near_neighbour(firsts, max_bits, n_lines), "near-lines")
+
+    def numbers(lines: DataFrame, name: str) -> DataFrame:
+        by_document = lines.select("doc_id", "line_no").repartition("doc_id").groupBy("doc_id")
+        return by_document.agg(F.collect_set("line_no").alias(name))
+
+    sketches, n_lines = materialize_counted(line_fingerprints(docs, min_similarity), "sketches")
+    firsts = materialize(numbers(sketches, "first"), "distinct-lines")
+    members = _with_near_neighbour(sketches, min_similarity, n_lines)
+    release(sketches)
     wording = materialize(_wording(members, docs), "line-words")
 
     def links(tiles: DataFrame) -> DataFrame:
-        return _similar(_near_pairs(tiles, max_bits), wording, min_similarity)
+        return _similar(_near_pairs(tiles, min_similarity), wording, min_similarity)
 
     def first_links(tiles: DataFrame) -> DataFrame:
-        return _similar(_nearest_earlier(tiles, max_bits), wording, min_similarity)
+        return _similar(_near_neighbours(tiles, min_similarity), wording, min_similarity)
 
     followers = linked_groups(members, links, 2 * _LINES_PER_BLOCK, _LINES_PER_BLOCK, first_links)
-
-    def numbers(lines: DataFrame, name: str) -> DataFrame:
-        by_document = lines.select("doc_id", "line_no").repartition("doc_id").groupBy("doc_id")
-        return by_document.agg(F.collect_list("line_no").alias(name))
-
     gone = numbers(followers.select("node.*"), "gone")
     staying = F.coalesce(F.array_except("first", "gone"), "first").alias("line_numbers")
-    return numbers(firsts, "first").join(gone, "doc_id", "left").select("doc_id", staying)
+    return firsts.join(gone, "doc_id", "left").select("doc_id", staying)
+
+
+def _allowed_edits(longer: Column, min_similarity: float) -> Column:
+    return F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
 
 
-def _is_near(max_bits: int) -> Column:
-    return F.bit_count(F.col("simhash").bitwiseXOR(F.col("other_simhash"))) <= max_bits
+def _n_differing() -> Column:
+    """The number of hashes in which the sketches of two lines differ."""
+
+    def in_part(name: str) -> Column:
+        bits = F.col(name).bitwiseXOR(F.col(f"other_{name}"))
+        for shift in (1, 2):
+            bits = bits.bitwiseOR(F.shiftright(bits, shift))
+        return F.bit_count(bits.bitwiseAND(0x1111111111111111))
+
+    return sum(map(in_part, _SKETCH))
+
+
+def _is_near(min_similarity: float) -> Column:
+    """Whether two lines are worth an edit check. Short ones get it at once."""
+    # The agreement to expect if all the allowed edits strike four-grams at random.
+    shared = min_similarity**4 / (2 - min_similarity**4)
+    resembles = _n_differing() <= round(_PARTS * _HASHES_PER_PART * (1 - shared) * 15 / 16)
+    allowed = _allowed_edits(F.greatest("length", "other_length"), min_similarity)
+    return (
+        (resembles | (F.col("outline") == F.col("other_outline")))
+        & (F.abs(F.col("length") - F.col("other_length")) <= allowed)
+        & F.coalesce(F.levenshtein("short", "other_short") <= allowed, F.lit(True))
+    )
 
 
 def _as_other(rows: DataFrame, *unchanged: str) -> DataFrame:
     return rows.toDF(*(name if name in unchanged else f"other_{name}" for name in rows.columns))
 
 
-def _with_near_neighbour(firsts: DataFrame, max_bits: int, n_lines: int) -> DataFrame:
-    """The lines of each pigeonhole bucket that are near another; all lines of a crowded bucket."""
-    masks = map(F.lit, pigeonhole_masks(max_bits, n_lines))
-    buckets = F.array(*(F.xxhash64(mask, F.col("simhash").bitwiseAND(mask)) for mask in masks))
-    entries = firsts.withColumn("bucket", F.explode(buckets))
-    sizes = entries.groupBy("bucket").count()
-    crowded = materialize(sizes.where(F.col("count") > _LINES_PER_BUCKET), "crowded-buckets")
+@stores_result
+def _with_near_neighbour(sketches: DataFrame, min_similarity: float, n_lines: int) -> DataFrame:
+    """The lines of each bucket that are near another; all lines of a crowded bucket.
+
+    A sample tells which buckets are crowded, and many lines are joined on a few keys at a time to
+    spare the disks. Neither changes which lines are linked.
+    """
+    traits = ["length", "short", "outline", *_SKETCH]
+
+    def entries(lines: DataFrame, keys: list[str]) -> DataFrame:
+        buckets = F.explode(F.array(*(F.xxhash64(F.lit(key), key) for key in keys)))
+        return lines.select(buckets.alias("bucket"), "doc_id", "line_no", *traits)
+
+    probes = sketches.where(F.xxhash64("doc_id", "line_no") % _LINES_PER_PROBE == 0)
+    sizes = entries(probes, _KEYS).groupBy("bucket").count()
+    is_crowded = F.col("count") * _LINES_PER_PROBE > _LINES_PER_BUCKET
+    crowded = materialize(sizes.where(is_crowded).select("bucket"), "crowded-buckets")
 
-    def in_buckets(how: str) -> DataFrame:
-        return salted_join(entries, crowded.select("bucket"), ["bucket"], how)
+    def in_buckets(keys: list[str], how: str) -> DataFrame:
+        return salted_join(entries(sketches, keys), crowded, ["bucket"], how)
 
-    ordinary = fan_out(in_buckets("left_anti"), "bucket")
     is_other = (F.col("doc_id") != F.col("other_doc_id")) | (
         F.col("line_no") != F.col("other_line_no")
     )
-    meets = (F.col("bucket") == F.col("other_bucket")) & _is_near(max_bits) & is_other
-    near = ordinary.join(_as_other(ordinary).hint("merge"), meets, "left_semi")
-    return near.unionByName(in_buckets("left_semi")).select(
-        "bucket", _place().alias("node"), "simhash", F.lit(1).alias("load")
+    meets = (F.col("bucket") == F.col("other_bucket")) & is_other & _is_near(min_similarity)
+    step = max(_ENTRIES_PER_PASS // max(n_lines, 1), _LEAST_KEYS_PER_PASS)
+    parts = [in_buckets(_KEYS, "left_semi")]
+    for first in range(0, len(_KEYS), step):
+        ordinary = fan_out(in_buckets(_KEYS[first : first + step], "left_anti"), "bucket")
+        near = ordinary.join(_as_other(ordinary).hint("merge"), meets, "left_semi")
+        parts.append(materialize(near, "near-lines"))
+    return reduce(DataFrame.unionByName, parts).select(
+        "bucket", _place().alias("node"), *traits, F.lit(1).alias("load")
     )
 
 
@@ -204,30 +266,22 @@ def _wording(members: DataFrame, docs: DataFrame) -> DataFrame:
     return distinct.select(_place().alias("node"), "words")
 
 
-def _nearest_earlier(tiles: DataFrame, max_bits: int) -> DataFrame:
-    """One pair for each line of a tile that is near an earlier one: with the nearest of those."""
-
-    def paired(own: Column, at: Column) -> Column:
-        earlier = F.slice("lines", 1, at)
-        bits = F.transform(earlier, lambda line: F.bit_count(line.simhash.bitwiseXOR(own.simhash)))
-
-        def nearest(distances: Column) -> Column:
-            place = F.array_position(distances, F.array_min(distances)).cast("int")
-            return F.when(F.array_min(distances) <= max_bits, F.get("lines", place - 1).node)
-
-        return F.struct(own.node.alias("node"), bind(bits, nearest).alias("other_node"))
-
-    lines = F.sort_array(F.collect_list(F.struct("node", "simhash"))).alias("lines")
-    listed = fan_out(tiles, "tile").groupBy("tile").agg(lines)
-    pairs = listed.select(F.inline(F.transform("lines", paired))).dropna().distinct()
+def _near_neighbours(tiles: DataFrame, min_similarity: float) -> DataFrame:
+    """One pair for each line that is near the one before it in a tile: with the nearest such."""
+    tiles = tiles.drop("bucket", "load", "component")
+    other = F.struct(*(F.col(name).alias(f"other_{name}") for name in tiles.columns))
+    before = F.lag(other).over(Window.partitionBy("tile").orderBy("node"))
+    met = fan_out(tiles, "tile").withColumn("before", before).select("*", "before.*")
+    nearest = F.min(F.struct(_n_differing(), "other_node")).other_node.alias("other_node")
+    pairs = met.where(_is_near(min_similarity)).groupBy("node").agg(nearest)
     components = {"component": F.col("node"), "other_component": F.col("other_node")}
     return materialize(pairs, "near-pairs").withColumns(components)
 
 
-def _near_pairs(tiles: DataFrame, max_bits: int) -> DataFrame:
-    tiles = tiles.select("tile", "node", "component", "simhash")
+def _near_pairs(tiles: DataFrame, min_similarity: float) -> DataFrame:
+    tiles = tiles.drop("bucket", "load")
     met = join_in_all_tasks(tiles, _as_other(tiles, "tile"), ["tile"])
-    near = met.where(_is_near(max_bits) & (F.col("component") > F.col("other_component")))
+    near = met.where((F.col("component") > F.col("other_component")) & _is_near(min_similarity))
     pairs = near.select("node", "component", "other_node", "other_component").distinct()
     return materialize(pairs, "near-pairs")
 
@@ -236,7 +290,7 @@ def _similar(pairs: DataFrame, wording: DataFrame, min_similarity: float) -> Dat
     worded = salted_join(pairs, wording, ["node"])
     worded = salted_join(worded, _as_other(wording), ["other_node"], probe=pairs)
     longer = F.greatest(F.length("words"), F.length("other_words"))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = _allowed_edits(longer, min_similarity)
     is_similar = within_edit_distance(F.col("words"), F.col("other_words"), allowed)
     judged = fan_out(worded, "node", "other_node").select(
         "component", "other_component", once(F.struct(is_similar.alias("is_similar")))

@@ -4,16 +4,11 @@ import itertools
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
+from strandline.llm import fuzzy_lines
 from strandline.llm.edits import within_edit_distance
-from strandline.llm.fuzzy_lines import (
-    dedupe_lines,
-    drop_repeated_lines,
-    line_fingerprints,
-    pigeonhole_masks,
-)
+from strandline.llm.fuzzy_lines import dedupe_lines, drop_repeated_lines
 from tests.brute_force.sequences import components
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words
 
@@ -31,20 +26,12 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-def simhashes(spark, lines: set[str]) -> dict[str, int]:
-    vocabulary = [(word,) for word in {word for line in lines for word in line.split()}]
-    hashes = dict(
-        spark.createDataFrame(vocabulary, "w string").select("w", F.xxhash64("w")).collect()
-    )
-
-    def simhash(line: str) -> int | None:
-        votes = {hashes[word] for word in line.split() if word > ":" and len(word.encode()) > 3}
-        n_digits = sum(len(word) for word in line.split() if word < ":")
-        if len(votes) < 3 or len(line) - n_digits < 0.85 * len(line):
-            return None
-        return sum((2 * sum(vote >> n & 1 for vote in votes) > len(votes)) << n for n in range(64))
-
-    return {line: simhash(line) for line in lines if simhash(line)}
+def similar_pairs(spark, lines: list[str]) -> list[tuple[str, str]]:
+    """All pairs with an edit similarity of 0.85 or more, found without any sketch."""
+    table = spark.createDataFrame([(line,) for line in lines], "a string")
+    pairs = table.repartition(8).crossJoin(F.broadcast(table.toDF("b")))
+    similar = pairs.where("a < b AND 100 * levenshtein(a, b) <= 15 * greatest(len(a), len(b))")
+    return list(map(tuple, similar.collect()))
 
 
 def test_the_result_equals_that_of_all_pairs(spark):
@@ -61,17 +48,11 @@ def test_the_result_equals_that_of_all_pairs(spark):
         (n, at): x for n, text in texts.items() for at, x in enumerate((text or "").split("\n"))
     }
     first = {normalised(line): place for place, line in reversed(lines.items()) if normalised(line)}
-    hashes = simhashes(spark, set(first))
-    pairs = itertools.combinations(hashes, 2)
-    near = [(a, b) for a, b in pairs if (hashes[a] ^ hashes[b]).bit_count() <= 3]
-    links = [(a, b) for a, b in near if 100 * edit_distance(a, b) <= 15 * max(len(a), len(b))]
-    assert 100 < len(links) < len(near)
+    links = similar_pairs(spark, list(first))
+    assert len(links) > 100
     staying = {min(map(first.get, group)) for group in components(list(first), links)}
 
     docs = documents(spark, [*texts.items(), *list(texts.items())[:9], (None, made[0])])
-    for row in line_fingerprints(docs).collect():
-        expected = hashes.get(normalised(lines[row.doc_id, row.line_no]), row.content)
-        assert (row.simhash - expected) % 2**64 == 0
     found = by_id(dedupe_lines(docs))
     assert found.pop(None).text == made[0] and set(found) == set(texts)
     for n, row in found.items():
@@ -93,12 +74,6 @@ def test_a_crowd_of_near_lines_leaves_one_and_emptied_documents_go(spark):
     assert {n: row.text for n, row in by_id(kept).items()} == expected
 
 
-def test_short_lines_that_differ_in_their_numbers_stay_and_never_meet(spark, written):
-    texts = {n: f"Your order number is {n * 7919**2}\nPage {n} of 9000" for n in range(3000)}
-    assert dedupe_lines(documents(spark, texts)).agg(F.sum("n_removed")).first()[0] == 0
-    assert max(table.n_rows for table in written) == 6000
-
-
 def test_an_empty_table_stays_empty(spark):
     assert dedupe_lines(documents(spark, {})).collect() == []
 
@@ -115,9 +90,10 @@ def test_the_edit_distance_test_is_exact(spark):
         assert found == (edit_distance(a, b) <= allowed)
 
 
-@pytest.mark.parametrize("n_lines", [0, 10**6, 10**9, 10**12])
-def test_near_hashes_agree_under_some_mask(n_lines):
-    masks = pigeonhole_masks(3, n_lines)
-    for bits in itertools.combinations(range(64), 3):
-        assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
-    assert all(n_lines >> (mask % 2**64).bit_count() <= 1024 for mask in masks)
+def test_one_changed_word_is_found_in_lines_of_any_length_and_in_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_ENTRIES_PER_PASS", 8000)
+    rng = random.Random(4)
+    lines = [" ".join(words(rng, count)) for count in range(14, 314)]
+    texts = {n: f"{line}\n{edited(rng, line, 1)}" for n, line in enumerate(lines)}
+    found = by_id(dedupe_lines(documents(spark, texts)))
+    assert [n for n, line in enumerate(lines) if found[n].text != line] == []
