@@ -74,6 +74,33 @@ def test_a_crowd_of_near_lines_leaves_one_and_emptied_documents_go(spark):
     assert {n: row.text for n, row in by_id(kept).items()} == expected
 
 
+def test_dated_short_and_unspaced_lines_match_with_small_changes(spark):
+    # The lines are made up for the test.
+    unspaced = "".join(chr(0x4E00 + 7 * n) for n in range(60))
+    pairs = [
+        ("Last updated on 2024-03-15 at 10:32", "Last updated on 2024-03-15 at 10:33"),
+        ("Privacy policy", "Privacy polici"),
+        ("4711 0815 2024 99", "4711 0816 2024 99"),
+        (unspaced, f"{unspaced[:20]}的{unspaced[21:40]}是{unspaced[41:]}"),
+        [" ".join(f"{name} {n}" for name in words(random.Random(5), 40)) for n in (1, 2)],
+    ]
+    texts = {n: "\n".join(pair) for n, pair in enumerate(pairs)} | {9: "Page 1\nPage 2"}
+    found = {n: row.text for n, row in by_id(dedupe_lines(documents(spark, texts))).items()}
+    assert found == {n: pair[0] for n, pair in enumerate(pairs)} | {9: texts[9]}
+
+
+def test_crowds_of_numbered_lines_are_judged_by_their_edits_without_listing_pairs(spark, written):
+    # The order numbers are made up for the test.
+    orders = [f"your order number is {n * 7919**2}" for n in range(3000)]
+    texts = {n: f"{order}\nPage {n} of 9000" for n, order in enumerate(orders)}
+    groups = components(orders, similar_pairs(spark, orders))
+    expected = {min(group, key=orders.index) for group in groups} | {"Page 0 of 9000"}
+    kept = drop_repeated_lines(documents(spark, texts)).collect()
+    assert sorted(line for row in kept for line in row.text.split("\n")) == sorted(expected)
+    assert 2 < len(expected) < 3000
+    assert max(table.n_rows for table in written) < 50 * 6000
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedupe_lines(documents(spark, {})).collect() == []
 
