@@ -4,14 +4,15 @@ All in DataFrame operations:
 
 1. Texts become templates: lower-case tokens, with a typed placeholder for each number, capitalised
    name and unit. "Tom ran 5 km" and "Ana ran 12 miles" have the same template.
-2. The hashes of all template windows are joined with those of the benchmark. A window that is
-   mostly placeholders says too little, so it is hashed with its values and must match verbatim.
+2. The hashes of all template windows are joined with those of the benchmark. A window of nothing
+   but placeholders fits any list of numbers, so it matches verbatim or in line with another match.
 3. Windows at the same offset between document and item form an alignment. Its slots are consistent
    if each value of the item became one value throughout, and different names stayed different.
-4. A document leaks an item if consistent or verbatim windows cover enough of the item.
+4. A document leaks an item if enough of it is covered by verbatim windows, or by consistent
+   alignments that hold a few plain words.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -48,7 +49,9 @@ class Matching:
     Windows have ``window`` tokens; a shorter item is one window, unless it has fewer than
     ``shortest_item`` tokens and is ignored. A leak covers ``enough_tokens`` of an item's tokens or
     ``enough_share`` of them. An alignment's consistency is the share of its distinct replacements
-    that conflict with no other, and must reach ``min_consistency``.
+    that conflict with no other, and must reach ``min_consistency``. To count with other values, the
+    whole alignment must also hold ``min_words`` plain words. A capitalised word that is unchanged,
+    as one that opens a sentence is, can stand in for one of them.
     """
 
     window: int = 8
@@ -57,6 +60,7 @@ class Matching:
     enough_share: float = 0.8
     min_consistency: float = 0.9
     units: frozenset[str] = UNITS
+    min_words: int = 3
 
 
 @stores_result
@@ -72,8 +76,7 @@ def benchmark_leaks(
     known = materialize(_item_windows(benchmark, matching), "benchmark-windows")
     widths = sorted(row[0] for row in known.select(F.size("values")).distinct().collect())
     hits = _document_windows(docs, widths or [matching.window], known, matching.units)
-    matched = many_to_many_join(materialize(hits, "hit-windows"), known, ["window"])
-    evidence = _evidence(matched, matching)
+    evidence = _evidence(_matches(materialize(hits, "hit-windows"), known), matching)
     coverage = F.col("n_tokens") / F.col("item.size")
     is_leak = (F.col("n_tokens") >= matching.enough_tokens) | (coverage >= matching.enough_share)
     best = F.max(F.struct("n_tokens", coverage.alias("coverage"), "reparameterised")).alias("best")
@@ -130,39 +133,62 @@ def template(text: Column, units: frozenset[str] = UNITS) -> Column:
 
 
 def _with_windows(templates: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """A row for each ``start`` in a template, with the hash of the ``window`` of its ``width``."""
+    """A row for each ``start`` in a template, with the hash of the ``window`` of its ``width``.
+
+    A window that is mostly slots has a second row, hashed ``by_value``.
+    """
     start = F.col("start")
 
-    def hashed(width: int) -> Column:
-        codes, values = ([F.col(c)[start + n] for n in range(width)] for c in ("codes", "values"))
-        n_words = sum((code < 0).cast("int") for code in codes)
-        return F.when(2 * n_words >= width, F.xxhash64(*codes)).otherwise(F.xxhash64(*values))
+    def over(column: str, combine: Callable[..., Column]) -> Column:
+        def of(width: int) -> Column:
+            return combine(*(F.col(column)[start + n] for n in range(width)))
+
+        return F.coalesce(*(F.when(F.col("width") == width, of(width)) for width in widths))
 
     starts = F.explode(indices(F.size("codes") - F.col("width") + 1))
-    window = F.coalesce(*(F.when(F.col("width") == width, hashed(width)) for width in widths))
-    return templates.withColumn("start", starts).withColumn("window", F.zeroifnull(window))
+    n_words = over("codes", lambda *codes: sum((code < 0).cast("int") for code in codes))
+    ways = F.when(_is_mostly_slots(), F.lit([False, True])).otherwise(F.lit([False]))
+    of_values, of_codes = over("values", F.xxhash64), over("codes", F.xxhash64)
+    window = F.when(F.col("by_value"), of_values).otherwise(of_codes)
+    return (
+        templates.withColumn("start", starts)
+        .withColumn("n_words", n_words)
+        .withColumn("by_value", F.explode(ways))
+        .withColumn("window", F.zeroifnull(window))
+        .withColumn("is_blank", (F.col("n_words") == 0) & ~F.col("by_value"))
+    )
+
+
+def _is_mostly_slots() -> Column:
+    return 2 * F.col("n_words") < F.col("width")
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     # Names are known by their case, so each item is also listed as it reads in other cases.
     text = whole_text()
-    spellings = F.explode(F.array(text, F.lower(text), F.initcap(text))).alias("spelling")
+    cases = [text, F.lower(text), F.initcap(text)]
+    spellings = F.posexplode(F.array(*cases)).alias("case", "spelling")
     items = benchmark.select("item_id", F.xxhash64(text).alias("version"), spellings)
     size = F.size("codes")
     templates = (
-        items.select("item_id", "version", once(template(F.col("spelling"), matching.units)))
+        items.select("*", once(template(F.col("spelling"), matching.units)))
         .where(size >= matching.shortest_item)
         .withColumn("width", F.least(size, F.lit(matching.window)))
     )
     widths = range(min(matching.shortest_item, matching.window), matching.window + 1)
-    windows = _with_windows(templates, widths).select(
+    # In title case every word looks like a name, and such a template would fit any heading.
+    is_heading = (F.col("case") == len(cases) - 1) & _is_mostly_slots() & ~F.col("by_value")
+    telling = _with_windows(templates, widths).where(~is_heading)
+    windows = telling.select(
         "window",
         F.struct("item_id", "version", size.alias("size")).alias("item"),
         "start",
+        "is_blank",
+        "case",
         *(F.slice(c, F.col("start") + 1, F.col("width")).alias(c) for c in ("values", "codes")),
     )
-    return windows.groupBy("window", "item", "start").agg(
-        F.max("values").alias("values"), F.max("codes").alias("codes")
+    return windows.groupBy("window", "is_blank", "item", "start").agg(
+        *(F.min_by(c, "case").alias(c) for c in ("values", "codes"))
     )
 
 
@@ -174,12 +200,25 @@ def _document_windows(
     windows = _with_windows(templates.withColumn("width", F.explode(F.lit(list(widths)))), widths)
     return sift(windows, F.col("window"), known.select("window")).select(
         "window",
+        "is_blank",
         "doc_id",
         F.col("start").alias("found_at"),
         F.slice("values", F.col("start") + 1, F.col("width")).alias("found"),
     )
 
 
+def _matches(hits: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs of equal windows; those of slots alone only at the offsets where others match."""
+    is_blank, offset = F.col("is_blank"), F.col("found_at") - F.col("start")
+    telling = (side.where(~is_blank).drop("is_blank") for side in (hits, known))
+    seeds = many_to_many_join(*telling, ["window"])
+    blank_hits, blanks = (side.where(is_blank).drop("is_blank") for side in (hits, known))
+    alignments = seeds.select("doc_id", "item", offset.alias("offset")).distinct()
+    expected = many_to_many_join(alignments, blanks, ["item"])
+    placed = expected.withColumn("found_at", F.col("offset") + F.col("start")).drop("offset")
+    return seeds.unionByName(placed.join(blank_hits, ["doc_id", "found_at", "window"]))
+
+
 def _evidence(matched: DataFrame, matching: Matching) -> DataFrame:
     """For each document and item, the tokens that verbatim or consistent windows cover."""
     at = F.col("at")
@@ -203,10 +242,12 @@ def _evidence(matched: DataFrame, matching: Matching) -> DataFrame:
     n_split = n_replacements - n_distinct(is_slot, "old")
     n_merged = n_distinct(is_name, "old", "new") - n_distinct(is_name, "new")
     is_consistent = n_split + n_merged <= (1 - matching.min_consistency) * n_replacements + 1e-9
+    keeps_a_name = F.bool_or(is_name & (F.col("old") == F.col("new"))).cast("int")
+    counts = is_consistent & (n_distinct(~is_slot, "token") + keeps_a_name >= matching.min_words)
     verbatim = F.collect_set(F.when(F.col("is_verbatim"), F.col("token")))
     alignments = tokens.groupBy("doc_id", "item", "offset").agg(
-        F.when(is_consistent, F.collect_set("token")).otherwise(verbatim).alias("tokens"),
-        (is_consistent & ~F.bool_and("is_verbatim")).alias("is_changed"),
+        F.when(counts, F.collect_set("token")).otherwise(verbatim).alias("tokens"),
+        (counts & ~F.bool_and("is_verbatim")).alias("is_changed"),
     )
     covered = alignments.withColumn("token", F.explode("tokens")).groupBy("doc_id", "item")
     return covered.agg(

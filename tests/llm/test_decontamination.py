@@ -63,6 +63,26 @@ def test_look_alikes_are_left_alone(flagged, name):
     assert (flagged[name].contaminated, flagged[name].leaks) == (False, [])
 
 
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark):
+    run = "{0} ran {1} {2} in {3} minutes. How many {2} does {4} run in {5} hours?".format
+
+    def mean(first: int) -> str:
+        return f"What is the mean of {', '.join(map(str, range(first, first + 20)))}?"
+
+    items = [run("Tom", 5, "km", 30, "Tom", 2), mean(1), "What is 15% of 240 dollars?", ORIGINAL]
+    leaking = [run("Ana", 12, "miles", 45, "Ana", 3), mean(50), "What is 20% of 90 euros?"]
+    harmless = [
+        run("Ana", 12, "miles", 45, "Raj", 3),
+        mean(50).replace("What is the mean", "See all other pages"),
+        "That is 20% of 90 euros.",
+        "Km To The Market And Meets Ana There: Ten Great Tours For Every Season",
+    ]
+    docs = documents(spark, enumerate([*leaking, *harmless]))
+    found = benchmark_leaks(docs, spark.createDataFrame([*enumerate(items)], ITEMS))
+    expected = {(n, n, size, 1.0, True) for n, size in enumerate([16, 25, 7])}
+    assert set(map(tuple, found.collect())) == expected
+
+
 def test_coverage_equals_brute_force(spark):
     rng = random.Random(2)
     items = [words(rng, rng.randint(8, 40)) for _ in range(20)]
