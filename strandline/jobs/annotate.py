@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from strandline.functions.columns import without_prefix
 from strandline.functions.paths import file_name, parent_folder
 from strandline.operators import annotation
 from strandline.operators.layout import all_tasks
@@ -76,10 +77,6 @@ class Program:
         return {"started": started, "finished": time.time(), "exit_code": exit_code}
 
 
-# A dry run: logs each genome's number of records, and fails if it is unreadable or has none.
-PREFLIGHT = Program(["grep", "-c", "-E", "^(>|LOCUS)", "{input}"])
-
-
 def list_folder(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The files directly in a folder, by name and without opening them; a table stays as it is."""
     if isinstance(source, DataFrame):
@@ -135,12 +132,7 @@ def annotate_genomes(
             outcomes = [_attempt(row, input_root, output_root, program) for row in rows]
             yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
 
-    path = F.col("file_path")
-    suffix = F.concat_ws("-", "extension", F.hex(F.xxhash64(path)))
-    genomes = annotation.genome_files(list_folder(spark, source), ".")
-    tasks = genomes.repartition(all_tasks(spark), "output_path").withColumn(
-        "output_path", F.concat_ws(".", "output_path", F.when(annotation.collides(), suffix))
-    )
+    path, tasks = F.col("file_path"), _with_own_output(list_folder(spark, source))
     if only is not None:
         tasks = tasks.join(only, "file_path", "left_semi").repartition(all_tasks(spark), path)
     in_utc = {
@@ -166,6 +158,40 @@ def annotate_genomes(
     return stored
 
 
+def count_records(files: DataFrame, output: str) -> DataFrame:
+    """Count the FASTA and GenBank records of every genome in a file table, without any program.
+
+    The ``exit_code`` is 0 for a genome with records, 1 for one without and 2 for an unreadable one,
+    whose ``n_records`` is null. ``output_path`` is the folder that ``annotate_genomes`` would give
+    it. Only the outcomes are written, to ``output/_outcomes`` on any file system that Spark knows.
+    """
+    spark = files.sparkSession
+    filesystem.require_absent(spark, output)
+    n_records = F.regexp_count("body", F.lit(r"(?md)^(?:>|LOCUS)")).cast("bigint")
+    genomes = _with_own_output(files.select("file_path", n_records.alias("n_records")))
+    # The same names as ``_folder_name`` gives.
+    escaped = F.regexp_replace("output_path", r"/(?=[%_]|\.{0,2}(?:/|\z))", "/%")
+    found = F.col("n_records")
+    outcomes = genomes.select(
+        F.col("file_path").alias("input_path"),
+        without_prefix(escaped, "./").alias("output_path"),
+        F.when(found > 0, 0).when(found == 0, 1).otherwise(2).alias("exit_code"),
+        "n_records",
+    )
+    stored_at = f"{output}/{OUTCOMES_FOLDER}/records"
+    outcomes.write.parquet(stored_at)
+    return spark.read.schema(outcomes.schema).parquet(filesystem.literal_pattern(stored_at))
+
+
+def _with_own_output(listing: DataFrame) -> DataFrame:
+    """The listed genomes, spread over all tasks, with a suffix on the output paths that collide."""
+    suffix = F.concat_ws("-", "extension", F.hex(F.xxhash64("file_path")))
+    genomes = annotation.genome_files(listing, ".")
+    return genomes.repartition(all_tasks(listing.sparkSession), "output_path").withColumn(
+        "output_path", F.concat_ws(".", "output_path", F.when(annotation.collides(), suffix))
+    )
+
+
 def _mounted(spark: SparkSession, folder: str) -> Path:
     scheme, _, path = filesystem.qualified(spark, folder).partition(":")
     if scheme != "file":

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strandline.functions.paths import extension
-from strandline.jobs.annotate import PREFLIGHT, Program, annotate_genomes, plan_batch
+from strandline.jobs.annotate import Program, annotate_genomes, count_records, plan_batch
 from strandline.operators import annotation
 from strandline.operators.versions import equal_files
 from strandline.sources.dataset import read_table
@@ -31,18 +31,20 @@ def genome_batch_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genome_batch_annotate(
-    spark: SparkSession, data_dir: str, program: Program = PREFLIGHT, output: str | None = None
+    spark: SparkSession, data_dir: str, program: Program | None = None, output: str | None = None
 ) -> DataFrame:
-    """Run an external program on every genome across the cluster.
+    """Count the records of every genome, or run a given annotation program on each.
 
-    One row per genome with its own output folder and exit code. The default program is a dry run
-    that only checks that the file holds a record; pass a ``Program`` for real work. The program
-    writes ordinary files, so name a mounted ``output`` folder if the checkpoint folder is not one.
+    One row per genome with its own output path and exit code. By default Spark counts
+    ``n_records`` and stores only the outcomes; see ``count_records``. A ``program`` writes ordinary
+    files, so name a mounted ``output`` folder for it if the checkpoint folder is not one.
     """
-    genomes = read_table(spark, data_dir, "genome_files")
-    outcomes = annotate_genomes(spark, genomes, output or _new_output(spark), program)
+    genomes, output = read_table(spark, data_dir, "genome_files"), output or _new_output(spark)
     succeeded = F.col("exit_code").eqNullSafe(0).alias("succeeded")
-    return outcomes.select("input_path", "output_path", "exit_code", succeeded)
+    columns = "input_path", "output_path", "exit_code", succeeded
+    if program is None:
+        return count_records(genomes, output).select(*columns, "n_records")
+    return annotate_genomes(spark, genomes, output, program).select(*columns)
 
 
 def annotation_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from strandline.operators.annotation import (
     hourly_outcomes,
     retry_list,
 )
+from strandline.plans.annotation import genome_batch_annotate
 from strandline.sources.dataset import read_table
 from tests.brute_force import files
 from tests.support import Dataset, assert_same_rows, rows_of, settings, write_files
@@ -24,6 +25,25 @@ def folder(tmp_path):
     return str(write_files(tmp_path / "in", genomes | {"notes.txt": "x", "deeper/d.fa": ">d"}))
 
 
+def test_without_a_program_spark_counts_the_records_and_stores_one_table(spark, tmp_path):
+    genomes = {
+        "x/a.fa": (">a\r\nAC>\r>\r\n>b\r\nGT", 0, 2),
+        "x/a.gb": ("LOCUS a\n//\nLOCUS b\n//\nLOCUS c", 0, 3),
+        "x/../c.fa": ("no header", 1, 0),
+        "_y//%d.fa": (None, 2, None),
+    }
+    rows = [(path, genome[0]) for path, genome in genomes.items()] + [("notes.txt", ">n")]
+    table = spark.createDataFrame(rows, "file_path string, body string")
+    table.write.parquet(f"{tmp_path}/genome_files.parquet")
+    found = genome_batch_annotate(spark, str(tmp_path), output=f"{tmp_path}/out")
+    expected = [(path, *genome[1:]) for path, genome in genomes.items()]
+    assert_same_rows(found.select("input_path", "exit_code", "n_records"), expected)
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["_outcomes"]
+    grep = Program(["grep", "-c", "-E", "^(>|LOCUS)", "{input}"])
+    by_program = genome_batch_annotate(spark, str(tmp_path), grep)
+    assert_same_rows(found.drop("n_records"), rows_of(by_program))
+
+
 def test_a_manifest_lists_the_genomes_directly_in_a_folder(spark, tmp_path, folder):
     manifest, n_genomes = plan_batch(spark, folder, f"{tmp_path}/results")
     assert_same_rows(
