@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -15,7 +16,7 @@ from strandline.llm.statements import NEAR_DUPLICATE_COMPONENTS
 from strandline.workspace import materialize
 from tests.llm.test_repeated_spans import plain_removal
 from tests.llm.test_secret_scan import known_spans
-from tests.llm.texts import ODD_TEXTS, by_id, documents
+from tests.llm.texts import ODD_TEXTS, by_id, documents, words
 from tests.support import Dataset
 
 MORE_COLUMNS = "lang string, source string, n_chars long"
@@ -90,7 +91,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, texts):
     toxic = {row.doc_id for row in data.labels if row.toxic}
     clean = {row.doc_id for row in data.labels if not row.toxic}
     # Other line breaks hide a copy from the removal of lines, but not from that of documents.
-    parts = [f"word{n}" for n in range(240)]
+    parts = words(random.Random(1), 240)
     reflowed = ["\n".join(" ".join(parts[at : at + n]) for at in range(0, 240, n)) for n in (8, 30)]
     added = [(n, text, None, None, None) for n, text in enumerate([*reflowed, *ODD_TEXTS], 10**6)]
     rows = [*(tuple(vars(row).values()) for row in data.documents), *added, added[-1]]
