@@ -124,3 +124,24 @@ def test_one_changed_word_is_found_in_lines_of_any_length_and_in_several_passes(
     texts = {n: f"{line}\n{edited(rng, line, 1)}" for n, line in enumerate(lines)}
     found = by_id(dedupe_lines(documents(spark, texts)))
     assert [n for n, line in enumerate(lines) if found[n].text != line] == []
+
+
+def test_the_pairs_of_lines_that_share_a_passage_are_judged_but_not_stored(
+    spark, written, monkeypatch
+):
+    monkeypatch.setattr(fuzzy_lines, "_LINES_PER_BLOCK", 32)
+    rng = random.Random(6)
+    passage = " ".join(words(rng, 16))
+    lines = [f"{passage} {' '.join(words(rng, 6, 'south'))}" for _ in range(250)]
+    docs = documents(spark, enumerate(lines))
+    keys = {line: set() for line in lines}
+    for row in fuzzy_lines.line_fingerprints(docs).collect():
+        keys[lines[row.doc_id]] |= {(name, row[name]) for name in fuzzy_lines._KEYS}
+    similar = similar_pairs(spark, lines)
+    links = [(a, b) for a, b in similar if keys[a] & keys[b]]
+    assert len(links) > 0.95 * len(similar)
+    groups, kept = components(lines, links), drop_repeated_lines(docs).collect()
+    assert sorted(row.text for row in kept) == sorted(min(own, key=lines.index) for own in groups)
+    assert 50 < len(groups) < 240
+    pairs = [table.n_rows for table in written if "other_node" in table.rows.columns]
+    assert sum(pairs) <= 2 * len(lines)
