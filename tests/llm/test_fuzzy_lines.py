@@ -145,3 +145,16 @@ def test_the_pairs_of_lines_that_share_a_passage_are_judged_but_not_stored(
     assert 50 < len(groups) < 240
     pairs = [table.n_rows for table in written if "other_node" in table.rows.columns]
     assert sum(pairs) <= 2 * len(lines)
+
+
+def test_only_the_lines_of_a_crowded_bucket_that_have_a_neighbour_go_on(
+    spark, written, monkeypatch
+):
+    monkeypatch.setattr(fuzzy_lines, "_LINES_PER_BUCKET", 64)
+    rng = random.Random(7)
+    # The serial numbers are made up for the test.
+    lines = [f"serial {rng.randrange(10**29, 10**30)}" for _ in range(600)]
+    lines += [f"{line[:12]}0{line[12:20]}0{line[20:28]}0{line[28:]}0" for line in lines[:20]]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
+    assert sorted(row.text for row in kept) == sorted(lines[:600])
+    assert [table.n_rows for table in written if table.rows.columns == ["node", "words"]] == [40]
