@@ -21,7 +21,7 @@ from tests.llm.texts import ODD_TEXTS, by_id, documents, prose, words
 def known_spans(text: str | None) -> list[tuple]:
     name = "(?ai)(password|passwd|secret|token|api_?key)"
     assignments = re.finditer(name + """["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", text or "")
-    spans = [(*m.span(2), "assign") for m in assignments if len(m[2]) >= 6]
+    spans = [(*m.span(), "assign") for m in assignments if len(m[2]) >= 6]
     for kind, pattern, least in (("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)):
         spans += [(*m.span(), kind) for m in re.finditer(pattern, text or "") if len(m[0]) >= least]
     return sorted(spans, key=lambda span: span[0])
@@ -91,3 +91,9 @@ def test_a_lone_key_in_a_path_is_found_and_a_lone_word_is_not(spark):
 
 def test_an_empty_table_has_no_secrets(spark):
     assert find_secrets(documents(spark, {})).collect() == []
+
+
+def test_an_assignment_is_reported_from_its_name_to_the_end_of_its_value(spark):
+    text = f"é API_KEY: '{'0f' * 12}' token=short"
+    (row,) = find_secrets(documents(spark, {1: text})).collect()
+    assert list(map(tuple, row.secrets)) == [(2, 36, "assign"), (12, 36, "hex")]
