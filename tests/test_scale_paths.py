@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import uuid
 from collections import Counter
 from types import SimpleNamespace
 
@@ -25,6 +26,7 @@ from strandline.plans.catalog import all_queries
 from strandline.tables import CONTIGS, READS
 from tests.awkward_data import dna, mutated
 from tests.brute_force import assembly, regions, sequences
+from tests.brute_force.text import reverse_complement
 from tests.support import Dataset, assert_same_rows, file_table, rows_of, settings
 
 NO_BROADCAST = {
@@ -44,6 +46,35 @@ def low_thresholds(monkeypatch):
     monkeypatch.setattr(placements, "_ANCHOR_TILE", 64)
 
 
+def shuffled(spark, job):
+    """The result of ``job``, and the rows and bytes that it wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = rows_of(job())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ran = filter(tracker.getStageInfo, {stage for own in jobs for stage in own.stageIds})
+    stages = list(map(context.statusStore().lastStageAttempt, ran))
+    n_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+    assert n_rows
+    return result, n_rows, sum(stage.shuffleWriteBytes() for stage in stages)
+
+
+@pytest.fixture(scope="module")
+def sequenced(spark):
+    """600 reads of 100 bases with errors, from both strands of a strain of the one contig."""
+    rng = random.Random(8)
+    genome = dna(rng, 12_000)
+    strain = mutated(rng, genome, 0.005, "ACGT")
+    strands = rng.choices([strain, reverse_complement(strain)], k=600)
+    texts = [strand[(at := rng.randrange(11_900)) : at + 100] for strand in strands]
+    return sequence_tables(spark, [mutated(rng, text, 0.005, "ACGTN") for text in texts], [genome])
+
+
 def sequence_tables(spark, reads, contigs):
     """A read table and a contig table, and the same as plain rows."""
     read_rows = [("r", "", s, len(s), [30] * len(s), n, "reads") for n, s in enumerate(reads)]
@@ -248,3 +279,20 @@ def test_synteny_among_repetitive_gene_orders(spark):
     expected = list(regions.cluster_synteny_blocks(SimpleNamespace(region_files=files.collect())))
     assert len(expected) > 100
     assert_same_rows(synteny_blocks(files), expected)
+
+
+def test_unitigs_are_assembled_without_a_row_for_each_kmer(spark, sequenced):
+    reads, _, data = sequenced
+    found, n_rows, _ = shuffled(spark, lambda: assemble_unitigs(reads))
+    assert_same_rows(found, assembly.read_unitig_assembly(data))
+    assert n_rows < 600 * 70
+
+
+@pytest.mark.parametrize("k", [3, 15, 31])
+def test_unitigs_do_not_depend_on_the_bins(spark, low_thresholds, k):
+    rng = random.Random(k)
+    arm, repeat = dna(rng, 40), dna(rng, 45)
+    texts = [dna(rng, size) * (80 // size + 2) for size in (1, 2, 3, 5, 7, 11, 50)]
+    texts += [arm + reverse_complement(arm), *[dna(rng, 9) + repeat for _ in range(20)] * 2]
+    reads, _, data = sequence_tables(spark, texts, [])
+    assert_same_rows(assemble_unitigs(reads, k), assembly.read_unitig_assembly(data, k))
