@@ -296,3 +296,11 @@ def test_unitigs_do_not_depend_on_the_bins(spark, low_thresholds, k):
     texts += [arm + reverse_complement(arm), *[dna(rng, 9) + repeat for _ in range(20)] * 2]
     reads, _, data = sequence_tables(spark, texts, [])
     assert_same_rows(assemble_unitigs(reads, k), assembly.read_unitig_assembly(data, k))
+
+
+def test_reads_are_assigned_with_less_shuffled_than_their_kmers_take_up(spark, sequenced):
+    reads, contigs, data = sequenced
+    with settings(spark, NO_BROADCAST):
+        found, _, n_bytes = shuffled(spark, lambda: read_matching.assign_to_contigs(reads, contigs))
+    assert_same_rows(found, sequences.read_contig_assignment(data))
+    assert n_bytes < 8 * (600 * 70 + 12_000)
