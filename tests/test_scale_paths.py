@@ -19,6 +19,7 @@ from strandline.operators import (
     similarity,
     skew,
 )
+from strandline.operators.correction import correct_reads
 from strandline.operators.sieve import sift
 from strandline.operators.synteny import synteny_blocks
 from strandline.operators.unitigs import assemble_unitigs
@@ -304,3 +305,13 @@ def test_reads_are_assigned_with_less_shuffled_than_their_kmers_take_up(spark, s
         found, _, n_bytes = shuffled(spark, lambda: read_matching.assign_to_contigs(reads, contigs))
     assert_same_rows(found, sequences.read_contig_assignment(data))
     assert n_bytes < 8 * (600 * 70 + 12_000)
+
+
+def test_reads_are_corrected_without_a_row_for_each_window(spark, sequenced):
+    reads, _, data = sequenced
+    columns = ["file_path", "record_id", "sequence", "n_suspect", "n_corrected"]
+    with settings(spark, NO_BROADCAST):
+        found, n_rows, _ = shuffled(spark, lambda: correct_reads(reads).select(*columns))
+    assert_same_rows(found, assembly.read_error_correct(data))
+    assert sum(row[-1] for row in found) > 100
+    assert n_rows < 2 * 600 * 80
