@@ -315,3 +315,10 @@ def test_reads_are_corrected_without_a_row_for_each_window(spark, sequenced):
     assert_same_rows(found, assembly.read_error_correct(data))
     assert sum(row[-1] for row in found) > 100
     assert n_rows < 2 * 600 * 80
+
+
+def test_reads_are_clustered_without_a_row_for_each_kmer(spark, sequenced):
+    reads, _, data = sequenced
+    found, n_rows, _ = shuffled(spark, lambda: read_matching.cluster_reads(reads))
+    assert_same_rows(found, sequences.read_clusters(data))
+    assert n_rows < 600 * 70 / 2
