@@ -322,3 +322,15 @@ def test_reads_are_clustered_without_a_row_for_each_kmer(spark, sequenced):
     found, n_rows, _ = shuffled(spark, lambda: read_matching.cluster_reads(reads))
     assert_same_rows(found, sequences.read_clusters(data))
     assert n_rows < 600 * 70 / 2
+
+
+def test_variants_are_called_without_a_row_for_each_covered_position(spark):
+    rng = random.Random(9)
+    genome = dna(rng, 30_000)
+    strain = mutated(rng, genome, 0.003, "ACGTN")
+    texts = [strain[at : at + 1500] for at in range(0, len(strain), 1500)]
+    texts = [*texts, *texts, *map(reverse_complement, texts)]
+    reads, contigs, data = sequence_tables(spark, texts, [genome])
+    found, n_rows, _ = shuffled(spark, lambda: placements.call_variants(reads, contigs))
+    assert_same_rows(found, assembly.contig_variant_calls(data))
+    assert len(found) > 20 and n_rows < len(genome)
