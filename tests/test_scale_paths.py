@@ -2,10 +2,12 @@
 
 import itertools
 import random
+import tracemalloc
 import uuid
 from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from strandline.operators import (
     similarity,
     skew,
 )
+from strandline.operators.assemblies import composition
 from strandline.operators.correction import correct_reads
 from strandline.operators.sieve import sift
 from strandline.operators.synteny import synteny_blocks
@@ -334,3 +337,21 @@ def test_variants_are_called_without_a_row_for_each_covered_position(spark):
     found, n_rows, _ = shuffled(spark, lambda: placements.call_variants(reads, contigs))
     assert_same_rows(found, assembly.contig_variant_calls(data))
     assert len(found) > 20 and n_rows < len(genome)
+
+
+def test_profiles_take_little_memory_for_many_contigs_and_for_long_ones():
+    short = dna(random.Random(10), 900)
+    batch = pa.array([*[short] * 10_000, "", "ACGT" * 1_000_000 + "ACG"])
+    n_profiles = 0
+    tracemalloc.start()
+    try:
+        for profiles in composition.func(iter([batch])):
+            n_profiles += len(profiles)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_profiles == len(batch) and peak < 20_000_000
+    words = Counter(short[at : at + 4] for at in range(897))
+    of_long = dict.fromkeys(["ACGT", "CGTA", "GTAC", "TACG"], 0.25)
+    expected = [{word: n / 897 for word, n in words.items()}, {}, of_long]
+    assert list(map(dict, profiles[-3:].to_pylist())) == expected
