@@ -140,7 +140,7 @@ def test_the_pairs_of_lines_that_share_a_passage_are_judged_but_not_stored(
     similar = similar_pairs(spark, lines)
     links = [(a, b) for a, b in similar if keys[a] & keys[b]]
     assert len(links) > 0.95 * len(similar)
-    groups, kept = components(lines, links), drop_repeated_lines(docs).collect()
+    groups, kept = list(components(lines, links)), drop_repeated_lines(docs).collect()
     assert sorted(row.text for row in kept) == sorted(min(own, key=lines.index) for own in groups)
     assert 50 < len(groups) < 240
     pairs = [table.n_rows for table in written if "other_node" in table.rows.columns]
