@@ -7,8 +7,9 @@ import re
 from pyspark.sql import functions as F
 
 from strandline.llm import fuzzy_lines
-from strandline.llm.edits import within_edit_distance
+from strandline.llm.edits import edits_at_least, edits_at_most, within_edit_distance
 from strandline.llm.fuzzy_lines import dedupe_lines, drop_repeated_lines
+from strandline.workspace import materialize_counted
 from tests.brute_force.sequences import components
 from tests.llm.texts import ODD_TEXTS, by_id, documents, edited, prose, words
 
@@ -158,3 +159,50 @@ def test_only_the_lines_of_a_crowded_bucket_that_have_a_neighbour_go_on(
     kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
     assert sorted(row.text for row in kept) == sorted(lines[:600])
     assert [table.n_rows for table in written if table.rows.columns == ["node", "words"]] == [40]
+
+
+def test_the_bounds_of_the_edit_distance_hold(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(["a", "aé", "bab", "ш"], k=rng.randint(1, 6))) for _ in range(30)]
+    table = spark.createDataFrame(list(itertools.product(texts, texts)), "a string, b string")
+    both = F.col("a"), F.col("b")
+    bounds = edits_at_least(*both, F.lit(2), F.lit(6)), edits_at_most(*both)
+    for a, b, least, most in table.select("*", *bounds).collect():
+        distance = edit_distance(a, b)
+        assert least <= distance <= most
+        assert distance <= 2 or least == min(distance, 6)
+
+
+def test_a_line_far_from_the_first_of_a_crowd_is_not_compared_with_all_of_it(spark, monkeypatch):
+    rng = random.Random(9)
+    first = " ".join(words(rng, 30))
+    lines = [first, *(edited(rng, first, 1) for _ in range(80))]
+    lines += [f"{first[:-60]} {''.join(rng.choices('pqwxz', k=59))}" for _ in range(40)]
+    # Each of these is similar to the one before, though the last are far from the first line.
+    lines += ["ж" * count + first[count:] for count in (20, 40, 60, 80)]
+    lines = list(dict.fromkeys(map(normalised, lines)))
+    counts, near_pairs = [], fuzzy_lines._near_pairs
+
+    def counted(*arguments):
+        pairs = near_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(fuzzy_lines, "_near_pairs", counted)
+    kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
+    groups = components(lines, similar_pairs(spark, lines))
+    assert sorted(row.text for row in kept) == sorted(min(own, key=lines.index) for own in groups)
+    assert 0 < sum(counts) < 40 * 40
+
+
+def test_a_crowded_bucket_costs_no_further_pass_over_all_lines(spark, written, monkeypatch):
+    texts = {n: f"This page was last changed by the editorial team on day {n}" for n in range(300)}
+    sketches = fuzzy_lines.line_fingerprints(documents(spark, texts))
+    sketches, n_lines = materialize_counted(sketches, "sketches")
+    outcomes, file = [], sketches.inputFiles()[0]
+    for lines_per_bucket in (2048, 16):
+        monkeypatch.setattr(fuzzy_lines, "_LINES_PER_BUCKET", lines_per_bucket)
+        written.clear()
+        members = set(fuzzy_lines._with_near_neighbour(sketches, 0.85, n_lines).collect())
+        outcomes.append((sum(file in table.rows.inputFiles() for table in written), members))
+    assert outcomes[0] == outcomes[1]
