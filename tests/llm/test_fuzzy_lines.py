@@ -206,3 +206,20 @@ def test_a_crowded_bucket_costs_no_further_pass_over_all_lines(spark, written, m
         members = set(fuzzy_lines._with_near_neighbour(sketches, 0.85, n_lines).collect())
         outcomes.append((sum(file in table.rows.inputFiles() for table in written), members))
     assert outcomes[0] == outcomes[1]
+
+
+def test_a_sketch_is_not_shuffled_to_the_buckets_where_it_is_alone(spark, monkeypatch):
+    rng = random.Random(10)
+    lines = [" ".join(words(rng, 40, language)) for language in ("north", "south", "east") * 30]
+    docs = documents(spark, enumerate([*lines, edited(rng, lines[0], 1)]))
+    sketches, n_lines = materialize_counted(fuzzy_lines.line_fingerprints(docs), "sketches")
+    counts, fan_out = [], fuzzy_lines.fan_out
+
+    def counted(rows, *by):
+        counts.append(rows.count())
+        return fan_out(rows, *by)
+
+    monkeypatch.setattr(fuzzy_lines, "fan_out", counted)
+    members = fuzzy_lines._with_near_neighbour(sketches, 0.85, n_lines).collect()
+    assert {row.node.doc_id for row in members} == {0, len(lines)}
+    assert max(counts) < n_lines * len(fuzzy_lines._KEYS) / 10
