@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from strandline.llm import fuzzy_lines
-from strandline.llm.edits import edits_at_least, edits_at_most, within_edit_distance
+from strandline.llm.edits import edits_at_least, edits_at_most, ends_within, within_edit_distance
 from strandline.llm.fuzzy_lines import dedupe_lines, drop_repeated_lines
 from strandline.workspace import materialize_counted
 from tests.brute_force.sequences import components
@@ -223,3 +223,64 @@ def test_a_sketch_is_not_shuffled_to_the_buckets_where_it_is_alone(spark, monkey
     members = fuzzy_lines._with_near_neighbour(sketches, 0.85, n_lines).collect()
     assert {row.node.doc_id for row in members} == {0, len(lines)}
     assert max(counts) < n_lines * len(fuzzy_lines._KEYS) / 10
+
+
+def test_the_ends_of_two_texts_rule_out_only_what_the_whole_texts_do(spark):
+    rng = random.Random(11)
+    texts = ["".join(rng.choices("abcé ш\U0001f600", k=rng.randint(0, 24))) for _ in range(50)]
+    rows = [(a, b, rng.randint(0, 14)) for a, b in itertools.product(texts, texts)]
+    rows += [(a, b, edit_distance(a, b)) for a, b, _ in rows]
+    table = spark.createDataFrame(rows, "a string, b string, allowed int")
+    both = F.col("a"), F.col("b")
+    fits = ends_within(both, list(map(F.length, both)), F.col("allowed"))
+    ruled_out = table.where(~fits.eqNullSafe(True)).collect()
+    assert len(ruled_out) > 1000
+    assert all(edit_distance(a, b) > allowed for a, b, allowed in ruled_out)
+
+
+def test_lines_that_share_a_passage_are_told_apart_by_their_own_ends(spark, monkeypatch):
+    rng = random.Random(12)
+    footer, header = (" ".join(words(rng, 60, language))[:300] for language in ("north", "east"))
+    own = [" ".join(words(rng, 40, "south"))[:130] for _ in range(120)]
+    # Made up for the test: with every third letter spoilt, only the passage is left in common.
+    own += [re.sub("(..).", r"\1x", text) for text in own[:4]]
+    lines = [f"{text}{footer}" if n % 2 else f"{header}{text}" for n, text in enumerate(own)]
+    lines = list(map(normalised, lines))
+    counts, similar = [], fuzzy_lines._similar
+
+    def counted(pairs, min_similarity):
+        counts.append(pairs.count())
+        return similar(pairs, min_similarity)
+
+    monkeypatch.setattr(fuzzy_lines, "_similar", counted)
+    docs = documents(spark, enumerate(lines))
+    keys = {line: set() for line in lines}
+    for row in fuzzy_lines.line_fingerprints(docs).collect():
+        keys[lines[row.doc_id]] |= {(name, row[name]) for name in fuzzy_lines._KEYS}
+    links = [(a, b) for a, b in similar_pairs(spark, lines) if keys[a] & keys[b]]
+    assert len(links) >= 2
+    groups, kept = components(lines, links), drop_repeated_lines(docs).collect()
+    assert sorted(row.text for row in kept) == sorted(min(own, key=lines.index) for own in groups)
+    assert sum(counts) <= 2 * len(lines)
+
+
+def test_one_link_to_a_crowd_spares_a_group_its_other_pairs_with_it(spark, monkeypatch):
+    rng = random.Random(13)
+    first = " ".join(words(rng, 60))
+    editions = first, edited(rng, first, 4)
+    lines = [f"{edition} {n}" for n in range(100) for edition in editions]
+    counts, near_pairs, neighbours = [], fuzzy_lines._near_pairs, fuzzy_lines._near_neighbours
+
+    def within_editions(*arguments):
+        return neighbours(*arguments).where("node.doc_id % 2 = other_node.doc_id % 2")
+
+    def counted(*arguments):
+        pairs = near_pairs(*arguments)
+        counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(fuzzy_lines, "_near_neighbours", within_editions)
+    monkeypatch.setattr(fuzzy_lines, "_near_pairs", counted)
+    kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
+    assert [row.text for row in kept] == lines[:1]
+    assert counts and sum(counts) < len(lines)
