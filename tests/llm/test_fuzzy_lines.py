@@ -284,3 +284,16 @@ def test_one_link_to_a_crowd_spares_a_group_its_other_pairs_with_it(spark, monke
     kept = drop_repeated_lines(documents(spark, enumerate(lines))).collect()
     assert [row.text for row in kept] == lines[:1]
     assert counts and sum(counts) < len(lines)
+
+
+def test_the_quick_bound_settles_long_lines_with_typos_with_a_gap_or_without_spaces(spark):
+    # The lines and their typos are made up for the test.
+    rng = random.Random(14)
+    spaced = " ".join(words(rng, 4000, "south"))
+    unspaced = "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(4000))
+    rows = [(line, *re.subn("(.{39}).", r"\1ж", line)) for line in (spaced, unspaced)]
+    rows += [(spaced, spaced[:5000] + spaced[8000:], 3000), (unspaced, f"{unspaced}abc", 3)]
+    rows += [(b, a, n_edits) for a, b, n_edits in rows]
+    table = spark.createDataFrame(rows, "a string, b string, n_edits int")
+    found = table.select("n_edits", edits_at_most(F.col("a"), F.col("b"))).collect()
+    assert [most for _, most in found] == [n_edits for n_edits, _ in found]
