read_error_correct: read fewer rows in the repeated look-ups

Symptom: Correcting 450,000 reads read 17.1 million rows in 17 scans.
Evidence: Three look-ups each read and sorted a row per trusted k-mer (11.4 million rows), and all reads were scanned six times, four of them to be shuffled by the same key.
Fix: Give the later passes less to read: trusted k-mers are stored in short lists per bin, look-up and join share one shuffle of the letters, and trials join straight to the reads that have suspect positions.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1811 -> 1361 s, shuffle 6.38 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.28 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 9243 -> 6633 s, shuffle 40.37 -> 37.11 GB, spill 21.00 -> 5.89 GB, read 22.59 -> 19.84 GB, longest task 76 -> 80 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 1724 -> 1360 s, shuffle 6.38 -> 6.12 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.28 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strandline.functions.buffers import matches, run_bounds
+from strandline.functions.columns import once
 from strandline.functions.letters import cut
 from strandline.functions.windows import Windows, opposite
-from strandline.operators.kmer_bins import Batches, Bins, unpacked_runs
+from strandline.operators.kmer_bins import KMER_LIST, Batches, Bins, kmer_lists, unpacked_runs
 from strandline.operators.kmers import Columns, binned_counts, binned_runs, map_windows, plan_bins
-from strandline.operators.layout import fan_out
 from strandline.operators.validation import valid_records
 from strandline.tables import READS, RECORD_KEY
 from strandline.workspace import materialize, numbered, stores_result
@@ -32,16 +32,19 @@ def correct_reads(reads: DataFrame, k: int = 21, min_count: int = 3) -> DataFram
     reads = numbered(valid.withColumn("sequence", F.upper("sequence")), "read")
     letters = reads.select("read", "sequence")
     bins = plan_bins(letters, k)
-    trusted = materialize(binned_counts(letters, bins, min_count).drop("n"), "trusted-kmers")
+    trusted = materialize(binned_counts(letters, bins, min_count, as_lists=True), "trusted-kmers")
 
+    # The look-up and the join share this one scan and shuffle of the letters.
+    letters = bins.spread(letters, "read")
     stretches = F.sort_array(F.collect_list(F.struct("position", "size"))).alias("stretches")
-    by_read = bins.spread(_trusted_windows(fan_out(letters, "read"), trusted, bins), "read")
+    by_read = bins.spread(_trusted_windows(letters, trusted, bins), "read")
     covered = letters.join(by_read.groupBy("read").agg(stretches), "read", "left")
-    suspects = covered.select("read", "sequence", _uncovered(F.col("stretches"), k).alias("gaps"))
+    gaps = once(F.struct(_uncovered(F.col("stretches"), k).alias("gaps")))
+    suspects = covered.select("read", "sequence", gaps).where(F.size("gaps") > 0)
     suspects = materialize(suspects, "suspects")
 
     # One window rules out nearly all letters, so only the others are tried in all their windows.
-    tried = materialize(_hopeful_trials(suspects, trusted, bins), "trials").join(letters, "read")
+    tried = _hopeful_trials(suspects, trusted, bins).join(suspects.drop("gaps"), "read")
     tried = tried.withColumn("sequence", _surroundings(k))
     fixes = (
         _trusted_windows(tried.withColumn("n_windows", F.length("sequence") - k + 1), trusted, bins)
@@ -61,9 +64,9 @@ def correct_reads(reads: DataFrame, k: int = 21, min_count: int = 3) -> DataFram
     n_suspect = F.aggregate("gaps", F.lit(0), lambda n, gap: n + gap.end - gap.first)
     outcomes = suspects.select("read", n_suspect.cast("bigint").alias("n_suspect"))
     return (
-        reads.join(outcomes.join(fixes, "read", "left"), "read")
+        reads.join(outcomes.join(fixes, "read", "left"), "read", "left")
         .withColumns({"sequence": corrected, "n_corrected": F.size(own_fixes).cast("bigint")})
-        .select(*READS.schema.names, "n_suspect", "n_corrected")
+        .select(*READS.schema.names, F.zeroifnull("n_suspect").alias("n_suspect"), "n_corrected")
     )
 
 
@@ -72,7 +75,7 @@ def _trusted_windows(sequences: DataFrame, trusted: DataFrame, bins: Bins) -> Da
     carried = sequences.drop("sequence").schema
 
     def stretches(table: pa.RecordBatch, batches: Batches) -> Iterator[pa.RecordBatch]:
-        known = np.sort(table["kmer"].to_numpy())
+        known = np.sort(table["kmers"].flatten().to_numpy())
         for runs in batches:
             rows, steps, kmers = unpacked_runs(runs, bins.k)
             found, _ = matches(np.minimum(kmers, opposite(kmers, bins.k)), known)
@@ -112,8 +115,9 @@ def _hopeful_trials(suspects: DataFrame, trusted: DataFrame, bins: Bins) -> Data
         return {"kmer": kmers, "bin": bins.of_keys(kmers >> 2 * (k - half))}
 
     def trusted_strands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for kmers in (batch["kmer"].to_numpy() for batch in batches):
-            yield pa.record_batch(in_bins(np.append(kmers, opposite(kmers, k))))
+        for kmers in (batch["kmers"].flatten().to_numpy() for batch in batches):
+            for strand in map(in_bins, (kmers, opposite(kmers, k))):
+                yield kmer_lists(strand["kmer"], strand["bin"])
 
     def window_strands(found: Windows) -> tuple[np.ndarray, Columns]:
         kmers = found.kmers(canonical=False)
@@ -121,7 +125,7 @@ def _hopeful_trials(suspects: DataFrame, trusted: DataFrame, bins: Bins) -> Data
         return np.tile(found.rows(), 2), in_bins(np.append(kmers, opposite(kmers, k))) | turned
 
     def try_letters(table: pa.RecordBatch, batches: Batches) -> Iterator[pa.RecordBatch]:
-        known = np.sort(table["kmer"].to_numpy())
+        known = np.sort(table["kmers"].flatten().to_numpy())
         for windows in (batch.sort_by("kmer") for batch in batches):
             kmers, first, end = (windows[name].to_numpy() for name in ("kmer", "first", "end"))
             for offset in range(half, k):
@@ -154,11 +158,10 @@ def _hopeful_trials(suspects: DataFrame, trusted: DataFrame, bins: Bins) -> Data
         ),
         "end": F.when(is_turned, k - F.col("first")).otherwise(F.col("end")),
     }
-    binned = "kmer bigint, bin int"
     windows = windows.withColumns(open_places)
-    strands = map_windows(windows, k, window_strands, f"{binned}, is_turned boolean")
+    strands = map_windows(windows, k, window_strands, "kmer bigint, bin int, is_turned boolean")
     hits = bins.look_up(
-        trusted.select("kmer").mapInArrow(trusted_strands, binned),
+        trusted.select("kmers").mapInArrow(trusted_strands, KMER_LIST),
         strands.withColumns(in_back_half).where(F.col("first") < F.col("end")),
         try_letters,
         "read bigint, start int, is_turned boolean, offset bigint, digit bigint",

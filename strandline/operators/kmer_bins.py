@@ -19,9 +19,12 @@ from strandline.functions.windows import Windows, scrambled
 from strandline.operators.layout import all_tasks
 
 RUN = "bin int, head bigint, tail bigint, size tinyint"
+KMER_LIST = "bin int, kmers array<bigint>"
 
 _LEAST_MINIMIZER = 11
 _BINS_PER_TASK = 4
+# Enough to outweigh what a row costs Spark, and few enough to keep a batch of rows small.
+_KMERS_PER_LIST = 32
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -85,12 +88,24 @@ class Bins:
                     yield from work(part, (one.select(streamed) for one in own))
 
         first = table.withColumn("turn", 2 * F.col("bin"))
-        second = rows.withColumn("turn", 2 * F.col("bin") + 1)
+        # Spark is very slow to hand a long stretch of null arrays to Python, but not empty ones.
+        missing = table.drop(*streamed).dtypes
+        blanks = {name: F.array() for name, kind in missing if kind.startswith("array")}
+        second = rows.withColumns(blanks | {"turn": 2 * F.col("bin") + 1})
         both = self.spread(first.unionByName(second, allowMissingColumns=True), "bin")
         in_order = both.sortWithinPartitions("turn")
         return in_order.mapInArrow(lambda batches: rebatched(on_bins(batches)), schema)
 
 
+def kmer_lists(kmers: np.ndarray, bins: np.ndarray) -> pa.RecordBatch:
+    """Within a task: k-mers with these bins, as rows with a ``bin`` and a few of its ``kmers``."""
+    order = np.argsort(bins, kind="stable")
+    sizes = np.diff(run_bounds(bins[order]))
+    firsts = np.flatnonzero(ranks_within(sizes) % _KMERS_PER_LIST == 0)
+    lists = pa.ListArray.from_arrays(np.append(firsts, len(kmers)), kmers[order])
+    return pa.record_batch({"bin": bins[order[firsts]], "kmers": lists})
+
+
 def packed_runs(found: Windows, bins: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Within a task: the bounds of the runs among k-mers with these bins, and their columns."""
     places = np.arange(len(bins))

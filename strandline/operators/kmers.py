@@ -18,10 +18,12 @@ from strandline.functions.buffers import neighbouring_groups, rebatched, run_bou
 from strandline.functions.letters import pieces
 from strandline.functions.windows import MAX_K, Windows, opposite, scan_windows, scrambled
 from strandline.operators.kmer_bins import (
+    KMER_LIST,
     RUN,
     Batches,
     Bins,
     bin_minimizers,
+    kmer_lists,
     packed_runs,
     unpacked_runs,
 )
@@ -163,8 +165,13 @@ def binned_runs(sequences: DataFrame, bins: Bins, *, once_each: bool = False) ->
     return map_windows(sequences, bins.k, runs, f"{RUN}, position int")
 
 
-def binned_counts(sequences: DataFrame, bins: Bins, min_count: int = 1) -> DataFrame:
-    """Each canonical ``kmer`` with ``n`` occurrences, ``min_count`` or more, and its ``bin``."""
+def binned_counts(
+    sequences: DataFrame, bins: Bins, min_count: int = 1, *, as_lists: bool = False
+) -> DataFrame:
+    """Each canonical ``kmer`` with ``n`` occurrences, ``min_count`` or more, and its ``bin``.
+
+    With ``as_lists`` they come without counts as ``kmer_lists``, which suits a table for look-ups.
+    """
 
     def count(runs: Batches) -> Iterator[pa.RecordBatch]:
         runs = iter(runs)
@@ -172,10 +179,14 @@ def binned_counts(sequences: DataFrame, bins: Bins, min_count: int = 1) -> DataF
         strands = (unpacked_runs(batch, bins.k)[-1] for batch in itertools.chain([first], runs))
         kmers, n = tallied((np.minimum(own, opposite(own, bins.k)) for own in strands), bins.size)
         columns = {"kmer": kmers, "n": n, "bin": pa.repeat(first["bin"][0], len(n))}
-        yield pa.record_batch(columns).filter(n >= min_count)
+        common = pa.record_batch(columns).filter(n >= min_count)
+        if as_lists:
+            common = kmer_lists(common["kmer"].to_numpy(), common["bin"].to_numpy())
+        yield common
 
     runs = binned_runs(fan_out(kmer_tiles(sequences.select("sequence"), bins.k)), bins)
-    return bins.apply(runs.drop("position"), count, "kmer bigint, n bigint, bin int")
+    schema = KMER_LIST if as_lists else "kmer bigint, n bigint, bin int"
+    return bins.apply(runs.drop("position"), count, schema)
 
 
 def kmer_counts(sequences: DataFrame, k: int) -> DataFrame:
