@@ -1,8 +1,9 @@
 """Helpers for building inputs and comparing results."""
 
 import math
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -54,6 +55,21 @@ def assert_same_rows(found: DataFrame | Iterable, expected: DataFrame | Iterable
         assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) for a, b in floats), (left, right)
 
 
+def with_stages(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[list[tuple], list]:
+    """The rows that ``job`` returns, and Spark's counters of each stage that led to them."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = rows_of(job())
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    ran = filter(tracker.getStageInfo, {stage for own in jobs for stage in own.stageIds})
+    return result, list(map(context.statusStore().lastStageAttempt, ran))
+
+
 def write_files(folder: Path, files: Mapping[str, str | None]) -> Path:
     """Write the files that have a text below ``folder``, byte for byte."""
     for name, text in files.items():

@@ -3,7 +3,6 @@
 import itertools
 import random
 import tracemalloc
-import uuid
 from collections import Counter
 from types import SimpleNamespace
 
@@ -31,7 +30,7 @@ from strandline.tables import CONTIGS, READS
 from tests.awkward_data import dna, mutated
 from tests.brute_force import assembly, regions, sequences
 from tests.brute_force.text import reverse_complement
-from tests.support import Dataset, assert_same_rows, file_table, rows_of, settings
+from tests.support import Dataset, assert_same_rows, file_table, rows_of, settings, with_stages
 
 NO_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -52,17 +51,7 @@ def low_thresholds(monkeypatch):
 
 def shuffled(spark, job):
     """The result of ``job``, and the rows and bytes that it wrote to shuffles."""
-    context = spark.sparkContext._jsc.sc()
-    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        result = rows_of(job())
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    ran = filter(tracker.getStageInfo, {stage for own in jobs for stage in own.stageIds})
-    stages = list(map(context.statusStore().lastStageAttempt, ran))
+    result, stages = with_stages(spark, job)
     n_rows = sum(stage.shuffleWriteRecords() for stage in stages)
     assert n_rows
     return result, n_rows, sum(stage.shuffleWriteBytes() for stage in stages)
