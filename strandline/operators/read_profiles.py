read_quality_by_position: shuffle the counts once, a row per position

Symptom: Profiling 450,000 reads (0.03 GB) shuffled 163 MB, five times the input.
Evidence: Every pair of base and score at every position was a row, shuffled once to be added up (5.7 million rows, 70 MB) and again to be ranked (86 MB).
Fix: Count bases and scores apart and shuffle them once, in one row per run and position. They are added up and ranked where they arrive, in four tasks per shuffle partition so that each task stays small.
Effect: at 1 GB of input CPU 668 -> 479 s, shuffle 1.95 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 744 -> 285 MB; at 6 GB of input CPU 3156 -> 1598 s, shuffle 11.78 -> 2.18 GB, spill 2.94 -> 0.00 GB, read 3.55 -> 3.55 GB, longest task 64 -> 26 s, peak JVM execution memory of a task 1592 -> 1476 MB; with hot keys, at 1 GB of input CPU 701 -> 457 s, shuffle 1.95 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 744 -> 285 MB.

@@ -7,11 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strandline.functions.buffers import flat_letters, gathered
+from strandline.functions.buffers import flat_letters, gathered, rebatched
 from strandline.functions.letters import count_letters
 from strandline.functions.paths import parent_folder
 from strandline.functions.quality import score_totals
 from strandline.operators import kmers
+from strandline.operators.layout import all_tasks
 from strandline.operators.validation import keep_valid, valid_records
 from strandline.tables import READS
 from strandline.workspace import materialize_measured
@@ -20,6 +21,11 @@ _SKETCH_BANDS, _BAND_WIDTH = 512, 16
 
 _BASES = "ACGTN"
 _QUARTILES = (25, 50, 75)
+_PLACE = ("run_dir", "base_position")
+_CELL = ("letter", "score", "n")
+# A task holds its cells in two hash tables and a sort at once, so it gets a smaller share of them.
+_TASKS_PER_PARTITION = 4
+_PAIRS_PER_STEP = 1 << 14
 
 
 def _run_dir() -> Column:
@@ -62,38 +68,56 @@ def yield_report(reads: DataFrame) -> DataFrame:
 def position_profile(reads: DataFrame) -> DataFrame:
     """Base content, mean score and exact score quartiles at each position of each run's reads.
 
-    Each Arrow batch is counted by run, position, base and score, and Spark adds those counts up.
+    A cell counts either one base or one score at a position. Cells are counted in Arrow batches and
+    shuffled once, in a row for each position; Spark adds them up and ranks them where they arrive.
     """
-    columns = "run_dir string, base_position bigint, letter tinyint, score tinyint, n bigint"
-    place, n, score = ("run_dir", "base_position"), F.col("n"), F.col("score").cast("int")
-    cells = (
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in rebatched(own for batch in batches for own in _cell_counts(batch)):
+            yield from _by_position(portion)
+
+    lists = "letter array<tinyint>, score array<tinyint>, n array<bigint>"
+    n, score = F.col("n"), F.col("score").cast("int")
+    positions = (
         valid_records(reads, READS, "sequence", "quality_scores")
         .select(_run_dir(), F.upper("sequence").alias("sequence"), "quality_scores")
-        .mapInArrow(lambda batches: (c for batch in batches for c in _cell_counts(batch)), columns)
-        .groupBy(*place, "letter", "score")
-        .agg(F.sum(n).alias("n"))
+        .mapInArrow(counted, f"run_dir string, base_position bigint, {lists}")
     )
-    # A position has at most one cell for each base and tinyint, which bounds these windows.
-    n_scored, position = F.sum(F.when(score.isNotNull(), n)), Window.partitionBy(*place)
-    ranked = cells.withColumns(
-        {"up_to": n_scored.over(position.orderBy("score")), "n_scores": n_scored.over(position)}
+    cells = (
+        positions.repartition(_TASKS_PER_PARTITION * all_tasks(reads.sparkSession), *_PLACE)
+        .select(*_PLACE, F.inline(F.arrays_zip(*_CELL)))
+        .groupBy(*_PLACE, "letter", "score")
+        .agg(F.sum(n).alias("n"))
     )
+    # A position has at most one cell for each base and each tinyint, which bounds these windows.
+    n_scored, position = F.sum(F.when(score.isNotNull(), n)), Window.partitionBy(*_PLACE)
+    by_score = position.orderBy("score")
+    ranks = {"up_to": n_scored.over(by_score), "rank": F.row_number().over(by_score)}
+    ranked = cells.withColumns(ranks).withColumn("n_scores", n_scored.over(position))
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(position)
 
     def n_of(base: str) -> Column:
-        return F.sum(F.when(F.col("letter") == ord(base), n).otherwise(0))
+        return total(F.when(F.col("letter") == ord(base), n).otherwise(0))
 
     def quartile(percent: int) -> Column:
-        return F.min(F.when(100 * F.col("up_to") >= percent * F.col("n_scores"), score))
-
-    return ranked.groupBy(*place).agg(
-        F.sum(n).alias("n_reads"),
+        is_reached = 100 * F.col("up_to") >= percent * F.col("n_scores")
+        return F.min(F.when(is_reached, score)).over(position)
+
+    # Windows use the order that the cells already have, where grouping would take more memory.
+    profiled = ranked.select(
+        "rank",
+        *_PLACE,
+        total(F.when(F.col("letter").isNotNull(), n)).alias("n_reads"),
         *(n_of(base).alias(f"n_{base.lower()}") for base in _BASES),
-        (F.sum(score * n) / n_scored).alias("mean_score"),
+        (total(score * n) / F.col("n_scores")).alias("mean_score"),
         *(quartile(percent).alias(f"score_p{percent}") for percent in _QUARTILES),
     )
+    return profiled.where(F.col("rank") == 1).drop("rank")
 
 
-def _cell_counts(reads: pa.RecordBatch) -> list[pa.RecordBatch]:
+def _cell_counts(reads: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     letters, bounds = flat_letters(reads["sequence"])
     runs, row = reads["run_dir"].dictionary_encode(), reads["quality_scores"].value_parent_indices()
     bases = {
@@ -102,9 +126,30 @@ def _cell_counts(reads: pa.RecordBatch) -> list[pa.RecordBatch]:
         "letter": letters.view(np.int8),
         "score": reads["quality_scores"].flatten(),
     }
-    counts = pa.table(bases).group_by(list(bases), use_threads=False).aggregate([([], "count_all")])
-    named = counts.set_column(0, "run_dir", runs.dictionary.take(counts["run_dir"]))
-    return named.rename_columns({"count_all": "n"}).to_batches()
+    pairs = pa.table(bases).group_by(list(bases), use_threads=False).aggregate([([], "count_all")])
+    return _counted_apart(pairs.rename_columns({"count_all": "n"}), runs.dictionary)
+
+
+def _counted_apart(pairs: pa.Table, run_dirs: pa.Array) -> Iterator[pa.RecordBatch]:
+    """Cells from the counts of base and score together, in steps that stay small for long reads."""
+    pairs = pairs.sort_by([(name, "ascending") for name in _PLACE])
+    for step in map(pa.table, pairs.to_batches(_PAIRS_PER_STEP)):
+        apart = [_added_up(step, name) for name in ("letter", "score")]
+        cells = pa.concat_tables(apart, promote_options="default")
+        named = cells.set_column(0, "run_dir", run_dirs.take(cells["run_dir"]))
+        yield from named.select([*_PLACE, *_CELL]).combine_chunks().to_batches()
+
+
+def _added_up(counts: pa.Table, *by: str) -> pa.Table:
+    sums = counts.group_by([*_PLACE, *by], use_threads=False).aggregate([("n", "sum")])
+    return sums.rename_columns({"n_sum": "n"})
+
+
+def _by_position(cells: pa.RecordBatch) -> list[pa.RecordBatch]:
+    """A row for each run and position, with the columns of its distinct cells as lists."""
+    positions = _added_up(pa.table(cells), "letter", "score").group_by(_PLACE, use_threads=False)
+    lists = positions.aggregate([(name, "list") for name in _CELL])
+    return lists.rename_columns({f"{name}_list": name for name in _CELL}).to_batches()
 
 
 def read_quantiles(
